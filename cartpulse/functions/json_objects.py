@@ -18,15 +18,19 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 def _parse_whole(text: ColumnOrName, data_type: str) -> Column:
     """Parse a text that must be one JSON object and nothing more, giving null otherwise.
 
-    `from_json` ignores whatever follows the first value. Parsing `[<text>,null]` makes it read to
-    the end: only a single whole object leaves that null in second and last place.
+    `from_json` ignores whatever follows the first value. Here it reads the text inside a frame that
+    ends with the text's checksum, and only after a whole, single value does it find that in place.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{data_type}>", _STRICT)
+    checksum = F.hash(text)
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end":'), checksum, F.lit("}"))
+    schema = f"values ARRAY<{data_type}>, end INT, damage STRING"
+    parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "damage"})
 
-    def sole_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    def sole_value(frame: Column) -> Column:
+        is_intact = frame["damage"].isNull() & (frame["end"] == checksum)
+        return F.when(is_intact & (F.size(frame["values"]) == 1), frame["values"][0])
 
-    return F.transform(F.array(framed), sole_object)[0]
+    return F.transform(F.array(parsed), sole_value)[0]
 
 
 def object_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
@@ -74,9 +78,9 @@ def with_number_field(text: ColumnOrName, names: Column, name: str, number: Colu
     is appended after all, and counts because it is last.
     """
     # A raw line break in valid JSON can only be white space between tokens.
-    one_line = F.trim(F.translate(text, "\r\n\t", "   "))
+    unclosed_line = F.regexp_replace(text, r"[\r\n]|\}\s*\z", "")
     appended = F.concat(
-        F.left(one_line, F.length(one_line) - 1),
+        unclosed_line,
         F.when(F.size(names) > 0, f',"{name}":').otherwise(f'"{name}":'),
         number.cast("string"),
         F.lit("}"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import lookup, matching
+from cartpulse.sources.files import one_row
 from cartpulse.sources.scratch import materialize, materialize_measuring
 
 # How many cheap steps share one stored iteration.
@@ -165,14 +166,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     dead_ends = nodes.select(F.col("node").alias("src")).join(outflow, "src", "left_anti")
     links = shares.unionByName(dead_ends.withColumns({"dst": base, "share": F.lit(uniform)}))
     from_base = links.groupBy("dst").agg(F.sum("share").alias("share")).withColumn("src", base)
-    keep_base = nodes.sparkSession.range(1).select(
-        base.alias("src"), base.alias("dst"), F.lit(0.0).alias("share")
-    )
+    keep_base = one_row(nodes.sparkSession, src="", dst="", share=0.0)
     links = materialize(links.unionByName(from_base).unionByName(keep_base))
 
     teleport = F.when(F.col("node") == base, (1 - damping) * uniform).otherwise(0.0)
     next_score = (damping * F.sum(F.col("score") * F.col("share")) + teleport).alias("score")
-    scores = keep_base.select(base.alias("node"), F.lit(uniform).alias("score"))
+    scores = one_row(nodes.sparkSession, node="", score=uniform)
     for step in range(1, iterations + 1):
         scores = _send(links, scores).groupBy("node").agg(next_score)
         if step % _STEPS_PER_ITERATION == 0 or step == iterations:

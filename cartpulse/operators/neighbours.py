@@ -44,7 +44,8 @@ def nearest_neighbours(vectors: DataFrame, size: int, k: int, refinements: int =
     by trying the neighbours' neighbours (Dong, Charikar and Li, 2011). There are no buckets to
     pair up, so many equal vectors cost no more than any others.
     """
-    cosine = F.expr(" + ".join(f"a[{index}] * b[{index}]" for index in range(size))).cast("double")
+    products = F.zip_with("a", "b", lambda one, other: one * other)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def best_of(pairs: DataFrame) -> DataFrame:
         others = pairs.where(F.col("src") != F.col("dst")).distinct()

@@ -6,6 +6,7 @@ second window that sees only one summary row per slice.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,9 +71,12 @@ def scan(
     return sliced.join(inherited, group, "left").withColumns(results).drop("_slice")
 
 
-def with_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Add `range`, which numbers even slices of an order that has no natural ones."""
-    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+def with_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Cut rows into even, consecutive slices of an order: add their `range` and `place` in it."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % 2**33
+    ranged = ordered.withColumns({"range": F.spark_partition_id(), "place": place})
     # Spark samples the boundaries anew at each evaluation, so they are fixed by storing the rows.
     return materialize(ranged)
 
@@ -126,15 +130,21 @@ def top_k(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add every row's `position` from 1 within its key, in ascending `order`."""
-    ranged = with_ranges(rows, *keys, *order)
-    counted = scan(ranged, keys, order, F.col("range"), position=sum_before(F.lit(1)))
-    return counted.select(*rows.columns, (F.col("position") + 1).alias("position"))
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """`top_k` in ascending order for any `k`, also one beyond Spark's per-task limit."""
     if k < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return top_k(rows, keys, order, k)
-    return numbered(rows, keys, order).where(F.col("position") <= k)
+    ranged = with_ranges(rows, *keys, *order)
+    counted = scan(ranged, keys, order, F.col("range"), ahead=sum_before(F.lit(1)))
+    leading = counted.where(F.col("ahead") < k)
+    return leading.select(*rows.columns, (F.col("ahead") + 1).alias("position"))
+
+
+def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add every row's `position` from 1 in `order`, fetching only the size of each range."""
+    ranged = with_ranges(rows, *order)
+    sizes = dict(ranged.groupBy("range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_positions = F.expr(f"array({', '.join(map(str, starts))})")
+    position = first_positions[F.col("range")] + F.col("place")
+    return ranged.select(*rows.columns, position.alias("position"))

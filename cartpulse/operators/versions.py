@@ -1,29 +1,28 @@
 """One row out of many with the same key.
 
-These are aggregates, not windows, so each task reduces its share of a hot key before the shuffle.
+Spark plans "first row per key" as a limit in every task before the shuffle, so a hot key sends
+one row per task. Unlike an aggregate over a struct, this also lets unused columns be pruned.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by: Callable) -> DataFrame:
-    # One aggregate per column, rather than one over a struct, lets Spark prune unused columns.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.select("*", rank.alias("_rank")).where("_rank = 1").drop("_rank")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that comes last by the `order` columns."""
-    return _pick(rows, keys, order, F.max_by)
+    """Per key, the row that comes last by the `order` columns. Null is the lowest value."""
+    return _first_per_key(rows, keys, map(F.desc, order))
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that comes first by the `order` columns."""
-    return _pick(rows, keys, order, F.min_by)
+    """Per key, the row that comes first by the `order` columns. Null is the lowest value."""
+    return _first_per_key(rows, keys, map(F.asc, order))
 
 
 def once_per_seq(feed: DataFrame, *columns: str) -> DataFrame:

@@ -66,6 +66,16 @@ def claims(actions: DataFrame) -> DataFrame:
     return actions.where((F.col("evid") == COUPON) & non_empty("mid", "uid"))
 
 
+def suspect_blocks(actions: DataFrame, rule: AlertRule) -> DataFrame:
+    """The devices and blocks whose windows, taken together, have enough claiming accounts.
+
+    No alert lies outside them, and further actions never take a block off this list.
+    """
+    accounts = coverage(claims(actions), ["mid", "uid"], tick(), rule.window_ticks)
+    counted = accounts.groupBy("mid", "block").count()
+    return counted.where(F.col("count") >= rule.min_accounts).drop("count")
+
+
 def account_runs(actions: DataFrame, keys: Sequence[str], ticks: Length) -> DataFrame:
     """Runs of windows in which the same number of accounts, `level`, claimed coupons."""
     return sliding_distinct(claims(actions), keys, "uid", tick(), ticks)

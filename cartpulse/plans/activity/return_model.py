@@ -10,7 +10,7 @@ from cartpulse.functions.text import non_empty
 from cartpulse.functions.times import DAY_MS, midnight_ms
 from cartpulse.operators.learning import train_classifier, with_score
 from cartpulse.plans import DEFAULT_CUTOFF
-from cartpulse.plans.activity.sessions import touches
+from cartpulse.plans.activity.sessions import action_touches, launch_touches
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ FEATURES = (
 
 def daily_usage(launches: DataFrame, actions: DataFrame) -> DataFrame:
     """Each device's launches and actions per `day`, counted from the epoch."""
-    rows = touches(launches, actions).drop("is_claim").distinct()
+    rows = launch_touches(launches).union(action_touches(actions)).drop("is_claim").distinct()
     return rows.groupBy("mid", bucket("ts", DAY_MS).alias("day")).agg(
         F.count_if("is_launch").alias("launches"),
         F.count_if(~F.col("is_launch")).alias("actions"),

@@ -1,14 +1,15 @@
 """Visits: a device's launches and actions with no pause of more than half an hour.
 
 Rows that share a half-hour cell always share a visit. Visits are therefore found among one row per
-device and cell, and a device that never pauses is no harder than any other.
+device and cell, and a device that never pauses is no harder than any other. Counts add up, so known
+visits can be grown by new rows without going back to their old ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import bucket
-from cartpulse.functions.text import count_distinct_filled, non_empty
+from cartpulse.functions.text import non_empty
 from cartpulse.functions.times import MINUTE_MS
 from cartpulse.operators.intervals import merge_spans
 from cartpulse.operators.joins import lookup
@@ -16,9 +17,8 @@ from cartpulse.schemas import COUPON
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
-SESSION_COLUMNS = ("mid", "start_ts", "end_ts", "launches", "actions", "coupons", "accounts")
-
-TOUCH_SCHEMA = "is_launch BOOLEAN, seq BIGINT, mid STRING, uid STRING, is_claim BOOLEAN, ts BIGINT"
+COUNTS = ("launches", "actions", "coupons")
+SESSION_COLUMNS = ("mid", "start_ts", "end_ts", *COUNTS, "accounts")
 
 
 def session_cell(ms: str) -> Column:
@@ -26,50 +26,72 @@ def session_cell(ms: str) -> Column:
     return bucket(ms, SESSION_GAP_MS)
 
 
-def touches(launches: DataFrame, actions: DataFrame) -> DataFrame:
-    """Launches and actions of known devices in one shape, as a batch or a stream."""
+def _touches(log: DataFrame, is_launch: bool, is_claim: Column) -> DataFrame:
+    flags = F.lit(is_launch).alias("is_launch"), is_claim.alias("is_claim")
+    return log.where(non_empty("mid")).select("seq", "mid", "uid", "ts", *flags)
 
-    def shaped(log: DataFrame, is_launch: bool, is_claim: Column) -> DataFrame:
-        flagged = log.withColumns({"is_launch": F.lit(is_launch), "is_claim": is_claim})
-        return flagged.select("is_launch", "seq", "mid", "uid", "is_claim", "ts")
 
-    both = shaped(launches, True, F.lit(False)).union(shaped(actions, False, F.col("evid") == COUPON))
-    return both.where(non_empty("mid"))
+def launch_touches(launches: DataFrame) -> DataFrame:
+    """The launches of known devices, in the shape that they share with actions."""
+    return _touches(launches, True, F.lit(False))
 
 
-def cell_spans(rows: DataFrame) -> DataFrame:
-    """The first and last instant of each device's touches in each cell."""
-    cells = rows.groupBy("mid", session_cell("ts").alias("cell"))
-    return cells.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")).drop("cell")
+def action_touches(actions: DataFrame) -> DataFrame:
+    """The actions of known devices, in the shape that they share with launches."""
+    return _touches(actions, False, F.col("evid") == COUPON)
 
 
-def grown_sessions(new_spans: DataFrame, known: DataFrame) -> DataFrame:
-    """The bounds of the visits that new spans start, extend or join together."""
-    spans = new_spans.withColumn("is_new", F.lit(True)).unionByName(
-        known.select("mid", "start_ts", "end_ts", F.lit(False).alias("is_new"))
-    )
-    groups = merge_spans(spans, "mid", SESSION_GAP_MS).groupBy("mid", "span_group")
-    bounds = groups.agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.bool_or("is_new").alias("is_new"),
+def account_cells(touches: DataFrame) -> DataFrame:
+    """The span and counts of the touches of each device, `cell` and account."""
+    return touches.groupBy("mid", session_cell("ts").alias("cell"), "uid").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count_if("is_launch").alias("launches"),
+        F.count_if(~F.col("is_launch")).alias("actions"),
+        F.count_if("is_claim").alias("coupons"),
     )
-    return bounds.where("is_new").select("mid", "start_ts", "end_ts")
 
 
-def session_cells(bounds: DataFrame) -> DataFrame:
-    """Each visit once per `cell` that it spans. No two visits of a device share a cell."""
-    cells = F.sequence(session_cell("start_ts"), session_cell("end_ts"))
-    return bounds.withColumn("cell", F.explode(cells))
+def _combined() -> list[Column]:
+    bounds = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+    return [*bounds, *[F.sum(name).alias(name) for name in COUNTS]]
 
 
-def count_sessions(bounds: DataFrame, rows: DataFrame) -> DataFrame:
-    """The visits with these bounds, counting each of their touches once."""
-    celled = rows.withColumn("cell", session_cell("ts"))
-    assigned = lookup(celled, session_cells(bounds), ["mid", "cell"], "inner").distinct()
-    return assigned.groupBy("mid", "start_ts", "end_ts").agg(
-        F.count_if("is_launch").alias("launches"),
-        F.count_if(~F.col("is_launch")).alias("actions"),
-        F.count_if("is_claim").alias("coupons"),
-        count_distinct_filled("uid").alias("accounts"),
+def visit_parts(new_cells: DataFrame, known_visits: DataFrame) -> DataFrame:
+    """The parts of the visits that new cells start, extend or join, each with its `visit_start`.
+
+    A part is a new `cell` or, where that is null, a known visit.
+    """
+    cells = new_cells.groupBy("mid", "cell").agg(*_combined())
+    known = known_visits.select("mid", "start_ts", "end_ts", *COUNTS)
+    parts = merge_spans(cells.unionByName(known, allowMissingColumns=True), "mid", SESSION_GAP_MS)
+    visit = Window.partitionBy("mid", "span_group")
+    placed = parts.withColumns(
+        {"visit_start": F.min("start_ts").over(visit), "new_cells": F.count("cell").over(visit)}
+    )
+    return placed.where(F.col("new_cells") > 0).drop("span_group", "new_cells")
+
+
+def visit_accounts(parts: DataFrame, new_cells: DataFrame, known_accounts: DataFrame) -> DataFrame:
+    """Each account of each grown visit, as `mid`, `uid` and the visit's start `ts`.
+
+    `known_accounts` has the same form for the known visits, and `is_known` marks the rows in it.
+    """
+    cell_parts = parts.where(F.col("cell").isNotNull()).select("mid", "cell", "visit_start")
+    known_parts = parts.where(F.col("cell").isNull()).select(
+        "mid", F.col("start_ts").alias("ts"), "visit_start"
     )
+    arriving = lookup(new_cells.where(non_empty("uid")), cell_parts, ["mid", "cell"], "inner")
+    staying = lookup(known_accounts, known_parts, ["mid", "ts"], "inner")
+    accounts = arriving.unionByName(staying, allowMissingColumns=True)
+    is_known = F.bool_or(F.col("ts").eqNullSafe(F.col("visit_start"))).alias("is_known")
+    distinct = accounts.groupBy("mid", "uid", "visit_start").agg(is_known)
+    return distinct.withColumnRenamed("visit_start", "ts")
+
+
+def grown_visits(parts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The visits that these parts and accounts add up to."""
+    totals = parts.groupBy("mid", "visit_start").agg(*_combined())
+    by_visit = accounts.groupBy("mid", F.col("ts").alias("visit_start"))
+    counted = totals.join(by_visit.agg(F.count("*").alias("accounts")), ["mid", "visit_start"], "left")
+    return counted.fillna(0, "accounts").select(*SESSION_COLUMNS)

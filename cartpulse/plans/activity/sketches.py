@@ -84,7 +84,7 @@ def channel_overlaps(launches: DataFrame) -> DataFrame:
     """
     by_channel = launches.where(non_empty("ch", "uid")).groupBy("ch")
     sketches = by_channel.agg(F.theta_sketch_agg("uid", THETA_PRECISION).alias("audience"))
-    channels = materialize(numbered(sketches, [], ["ch"]))
+    channels = numbered(sketches, "ch")
     later = channels.where(F.col("position") > 1).select(
         F.col("ch").alias("other_ch"),
         F.col("audience").alias("other_audience"),

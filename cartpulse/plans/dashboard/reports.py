@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Callable, Collection
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cartpulse.functions.numbers import MONEY_TOTAL, money_sum
 from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES, first_launches
 from cartpulse.plans.orders.store import ORDERS, storable_orders
-from cartpulse.sources.files import replace_partitions
+from cartpulse.session import side_by_side
+from cartpulse.sources.files import one_row, replace_partitions
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import Table, Warehouse
@@ -39,8 +40,10 @@ Days = Collection[datetime.date] | None
 
 def store_report_tables(records: Records, warehouse: Warehouse) -> None:
     """Rebuild the daily-active and order tables, by UTC day, from the whole history."""
-    warehouse.open(DAILY_ACTIVES).rebuild(first_launches(records.launches()))
-    warehouse.open(ORDERS).rebuild(storable_orders(records.orders()))
+    side_by_side(
+        partial(warehouse.open(DAILY_ACTIVES).rebuild, first_launches(records.launches())),
+        partial(warehouse.open(ORDERS).rebuild, storable_orders(records.orders())),
+    )
 
 
 def hourly_series(warehouse: Warehouse, metric_ids: Collection[str], days: Days = None) -> DataFrame:
@@ -69,7 +72,7 @@ def daily_totals(warehouse: Warehouse, day: datetime.date | None = None) -> Data
         first_days.select(F.lit("new_mid").alias("metric_id"), "report_date", F.lit(1).alias("value"))
     )
     if day:
-        the_day = warehouse.spark.range(1).select(F.lit(day).alias("report_date"))
+        the_day = one_row(warehouse.spark, report_date=day)
         parts = parts.where(F.col("report_date") == day)
         parts = parts.unionByName(the_day, allowMissingColumns=True)
     metrics = [
@@ -170,5 +173,5 @@ def hours_of_day(
         F.when(~is_today, F.col("value")).alias("yesterday"),
     )
     # The blank row gives a day without any data its two empty maps.
-    padded = sides.unionByName(spark.range(1).select(), allowMissingColumns=True)
+    padded = sides.unionByName(one_row(spark), allowMissingColumns=True)
     return hours_json(padded.withColumns({"metric_id": F.lit(metric_id), "report_date": F.lit(day)}))

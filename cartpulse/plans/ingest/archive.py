@@ -53,7 +53,8 @@ def replay_archive(
     messages, devices and time span per day and topic.
     """
     in_range = within_days("log_date", first_day, last_day)
-    lines = spark.read.schema(ARCHIVE_SCHEMA).text(archive).where(in_range)
+    stored = spark.read.schema("value STRING").text(archive)
+    lines = files.conform(stored, ARCHIVE_SCHEMA).where(in_range)
     files.replace_partitions(route_archive(lines), topics, "topic", "log_date")
 
     published = files.read_folder(spark, topics, f"{MESSAGE}, log_date DATE").where(in_range)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from cartpulse import schemas
 from cartpulse.functions import computed_once
 from cartpulse.functions.json_objects import object_fields
 from cartpulse.functions.numbers import money
-from cartpulse.functions.text import null_if_empty
+from cartpulse.functions.text import UNKNOWN, null_if_empty
 from cartpulse.functions.times import epoch_ms, real_date, real_time_ms
 from cartpulse.schemas import POSITION
+from cartpulse.session import side_by_side
 from cartpulse.sources.records import line_versions, order_versions, table_path, user_versions
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.topics import read_messages
@@ -63,10 +65,10 @@ BINDINGS = {
 
 _QUARANTINE = Table(
     "quarantine",
-    f"{schemas.MESSAGE}, reason STRING, rejected BOOLEAN",
+    f"{schemas.MESSAGE}, reason STRING, rejected BOOLEAN, known_topic STRING",
     keys=("topic", *POSITION),
     version=("sent_at",),
-    partition_by=("topic", "reason"),
+    partition_by=("known_topic", "reason"),
 )
 
 
@@ -102,15 +104,27 @@ def accepted_records(checked: DataFrame, topic: str) -> DataFrame:
     return binding.typed(accepted.select(*POSITION, "sent_at", *fields))
 
 
+def quarantine_messages(warehouse: Warehouse, job: str, faulty: DataFrame) -> None:
+    """Keep faulty messages as they came. All unknown topics share one folder."""
+    topic = F.when(F.col("topic").isin(*BINDINGS), F.col("topic")).otherwise(UNKNOWN)
+    warehouse.open(quarantine_of(job)).upsert(faulty.withColumn("known_topic", topic))
+
+
+def _store_typed(warehouse: Warehouse, checked: DataFrame, topic: str) -> None:
+    records = accepted_records(checked, topic)
+    typed = Table(f"typed/{topic}", records.schema.toDDL(), POSITION, version=("sent_at",))
+    warehouse.open(typed).upsert(records)
+
+
 def topic_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate all topics: store one typed table per topic, and return the faulty messages."""
     warehouse = Warehouse(spark, output)
     messages = read_messages(spark, table_path(data_dir, "topic_messages")).distinct()
     checked = materialize(check_messages(messages))
-    for topic in BINDINGS:
-        records = accepted_records(checked, topic)
-        typed = Table(f"typed/{topic}", records.schema.toDDL(), POSITION, version=("sent_at",))
-        warehouse.open(typed).upsert(records)
+    faulty = checked.where(F.col("reason").isNotNull())
+    side_by_side(
+        partial(quarantine_messages, warehouse, "validation", faulty),
+        *[partial(_store_typed, warehouse, checked, topic) for topic in BINDINGS],
+    )
     quarantine = warehouse.open(quarantine_of("validation"))
-    quarantine.upsert(checked.where(F.col("reason").isNotNull()))
     return quarantine.read().select("seq", "topic", "reason", "rejected", "payload")

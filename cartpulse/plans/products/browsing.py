@@ -60,7 +60,7 @@ def item_vectors(views: DataFrame) -> DataFrame:
     Volinsky, 2008). Unlike Spark's word2vec, this keeps the vectors spread over the cluster.
     """
     products = views.select("itemid").distinct()
-    codes = materialize(numbered(products, [], ["itemid"]))
+    codes = numbered(products, "itemid")
     if codes.isEmpty():
         return products.withColumn("vector", F.array().cast("ARRAY<FLOAT>"))
 

@@ -47,8 +47,7 @@ def recommend(owned: DataFrame, count: int) -> DataFrame:
     """The `count` best products that each buyer lacks, from rows of `uid`, `itemid`, `first_ms`."""
     owned, purchase_count = materialize_measuring(owned, F.count("*"))
     buyers = owned.groupBy("itemid").agg(F.count("*").alias("buyers"))
-    by_rarity = buyers.withColumn("rarity", -F.col("buyers"))
-    popularity = materialize(numbered(by_rarity, [], ["rarity", "itemid"]))
+    popularity = numbered(buyers, F.desc("buyers"), "itemid")
 
     related = related_products(owned, popularity)
     by_affinity = lookup(owned.withColumnRenamed("itemid", "src"), related, ["src"], "inner").select(

@@ -72,7 +72,7 @@ def cluster_buyers(buyers: DataFrame, segments: int) -> DataFrame:
     A net refund counts as nothing spent. The tighter of two differently started runs is kept.
     """
     buyers = buyers.withColumn("monetary", F.greatest("monetary", F.lit(0).cast(MONEY_TOTAL)))
-    if buyers.isEmpty():
+    if buyers.select(*MEASURES).distinct().count() < 2:
         return buyers.withColumn("segment", F.lit(0))
     logs = buyers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs)

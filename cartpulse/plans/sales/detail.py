@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cartpulse.operators.intervals import best_within
 from cartpulse.operators.joins import lookup
 from cartpulse.operators.versions import latest
 from cartpulse.plans.ingest.rejects import quarantine_records
+from cartpulse.session import side_by_side
 from cartpulse.sources.records import Records, line_versions, order_versions
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
@@ -118,9 +120,11 @@ def rebuild_sales(records: Records, warehouse: Warehouse) -> KeyedTable:
         "user_info": records.feed("user_info").withColumn("reason", missing_key),
     }
     rejected = {feed: rows.where(F.col("reason").isNotNull()) for feed, rows in checked.items()}
-    quarantine_records(warehouse, "sale_detail_backfill", rejected)
     sales = warehouse.open(SALES)
-    sales.rebuild(all_sales(records))
+    side_by_side(
+        partial(sales.rebuild, all_sales(records)),
+        partial(quarantine_records, warehouse, "sale_detail_backfill", rejected),
+    )
     return sales
 
 

@@ -19,7 +19,7 @@ from cartpulse.plans.search.ranking import (
     searchable_sales,
 )
 from cartpulse.schemas import TABLES
-from cartpulse.sources.files import replace_partitions
+from cartpulse.sources.files import one_row, replace_partitions
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import Table, Warehouse
@@ -140,14 +140,18 @@ def search_sales(
     keyword: str,
     page: int = 1,
     size: int = 10,
+    missing_age: int | None = None,
 ) -> DataFrame:
-    """Search one day of a warehouse's sales, and return the answer as one row of JSON."""
+    """Search one day of a warehouse's sales, and return the answer as one row of JSON.
+
+    Buyers of unknown age are in no age band, unless `missing_age` gives an age to assume.
+    """
     if page < 1 or size < 1:
         raise ValueError(f"page and size start at 1, not {page} and {size}")
-    request = spark.sql(
-        "SELECT 0L AS search_id, :day AS sale_date, :keyword AS keyword, "
-        ":page AS start_page, :size AS page_size",
-        args={"day": day, "keyword": keyword, "page": page, "size": size},
+    request = one_row(
+        spark, search_id=0, sale_date=day, keyword=keyword, start_page=page, page_size=size
     )
     sales = materialize(Warehouse(spark, warehouse).open(SALES).read([day]).select(*SALE_COLUMNS))
+    if missing_age is not None:
+        sales = sales.fillna(missing_age, "user_age")
     return answer_searches(sales, request).select(answer_json().alias("answer"))

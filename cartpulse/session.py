@@ -1,8 +1,11 @@
 """Spark sessions for the jobs. Every job also runs in a session that its caller made."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -46,3 +49,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_by_side(main: Callable[[], Any], *others: Callable[[], object]) -> Any:
+    """Run independent Spark actions at the same time, and return the result of the first.
+
+    This keeps the cluster busy through each action's tail. The others inherit the caller's job
+    group, so stopping a query cancels them too. If any fails, its error is raised once all end.
+    """
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheriting(action)) for action in others]
+        result = main()
+    for action in running:
+        action.result()
+    return result

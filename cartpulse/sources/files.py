@@ -1,9 +1,11 @@
 """Reading and writing folders on any file system that Hadoop supports."""
 
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -40,11 +42,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which a stream reads them."""
+    now_ms = time.time_ns() // 1_000_000
+    for age_ms, path in enumerate(reversed(paths)):
+        file_system, location = locate(spark, path)
+        file_system.setTimes(location, now_ms - age_ms, -1)
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a schema, in its order and with its types."""
     return rows.to(StructType.fromDDL(schema))
 
 
+def one_row(spark: SparkSession, **values: Any) -> DataFrame:
+    """A single row of literals, made without starting a Python worker."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
@@ -57,10 +73,14 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: str, column: str, values: Iterable
+    spark: SparkSession, path: str, schema: str, wanted: Mapping[str, Iterable]
 ) -> DataFrame:
-    """Some partitions of a Parquet folder, without even listing the files of the others."""
-    pattern = f"{path}/{column}={{{','.join(sorted({str(value) for value in values}))}}}"
+    """Some partitions of a Parquet folder, without even listing the files of the others.
+
+    `wanted` gives the values to read for each of the leading partition columns.
+    """
+    levels = [f"{column}={{{','.join(map(str, values))}}}" for column, values in wanted.items()]
+    pattern = "/".join([path, *levels])
     if not exists(spark, pattern):
         return _no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(pattern)

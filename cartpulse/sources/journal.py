@@ -1,12 +1,13 @@
 """The memory of streaming jobs that must stay exact however late a row arrives.
 
 Spark's own state either grows for ever or drops what is behind the watermark. A journal keeps the
-rows in Parquet instead, filed by event time, and each batch reads back only the periods that it
+rows in Parquet instead, filed by event time, and each batch reads back only the times that it
 touches. A replayed batch is appended twice, so readers count each position once, as they must for
 redeliveries anyway.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,37 +15,43 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions import ColumnOrName
 from cartpulse.functions.numbers import bucket
+from cartpulse.functions.times import DAY_MS, MINUTE_MS
 from cartpulse.sources import files
 
+SLOT_MS = 10 * MINUTE_MS
+
+_WHOLE_DAY = "all"
+
+
+def time_slot(ms: ColumnOrName) -> Column:
+    """The ten-minute slot of an instant, counted from the epoch."""
+    return bucket(ms, SLOT_MS)
+
 
 @dataclass(frozen=True)
 class Journal:
-    """Rows with an event time `ts`, in one folder per period of `period_ms`."""
+    """Rows with an event time `ts`, in one folder per day.
+
+    A live job files each day `by_slot`, so that its small batches read little. A job that drains
+    whole days at once writes fewer, larger files. Either reads what the other wrote.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    period_ms: int
-
-    def period(self, ms: ColumnOrName) -> Column:
-        """The period that an instant is filed under."""
-        return bucket(ms, self.period_ms)
-
-    def append(self, rows: DataFrame, reach_ms: int = 0) -> set[int]:
-        """Add rows, and return the periods that lie within `reach_ms` of any of them."""
-        if reach_ms > self.period_ms:
-            raise ValueError("a journal's period must be at least as long as the job's reach")
-        filed = files.conform(rows, self.schema).withColumn("period", self.period("ts"))
-        shifts = -reach_ms, 0, reach_ms
-        reached = F.concat(*[F.collect_set(self.period(F.col("ts") + shift)) for shift in shifts])
-        return set(files.append_rows(filed, self.path, ["period"], reached))
-
-    def periods_of(self, spans: DataFrame, start: str, end: str) -> list[int]:
-        """The periods that some spans of time overlap."""
-        each = F.explode(F.sequence(self.period(start), self.period(end))).alias("period")
-        return spans.select(each).agg(F.collect_set("period")).first()[0]
-
-    def read(self, periods: Iterable[int]) -> DataFrame:
-        """All rows of some periods."""
-        schema = f"{self.schema}, period BIGINT"
-        return files.read_partitions(self.spark, self.path, schema, "period", periods).drop("period")
+    by_slot: bool
+
+    def append(self, rows: DataFrame) -> list[int]:
+        """Add rows, and return the slots that they fall into."""
+        slot = time_slot("ts").cast("string") if self.by_slot else F.lit(_WHOLE_DAY)
+        folders = {"day": bucket("ts", DAY_MS), "slot": slot}
+        filed = files.conform(rows, self.schema).withColumns(folders)
+        return files.append_rows(filed, self.path, list(folders), F.collect_set(time_slot("ts")))
+
+    def read(self, slots: Collection[int], reach_ms: int = 0) -> DataFrame:
+        """At least all rows that lie within `reach_ms` of some slots."""
+        reach = math.ceil(reach_ms / SLOT_MS)
+        near = {slot + step for slot in slots for step in range(-reach, reach + 1)}
+        folders = {"day": {slot * SLOT_MS // DAY_MS for slot in near}, "slot": {_WHOLE_DAY, *near}}
+        schema = f"{self.schema}, day BIGINT, slot STRING"
+        return files.read_partitions(self.spark, self.path, schema, folders).drop(*folders)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from cartpulse.sources import files
 
+# Keeps the pieces of a large feed small enough for a batch to fill several tasks.
+_MOST_ROWS_PER_PIECE = 100_000
+
 
 def in_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
     """Cut a feed into at most `loads` consecutive loads of similar size, in arrival order."""
@@ -20,18 +23,20 @@ def in_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
     return [feed.where(part) for part in [seq <= cuts[0], *between, seq > cuts[-1]]]
 
 
-def in_batches(
-    spark: SparkSession, path: str, schema: str, batches: int, staging: str
-) -> tuple[str, int]:
-    """The folder to stream, and how many files at a time, to read a feed in about `batches` batches.
+def stage_pieces(feed: DataFrame, batches: int, staging: str) -> None:
+    """Write a feed as at least `batches` files that a stream reads in the feed's order.
 
-    A folder is read in place. The file source never splits a file, so a feed that is one file is
-    first cut into ranges of its leading column under `staging`, where a restarted job finds them.
+    The file source never splits a file between batches, so a feed that is one file needs this.
+    Pieces from an earlier run are kept, so that a restarted job finds the files it knows.
     """
-    reader = spark.read.schema(schema)
-    if files.is_file(spark, path):
-        if not files.exists(spark, f"{staging}/_SUCCESS"):
-            feed = reader.parquet(path)
-            feed.repartitionByRange(batches, feed.columns[0]).write.parquet(staging, mode="append")
-        path = staging
-    return path, math.ceil(len(reader.parquet(path).inputFiles()) / batches)
+    spark = feed.sparkSession
+    if files.exists(spark, f"{staging}/_SUCCESS"):
+        return
+    piece_rows = min(math.ceil(feed.count() / batches), _MOST_ROWS_PER_PIECE)
+    feed.write.option("maxRecordsPerFile", piece_rows).parquet(staging, mode="append")
+    files.date_in_order(spark, files.glob(spark, f"{staging}/part-*"))
+
+
+def files_per_batch(spark: SparkSession, folder: str, schema: str, batches: int) -> int:
+    """How many files at a time read what a folder holds now in about `batches` batches."""
+    return math.ceil(len(spark.read.schema(schema).parquet(folder).inputFiles()) / batches)

@@ -16,7 +16,8 @@ from cartpulse.sources import files
 KAFKA_PREFIX = "kafka://"
 
 
-def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+def of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    """The messages of some or all topics. A producer may leave out `row_index`, which is then 0."""
     positioned = messages.fillna(0, "row_index")
     return positioned if topics is None else positioned.where(F.col("topic").isin(*topics))
 
@@ -25,7 +26,7 @@ def read_messages(
     spark: SparkSession, folder: str, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """The messages published to a topic folder so far."""
-    return _of_topics(spark.read.schema(schemas.MESSAGE).parquet(folder), topics)
+    return of_topics(spark.read.schema(schemas.MESSAGE).parquet(folder), topics)
 
 
 def subscribe(
@@ -34,7 +35,7 @@ def subscribe(
     """The messages of some topics as a stream, from the oldest that is still kept."""
     if not location.startswith(KAFKA_PREFIX):
         messages = files.stream_folder(spark, location, schemas.MESSAGE, files_per_batch)
-        return _of_topics(messages, topics)
+        return of_topics(messages, topics)
     reader = spark.readStream.format("kafka").options(
         subscribe=",".join(topics), startingOffsets="earliest", includeHeaders=True
     )

@@ -64,8 +64,8 @@ class KeyedTable:
         """Every stored row of some or all partitions, superseded ones included."""
         if partitions is None:
             return files.read_folder(self.spark, self.path, self.table.schema)
-        column = self.table.partition_by[0]
-        return files.read_partitions(self.spark, self.path, self.table.schema, column, partitions)
+        wanted = {self.table.partition_by[0]: partitions}
+        return files.read_partitions(self.spark, self.path, self.table.schema, wanted)
 
     def winners(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among `versions`, deletions included."""

@@ -1,5 +1,7 @@
 """Alerts on coupon abuse, by device and by account."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,16 +16,17 @@ from cartpulse.plans.abuse.alerts import (
     AlertRule,
     claims,
     coupon_alerts,
+    suspect_blocks,
 )
 from cartpulse.plans.ingest.messages import accepted_records
-from cartpulse.schemas import ACTION_TOPIC, POSITION, POSITION_COLUMNS, text_columns
+from cartpulse.schemas import ACTION_TOPIC, POSITION_COLUMNS
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import cached, materialize_measuring
+from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment
 
-_EVIDENCE = ("mid", "uid", "evid", "itemid")
+_ACTION = f"{POSITION_COLUMNS}, mid STRING, uid STRING, evid STRING, itemid STRING, ts BIGINT"
 
 HOPPING_COLUMNS = ("uid", "hour_start", "mids", "claims", "alert_ts")
 
@@ -44,30 +47,30 @@ def start_coupon_alerts(
     """Alert on devices where several accounts claim coupons without viewing an item.
 
     Time is cut into blocks of one window's length. An action changes only its device's windows
-    that end in its own block or the next, and these are evaluated again from the journal. Alerts
-    appear at once rather than when their window closes, so none is left over when the input ends.
-    An action that arrives later but belongs into the window corrects or withdraws the alert.
+    that end in its own block or the next. Of those blocks, the few with enough claiming accounts
+    are evaluated again from the journal. Alerts appear at once rather than when their window
+    closes, so none is left over when the input ends. An action that arrives later but belongs
+    into the window corrects or withdraws the alert.
     """
     rule = AlertRule(window_minutes, min_accounts)
     alerts = deployment.warehouse.open(ALERTS)
-    schema = f"{POSITION_COLUMNS}, {text_columns(_EVIDENCE)}, ts BIGINT"
-    journal = deployment.journal("actions", schema)
+    journal = deployment.journal("actions", _ACTION)
     block = bucket("ts", rule.window_ms)
 
     def process(checked: DataFrame, _: int) -> int:
-        actions = accepted_records(checked, ACTION_TOPIC).select(*POSITION, *_EVIDENCE, "ts")
-        history = journal.read(journal.append(actions, reach_ms=2 * rule.window_ms))
-        changed, days = materialize_measuring(
-            actions.select("mid", F.explode(F.array(block, block + 1)).alias("block")).distinct(),
+        actions = accepted_records(checked, ACTION_TOPIC)
+        history = journal.read(journal.append(actions), reach_ms=2 * rule.window_ms)
+        touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
+        suspect, days = materialize_measuring(
+            matching(suspect_blocks(history, rule), touched),
             F.collect_set(utc_date(F.col("block") * rule.window_ms)),
         )
-
-        def in_changed_blocks(rows: DataFrame) -> DataFrame:
-            return matching(rows, changed, block=bucket("minute", rule.window_minutes))
-
-        feeding = changed.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
-        with cached(matching(history, feeding, block=block)) as nearby:
-            return alerts.sync(in_changed_blocks(coupon_alerts(nearby, rule)), days, in_changed_blocks)
+        if not days:
+            return 0
+        feeding = suspect.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
+        found = coupon_alerts(materialize(matching(history, feeding, block=block)), rule)
+        in_suspect = partial(matching, keys=suspect, block=bucket("minute", rule.window_minutes))
+        return alerts.sync(in_suspect(found), days, in_suspect)
 
     return start_consumer(deployment, "coupon_alerts", [ACTION_TOPIC], process)
 
@@ -79,6 +82,10 @@ def coupon_alert_stream(spark: SparkSession, data_dir: str, output: str | None =
     return deployment.warehouse.open(ALERTS).read().select(*ALERT_COLUMNS)
 
 
+def _claim_times(actions: DataFrame) -> DataFrame:
+    return claims(actions).select("seq", "uid", "mid", "ts")
+
+
 def _hour_start() -> Column:
     return F.timestamp_millis(bucket("ts", HOUR_MS) * HOUR_MS)
 
@@ -112,7 +119,7 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
             hopping = hopping_accounts(matching(history, changed, hour_start=_hour_start()), min_devices)
             alerts.sync(hopping, days, lambda stored: matching(stored, changed))
 
-    claimed = claims(deployment.feed("event_log")).select("seq", "uid", "mid", "ts")
+    claimed = deployment.feed("event_log", _claim_times)
     return deployment.start_batches("account_hopping", claimed, update)
 
 

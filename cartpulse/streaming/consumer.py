@@ -3,12 +3,15 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpulse.plans.ingest.messages import check_messages, quarantine_of
+from cartpulse.plans.ingest.messages import check_messages, quarantine_messages
+from cartpulse.session import side_by_side
+from cartpulse.sources.files import one_row
 from cartpulse.sources.scratch import cached
 from cartpulse.sources.warehouse import Table
 from cartpulse.streaming.deployment import Deployment
@@ -25,6 +28,12 @@ def progress_of(job: str) -> Table:
     return Table(f"progress/{job}", schema, keys=("job", "batch_id"), version=("started_ms",))
 
 
+def _on_all_cores(messages: DataFrame) -> DataFrame:
+    """Spread a batch that came from few files or partitions: parsing costs more than moving."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() < cores else messages
+
+
 def start_consumer(
     deployment: Deployment,
     job: str,
@@ -41,12 +50,12 @@ def start_consumer(
     def handle(messages: DataFrame, batch_id: int) -> None:
         started = time.time()
         only_if_rejected = F.when(F.col("rejected"), F.col("payload"))
-        slim = check_messages(messages, topics).withColumn("payload", only_if_rejected)
+        slim = check_messages(_on_all_cores(messages), topics).withColumn("payload", only_if_rejected)
         with cached(slim) as checked:
             read, rejected = checked.agg(F.count("*"), F.count_if("rejected")).first()
-            if rejected:
-                warehouse.open(quarantine_of(job)).upsert(checked.where("rejected"))
-            stored = process(checked, batch_id) if read > rejected else 0
+            quarantine = partial(quarantine_messages, warehouse, job, checked.where("rejected"))
+            side_work = [quarantine] if rejected else []
+            stored = side_by_side(partial(process, checked, batch_id), *side_work) if read else 0
         report = {
             "job": job,
             "batch_id": batch_id,
@@ -57,8 +66,6 @@ def start_consumer(
             "duration_ms": int((time.time() - started) * 1000),
         }
         logger.info("batch done: %s", report)
-        columns = [F.lit(value).alias(name) for name, value in report.items()]
-        row = deployment.spark.range(1, numPartitions=1).select(*columns)
-        warehouse.open(progress_of(job)).upsert(row)
+        warehouse.open(progress_of(job)).upsert(one_row(deployment.spark, **report))
 
     return deployment.start_batches(job, deployment.messages(topics), handle)

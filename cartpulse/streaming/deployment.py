@@ -2,20 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartpulse.functions.times import HOUR_MS
 from cartpulse.schemas import TABLES
 from cartpulse.session import default_settings
-from cartpulse.sources.files import stream_folder
+from cartpulse.sources.files import is_file, stream_folder
 from cartpulse.sources.journal import Journal
 from cartpulse.sources.records import table_path
-from cartpulse.sources.replay import in_batches
+from cartpulse.sources.replay import files_per_batch, stage_pieces
 from cartpulse.sources.scratch import temporary_tables
-from cartpulse.sources.topics import subscribe
+from cartpulse.sources.topics import of_topics, subscribe
 from cartpulse.sources.warehouse import Warehouse
 
 BATCH_SECONDS = 5
@@ -34,6 +34,11 @@ _STATE_SETTINGS = {
 }
 
 BatchHandler = Callable[[DataFrame, int], object]
+Preparation = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,6 @@ class Deployment:
         continuous: Run in five-second batches until stopped, rather than drain the input and stop.
         files_per_batch: The most input files in one batch, to catch up on a backlog in steps.
         replay_batches: Read a stored feed in about this many batches.
-        journal_hours: The period of a journal's folders. A batch re-reads the periods that it
-            touches, so a busy continuous job wants short ones and a replay long ones.
     """
 
     spark: SparkSession
@@ -58,7 +61,6 @@ class Deployment:
     continuous: bool = False
     files_per_batch: int | None = None
     replay_batches: int | None = None
-    journal_hours: int = 24
 
     @classmethod
     def draining(
@@ -74,31 +76,37 @@ class Deployment:
         """The job's tables."""
         return Warehouse(self.spark, self.output)
 
-    def _paced(self, path: str, table: str) -> tuple[str, int | None]:
-        """The location to stream for `path`, and the most files to take in one batch."""
-        if not self.replay_batches:
-            return path, self.files_per_batch
-        staging = f"{self.checkpoint}/replayed/{table}"
-        return in_batches(self.spark, path, TABLES[table], self.replay_batches, staging)
-
-    def landed(self, table: str) -> DataFrame:
-        """The source, a landing folder, as a stream with the declared schema of `table`."""
-        folder, files_per_batch = self._paced(self.source, table)
-        return stream_folder(self.spark, folder, TABLES[table], files_per_batch)
+    def landed(self, table: str, prepare: Preparation = _unchanged, label: str = "") -> DataFrame:
+        """The source, a folder with the declared schema of `table`, as a stream.
 
-    def feed(self, table: str) -> DataFrame:
+        `prepare` is the job's row-by-row filter and projection. If a replay has to cut a single
+        file into pieces, it copies only what that leaves, under the table's name and `label`.
+        """
+        spark, folder, schema = self.spark, self.source, TABLES[table]
+        if not self.replay_batches:
+            return prepare(stream_folder(spark, folder, schema, self.files_per_batch))
+        if is_file(spark, folder):
+            needed = prepare(spark.read.schema(schema).parquet(folder))
+            folder = f"{self.checkpoint}/replayed/{table}-{label}"
+            stage_pieces(needed, self.replay_batches, folder)
+            schema, prepare = needed.schema.toDDL(), _unchanged
+        limit = files_per_batch(spark, folder, schema, self.replay_batches)
+        return prepare(stream_folder(spark, folder, schema, limit))
+
+    def feed(self, table: str, prepare: Preparation = _unchanged) -> DataFrame:
         """One table of the source, a data folder, as a stream."""
-        return replace(self, source=table_path(self.source, table)).landed(table)
+        of_table = replace(self, source=table_path(self.source, table))
+        return of_table.landed(table, prepare, prepare.__name__)
 
     def messages(self, topics: Sequence[str]) -> DataFrame:
         """Some topics of the source, a topic location, as a stream."""
-        location, files_per_batch = self._paced(self.source, "topic_messages")
-        return subscribe(self.spark, location, topics, files_per_batch)
+        if not self.replay_batches:
+            return subscribe(self.spark, self.source, topics, self.files_per_batch)
+        return self.landed("topic_messages", partial(of_topics, topics=topics), "-".join(topics))
 
     def journal(self, name: str, schema: str) -> Journal:
-        """A job's journal. The period is part of its location, so changing it starts a new one."""
-        path = f"{self.checkpoint}/journals/{name}-{self.journal_hours}h"
-        return Journal(self.spark, path, schema, self.journal_hours * HOUR_MS)
+        """A job's journal, which is part of its restart state."""
+        return Journal(self.spark, f"{self.checkpoint}/journals/{name}", schema, self.continuous)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this deployment's schedule, resuming where it last stopped."""

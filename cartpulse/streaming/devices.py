@@ -1,6 +1,6 @@
 """Jobs about devices: daily actives, the registry of all devices, and visits."""
 
-import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartpulse.functions.text import non_empty
 from cartpulse.functions.times import utc_date
 from cartpulse.operators.joins import matching
+from cartpulse.operators.versions import earliest
 from cartpulse.plans.activity import sessions
 from cartpulse.plans.activity.daily_actives import (
     DAILY_ACTIVE_COLUMNS,
@@ -18,12 +19,17 @@ from cartpulse.plans.activity.daily_actives import (
 )
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import LAUNCH_TOPIC
+from cartpulse.session import side_by_side
+from cartpulse.sources.journal import time_slot
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import cached, materialize, materialize_measuring
+from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment
 
+_TOUCH = ["is_launch", "seq"]
+_DELIVERY = "is_launch BOOLEAN, seq BIGINT, ts BIGINT, batch_id BIGINT"
+
 DEVICES = Table(
     "devices",
     "mid STRING, first_ts BIGINT, first_date DATE, first_uid STRING, first_ch STRING, "
@@ -97,33 +103,54 @@ def new_device_stream(
     return deployment.warehouse.open(DEVICES).read().drop("revision")
 
 
+def _visit_changes(parts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The grown visits, and a deletion for each known one that lives on under another key."""
+    grown = sessions.grown_visits(parts, accounts).withColumn("deleted", F.lit(False))
+    swallowed = parts.where(F.col("cell").isNull()).select(
+        "mid", "start_ts", "end_ts", F.lit(True).alias("deleted")
+    )
+    both = grown.unionByName(swallowed, allowMissingColumns=True)
+    return earliest(both.withColumn("end_date", utc_date("end_ts")), SESSIONS.keys, ["deleted"])
+
+
 def start_sessions(deployment: Deployment) -> StreamingQuery:
     """Keep each device's visits in a table, open ones included.
 
-    A batch finds the visits that its rows start, extend or join, counts those again from the
-    journal, and replaces the stored visits that they swallow. A late row can so merge two visits.
+    A batch adds its new rows to the stored visits that they extend or join, so a late row can
+    merge two visits. One journal tells redeliveries apart and one lists each visit's accounts.
+    A batch builds only on what earlier batches wrote, so replaying it counts nothing twice.
     """
     visits = deployment.warehouse.open(SESSIONS)
-    journal = deployment.journal("touches", sessions.TOUCH_SCHEMA)
-
-    def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            if not journal.append(batch):
-                return
-            reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS)
-            spans, first_day = materialize_measuring(sessions.cell_spans(batch), reach)
-        days = [day for day in visits.partitions() if datetime.date.fromisoformat(day) >= first_day]
-        known = visits.read(days, lambda stored: matching(stored, spans.select("mid")))
-        bounds = materialize(sessions.grown_sessions(spans, known))
-        cells = sessions.session_cells(bounds).select("mid", "cell")
-
-        rows = journal.read(journal.periods_of(bounds, "start_ts", "end_ts"))
-        counted = sessions.count_sessions(bounds, rows).withColumn("end_date", utc_date("end_ts"))
-        swallowed = sessions.session_cell("start_ts")
-        visits.sync(counted, days, lambda stored: matching(stored, cells, cell=swallowed))
-
-    touches = sessions.touches(deployment.feed("startup_log"), deployment.feed("event_log"))
-    return deployment.start_batches("sessions", touches, update)
+    deliveries = deployment.journal("touches", _DELIVERY)
+    members = deployment.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        slots = deliveries.append(batch.withColumn("batch_id", F.lit(batch_id)))
+        delivered = deliveries.read(slots).where(F.col("batch_id") < batch_id).select(*_TOUCH)
+        fresh = earliest(batch, _TOUCH, ["ts"]).join(delivered.distinct(), _TOUCH, "left_anti")
+        reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS)
+        cells, first_day = materialize_measuring(sessions.account_cells(fresh), reach)
+        if first_day is None:
+            return
+
+        def of_these_devices(stored: DataFrame) -> DataFrame:
+            return matching(stored.where(F.col("revision") < batch_id), cells.select("mid"))
+
+        days = [day for day in visits.partitions() if day >= first_day.isoformat()]
+        parts, known_starts = materialize_measuring(
+            sessions.visit_parts(cells, visits.read(days, of_these_devices)),
+            F.collect_set(F.when(F.col("cell").isNull(), time_slot("start_ts"))),
+        )
+        accounts = materialize(sessions.visit_accounts(parts, cells, members.read(known_starts)))
+        changes = _visit_changes(parts, accounts).withColumn("revision", F.lit(batch_id))
+        side_by_side(
+            partial(members.append, accounts.where(~F.col("is_known"))),
+            partial(visits.upsert, changes),
+        )
+
+    launches = deployment.feed("startup_log", sessions.launch_touches)
+    actions = deployment.feed("event_log", sessions.action_touches)
+    return deployment.start_batches("sessions", launches.union(actions), update)
 
 
 def device_session_stream(

@@ -36,7 +36,7 @@ from cartpulse.streaming.orders import start_orders
 from cartpulse.streaming.sales import start_pairing, start_users
 
 
-def _side_by_side(day: str, *figures: DataFrame) -> DataFrame:
+def _joined_by(day: str, *figures: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, day, "full"), figures).fillna(0)
 
 
@@ -60,7 +60,7 @@ def log_side_report(warehouse: Warehouse) -> DataFrame:
     )
     actives = warehouse.open(DAILY_ACTIVES).read().groupBy("log_date")
     alerts = warehouse.open(ALERTS).read().groupBy(F.col("alert_date").alias("log_date"))
-    return _side_by_side(
+    return _joined_by(
         "log_date",
         requests,
         actives.agg(F.count("*").alias("dau")),
@@ -90,7 +90,7 @@ def order_side_report(warehouse: Warehouse) -> DataFrame:
     """Each day's stored orders and amount, and its stored sales by kind of buyer."""
     orders = warehouse.open(ORDERS).read().groupBy(F.col("create_date").alias("dt"))
     sales = warehouse.open(SALES).read().groupBy("dt")
-    return _side_by_side(
+    return _joined_by(
         "dt",
         orders.agg(F.count("*").alias("orders"), money_sum("total_amount").alias("order_amount")),
         sales.agg(

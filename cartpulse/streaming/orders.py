@@ -72,10 +72,14 @@ def order_amount_stream(spark: SparkSession, data_dir: str, output: str | None =
     return deployment.warehouse.open(ORDERS).read().select(*ORDER_COLUMNS)
 
 
-def ledger_entries(order_info: DataFrame) -> DataFrame:
+def _dated_amounts(order_info: DataFrame) -> DataFrame:
+    return order_versions(order_info).select("id", "seq", *HOUR_KEY, "total_amount")
+
+
+def ledger_entries(versions: DataFrame) -> DataFrame:
     """Each order's newest version under its day, and a deletion under each day that it has left."""
     newest = F.max_by(F.struct(*HOUR_KEY, "total_amount"), "seq")
-    orders = order_versions(order_info).groupBy("id").agg(
+    orders = versions.groupBy("id").agg(
         newest.alias("newest"), F.collect_set("create_date").alias("days")
     )
     return orders.withColumn("create_date", F.explode("days")).select(
@@ -102,7 +106,7 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
         on_days = F.col("create_date").isin(days)
         totals.sync(hourly_totals(ledger.read(days)), scope=lambda stored: stored.where(on_days))
 
-    entries = ledger_entries(deployment.feed("order_info"))
+    entries = ledger_entries(deployment.feed("order_info", _dated_amounts))
     return deployment.start_batches("hourly_amounts", entries, update)
 
 

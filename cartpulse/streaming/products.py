@@ -36,7 +36,8 @@ ITEM_REACH = Table(
 
 
 def _views(actions: DataFrame) -> DataFrame:
-    return actions.where((F.col("evid") == VIEW) & non_empty("itemid"))
+    views = actions.where((F.col("evid") == VIEW) & non_empty("itemid"))
+    return views.select("seq", "ts", "itemid", "mid")
 
 
 def _window_ends() -> Column:
@@ -67,13 +68,13 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
         pane = (bucket("ts", HOT_REFRESH_MS) * HOT_REFRESH_MS).alias("ts")
         counted = batch.groupBy(pane, "itemid").agg(F.count("*").alias("views"))
         with cached(counted.withColumn("batch_id", F.lit(batch_id))) as panes:
-            history = journal.read(journal.append(panes, reach_ms=HOT_WINDOW_MS)).distinct()
+            history = journal.read(journal.append(panes), HOT_WINDOW_MS).distinct()
             touched = panes.select(_window_ends().alias("window_end")).distinct()
             windows, days = materialize_measuring(touched, F.collect_set(end_date))
         ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
         lists.sync(ranked, days, lambda stored: matching(stored, windows))
 
-    views = _views(deployment.feed("event_log")).select("seq", "ts", "itemid")
+    views = deployment.feed("event_log", _views).drop("mid")
     return deployment.start_batches("hot_items", without_redeliveries(views, ["seq"]), update)
 
 
@@ -108,8 +109,8 @@ def start_item_reach(deployment: Deployment) -> StreamingQuery:
         estimate = F.hll_sketch_estimate("devices")
         reach.upsert(merged.withColumns({"devices_estimate": estimate, "revision": F.lit(batch_id)}))
 
-    views = _views(deployment.feed("event_log")).where(non_empty("mid"))
-    return deployment.start_batches("item_reach", views.select("ts", "itemid", "mid"), update)
+    views = deployment.feed("event_log", _views).where(non_empty("mid")).drop("seq")
+    return deployment.start_batches("item_reach", views, update)
 
 
 def item_reach_estimate_stream(

@@ -69,7 +69,7 @@ def _both_sides(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _remember_and_recall(journal: Journal, arrivals: DataFrame) -> DataFrame:
     """Journal a batch's orders and lines, and return them with all rows that could pair with them."""
-    history = journal.read(journal.append(arrivals, reach_ms=PAIRING_TOLERANCE_MS))
+    history = journal.read(journal.append(arrivals), PAIRING_TOLERANCE_MS)
     stretch = bucket("ts", PAIRING_TOLERANCE_MS)
     around = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
     return matching(history, arrivals.select("order_id", around), stretch=stretch)
@@ -110,6 +110,14 @@ def sale_detail_stream(spark: SparkSession, data_dir: str, output: str | None =
     return deployment.warehouse.open(SALES).read().select(*SALE_COLUMNS)
 
 
+def _order_times(order_info: DataFrame) -> DataFrame:
+    return order_versions(order_info).select("id", "ts", "seq")
+
+
+def _line_times(order_detail: DataFrame) -> DataFrame:
+    return line_versions(order_detail).select("id", "order_id", "ts", "seq")
+
+
 def paired_rows(rows: DataFrame) -> DataFrame:
     """The orders and lines that have a row of the other side within the tolerance."""
     keys, length = ["order_id", "side"], 2 * PAIRING_TOLERANCE_MS + 1
@@ -134,10 +142,9 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
             taken_off = paired.withColumn("deleted", F.lit(True))
             unpaired.upsert(unpaired.winners(taken_off.unionByName(listed)))
 
-    orders = order_versions(deployment.feed("order_info"))
-    rows = _both_sides(orders, line_versions(deployment.feed("order_detail")))
-    narrow = rows.select("side", "id", "order_id", "ts", "seq")
-    return deployment.start_batches("join_timeouts", narrow, update)
+    orders = deployment.feed("order_info", _order_times)
+    lines = deployment.feed("order_detail", _line_times)
+    return deployment.start_batches("join_timeouts", _both_sides(orders, lines), update)
 
 
 def join_timeout_stream(
