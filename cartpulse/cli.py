@@ -1,7 +1,7 @@
 """The command line. Every job is a command, with its parameters as options.
 
 A job is a public function in `cartpulse.plans` or `cartpulse.streaming` that takes a session or a
-deployment first, and after that only text, numbers and dates.
+deployment first, and after that only text, numbers, dates and switches.
 """
 
 import argparse
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse import plans, streaming
 from cartpulse.session import build_session
-from cartpulse.streaming.deployment import Deployment, await_all
+from cartpulse.streaming.deployment import Deployment, as_queries, await_all
 
 _READERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
@@ -34,7 +34,7 @@ def _value_type(parameter: inspect.Parameter) -> type:
 
 def _is_job(function: Callable) -> bool:
     types = [_value_type(parameter) for parameter in _parameters(function)]
-    return types[:1] in ([SparkSession], [Deployment]) and all(map(_READERS.get, types[1:]))
+    return types[:1] in ([SparkSession], [Deployment]) and set(types[1:]) <= {bool, *_READERS}
 
 
 def _is_streaming(job: Callable) -> bool:
@@ -91,8 +91,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job to its end, which for a continuous one is when it is stopped."""
     job = options.job
     if _is_streaming(job):
-        started = job(Deployment(spark, **_arguments(Deployment, options)), **_arguments(job, options))
-        await_all(started if isinstance(started, list) else [started])
+        deployment = Deployment(spark, **_arguments(Deployment, options))
+        await_all(as_queries(job(deployment, **_arguments(job, options))))
         return
     result: DataFrame = job(spark, **_arguments(job, options))
     if options.save:

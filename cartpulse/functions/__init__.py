@@ -1,4 +1,4 @@
-"""Column expressions. All run in the JVM, never fail on dirty values and ignore the session zone."""
+"""Column expressions. All run in the JVM, tolerate dirty values and ignore the session zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

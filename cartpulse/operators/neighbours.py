@@ -61,6 +61,8 @@ def nearest_neighbours(vectors: DataFrame, size: int, k: int, refinements: int =
     nearest = best_of(both_ways(beside))
     for _ in range(refinements):
         known = materialize(nearest.select("src", "dst"))
-        onward = lookup(both_ways(known).toDF("src", "via"), known.toDF("via", "dst"), ["via"], "inner")
+        onward = lookup(
+            both_ways(known).toDF("src", "via"), known.toDF("via", "dst"), ["via"], "inner"
+        )
         nearest = best_of(both_ways(known).unionByName(onward.drop("via")))
     return nearest

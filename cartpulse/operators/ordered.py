@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions import ColumnOrName
 from cartpulse.functions.numbers import bucket
 from cartpulse.functions.times import HOUR_MS
+from cartpulse.operators.versions import latest
 from cartpulse.sources.scratch import materialize
 
 
@@ -95,8 +96,8 @@ def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str)
     merged along time and never paired, so the work is linear.
     """
     payload = [column for column in versions.columns if column not in (key, "ts", "seq")]
-    changes = versions.groupBy(key, F.col("ts").alias("_at")).agg(
-        F.max(F.struct("ts", "seq", *payload)).alias("_version")
+    changes = latest(versions, [key, "ts"], ["seq"]).select(
+        key, F.col("ts").alias("_at"), F.struct("ts", "seq", *payload).alias("_version")
     )
     timeline = probes.withColumn("_at", F.col(at)).unionByName(changes, allowMissingColumns=True)
     timeline = timeline.withColumn("_is_probe", F.col("_version").isNull())
@@ -135,16 +136,18 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: in
     if k < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return top_k(rows, keys, order, k)
     ranged = with_ranges(rows, *keys, *order)
-    counted = scan(ranged, keys, order, F.col("range"), ahead=sum_before(F.lit(1)))
-    leading = counted.where(F.col("ahead") < k)
-    return leading.select(*rows.columns, (F.col("ahead") + 1).alias("position"))
+    counted = scan(ranged, keys, order, F.col("range"), position=sum_before(F.lit(1)))
+    leading = counted.where(F.col("position") < k)
+    return leading.select(*rows.columns, (F.col("position") + 1).alias("position"))
 
 
 def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add every row's `position` from 1 in `order`, fetching only the size of each range."""
     ranged = with_ranges(rows, *order)
     sizes = dict(ranged.groupBy("range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    starts = accumulate(
+        (sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1
+    )
     first_positions = F.expr(f"array({', '.join(map(str, starts))})")
     position = first_positions[F.col("range")] + F.col("place")
     return ranged.select(*rows.columns, position.alias("position"))

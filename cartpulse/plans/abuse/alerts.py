@@ -112,7 +112,9 @@ def alert_windows(actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFr
     return minutes.groupBy("mid", "minute").agg(last_ms.alias("ts"))
 
 
-def actions_in(windows: DataFrame, actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+def actions_in(
+    windows: DataFrame, actions: DataFrame, rule: AlertRule = STANDARD_RULE
+) -> DataFrame:
     """Each alert window once per action in it, whose own time becomes `action_ts`.
 
     The join is by device and stretch of time, and a device has one alert per minute at most, so an
@@ -153,7 +155,16 @@ def coupon_alerts(actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFr
 def coupon_alert_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Recompute all coupon alerts from the action history, and store those that differ."""
+    """Recompute all coupon alerts from the action history, and store those that differ.
+
+    Within the time that the history covers, stored alerts that it does not bear out are withdrawn.
+    Earlier and later ones stay as they are.
+    """
+    actions = Records(spark, data_dir).actions()
+    first_minute, last_minute = actions.agg(
+        bucket(F.min("ts"), MINUTE_MS), bucket(F.max("ts") + STANDARD_RULE.window_ms, MINUTE_MS)
+    ).first()
+    covered = F.col("minute").between(first_minute, last_minute)
     alerts = Warehouse(spark, output).open(ALERTS)
-    alerts.sync(coupon_alerts(Records(spark, data_dir).actions()))
+    alerts.sync(coupon_alerts(actions), scope=lambda stored: stored.where(covered))
     return alerts.read().select(*ALERT_COLUMNS)

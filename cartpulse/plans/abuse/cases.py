@@ -26,7 +26,9 @@ def episodes(actions: DataFrame) -> DataFrame:
     along = Window.partitionBy("mid").orderBy("minute")
     continues = F.lag("minute").over(along).eqNullSafe(F.col("minute") - 1)
     flagged = alert_windows(actions).withColumn("starts", ~continues)
-    alerts = materialize(flagged.withColumn("episode", F.count_if("starts").over(along).cast("int")))
+    alerts = materialize(
+        flagged.withColumn("episode", F.count_if("starts").over(along).cast("int"))
+    )
     spans = alerts.groupBy("mid", "episode").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("alerts")
     )
@@ -35,7 +37,9 @@ def episodes(actions: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value"))))
 
     coupons = actions.where(F.col("evid") == COUPON).select("mid", "ts", "uid", "itemid")
-    values = actions_in(alerts, coupons).unpivot(["mid", "episode"], ["uid", "itemid"], "kind", "value")
+    values = actions_in(alerts, coupons).unpivot(
+        ["mid", "episode"], ["uid", "itemid"], "kind", "value"
+    )
     lists = values.where(non_empty("value")).groupBy("mid", "episode").agg(
         listed("uid").alias("uids"), listed("itemid").alias("item_ids")
     )
@@ -76,7 +80,9 @@ def _holds_at(moments: DataFrame, holds: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy(*block).orderBy("at")
-    later = Window.partitionBy(*block).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*block).orderBy(F.desc("at")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     # The oldest hold in force is the next to end or, if none ends here, the first to have started.
     oldest = F.coalesce(F.min("ending").over(later), F.min("starting").over(so_far))
     levels = timeline.select(
@@ -97,7 +103,9 @@ def held_orders(orders: DataFrame, actions: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"), "user_id", "total_amount", F.col("created_ms").alias("at")
     )
     suspect = materialize(matching(placed, holds.select("user_id")))
-    held = lookup(suspect, _holds_at(suspect.select("user_id", "at"), holds), ["user_id", "at"], "inner")
+    held = lookup(
+        suspect, _holds_at(suspect.select("user_id", "at"), holds), ["user_id", "at"], "inner"
+    )
     return held.select("order_id", "user_id", "total_amount", "alerts", "devices", "first_alert_ts")
 
 

@@ -66,13 +66,17 @@ def rings(links: DataFrame) -> DataFrame:
     anchors = links.groupBy("uid").agg(F.min("mid").alias("anchor"))
     bridges = lookup(links, anchors, ["uid"], "inner").where(F.col("mid") != F.col("anchor"))
     labels = materialize(
-        connected_components(bridges.select(F.col("mid").alias("src"), F.col("anchor").alias("dst")))
+        connected_components(
+            bridges.select(F.col("mid").alias("src"), F.col("anchor").alias("dst"))
+        )
     )
     names = labels.groupBy("label").agg(F.min("node").alias("ring_id"))
     named = lookup(labels, names, ["label"]).select(F.col("node").alias("anchor"), "ring_id")
 
     devices = links.select(
-        F.lit("device").alias("node_type"), F.col("mid").alias("node_id"), F.col("mid").alias("anchor")
+        F.lit("device").alias("node_type"),
+        F.col("mid").alias("node_id"),
+        F.col("mid").alias("anchor"),
     )
     nodes = devices.distinct().union(anchors.select(F.lit("account"), "uid", "anchor"))
     return lookup(nodes, named, ["anchor"]).select(
@@ -101,7 +105,9 @@ def risk_spread(links: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each device and account that an alerted device reaches, with the nearest such device."""
     sources = alerts.select(_node("device", "mid").alias("node"))
     reached = nearest_sources(_edges(links).distinct(), sources)
-    return reached.select(*_node_columns(), "hops", F.split("source", ":", 2)[1].alias("source_mid"))
+    return reached.select(
+        *_node_columns(), "hops", F.split("source", ":", 2)[1].alias("source_mid")
+    )
 
 
 def alert_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ def device_features(actions: DataFrame, launches: DataFrame) -> DataFrame:
 
 def verdicts(reviews: DataFrame, test_from: datetime.date) -> DataFrame:
     """Each device's latest decided verdict as its `label`, in the `split` "train" or "test"."""
-    decided = latest(reviews.where(F.col("abusive").isin(0, 1)), ["mid"], ["reviewed_at", "review_id"])
+    decided = latest(
+        reviews.where(F.col("abusive").isin(0, 1)), ["mid"], ["reviewed_at", "review_id"]
+    )
     is_early = F.unix_millis("reviewed_at") < midnight_ms(test_from)
     split = F.when(is_early, "train").otherwise("test")
     return decided.select("mid", split.alias("split"), F.col("abusive").alias("label"))

@@ -23,7 +23,9 @@ def _with_rarity(links: DataFrame, min_accounts: int) -> DataFrame:
     `room` counts the device's accounts that are no rarer than this one. It is the most that two
     devices can share if this is the rarest account they have in common.
     """
-    sizes = links.groupBy("mid").agg(F.count("*").alias("size")).where(F.col("size") >= min_accounts)
+    sizes = links.groupBy("mid").agg(F.count("*").alias("size")).where(
+        F.col("size") >= min_accounts
+    )
     sized = materialize(lookup(links, sizes, ["mid"], "inner"))
     spreads = sized.groupBy("uid").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
     shareable = lookup(sized, spreads, ["uid"], "inner")

@@ -28,7 +28,9 @@ def window_profiles(actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> Data
     A suspect window has enough claiming accounts. It is cleared if it also holds an item view.
     """
     length = F.col("run_end") - F.col("run_start")
-    busy_runs = sliding_count(once_per_seq(actions, "mid", "ts"), ["mid"], tick(), rule.window_ticks)
+    busy_runs = sliding_count(
+        once_per_seq(actions, "mid", "ts"), ["mid"], tick(), rule.window_ticks
+    )
     activity = busy_runs.groupBy("mid").agg(
         F.sum(length).alias("windows"), F.max("level").alias("max_actions")
     )

@@ -1,6 +1,7 @@
 """The daily-active table: each device's first launch of every day."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from cartpulse.functions.times import (
 from cartpulse.operators.versions import earliest, once_per_seq
 from cartpulse.plans.ingest.rejects import quarantine_records
 from cartpulse.schemas import LAUNCH_FIELDS, POSITION, POSITION_COLUMNS, text_columns
+from cartpulse.session import side_by_side
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
@@ -77,7 +79,7 @@ def daily_active_backfill(
 ) -> DataFrame:
     """Rebuild the daily-active table for a range of local days, by default all.
 
-    Other days stay as they are. Launches without a device are quarantined.
+    Returns those days; the others stay as they are. Launches without a device are quarantined.
     """
     warehouse = Warehouse(spark, output)
     log = Records(spark, data_dir).feed("startup_log")
@@ -89,10 +91,13 @@ def daily_active_backfill(
     log = log.where(within_days(utc_date(wall_clock("ts", zone)), first_day, last_day))
 
     without_device = log.where(is_missing("mid")).withColumn("reason", F.lit("missing_key"))
-    quarantine_records(warehouse, "daily_active_backfill", {"startup_log": without_device})
-    actives = warehouse.open(DAILY_ACTIVES)
-    actives.rebuild(first_launches(log.where(non_empty("mid")), zone))
-    return actives.read().select(*DAILY_ACTIVE_COLUMNS)
+    rejected = {"startup_log": without_device}
+    actives = first_launches(log.where(non_empty("mid")), zone)
+    rebuilt = side_by_side(
+        partial(warehouse.open(DAILY_ACTIVES).rebuild, actives),
+        partial(quarantine_records, warehouse, "daily_active_backfill", rejected),
+    )
+    return rebuilt.select(*DAILY_ACTIVE_COLUMNS)
 
 
 def filter_loads(launches: DataFrame, seen: KeyedTable) -> DataFrame:

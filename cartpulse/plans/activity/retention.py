@@ -73,7 +73,7 @@ def device_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_streaks(days: DataFrame) -> DataFrame:
-    """Each device's runs of consecutive active days: the longest, ties to the earliest, and gaps."""
+    """Each device's runs of consecutive active days: the first of the longest, and the gaps."""
     gap = F.datediff("log_date", F.lag("log_date").over(_along_days())) - 1
     # Within a run, the day and its ordinal rise together, so their difference names the run.
     run = F.unix_date("log_date") - F.row_number().over(_along_days())

@@ -93,5 +93,7 @@ def grown_visits(parts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The visits that these parts and accounts add up to."""
     totals = parts.groupBy("mid", "visit_start").agg(*_combined())
     by_visit = accounts.groupBy("mid", F.col("ts").alias("visit_start"))
-    counted = totals.join(by_visit.agg(F.count("*").alias("accounts")), ["mid", "visit_start"], "left")
+    counted = totals.join(
+        by_visit.agg(F.count("*").alias("accounts")), ["mid", "visit_start"], "left"
+    )
     return counted.fillna(0, "accounts").select(*SESSION_COLUMNS)

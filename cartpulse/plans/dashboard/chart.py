@@ -1,9 +1,11 @@
-"""The dashboard's 24-hour activity chart."""
+"""The dashboard's 24-hour activity charts."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.functions.times import every_hour, utc_date, utc_hour
+from cartpulse.functions.numbers import bucket
+from cartpulse.functions.times import MINUTE_MS, every_hour, utc_date, utc_hour
+from cartpulse.operators.intervals import sliding_distinct
 from cartpulse.operators.versions import once_per_seq
 from cartpulse.sources.records import Records
 
@@ -49,3 +51,24 @@ def against_yesterday(hours: DataFrame) -> DataFrame:
 def hourly_activity_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart every day's launches and active devices over 24 hours, against the day before."""
     return against_yesterday(fill_hours(hourly_activity(Records(spark, data_dir).launches())))
+
+
+def online_peaks(touches: DataFrame, idle_minutes: int) -> DataFrame:
+    """Each hour's greatest number of devices online, and the first minute with that many.
+
+    A device is online in the minute of a launch or action and for the rest of `idle_minutes`.
+    """
+    runs = sliding_distinct(touches, [], "mid", bucket("ts", MINUTE_MS), idle_minutes)
+    each_minute = F.explode(F.sequence("run_start", F.col("run_end") - 1))
+    minutes = runs.withColumn("minute", each_minute).withColumn("ts", F.col("minute") * MINUTE_MS)
+    return minutes.groupBy(utc_date("ts").alias("log_date"), utc_hour("ts").alias("hour")).agg(
+        F.max("level").alias("peak_devices"),
+        F.min_by("ts", F.struct(-F.col("level"), "ts")).alias("peak_ts"),
+    )
+
+
+def peak_online_devices(spark: SparkSession, data_dir: str, idle_minutes: int = 5) -> DataFrame:
+    """Find how many devices use the app at once in every hour, to size capacity for promotions."""
+    records = Records(spark, data_dir)
+    launches, actions = (log.select("mid", "ts") for log in (records.launches(), records.actions()))
+    return online_peaks(launches.union(actions), idle_minutes)

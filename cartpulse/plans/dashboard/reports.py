@@ -46,7 +46,9 @@ def store_report_tables(records: Records, warehouse: Warehouse) -> None:
     )
 
 
-def hourly_series(warehouse: Warehouse, metric_ids: Collection[str], days: Days = None) -> DataFrame:
+def hourly_series(
+    warehouse: Warehouse, metric_ids: Collection[str], days: Days = None
+) -> DataFrame:
     """The `value` of some metrics for each day and hour that has one.
 
     A device counts in the hour of its first launch, so the hours add up to the day.
@@ -69,7 +71,9 @@ def daily_totals(warehouse: Warehouse, day: datetime.date | None = None) -> Data
     actives = warehouse.open(DAILY_ACTIVES).versions()
     first_days = actives.groupBy("mid").agg(F.min("log_date").alias("report_date"))
     parts = hourly_series(warehouse, METRICS, [day] if day else None).drop("hour").unionByName(
-        first_days.select(F.lit("new_mid").alias("metric_id"), "report_date", F.lit(1).alias("value"))
+        first_days.select(
+            F.lit("new_mid").alias("metric_id"), "report_date", F.lit(1).alias("value")
+        )
     )
     if day:
         the_day = one_row(warehouse.spark, report_date=day)
@@ -174,4 +178,6 @@ def hours_of_day(
     )
     # The blank row gives a day without any data its two empty maps.
     padded = sides.unionByName(one_row(spark), allowMissingColumns=True)
-    return hours_json(padded.withColumns({"metric_id": F.lit(metric_id), "report_date": F.lit(day)}))
+    return hours_json(
+        padded.withColumns({"metric_id": F.lit(metric_id), "report_date": F.lit(day)})
+    )

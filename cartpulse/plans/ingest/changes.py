@@ -10,6 +10,8 @@ from cartpulse.schemas import LINE_TOPIC, ORDER_TOPIC, POSITION, USER_TOPIC
 
 SHOP_DATABASE = "shop"
 
+ROW_OPERATIONS = ("INSERT", "UPDATE", "DELETE")
+
 # The changes that the jobs consume, as (table, operations, topic).
 ROUTES = (
     ("order_info", ("INSERT",), ORDER_TOPIC),
@@ -34,6 +36,11 @@ def changed_rows(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame
     return exploded.select(*entry, "row_index", "images.*")
 
 
+def last_image() -> Column:
+    """A changed row as it was last seen: after an insert or update, and before a delete."""
+    return F.when(F.col("op") == "DELETE", F.col("before_cols")).otherwise(F.col("after_cols"))
+
+
 def _change_topic() -> Column:
     return F.coalesce(
         *[

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.cells import cell_value, effective_cells
 from cartpulse.functions.text import is_missing, non_empty
-from cartpulse.plans.ingest.changes import SHOP_DATABASE, changed_rows
+from cartpulse.plans.ingest.changes import ROW_OPERATIONS, SHOP_DATABASE, changed_rows, last_image
 from cartpulse.plans.ingest.rejects import quarantine_records
 from cartpulse.schemas import POSITION, POSITION_COLUMNS
 from cartpulse.sources.records import Records
@@ -27,12 +27,10 @@ SNAPSHOTS = Table(
 
 def row_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     """Inserts, updates and deletes of the copied tables, each with its row's id and values."""
-    deleted = F.col("op") == "DELETE"
     changes = changed_rows(entries, database).where(
-        F.col("table_name").isin(*COPIED_TABLES) & F.col("op").isin("INSERT", "UPDATE", "DELETE")
+        F.col("table_name").isin(*COPIED_TABLES) & F.col("op").isin(*ROW_OPERATIONS)
     )
-    image = F.when(deleted, F.col("before_cols")).otherwise(F.col("after_cols"))
-    imaged = changes.withColumn("image", image).withColumn("cells", effective_cells("image"))
+    imaged = changes.withColumn("image", last_image()).withColumn("cells", effective_cells("image"))
     return imaged.select(
         "table_name",
         cell_value("cells", "id").alias("row_id"),
@@ -40,7 +38,7 @@ def row_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
         "op",
         F.col("cells.col_name").alias("col_names"),
         F.col("cells.col_value").alias("col_values"),
-        deleted.alias("deleted"),
+        (F.col("op") == "DELETE").alias("deleted"),
     )
 
 
@@ -64,5 +62,7 @@ def change_snapshot_merge(
     warehouse = Warehouse(spark, output)
     for entries in in_loads(Records(spark, data_dir).table("change_entries"), loads):
         merge_changes(warehouse, entries)
-    current = warehouse.open(SNAPSHOTS).read().withColumnsRenamed({"seq": "last_seq", "op": "last_op"})
+    current = warehouse.open(SNAPSHOTS).read().withColumnsRenamed(
+        {"seq": "last_seq", "op": "last_op"}
+    )
     return current.select("table_name", "row_id", "last_seq", "last_op", "col_names", "col_values")

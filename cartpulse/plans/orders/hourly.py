@@ -52,10 +52,11 @@ def unusual_hours(totals: DataFrame, tolerance: int = 5) -> DataFrame:
     )
     same_hour = Window.partitionBy("create_hour").orderBy(F.unix_date("create_date"))
     known = F.collect_list("amount").over(same_hour.rangeBetween(-BASELINE_DAYS, -1))
+    padded = F.concat(known, F.array_repeat(zero, BASELINE_DAYS))
     compared = hours.select(
         *HOUR_KEY,
         "amount",
-        F.slice(F.concat(known, F.array_repeat(zero, BASELINE_DAYS)), 1, BASELINE_DAYS).alias("past"),
+        F.slice(padded, 1, BASELINE_DAYS).alias("past"),
         F.datediff("create_date", F.min("create_date").over(same_hour)).alias("history_days"),
     )
     distances = F.transform("past", lambda amount: F.abs(amount - F.col("baseline")))
@@ -65,7 +66,9 @@ def unusual_hours(totals: DataFrame, tolerance: int = 5) -> DataFrame:
         compared.where(F.col("history_days") >= BASELINE_DAYS)
         .withColumn("baseline", _median_of_baseline(F.col("past")))
         .withColumn("spread", _median_of_baseline(distances))
-        .withColumn("verdict", F.when(is_normal, "normal").when(excess > 0, "high").otherwise("low"))
+        .withColumn(
+            "verdict", F.when(is_normal, "normal").when(excess > 0, "high").otherwise("low")
+        )
         .drop("past", "history_days")
     )
 

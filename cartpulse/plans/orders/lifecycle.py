@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.cells import cell_value
 from cartpulse.functions.numbers import bucket, money_sum
-from cartpulse.functions.text import count_distinct_filled, non_empty
+from cartpulse.functions.text import count_distinct_filled, non_empty, or_unknown
 from cartpulse.functions.times import MINUTE_MS, real_time_ms, utc_date
 from cartpulse.operators.graphs import tree_roots
 from cartpulse.operators.joins import lookup
 from cartpulse.operators.ordered import scan, sum_before
-from cartpulse.plans.ingest.changes import changed_rows
+from cartpulse.operators.versions import latest
+from cartpulse.plans.ingest.changes import ROW_OPERATIONS, changed_rows, last_image
 from cartpulse.schemas import POSITION
-from cartpulse.sources.records import Records
+from cartpulse.sources.records import Records, order_versions
 from cartpulse.sources.scratch import materialize
 
 _TRANSITION = ["change_date", "from_status", "to_status"]
@@ -47,7 +48,9 @@ def summarize_transitions(changes: DataFrame) -> DataFrame:
     slices = bucket("age_ms", MINUTE_MS)
     ranked = scan(ages, _TRANSITION, ["age_ms"], slices, younger=sum_before("count"))
     in_lower_half = 2 * F.col("younger") < F.col("known_ages")
-    by_transition = lookup(ranked, totals, _TRANSITION).groupBy(*_TRANSITION, "transitions", "orders")
+    by_transition = lookup(ranked, totals, _TRANSITION).groupBy(
+        *_TRANSITION, "transitions", "orders"
+    )
     return by_transition.agg(
         F.max(F.when(in_lower_half, F.col("age_ms"))).alias("median_age_ms"),
         F.max("age_ms").alias("max_age_ms"),
@@ -60,6 +63,30 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_transitions(materialize(status_changes(entries)))
 
 
+def booked_by_outcome(entries: DataFrame) -> DataFrame:
+    """The orders and amounts that the revenue reports count, by day and by what became of them.
+
+    Day and amount are those of an order's newest valid insert, as in the order table. Its
+    `outcome` is the status after its last change of any kind, or "deleted".
+    """
+    deleted = F.col("op") == "DELETE"
+    changes = changed_rows(entries.where(F.col("table_name") == "order_info"))
+    fields = "id", "order_status", "create_time", "total_amount"
+    rows = changes.where(F.col("op").isin(*ROW_OPERATIONS)).select(
+        *POSITION, "op", *[cell_value(last_image(), field).alias(field) for field in fields]
+    )
+    booked = latest(order_versions(rows.where(F.col("op") == "INSERT")), ["id"], POSITION)
+    outcome = F.when(deleted, "deleted").otherwise(or_unknown("order_status"))
+    outcomes = latest(rows, ["id"], POSITION).select("id", outcome.alias("outcome"))
+    by_outcome = booked.join(outcomes, "id").groupBy("create_date", "outcome")
+    return by_outcome.agg(F.count("*").alias("orders"), money_sum("total_amount").alias("amount"))
+
+
+def revenue_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day's reported revenue was later paid, delivered or cancelled."""
+    return booked_by_outcome(Records(spark, data_dir).table("change_entries"))
+
+
 def order_families(orders: DataFrame) -> DataFrame:
     """Each order's original order and depth below it, with the totals of that whole family.
 

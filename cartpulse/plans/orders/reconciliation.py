@@ -1,13 +1,18 @@
 """Why order revenue and sale rows disagree: unmatched records and totals that do not add up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.functions.numbers import MONEY_TOTAL, money_sum
+from cartpulse.functions.numbers import MONEY_TOTAL, money_sum, percent
+from cartpulse.functions.times import SECOND_MS
 from cartpulse.operators.joins import lookup
 from cartpulse.plans.sales.detail import PAIRING_TOLERANCE_MS
 from cartpulse.sources.records import Records, line_amount
 
+TRIED_TOLERANCES_SECONDS = (5, 60, 600, 3600, 6 * 3600, 24 * 3600)
+
 
 def match_statuses(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line, and every order without lines, with how the sale job would find them.
@@ -38,8 +43,25 @@ def order_line_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_statuses(records.orders(), records.lines())
 
 
+def sweep_tolerances(statuses: DataFrame, tolerances_seconds: Sequence[int]) -> DataFrame:
+    """For each tolerance, the lines with an order that it would pair and those it would lose."""
+    tried = statuses.withColumn("tolerance_seconds", F.explode(F.lit(list(tolerances_seconds))))
+    in_time = F.abs("gap_ms") <= F.col("tolerance_seconds").cast("bigint") * SECOND_MS
+    paired = F.count_if(in_time)
+    return tried.groupBy("tolerance_seconds").agg(
+        paired.alias("paired_lines"),
+        F.count_if(~in_time).alias("lost_lines"),
+        percent(paired, F.count("gap_ms")).alias("paired_pct"),
+    )
+
+
+def pairing_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test the sale job's one-hour tolerance against shorter and longer ones."""
+    return sweep_tolerances(order_line_match_status(spark, data_dir), TRIED_TOLERANCES_SECONDS)
+
+
 def reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order's total beside the sum of its readable lines, with the first reason to doubt it."""
+    """Each order's total beside the sum of its readable lines, with the first fault found."""
     summed = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count(line_amount()).alias("good_lines"),

@@ -57,7 +57,9 @@ def export_records(orders: DataFrame) -> DataFrame:
     """Each order as one line of JSON, `record`, with the end of its phone number hidden."""
     masked = orders.withColumn("consignee_tel", mask_phone_tail("consignee_tel"))
     record = F.to_json(F.struct(*ORDER_COLUMNS)).alias("record")
-    return masked.select("id", "consignee_tel", "create_date", "create_hour", "total_amount", record)
+    return masked.select(
+        "id", "consignee_tel", "create_date", "create_hour", "total_amount", record
+    )
 
 
 def order_masked_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -93,7 +93,9 @@ def sku_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(materialize(basket_items(Records(spark, data_dir).lines())))
 
 
-def frequent_sets(items: DataFrame, min_baskets: int = MIN_BASKETS, one_in: int = 1000) -> DataFrame:
+def frequent_sets(
+    items: DataFrame, min_baskets: int = MIN_BASKETS, one_in: int = 1000
+) -> DataFrame:
     """All sets of products in at least `min_baskets` baskets and in one of every `one_in`.
 
     Rare products are removed before baskets become arrays. At most `one_in` times the mean basket

@@ -65,7 +65,9 @@ def item_vectors(views: DataFrame) -> DataFrame:
         return products.withColumn("vector", F.array().cast("ARRAY<FLOAT>"))
 
     visits = views.withColumn("cell", session_cell("ts"))
-    company = both_ways(near_in_sequence(visits, ["mid", "cell"], ["ts", "seq"], "itemid", CONTEXT_VIEWS))
+    company = both_ways(
+        near_in_sequence(visits, ["mid", "cell"], ["ts", "seq"], "itemid", CONTEXT_VIEWS)
+    )
     # Each product is its own context too, so that one always viewed alone still gets a vector.
     counts = company.union(codes.select("itemid", "itemid")).groupBy("src", "dst").count()
     coded = lookup(counts, codes.toDF("src", "user"), ["src"])

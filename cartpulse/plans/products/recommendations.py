@@ -19,7 +19,7 @@ from cartpulse.plans import DEFAULT_CUTOFF
 from cartpulse.plans.products.conversion import purchases
 from cartpulse.sources.files import store_new
 from cartpulse.sources.records import Records
-from cartpulse.sources.scratch import materialize, materialize_measuring
+from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import Warehouse
 
 # A purchase relates to this many of its buyer's purchases on either side within the hour.
@@ -35,7 +35,9 @@ SHRINKAGE = 10
 def related_products(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each product `src`, the products `dst` most often bought near it, with an `affinity`."""
     trips = owned.withColumn("hour", bucket("first_ms", HOUR_MS))
-    near = near_in_sequence(trips, ["uid", "hour"], ["first_ms", "itemid"], "itemid", CONTEXT_PURCHASES)
+    near = near_in_sequence(
+        trips, ["uid", "hour"], ["first_ms", "itemid"], "itemid", CONTEXT_PURCHASES
+    )
     counts = both_ways(near).groupBy("src", "dst").count()
     buyers = popularity.select(F.col("itemid").alias("src"), "buyers")
     affinity = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity")
@@ -50,9 +52,8 @@ def recommend(owned: DataFrame, count: int) -> DataFrame:
     popularity = numbered(buyers, F.desc("buyers"), "itemid")
 
     related = related_products(owned, popularity)
-    by_affinity = lookup(owned.withColumnRenamed("itemid", "src"), related, ["src"], "inner").select(
-        "uid", F.col("dst").alias("itemid"), "affinity"
-    )
+    suggested = lookup(owned.withColumnRenamed("itemid", "src"), related, ["src"], "inner")
+    by_affinity = suggested.select("uid", F.col("dst").alias("itemid"), "affinity")
     # Going as far down the best sellers as the buyer owns products always leaves enough of them.
     depths = owned.groupBy("uid").agg((F.count("*") + count).alias("depth"))
     places = depths.select("uid", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
@@ -84,4 +85,6 @@ def sku_recommendations(
     bought = purchases(Records(spark, data_dir).ordered_lines())
     earlier = bought.where(F.col("created_ms") < midnight_ms(cutoff))
     owned = earlier.groupBy("uid", "itemid").agg(F.min("created_ms").alias("first_ms"))
-    return store_new(recommend(owned, count), Warehouse(spark, output).new_version("recommendations"))
+    return store_new(
+        recommend(owned, count), Warehouse(spark, output).new_version("recommendations")
+    )

@@ -46,7 +46,8 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
     values get equal scores.
     """
     merits = {
-        score: (F.col(measure) * sign).cast(MONEY_TOTAL) for score, (measure, sign) in SCORES.items()
+        score: (F.col(measure) * sign).cast(MONEY_TOTAL)
+        for score, (measure, sign) in SCORES.items()
     }
     stacked = buyers.withColumns(merits).unpivot([], list(SCORES), "score", "merit")
     values = stacked.groupBy("score", "merit").count()

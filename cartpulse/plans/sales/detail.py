@@ -105,8 +105,8 @@ def all_sales(records: Records) -> DataFrame:
     return with_buyers(paired_history(records), records.users())
 
 
-def rebuild_sales(records: Records, warehouse: Warehouse) -> KeyedTable:
-    """Write the sale table anew from the whole history, quarantining the unusable records."""
+def rebuild_sales(records: Records, warehouse: Warehouse) -> DataFrame:
+    """Store the sales of the whole history and return them, quarantining unusable records."""
     missing_key = F.when(is_missing("id"), "missing_key")
     orders = records.feed("order_info").withColumns(
         {
@@ -120,18 +120,17 @@ def rebuild_sales(records: Records, warehouse: Warehouse) -> KeyedTable:
         "user_info": records.feed("user_info").withColumn("reason", missing_key),
     }
     rejected = {feed: rows.where(F.col("reason").isNotNull()) for feed, rows in checked.items()}
-    sales = warehouse.open(SALES)
-    side_by_side(
-        partial(sales.rebuild, all_sales(records)),
+    return side_by_side(
+        partial(warehouse.open(SALES).rebuild, all_sales(records)),
         partial(quarantine_records, warehouse, "sale_detail_backfill", rejected),
     )
-    return sales
 
 
-def sale_detail_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sale_detail_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild the sale table from the whole history of orders, lines and accounts."""
-    sales = rebuild_sales(Records(spark, data_dir), Warehouse(spark, output))
-    return sales.read().select(*SALE_COLUMNS)
+    return rebuild_sales(Records(spark, data_dir), Warehouse(spark, output)).select(*SALE_COLUMNS)
 
 
 def repair_buyers(

@@ -1,6 +1,7 @@
 """Answers to sale searches: how many hits, who the buyers are, and one page of rows."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def hits_by_buyer_kind(index: SaleIndex, titles: DataFrame) -> DataFrame:
 
 def facets(hits: DataFrame) -> DataFrame:
     """The most frequent known genders and ages among each search's hits."""
-    terms = F.create_map(F.lit("gender"), "user_gender", F.lit("age"), F.col("user_age").cast("string"))
+    terms = F.create_map(
+        F.lit("gender"), "user_gender", F.lit("age"), F.col("user_age").cast("string")
+    )
     spread = hits.select("search_id", "hits", F.explode(terms).alias("facet", "term"))
     by_term = spread.where(F.col("term").isNotNull()).groupBy("search_id", "facet", "term")
     counted = by_term.agg(F.sum("hits").alias("hits"))
@@ -79,14 +82,13 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_searches(
-    sales: DataFrame, requests: DataFrame, tokenize: Tokenizer = by_character
+    index: SaleIndex, requests: DataFrame, tokenize: Tokenizer = by_character
 ) -> DataFrame:
     """Each valid request with its `total`, the pie shares, and its page as `detail` and `page_ids`.
 
     Shares are of all hits, so a pie falls short of 100 by the buyers it cannot place.
     """
     requests = requests.where(asks_for_a_page())
-    index = SaleIndex.of(sales, tokenize)
     titles = materialize(matching_titles(index, requests, tokenize))
 
     def share(attribute: str, value: str) -> Column:
@@ -126,8 +128,8 @@ def sale_search_report(spark: SparkSession, data_dir: str, output: str | None =
     records, warehouse = Records(spark, data_dir), Warehouse(spark, output)
     requests = records.table("search_requests")
     warehouse.open(INVALID_REQUESTS).upsert(requests.where(~asks_for_a_page()))
-    sales = materialize(rebuild_sales(records, warehouse).read().select(*SALE_COLUMNS))
-    answers = materialize(answer_searches(sales, requests))
+    index = SaleIndex.of(rebuild_sales(records, warehouse))
+    answers = materialize(answer_searches(index, requests))
     documents = answers.select(answer_json().alias("answer"), "sale_date")
     replace_partitions(documents, warehouse.path("reports/search"), "sale_date", file_format="text")
     return answers.select(*ANSWER_COLUMNS)
@@ -141,17 +143,23 @@ def search_sales(
     page: int = 1,
     size: int = 10,
     missing_age: int | None = None,
+    from_index: bool = False,
 ) -> DataFrame:
     """Search one day of a warehouse's sales, and return the answer as one row of JSON.
 
-    Buyers of unknown age are in no age band, unless `missing_age` gives an age to assume.
+    Buyers of unknown age are in no age band, unless `missing_age` gives an age to assume. The live
+    sale table is searched, or with `from_index` the stored index, which is quicker for closed days.
     """
     if page < 1 or size < 1:
         raise ValueError(f"page and size start at 1, not {page} and {size}")
     request = one_row(
         spark, search_id=0, sale_date=day, keyword=keyword, start_page=page, page_size=size
     )
-    sales = materialize(Warehouse(spark, warehouse).open(SALES).read([day]).select(*SALE_COLUMNS))
+    stored = Warehouse(spark, warehouse)
+    if from_index:
+        index = SaleIndex.load(stored, day)
+    else:
+        index = SaleIndex.of(materialize(stored.open(SALES).read([day])))
     if missing_age is not None:
-        sales = sales.fillna(missing_age, "user_age")
-    return answer_searches(sales, request).select(answer_json().alias("answer"))
+        index = replace(index, sales=index.sales.fillna(missing_age, "user_age"))
+    return answer_searches(index, request).select(answer_json().alias("answer"))

@@ -4,6 +4,7 @@ A few titles account for most sales, so the index has two levels: tokens point t
 to sales. Each title is tokenized, matched and scored once per day, however often it was sold.
 """
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.text import count_distinct_filled, search_tokens
 from cartpulse.operators.joins import lookup
-from cartpulse.plans.sales.detail import paired_history
+from cartpulse.plans.sales.detail import SALE_COLUMNS, all_sales
 from cartpulse.sources.files import store_partitioned
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import Warehouse
 
+_TITLE_SALES = "sale_index/title_sales"
+_TOKEN_TITLES = "sale_index/token_titles"
+_TOKEN_STATISTICS = "sale_index/token_statistics"
+
 # Adds `tokens`, the array of tokens of the named text column.
 Tokenizer = Callable[[DataFrame, str], DataFrame]
 
@@ -78,11 +83,26 @@ class SaleIndex:
         postings = materialize(title_postings(sales, tokenize))
         return cls(sales.withColumn("title_id", title_id()), postings)
 
+    @classmethod
+    def store(cls, sales: DataFrame, warehouse: Warehouse) -> "SaleIndex":
+        """Index sales for later searches, replacing their days in the warehouse's index."""
+        titled = sales.select(*SALE_COLUMNS, title_id().alias("title_id"))
+        stored = store_partitioned(titled, warehouse.path(_TITLE_SALES), "dt")
+        postings = store_partitioned(title_postings(stored), warehouse.path(_TOKEN_TITLES), "dt")
+        return cls(stored, postings)
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, day: datetime.date) -> "SaleIndex":
+        """One day of a warehouse's index, as of when it was stored."""
+        paths = warehouse.path(_TITLE_SALES), warehouse.path(_TOKEN_TITLES)
+        on_day = F.col("dt") == day
+        return cls(*[warehouse.spark.read.parquet(path).where(on_day) for path in paths])
+
     def term_report(self) -> DataFrame:
         """The statistics of each day's tokens, with the number of products that have each."""
         products = self.sales.select("dt", "title_id", "sku_id").distinct()
-        by_term = lookup(products, self.postings, ["dt", "title_id"], "inner").groupBy("dt", "token")
-        skus = by_term.agg(count_distinct_filled("sku_id").alias("skus"))
+        with_tokens = lookup(products, self.postings, ["dt", "title_id"], "inner")
+        skus = with_tokens.groupBy("dt", "token").agg(count_distinct_filled("sku_id").alias("skus"))
         report = term_statistics(self.postings).join(skus, ["dt", "token"])
         return report.select("dt", "token", "sale_rows", "occurrences", "skus", "idf")
 
@@ -90,12 +110,5 @@ class SaleIndex:
 def sale_term_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each day's keyword index of product titles, and return its tokens' statistics."""
     warehouse = Warehouse(spark, output)
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        return store_partitioned(rows, warehouse.path(f"sale_index/{name}"), "dt")
-
-    lines = paired_history(Records(spark, data_dir))
-    titled = lines.select("dt", title_id().alias("title_id"), "order_detail_id", "sku_id", "sku_name")
-    sales = store(titled, "title_sales")
-    index = SaleIndex(sales, store(title_postings(sales), "token_titles"))
-    return store(index.term_report(), "token_statistics")
+    index = SaleIndex.store(all_sales(Records(spark, data_dir)), warehouse)
+    return store_partitioned(index.term_report(), warehouse.path(_TOKEN_STATISTICS), "dt")

@@ -1,12 +1,8 @@
--- uses: sale_terms
-WITH keywords AS (
-    SELECT *, list_distinct(
-        regexp_extract_all(regexp_replace(lower(keyword), '(\p{Han})', ' \1 ', 'g'), '[\pL\pN]+')) AS tokens
-    FROM search_requests
-), scored AS (
+-- uses: sale_terms, search_keywords
+WITH scored AS (
     SELECT search_id, order_detail_id,
            round(sum(idf * 2.2 * frequency / (frequency + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
-    FROM (SELECT *, unnest(tokens) AS token FROM keywords) k
+    FROM (SELECT *, unnest(tokens) AS token FROM search_keywords) k
     JOIN sale_terms t ON t.dt = k.sale_date AND t.token = k.token
     GROUP BY search_id, order_detail_id, tokens
     HAVING count(*) = len(tokens)

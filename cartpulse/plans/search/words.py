@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.text import HAN_CHARACTER, OTHER_WORD
 from cartpulse.operators.joins import lookup, matching
 from cartpulse.plans.search.answers import ANSWER_COLUMNS, answer_searches
-from cartpulse.plans.search.index import Tokenizer
+from cartpulse.plans.search.index import SaleIndex, Tokenizer
 from cartpulse.plans.search.ranking import searchable_sales
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize_measuring
@@ -128,5 +128,5 @@ def sale_search_word_segmented(
     keywords = tokenize(requests, "keyword").select(
         "search_id", "keyword", F.col("tokens").alias("words")
     )
-    answers = answer_searches(sales, requests, tokenize).select(*ANSWER_COLUMNS)
-    return keywords.join(answers, "search_id")
+    answers = answer_searches(SaleIndex.of(sales, tokenize), requests, tokenize)
+    return keywords.join(answers.select(*ANSWER_COLUMNS), "search_id")

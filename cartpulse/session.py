@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default cache of 100 can keep for the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Lets all streaming queries share that cache, instead of each compiling the same classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -31,6 +33,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,7 @@ import time
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,7 @@ def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of a schema, in its order and with its types."""
+    """Exactly the columns of a schema, in its order and with its types; absent ones are null."""
     return rows.to(StructType.fromDDL(schema))
 
 
@@ -100,25 +100,32 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def _in_even_files(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
-    """Gather each small partition into one file, and spread a large one over many tasks."""
-    return rows.hint("rebalance", *partition_by)
+def _measuring_writer(
+    rows: DataFrame, partition_by: Sequence[str], measure: Column
+) -> tuple[DataFrameWriter, Observation]:
+    """A writer that puts a small partition into one file and spreads a large one over tasks."""
+    observation = Observation()
+    even = rows.hint("rebalance", *partition_by).observe(observation, measure.alias("measure"))
+    return even.write.partitionBy(*partition_by), observation
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str], measure: Column) -> Any:
     """Add rows to a Parquet folder, and return an aggregate measured over them on the way."""
-    observation = Observation()
-    observed = _in_even_files(rows, partition_by).observe(observation, measure.alias("measure"))
-    observed.write.partitionBy(*partition_by).parquet(path, mode="append")
+    writer, observation = _measuring_writer(rows, partition_by, measure)
+    writer.parquet(path, mode="append")
     return observation.get["measure"]
 
 
 def replace_partitions(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
-) -> None:
-    """Write the partitions that `rows` holds anew, and leave all others as they are."""
-    writer = _in_even_files(rows, partition_by).write.partitionBy(*partition_by)
+) -> list:
+    """Write the partitions that `rows` holds anew, and leave all others as they are.
+
+    Returns the values written of the first partition column.
+    """
+    writer, observation = _measuring_writer(rows, partition_by, F.collect_set(partition_by[0]))
     writer.option("partitionOverwriteMode", "dynamic").save(path, file_format, mode="overwrite")
+    return observation.get["measure"]
 
 
 def store_partitioned(rows: DataFrame, path: str, partition_by: str) -> DataFrame:

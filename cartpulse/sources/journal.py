@@ -7,6 +7,7 @@ redeliveries anyway.
 """
 
 import math
+import time
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from cartpulse.functions.times import DAY_MS, MINUTE_MS
 from cartpulse.sources import files
 
 SLOT_MS = 10 * MINUTE_MS
+RECENT_MS = 2 * DAY_MS
 
 _WHOLE_DAY = "all"
 
@@ -32,18 +34,19 @@ def time_slot(ms: ColumnOrName) -> Column:
 class Journal:
     """Rows with an event time `ts`, in one folder per day.
 
-    A live job files each day `by_slot`, so that its small batches read little. A job that drains
-    whole days at once writes fewer, larger files. Either reads what the other wrote.
+    Recent rows, which live batches come back to again and again, are filed by slot within their
+    day. Older ones come from a backlog or a replay, and go into fewer, larger files.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    by_slot: bool
 
     def append(self, rows: DataFrame) -> list[int]:
         """Add rows, and return the slots that they fall into."""
-        slot = time_slot("ts").cast("string") if self.by_slot else F.lit(_WHOLE_DAY)
+        now_ms = time.time_ns() // 1_000_000
+        is_recent = F.col("ts").between(now_ms - RECENT_MS, now_ms + RECENT_MS)
+        slot = F.when(is_recent, time_slot("ts").cast("string")).otherwise(_WHOLE_DAY)
         folders = {"day": bucket("ts", DAY_MS), "slot": slot}
         filed = files.conform(rows, self.schema).withColumns(folders)
         return files.append_rows(filed, self.path, list(folders), F.collect_set(time_slot("ts")))

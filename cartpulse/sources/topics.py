@@ -44,7 +44,7 @@ def subscribe(
 
 
 def publisher(messages: DataFrame, location: str) -> DataStreamWriter:
-    """A writer that sends each message to its topic: exactly once to folders, at least once to Kafka."""
+    """A writer of messages to their topics: exactly once to folders, at least once to Kafka."""
     if not location.startswith(KAFKA_PREFIX):
         envelopes = messages.select(*schemas.POSITION, "sent_at", "payload", "topic")
         return envelopes.writeStream.format("parquet").partitionBy("topic").option("path", location)

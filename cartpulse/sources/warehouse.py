@@ -124,10 +124,10 @@ class KeyedTable:
         )
         return self.upsert(changes)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` holds, and leave the others."""
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that `rows` holds, and return them as stored. Others stay."""
         rows = files.conform(rows, self.table.schema)
-        files.replace_partitions(rows, self.path, *self.table.partition_by)
+        return self.versions(files.replace_partitions(rows, self.path, *self.table.partition_by))
 
 
 class Warehouse:

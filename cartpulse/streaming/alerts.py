@@ -116,7 +116,9 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
             history = journal.read(journal.append(batch))
             days = batch.agg(F.collect_set(utc_date("ts"))).first()[0]
             changed = batch.select("uid", _hour_start().alias("hour_start"))
-            hopping = hopping_accounts(matching(history, changed, hour_start=_hour_start()), min_devices)
+            hopping = hopping_accounts(
+                matching(history, changed, hour_start=_hour_start()), min_devices
+            )
             alerts.sync(hopping, days, lambda stored: matching(stored, changed))
 
     claimed = deployment.feed("event_log", _claim_times)

@@ -50,7 +50,9 @@ def start_consumer(
     def handle(messages: DataFrame, batch_id: int) -> None:
         started = time.time()
         only_if_rejected = F.when(F.col("rejected"), F.col("payload"))
-        slim = check_messages(_on_all_cores(messages), topics).withColumn("payload", only_if_rejected)
+        slim = check_messages(_on_all_cores(messages), topics).withColumn(
+            "payload", only_if_rejected
+        )
         with cached(slim) as checked:
             read, rejected = checked.agg(F.count("*"), F.count_if("rejected")).first()
             quarantine = partial(quarantine_messages, warehouse, job, checked.where("rejected"))

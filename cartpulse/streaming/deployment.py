@@ -1,6 +1,7 @@
 """Where a streaming job reads and writes, and how it runs."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -37,6 +38,14 @@ BatchHandler = Callable[[DataFrame, int], object]
 Preparation = Callable[[DataFrame], DataFrame]
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    # Spark's default of 200 state stores would swamp a single machine.
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -49,7 +58,8 @@ class Deployment:
         source: What the job reads: a landing folder, a topic location or a data folder.
         output: The warehouse that it writes.
         checkpoint: Its restart state, one sub-folder per job. It belongs with `output`.
-        continuous: Run in five-second batches until stopped, rather than drain the input and stop.
+        continuous: Run until stopped, rather than drain the input and stop.
+        batch_seconds: The interval between the batches of a continuous job.
         files_per_batch: The most input files in one batch, to catch up on a backlog in steps.
         replay_batches: Read a stored feed in about this many batches.
     """
@@ -59,6 +69,7 @@ class Deployment:
     output: str
     checkpoint: str
     continuous: bool = False
+    batch_seconds: int = BATCH_SECONDS
     files_per_batch: int | None = None
     replay_batches: int | None = None
 
@@ -106,15 +117,14 @@ class Deployment:
 
     def journal(self, name: str, schema: str) -> Journal:
         """A job's journal, which is part of its restart state."""
-        return Journal(self.spark, f"{self.checkpoint}/journals/{name}", schema, self.continuous)
+        return Journal(self.spark, f"{self.checkpoint}/journals/{name}", schema)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this deployment's schedule, resuming where it last stopped."""
-        interval = f"{BATCH_SECONDS} seconds"
+        interval = f"{self.batch_seconds} seconds"
         trigger = {"processingTime": interval} if self.continuous else {"availableNow": True}
         located = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        with default_settings(self.spark, _query_settings(self.spark)):
             return located.trigger(**trigger).start()
 
     def start_batches(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
@@ -140,24 +150,40 @@ def without_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
 
 
+def as_queries(started: StreamingQuery | list[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries of a job, which may consist of one or of several."""
+    return started if isinstance(started, list) else [started]
+
+
+def _stop_all(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
-            query.stop()
+        _stop_all(queries)
 
 
 def start_stages(
-    deployment: Deployment, *stages: Sequence[Callable[[], StreamingQuery]]
+    deployment: Deployment, *stages: Sequence[Callable[[], StreamingQuery | list[StreamingQuery]]]
 ) -> list[StreamingQuery]:
-    """Start groups of jobs in order. When draining, each group ends before the next one starts."""
-    started = []
-    for stage in stages:
-        queries = [start() for start in stage]
-        if not deployment.continuous:
-            await_all(queries)
-        started += queries
-    return started
+    """Start groups of jobs in order. When draining, each group ends before the next one starts.
+
+    If a job fails to start, those already running are stopped.
+    """
+    queries = []
+    with ExitStack() as on_failure:
+        on_failure.callback(_stop_all, queries)
+        for stage in stages:
+            for start in stage:
+                queries.extend(as_queries(start()))
+            if not deployment.continuous:
+                await_all(queries)
+        on_failure.pop_all()
+    return queries

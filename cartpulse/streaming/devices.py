@@ -57,7 +57,9 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
 
     def process(checked: DataFrame, _: int) -> int:
         launches = accepted_records(checked, LAUNCH_TOPIC)
-        firsts, days = materialize_measuring(first_launches(launches, zone), F.collect_set("log_date"))
+        firsts, days = materialize_measuring(
+            first_launches(launches, zone), F.collect_set("log_date")
+        )
         return actives.upsert(unseen(firsts, actives.versions(days), DAILY_ACTIVES))
 
     return start_consumer(deployment, "daily_actives", [LAUNCH_TOPIC], process)

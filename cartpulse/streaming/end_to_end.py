@@ -33,7 +33,7 @@ from cartpulse.streaming.ingest import (
     start_router,
 )
 from cartpulse.streaming.orders import start_orders
-from cartpulse.streaming.sales import start_pairing, start_users
+from cartpulse.streaming.sales import start_sales
 
 
 def _joined_by(day: str, *figures: DataFrame) -> DataFrame:
@@ -81,8 +81,7 @@ def start_order_side(deployment: Deployment, database: str = SHOP_DATABASE) -> l
     return start_stages(
         deployment,
         [partial(start_router, deployment, database)],
-        [partial(start_users, readers), partial(start_orders, readers)],
-        [partial(start_pairing, readers)],
+        [partial(start_orders, readers), partial(start_sales, readers)],
     )
 
 
@@ -102,7 +101,9 @@ def order_side_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def changes_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def changes_to_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Drain the stored change log through the whole order side, and report each day."""
     deployment = Deployment.draining(spark, table_path(data_dir, "change_entries"), output)
     start_order_side(deployment)

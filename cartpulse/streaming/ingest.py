@@ -38,7 +38,9 @@ def start_collector(deployment: Deployment, topics: str | None = None) -> list[S
     return start_stages(deployment, [publish], [archive])
 
 
-def log_collector_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def log_collector_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Drain the stored log requests through the collector, and return the published logs."""
     deployment = Deployment.draining(spark, table_path(data_dir, "log_requests"), output)
     start_collector(deployment)
@@ -52,10 +54,14 @@ def start_router(
     """Publish a database's new orders, new lines and changed accounts from its change log."""
     topics = topics or deployment.warehouse.path(CHANGE_TOPIC_FOLDER)
     messages = route_changes(deployment.landed("change_entries"), database)
-    return deployment.start("change_router", publisher(without_redeliveries(messages, POSITION), topics))
+    return deployment.start(
+        "change_router", publisher(without_redeliveries(messages, POSITION), topics)
+    )
 
 
-def change_router_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def change_router_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Drain the stored change log through the router, and return the published messages."""
     deployment = Deployment.draining(spark, table_path(data_dir, "change_entries"), output)
     start_router(deployment).awaitTermination()

@@ -15,7 +15,7 @@ from cartpulse.streaming.consumer import progress_of
 from cartpulse.streaming.deployment import BATCH_SECONDS, Deployment, start_stages
 from cartpulse.streaming.devices import start_daily_actives
 from cartpulse.streaming.orders import start_orders
-from cartpulse.streaming.sales import start_pairing, start_users
+from cartpulse.streaming.sales import start_sales
 
 JOB_TOPICS = {
     "daily_actives": (LAUNCH_TOPIC,),
@@ -27,12 +27,13 @@ JOB_TOPICS = {
 
 def start_topic_jobs(deployment: Deployment) -> list[StreamingQuery]:
     """Run the daily-active, alert, order and sale jobs on a location that holds all five topics."""
-    jobs = start_daily_actives, start_coupon_alerts, start_orders, start_pairing
-    users = [partial(start_users, deployment)]
-    return start_stages(deployment, users, [partial(start, deployment) for start in jobs])
+    jobs = start_daily_actives, start_coupon_alerts, start_orders, start_sales
+    return start_stages(deployment, [partial(start, deployment) for start in jobs])
 
 
-def job_progress(spark: SparkSession, topics: str, warehouse: str) -> DataFrame:
+def job_progress(
+    spark: SparkSession, topics: str, warehouse: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """Report every batch of the four jobs, also while they are running.
 
     `rows_filtered` were accepted but added no row of their own, like the launches of a device
@@ -40,9 +41,13 @@ def job_progress(spark: SparkSession, topics: str, warehouse: str) -> DataFrame:
     by the end of the batch.
     """
     stored = Warehouse(spark, warehouse)
-    batches = reduce(DataFrame.unionByName, [stored.open(progress_of(job)).read() for job in JOB_TOPICS])
+    batches = reduce(
+        DataFrame.unionByName, [stored.open(progress_of(job)).read() for job in JOB_TOPICS]
+    )
     counts = [F.count_if(F.col("topic").isin(*read)).alias(job) for job, read in JOB_TOPICS.items()]
-    published = read_messages(spark, topics).agg(*counts).unpivot([], list(JOB_TOPICS), "job", "published")
+    published = read_messages(spark, topics).agg(*counts).unpivot(
+        [], list(JOB_TOPICS), "job", "published"
+    )
     read_so_far = F.sum("rows_read").over(Window.partitionBy("job").orderBy("batch_id"))
     filtered = F.col("rows_read") - F.col("rows_rejected") - F.col("rows_stored")
     return batches.join(published, "job").select(
@@ -56,7 +61,7 @@ def job_progress(spark: SparkSession, topics: str, warehouse: str) -> DataFrame:
         "duration_ms",
         F.try_divide(F.col("rows_read") * 1000, "duration_ms").alias("rows_per_second"),
         (F.col("published") - read_so_far).alias("backlog_rows"),
-        (F.col("duration_ms") <= BATCH_SECONDS * 1000).alias("within_interval"),
+        (F.col("duration_ms") <= batch_seconds * 1000).alias("within_interval"),
     )
 
 

@@ -55,7 +55,7 @@ PAYMENT_CLOCK = Table("payment_clock", "batch_id BIGINT, ts BIGINT", ("batch_id"
 
 
 def start_orders(deployment: Deployment) -> StreamingQuery:
-    """Keep the newest version of every order, dated and with its phone masked, in the order table."""
+    """Keep every order's newest version, dated and with its phone masked, in the order table."""
     orders = deployment.warehouse.open(ORDERS)
 
     def process(checked: DataFrame, batch_id: int) -> int:
@@ -171,17 +171,23 @@ def start_unpaid_orders(deployment: Deployment, database: str = SHOP_DATABASE) -
             return
         before = clock.versions().where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
         now = seen if before is None else max(before, seen)
-        changed = states.where(F.col("order_id").isNotNull()).withColumn("revision", F.lit(batch_id))
+        changed = states.where(F.col("order_id").isNotNull()).withColumn(
+            "revision", F.lit(batch_id)
+        )
 
         filed = changed.withColumn("deadline_day", F.explode("deadline_days"))
         is_waiting = unpaid & (F.col("deadline_day") == bucket(deadline, DAY_MS))
         # Days that the log had passed before this batch are never read again.
         first_day = (now if before is None else before) // DAY_MS
-        deadlines.upsert(filed.where(F.col("deadline_day") >= first_day).withColumn("deleted", ~is_waiting))
+        deadlines.upsert(
+            filed.where(F.col("deadline_day") >= first_day).withColumn("deleted", ~is_waiting)
+        )
 
         days = [day for day in deadlines.partitions() if first_day <= int(day) <= now // DAY_MS]
         passed = deadlines.read(days).where(deadline.between(F.lit(before), now - 1))
-        due = changed.where(F.size("deadline_days") > 0).unionByName(passed, allowMissingColumns=True)
+        due = changed.where(F.size("deadline_days") > 0).unionByName(
+            passed, allowMissingColumns=True
+        )
         verdicts = {"deleted": ~(unpaid & (deadline < now)), "revision": F.lit(batch_id)}
         overdue.upsert(due.withColumns(verdicts))
         clock.upsert(states.agg(F.lit(batch_id).alias("batch_id"), F.max("seen_ts").alias("ts")))

@@ -61,7 +61,9 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
     over the twelve windows that hold them. A batch ranks again just the windows that it touches.
     """
     lists = deployment.warehouse.open(HOT_ITEMS)
-    journal = deployment.journal("view_panes", "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT")
+    journal = deployment.journal(
+        "view_panes", "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT"
+    )
     end_date = utc_date(F.unix_millis("window_end"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +109,9 @@ def start_item_reach(deployment: Deployment) -> StreamingQuery:
             F.max("last_ts").alias("last_ts"), F.hll_union_agg("devices").alias("devices")
         )
         estimate = F.hll_sketch_estimate("devices")
-        reach.upsert(merged.withColumns({"devices_estimate": estimate, "revision": F.lit(batch_id)}))
+        reach.upsert(
+            merged.withColumns({"devices_estimate": estimate, "revision": F.lit(batch_id)})
+        )
 
     views = deployment.feed("event_log", _views).where(non_empty("mid")).drop("seq")
     return deployment.start_batches("item_reach", views, update)

@@ -68,7 +68,7 @@ def _both_sides(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _remember_and_recall(journal: Journal, arrivals: DataFrame) -> DataFrame:
-    """Journal a batch's orders and lines, and return them with all rows that could pair with them."""
+    """Journal a batch's orders and lines, and return them with all their possible partners."""
     history = journal.read(journal.append(arrivals), PAIRING_TOLERANCE_MS)
     stretch = bucket("ts", PAIRING_TOLERANCE_MS)
     around = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
@@ -154,4 +154,6 @@ def join_timeout_stream(
     deployment = Deployment.draining(spark, data_dir, output, batches)
     start_join_timeouts(deployment).awaitTermination()
     expired = (F.col("ts") + PAIRING_TOLERANCE_MS).alias("expired_ts")
-    return deployment.warehouse.open(UNPAIRED).read().select("side", "id", "order_id", "ts", expired)
+    return deployment.warehouse.open(UNPAIRED).read().select(
+        "side", "id", "order_id", "ts", expired
+    )

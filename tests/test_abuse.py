@@ -7,7 +7,7 @@ import pytest
 from cartpulse.plans.abuse import alerts, cases, tuning
 from cartpulse.sources.records import Records
 from cartpulse.sources.warehouse import Warehouse
-from tests.support import claim, ms, order, record, rows_of
+from tests.support import Shop, claim, ms, order, record, rows_of
 
 
 def three_claims(mid, times=(10, 20, 30), accounts="abc"):
@@ -31,7 +31,9 @@ def test_only_three_claiming_accounts_without_a_view_raise_alerts(spark, shop):
     window_ends = [60, 120, 180, 240, 300, 310]
     assert rows_of(found, "mid", "ts") == [("guilty", ms(end) - 1) for end in window_ends]
     assert rows_of(found, "alert_id", "uids", "item_ids", "events")[0] == (
-        f"guilty{ms(0) // 60_000}", ("a", "b", "c"), ("i",), ("coupon", "addCart", "coupon", "coupon"),
+        f"guilty{ms(0) // 60_000}", ("a", "b", "c"), ("i",), (
+            "coupon", "addCart", "coupon", "coupon"
+        ),
     )
 
 
@@ -51,6 +53,15 @@ def test_a_repeated_backfill_writes_nothing(spark, shop, output):
     assert files[0] == files[1]
 
 
+def test_a_backfill_leaves_alerts_outside_its_history(spark, shop, output, tmp_path):
+    earlier = Shop.empty(tmp_path / "earlier")
+    earlier.land("event_log", three_claims("old", times=(-3590, -3580, -3570)))
+    alerts.coupon_alert_backfill(spark, earlier.path, output)
+    shop.land("event_log", three_claims("new"))
+    stored = alerts.coupon_alert_backfill(spark, shop.path, output)
+    assert rows_of(stored.groupBy("mid").count()) == [("new", 6), ("old", 6)]
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

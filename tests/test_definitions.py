@@ -20,7 +20,7 @@ NAMESAKES = """
     sales_demographics_rollup search_dictionary_candidates search_facets search_ranked_page
     shared_phone_accounts similar_coupon_devices sku_association_rules sku_repurchase_rates
     topic_quarantine unpaid_order_stream unseen_device_loads user_dimension_stream
-    user_history_merge
+    user_history_merge peak_online_devices pairing_tolerance_sweep revenue_by_outcome search_misses
 """.split()
 
 DEFINITION_OF_JOB = {

@@ -71,7 +71,9 @@ def test_percentiles_are_real_amounts_near_their_rank(spark, large_sample):
     estimates = rows_of(order_amount_quantiles(spark, large_sample.path))
     assert len(estimates) == 3 * len(amounts)
     for period, percentile, orders, amount in estimates:
-        first, last = bisect_left(amounts[period], amount) + 1, bisect_right(amounts[period], amount)
+        first, last = bisect_left(amounts[period], amount) + 1, bisect_right(
+            amounts[period], amount
+        )
         slack = 0.001 * orders + 1
         assert orders == len(amounts[period]) and first <= last
         assert first - slack <= percentile * orders / 100 <= last + slack

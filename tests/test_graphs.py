@@ -27,13 +27,17 @@ def adjacency(links):
 def test_a_long_path_is_one_component(spark):
     names = [str(number) for number in random.Random(1).sample(range(10_000), 600)]
     edges = [*pairwise(names[:500]), *pairwise(names[500:])]
-    labels = dict(rows_of(graphs.connected_components(frame(spark, edges, "src STRING, dst STRING"))))
+    labels = dict(
+        rows_of(graphs.connected_components(frame(spark, edges, "src STRING, dst STRING")))
+    )
     assert sorted(Counter(labels.values()).values()) == [100, 500]
     assert len({labels[name] for name in names[:500]}) == 1
 
 
 def test_a_device_and_an_account_with_equal_ids_are_different_nodes(spark, shop):
-    shop.land("event_log", [claim(0, "x", mid="a:1"), claim(1, "y", mid="x"), claim(2, "", mid="z")])
+    shop.land(
+        "event_log", [claim(0, "x", mid="a:1"), claim(1, "y", mid="x"), claim(2, "", mid="z")]
+    )
     shop.assert_defined(rings.coupon_rings(spark, shop.path), "coupon_rings")
 
 
@@ -67,7 +71,9 @@ def test_risk_spreads_by_shortest_paths_from_the_least_source(spark, sample):
 def test_families_of_any_depth_and_cycles(spark, shop):
     parents = {str(child): str(child - 1) for child in range(1, 40)}
     parents.update({"self": "self", "a": "b", "b": "c", "c": "a", "below": "a", "lone": ""})
-    orders = [order(0, name, parent_order_id=up, total_amount="1.5") for name, up in parents.items()]
+    orders = [
+        order(0, name, parent_order_id=up, total_amount="1.5") for name, up in parents.items()
+    ]
     shop.land("order_info", orders)
     shop.assert_defined(order_split_roots(spark, shop.path), "order_split_roots")
 

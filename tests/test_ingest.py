@@ -74,7 +74,9 @@ def test_the_router_drops_other_changes_and_redeliveries_after_a_restart(spark,
     shop.land("change_entries", [*entries, change(0, "user_info", "INSERT")])
     change_router_stream(spark, shop.path, output)
     shop.land("change_entries", [*entries, change(-9_000_000, "order_info", "INSERT", id="late")])
-    topics = [topic for (topic,) in rows_of(change_router_stream(spark, shop.path, output), "topic")]
+    topics = [
+        topic for (topic,) in rows_of(change_router_stream(spark, shop.path, output), "topic")
+    ]
     assert topics == ["order", "order", "order_detail", "user", "user"]
 
 

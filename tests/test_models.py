@@ -44,7 +44,9 @@ def test_the_abuse_classifier_ranks_held_out_verdicts(spark, large_sample, outpu
 
 def test_without_verdicts_every_device_is_a_toss_up(spark, shop):
     shop.land("event_log", [claim(0, "a")])
-    assert rows_of(scores.abuse_device_classifier(spark, shop.path)) == [("m", "unlabelled", None, 0.5)]
+    assert rows_of(scores.abuse_device_classifier(spark, shop.path)) == [
+        ("m", "unlabelled", None, 0.5)
+    ]
 
 
 def test_abusers_look_unusual_without_any_label(spark, large_sample):
@@ -54,7 +56,8 @@ def test_abusers_look_unusual_without_any_label(spark, large_sample):
 
 
 def test_the_return_model_predicts_the_following_week(spark, large_sample):
-    assert area_under_curve(device_return_model(spark, large_sample.path).toPandas(), "returned") >= 0.75
+    devices = device_return_model(spark, large_sample.path).toPandas()
+    assert area_under_curve(devices, "returned") >= 0.75
 
 
 def test_rows_after_the_cutoff_do_not_touch_return_scores(spark, sample, shop, output):

@@ -83,9 +83,8 @@ def test_scans_carry_across_slices_in_both_directions(spark):
 def test_as_of_finds_the_version_in_force_however_long_ago(spark):
     versions = random_events(2, count=60, unit=HOUR_MS // 4)
     probes = [*random_events(3, unit=HOUR_MS // 4), (None, 0, -1, 0), ("unknown", 0, -2, 0)]
-    found = ordered.as_of(
-        frame(spark, probes, EVENT_SCHEMA), frame(spark, versions * 2, EVENT_SCHEMA), "key", "ts", "v"
-    )
+    redelivered = frame(spark, versions * 2, EVENT_SCHEMA)
+    found = ordered.as_of(frame(spark, probes, EVENT_SCHEMA), redelivered, "key", "ts", "v")
     expected = []
     for key, ts, seq, _ in probes:
         in_force = max((v for v in versions if v[0] == key and v[1] <= ts), default=[None] * 4)
@@ -124,7 +123,9 @@ def test_sliding_counts_equal_counting_every_window(spark, length):
 def test_coverage_answers_a_range_join(spark):
     spans, probes = random_events(6, count=40), random_events(7)
     covers = intervals.coverage(frame(spark, spans, EVENT_SCHEMA), ["key"], F.col("ts"), 9)
-    judged = intervals.with_covered(frame(spark, probes, EVENT_SCHEMA), F.col("ts"), covers, ["key"], 9)
+    judged = intervals.with_covered(
+        frame(spark, probes, EVENT_SCHEMA), F.col("ts"), covers, ["key"], 9
+    )
     expected = [(*p, any(s[0] == p[0] and 0 <= p[1] - s[1] < 9 for s in spans)) for p in probes]
     assert_same(rows_of(judged), expected)
 
@@ -132,15 +133,23 @@ def test_coverage_answers_a_range_join(spark):
 def test_best_within_gives_each_probe_its_best_offer_in_at_most_two_rows(spark):
     offers, probes = random_events(8, count=120), random_events(9)
     offered = frame(spark, offers, EVENT_SCHEMA).withColumnRenamed("seq", "offer")
-    pairs = intervals.best_within(frame(spark, probes, EVENT_SCHEMA), offered, "key", "ts", "offer", 6)
+    pairs = intervals.best_within(
+        frame(spark, probes, EVENT_SCHEMA), offered, "key", "ts", "offer", 6
+    )
     found = rows_of(pairs.groupBy("seq").agg(F.max("offer"), F.count("*")))
-    in_reach = {p[2]: [o[2] for o in offers if o[0] == p[0] and abs(o[1] - p[1]) <= 6] for p in probes}
-    assert [row[:2] for row in found] == [(seq, max(near)) for seq, near in in_reach.items() if near]
+    in_reach = {
+        p[2]: [o[2] for o in offers if o[0] == p[0] and abs(o[1] - p[1]) <= 6] for p in probes
+    }
+    assert [row[:2] for row in found] == [
+        (seq, max(near)) for seq, near in in_reach.items() if near
+    ]
     assert max(row[2] for row in found) == 2
 
 
 def test_bloom_filters_never_miss_and_rarely_err(spark):
-    values = spark.range(40_000).select(F.lit(1).alias("day"), F.col("id").cast("string").alias("v"))
+    values = spark.range(40_000).select(
+        F.lit(1).alias("day"), F.col("id").cast("string").alias("v")
+    )
     is_member = F.col("v").cast("int") < 20_000
     filters = bloom.build_filters(values.where(is_member), "day", "v")
     hits = bloom.might_contain(values, filters, "day", "v").where("might_contain")

@@ -7,6 +7,7 @@ import pytest
 
 from cartpulse.plans.dashboard import reports
 from cartpulse.plans.search import answers, ranking, words
+from cartpulse.plans.search.index import sale_term_index
 from cartpulse.sources.warehouse import Warehouse
 from tests.support import DAY, Shop, frame, order, record, rows_of, text_lines
 
@@ -81,6 +82,14 @@ def test_searches_need_every_token_and_share_out_all_hits(spark, little_shop, ou
         answers.search_sales(spark, output, DAY, "手机", page=0)
 
 
+def test_the_stored_index_answers_without_the_sale_table(spark, little_shop, output):
+    sale_term_index(spark, little_shop.path, output)
+    found = answers.search_sales(spark, output, DAY, "手机", missing_age=0, from_index=True)
+    answer = json.loads(found.first().answer)
+    assert [sale["order_detail_id"] for sale in answer["detail"]] == ["2", "3", "4", "1"]
+    assert [option["value"] for option in answer["stat"][1]["options"]] == [75, 25, 0]
+
+
 def test_deep_pages_into_a_best_seller_are_exact(spark, shop):
     titles = ["phone red", "phone red", "blue phone", "phone", "phone phone case", "cup"]
     lines = [record(0, id=str(n), order_id="o", sku_name=titles[n % 6]) for n in range(3000)]

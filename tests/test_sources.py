@@ -1,5 +1,6 @@
 """Keyed tables, compaction, journals, topics and scratch space."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import MINUTE_MS
 from cartpulse.schemas import MESSAGE
 from cartpulse.sources import compaction, scratch, topics
-from cartpulse.sources.journal import Journal
+from cartpulse.sources.journal import SLOT_MS, Journal
 from cartpulse.sources.replay import in_loads
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table, Warehouse
 from tests.support import frame, moment, rows_of
@@ -79,15 +80,18 @@ def test_compaction_does_not_switch_to_a_copy_that_missed_a_write(spark, version
     assert rows_of(versioned.read(), "id") == [("moved",), ("new",), ("stays",)]
 
 
-def test_a_journal_reads_back_only_what_is_in_reach_however_it_was_filed(spark, output):
-    def rows(*minutes):
-        return frame(spark, [(minute * MINUTE_MS,) for minute in minutes], "ts BIGINT")
+def test_a_journal_reads_back_recent_rows_by_slot_and_old_ones_by_day(spark, output):
+    def rows(origin, *minutes):
+        return frame(spark, [(origin + minute * MINUTE_MS,) for minute in minutes], "ts BIGINT")
 
-    drained, live = (Journal(spark, output, "ts BIGINT", by_slot) for by_slot in (False, True))
-    drained.append(rows(-1500, -1))
-    live.append(rows(19, 20, 900))
-    assert rows_of(live.read(live.append(rows(9)), 10 * MINUTE_MS)) == rows_of(rows(-1, 9, 19))
-    assert live.read(live.append(rows())).isEmpty()
+    def recalled(origin, *minutes):
+        return rows_of(journal.read(journal.append(rows(origin, *minutes)), 10 * MINUTE_MS))
+
+    journal, now = Journal(spark, output, "ts BIGINT"), int(time.time() * 1000) // SLOT_MS * SLOT_MS
+    journal.append(rows(now, -11, -1, 19, 20).union(rows(0, -1500, -1, 900, 1500)))
+    assert recalled(now, 9) == rows_of(rows(now, -1, 9, 19))
+    assert recalled(0, 9) == rows_of(rows(0, -1, 9, 900))
+    assert recalled(now) == []
 
 
 def test_loads_cover_a_feed_once_and_in_order(spark):

@@ -58,7 +58,7 @@ def test_topic_jobs_give_the_same_tables_for_shuffled_batches(spark, sample, sho
         assert batches[job, 1].backlog_rows == 0
 
 
-def test_a_late_earlier_launch_replaces_the_stored_one_and_later_ones_are_filtered(spark, shop, output):
+def test_only_an_earlier_launch_replaces_the_stored_one(spark, shop, output):
     def launch(hours, uid):
         return message("startup", 0, mid="m", uid=uid, ts=ms(hours * 3600))
 
@@ -105,7 +105,9 @@ def test_orders_and_lines_wait_for_each_other_and_late_buyers_are_repaired(spark
     shop.assert_defined(sales.sale_detail_stream(spark, shop.path, output), "sale_detail_stream")
 
 
-def test_a_corrected_order_leaves_its_old_hour_even_through_a_failure(spark, shop, output, monkeypatch):
+def test_a_corrected_order_leaves_its_old_hour_even_through_a_failure(
+    spark, shop, output, monkeypatch
+):
     def job():
         return orders.hourly_amount_stream(spark, shop.path, output)
 

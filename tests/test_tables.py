@@ -5,7 +5,12 @@ import json
 import random
 from decimal import Decimal
 
-from cartpulse.plans.activity.daily_actives import SEEN_DEVICES, daily_active_backfill, filter_loads
+from cartpulse.plans.activity.daily_actives import (
+    DAILY_ACTIVES,
+    SEEN_DEVICES,
+    daily_active_backfill,
+    filter_loads,
+)
 from cartpulse.plans.ingest.rejects import rejects_of
 from cartpulse.plans.orders.store import (
     ORDERS,
@@ -27,7 +32,9 @@ def test_a_backfill_of_one_local_day_leaves_the_others(spark, shop, output):
     shop.land("startup_log", [record(last_second, mid="a"), record(next_day, mid="a"), record(0)])
     daily_active_backfill(spark, shop.path, output)
     shop.land("startup_log", [record(last_second, mid="b"), record(next_day, mid="b")])
-    actives = daily_active_backfill(spark, shop.path, output, first_day=NEXT_DAY, last_day=NEXT_DAY)
+    rebuilt = daily_active_backfill(spark, shop.path, output, first_day=NEXT_DAY, last_day=NEXT_DAY)
+    assert rows_of(rebuilt, "log_date", "mid") == [(NEXT_DAY, "a"), (NEXT_DAY, "b")]
+    actives = Warehouse(spark, output).open(DAILY_ACTIVES).read()
     expected = [(DAY, "a", "23"), (NEXT_DAY, "a", "00"), (NEXT_DAY, "b", "00")]
     assert rows_of(actives, "log_date", "mid", "log_hour") == expected
     assert Warehouse(spark, output).open(rejects_of("daily_active_backfill")).read().count() == 1
@@ -67,7 +74,9 @@ def test_late_versions_split_and_join_stored_periods(spark, shop, output):
     warehouse, feed = Warehouse(spark, output), Records(spark, shop.path).table("user_info")
 
     def merge(*places):
-        return merge_history(warehouse, feed.where(feed.seq.isin([versions[p]["seq"] for p in places])))
+        return merge_history(
+            warehouse, feed.where(feed.seq.isin([versions[p]["seq"] for p in places]))
+        )
 
     history = warehouse.open(USER_HISTORY)
     assert [merge(0, 1), merge(2), merge(2)] == [1, 3, 0]
@@ -91,7 +100,8 @@ def test_exported_records_read_back_unchanged_but_for_the_phone(spark, sample, o
     lines = text_lines(f"{output}/order_export")
     assert sorted(lines) == [text for (text,) in rows_of(exported, "record")]
 
-    fields = "id", "order_comment", "delivery_address", "trade_body", "total_amount", "consignee_tel"
+    texts = "id", "order_comment", "delivery_address", "trade_body"
+    fields = *texts, "total_amount", "consignee_tel"
     written = {tuple(map(json.loads(line, parse_float=Decimal).get, fields)) for line in lines}
-    sql = f"SELECT {', '.join(fields[:4])}, amount, consignee_tel[:4] || '*******' FROM current_orders"
+    sql = f"SELECT {', '.join(texts)}, amount, consignee_tel[:4] || '*******' FROM current_orders"
     assert written == set(sample.query(sql, "current_orders").fetchall())
