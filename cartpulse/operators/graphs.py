@@ -8,7 +8,7 @@ plans short and lets a lost executor cost one step at most.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import lookup, matching
@@ -18,6 +18,9 @@ from cartpulse.sources.scratch import materialize, materialize_measuring
 # How many cheap steps share one stored iteration.
 _STEPS_PER_ITERATION = 4
 
+# A deep search merges its older layers, so that the final plan stays small.
+_MOST_OPEN_LAYERS = 24
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge in both directions, with its other columns."""
@@ -27,6 +30,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *edges.drop("src", "dst").columns)
 
 
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+
+
 def _send(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Deliver each node's columns along its outgoing edges; `node` becomes the receiver."""
     sent = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
@@ -40,6 +47,10 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return relabelled.select(*rows.columns)
 
 
+def _priority(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of an undirected graph a `label` that just its component shares.
 
@@ -49,14 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = materialize(edges.select("src", "dst")), []
     for iteration in count():
-
-        def priority(node: str, seed: int = iteration):
-            return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("label"))
-
         links = both_ways(edges)
-        near = links.groupBy(F.col("src").alias("node")).agg(
-            F.min(F.least(priority("src"), priority("dst"))).alias("least")
-        )
+        least = F.min(F.least(_priority("src", iteration), _priority("dst", iteration)))
+        near = links.groupBy(F.col("src").alias("node")).agg(least.alias("least"))
         labels = _send(links, near).groupBy("node").agg(F.min("least")["label"].alias("label"))
         merges.append(materialize(labels))
         merged = _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
@@ -78,27 +84,30 @@ def _h_index(received: DataFrame) -> DataFrame:
 
 
 def core_numbers(edges: DataFrame, min_core: int) -> DataFrame:
-    """The `degree` and `core` number of each `node` in the `min_core`-core of a simple graph.
+    """The `degree` and `core` number of each `node` in the `min_core`-core of a bipartite graph.
 
-    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
-    changes (Montresor, De Pellegrini and Miorandi, 2013). Nodes that fall below `min_core` leave
-    the graph together with their edges.
+    Estimates start at the degree, and the two sides take turns to lower theirs to the h-index of
+    their neighbours' until none changes (Montresor, De Pellegrini and Miorandi, 2013). Nodes that
+    fall below `min_core` leave the graph. Edges must not repeat.
     """
-    links = both_ways(materialize(edges))
-    in_core = F.col("core") >= min_core
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("core"))
-    degrees, total = materialize_measuring(degrees.where(in_core), F.sum("core"))
+    edges, in_core = materialize(edges), F.col("core") >= min_core
+    counted = both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("core"))
+    degrees, total = materialize_measuring(counted.where(in_core), F.sum("core"))
     for end in ("src", "dst"):
-        links = matching(links, degrees.select(F.col("node").alias(end)))
-    links = materialize(links)
+        edges = matching(edges, degrees.select(F.col("node").alias(end)))
+    forward = materialize(edges)
+
+    def lowered(links: DataFrame, estimates: DataFrame) -> DataFrame:
+        return _h_index(_send(links, estimates)).where(in_core)
 
     cores, previous_total = degrees, None
     while total and total != previous_total:
-        for _ in range(_STEPS_PER_ITERATION):
-            cores = _h_index(_send(links, cores)).where(in_core)
+        for _ in range(_STEPS_PER_ITERATION // 2):
+            cores = lowered(_reversed(forward), lowered(forward, cores))
         previous_total = total
         cores, total = materialize_measuring(cores, F.sum("core"))
-    return degrees.withColumnRenamed("core", "degree").join(cores, "node")
+    of_both_sides = cores.unionByName(lowered(forward, cores))
+    return degrees.withColumnRenamed("core", "degree").join(of_both_sides, "node")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -118,6 +127,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if not size:
             return reduce(DataFrame.unionByName, layers)
         layers.append(layer)
+        if len(layers) > _MOST_OPEN_LAYERS:
+            layers[:-2] = [materialize(reduce(DataFrame.unionByName, layers[:-2]))]
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -195,8 +206,7 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
         return votes.groupBy("node").agg(winner.alias("label"))
 
     forward = materialize(edges)
-    backward = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     labels = forward.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
     for _ in range(iterations):
-        labels = materialize(adopt(backward, adopt(forward, labels)))
+        labels = materialize(adopt(_reversed(forward), adopt(forward, labels)))
     return labels.unionByName(adopt(forward, labels))

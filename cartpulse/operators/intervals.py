@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import bucket
 from cartpulse.operators.joins import lookup
+from cartpulse.operators.versions import latest
 
 Length = Column | int
 
@@ -92,10 +93,11 @@ def best_within(
     """Find, for each probe, its key's greatest `offer` at most `tolerance` away along `at`.
 
     A probe gets a row for the best offer that opens in its block and one for the best that closes
-    there, so at most two; the greater is the answer. Probes without any offer get none.
+    there, so at most two; the greater is the answer. Probes without any offer get none. Unlike the
+    rest of this module, each probe is tested against all of its key's offers in its block.
     """
     length = 2 * tolerance + 1
-    distinct = offers.groupBy(key, at).agg(F.max(offer).alias(offer))
+    distinct = latest(offers.select(key, at, offer), [key, at], [offer])
     pieces = halves(distinct, F.col(at) - tolerance, length)
     # Mirroring the closing halves turns "before it closes" into "from where it opens".
     mirrored = pieces.withColumns(

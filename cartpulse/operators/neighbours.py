@@ -1,16 +1,24 @@
-"""Approximate nearest neighbours by cosine, with a fixed amount of work per vector."""
+"""Approximate nearest neighbours by cosine, with a fixed amount of work per vector.
+
+Vectors are sorted by the sides of random hyperplanes on which they lie, which brings similar ones
+together (Charikar, 2002), and each is compared only within its tile of that order. Several
+independent orderings make up for the neighbours that any one of them separates. Tiles have a fixed
+size, unlike hash buckets, so many equal vectors cost no more than any others.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.graphs import both_ways
-from cartpulse.operators.joins import lookup
-from cartpulse.operators.ordered import near_in_sequence, top_k, with_ranges
-from cartpulse.sources.scratch import materialize
+from cartpulse.operators.ordered import top_k
+
+ORDERINGS = 8
+TILE_SIZE = 1024
 
-_ORDERINGS = 6
-_SIGNATURE_BITS = 24
+_SIGNATURE_BITS = 30
 
 
 def unit_length(vector: str) -> Column:
@@ -20,49 +28,47 @@ def unit_length(vector: str) -> Column:
     return F.zip_with(vector, lengths, lambda value, length: (value / length).cast("float"))
 
 
-def _signatures(size: int) -> Column:
-    """Per ordering, the sides of some random hyperplanes on which `vector` lies, as one number.
+def _signatures(vector: str) -> Column:
+    """Per ordering, one number whose bits tell on which side of each hyperplane the vector lies."""
 
-    Each hyperplane weighs two coordinates against two others, which is cheap and nearly as good as
-    a dense one (Charikar, 2002; Li, Hastie and Church, 2006).
-    """
-    random = np.random.default_rng(0)
+    @F.pandas_udf("ARRAY<BIGINT>")
+    def sign(vectors: pd.Series) -> pd.Series:
+        matrix = np.stack(vectors)
+        planes = np.random.default_rng(0).normal(size=(matrix.shape[1], ORDERINGS, _SIGNATURE_BITS))
+        sides = np.tensordot(matrix, planes, axes=1) > 0
+        return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
+
+    return sign(vector)
 
-    def bit(place: int) -> str:
-        a, b, c, d = (f"vector[{index}]" for index in random.choice(size, 4, replace=False))
-        return f"IF({a} + {b} > {c} + {d}, {1 << place}, 0)"
 
-    signatures = (" + ".join(map(bit, range(_SIGNATURE_BITS))) for _ in range(_ORDERINGS))
-    return F.array(*map(F.expr, signatures))
+def _nearest_in_tiles(ordered: DataFrame, k: int) -> DataFrame:
+    """Each row's `k` most similar others among a tile of consecutive rows of its ordering."""
 
+    def nearest_in(tile: pd.DataFrame) -> pd.DataFrame:
+        matrix, nodes, kept = np.stack(tile.vector), tile.node.to_numpy(), min(k, len(tile) - 1)
+        similarity = matrix @ matrix.T
+        np.fill_diagonal(similarity, -np.inf)
+        best = np.argpartition(-similarity, kept, axis=1)[:, :kept]
+        found = np.take_along_axis(similarity, best, axis=1)
+        return pd.DataFrame(
+            {"src": nodes.repeat(kept), "dst": nodes[best].ravel(), "similarity": found.ravel()}
+        )
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, rows in batch.groupby("ordering"):
+                for tile in np.array_split(np.arange(len(rows)), 1 + len(rows) // TILE_SIZE):
+                    yield nearest_in(rows.iloc[tile])
+
+    return ordered.mapInPandas(search, "src STRING, dst STRING, similarity DOUBLE")
 
-def nearest_neighbours(vectors: DataFrame, size: int, k: int, refinements: int = 2) -> DataFrame:
-    """For each `node` with a unit `vector` of `size`, about the `k` most similar other nodes.
 
-    Returns `src`, `dst`, their exact `similarity` and `position`. Vectors are sorted by several
-    locality-sensitive signatures, and each is compared with those beside it. Lists are then refined
-    by trying the neighbours' neighbours (Dong, Charikar and Li, 2011). There are no buckets to
-    pair up, so many equal vectors cost no more than any others.
+def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    """For each text `node` with a unit `vector`, about the `k` most similar other nodes.
+
+    Returns `src`, `dst`, their `similarity` and its `position` among those of `src`.
     """
-    products = F.zip_with("a", "b", lambda one, other: one * other)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        others = pairs.where(F.col("src") != F.col("dst")).distinct()
-        compared = lookup(others, vectors.toDF("src", "a"), ["src"])
-        compared = lookup(compared, vectors.toDF("dst", "b"), ["dst"])
-        scored = compared.select("src", "dst", cosine.alias("similarity"))
-        return top_k(scored, ["src"], [F.desc("similarity"), "dst"], k)
-
-    signed = vectors.select("node", F.posexplode(_signatures(size)).alias("ordering", "signature"))
-    # Ranges are cut by signature alone, so each holds a stretch of every ordering.
-    ranged = with_ranges(signed, "signature", "node")
-    beside = near_in_sequence(ranged, ["range"], ["ordering", "signature", "node"], "node", k)
-    nearest = best_of(both_ways(beside))
-    for _ in range(refinements):
-        known = materialize(nearest.select("src", "dst"))
-        onward = lookup(
-            both_ways(known).toDF("src", "via"), known.toDF("via", "dst"), ["via"], "inner"
-        )
-        nearest = best_of(both_ways(known).unionByName(onward.drop("via")))
-    return nearest
+    signed = vectors.select("*", F.posexplode(_signatures("vector")).alias("ordering", "signature"))
+    proposed = _nearest_in_tiles(signed.orderBy("ordering", "signature", "node"), k)
+    pairs = proposed.groupBy("src", "dst").agg(F.max("similarity").alias("similarity"))
+    return top_k(pairs, ["src"], [F.desc("similarity"), "dst"], k)

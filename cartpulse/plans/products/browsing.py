@@ -87,7 +87,7 @@ def item_embeddings(
     """Learn and store a vector for every product, and list each product's most similar others."""
     views = item_views(Records(spark, data_dir).actions())
     vectors = store_new(item_vectors(views), Warehouse(spark, output).new_version("item_vectors"))
-    nearest = nearest_neighbours(vectors.toDF("node", "vector"), VECTOR_SIZE, neighbours)
+    nearest = nearest_neighbours(vectors.toDF("node", "vector"), neighbours)
     return nearest.select(
         F.col("src").alias("itemid"), "position", F.col("dst").alias("similar_itemid"), "similarity"
     )

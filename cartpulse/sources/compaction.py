@@ -16,7 +16,7 @@ class CompactionError(RuntimeError):
 
 def _fingerprint(rows: DataFrame) -> Row:
     """The number of rows and a checksum of all their values, whatever their order."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns))))
+    row_hash = F.xxhash64(*sorted(rows.columns))
     return rows.agg(F.count("*"), F.sum(row_hash.cast("DECIMAL(38,0)"))).first()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -89,10 +91,16 @@ def read_partitions(
 def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files as a stream: those at `path` now and those that land there later."""
+    """Parquet files as a stream: those at `path` now and those that land there later.
+
+    A backlog is taken in batches of a size that the cluster can hold, or of `files_per_batch`.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if is_file(spark, path):
         # The file source refuses a lone file but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")

@@ -1,5 +1,6 @@
 """Where a streaming job reads and writes, and how it runs."""
 
+import zlib
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartpulse.schemas import TABLES
-from cartpulse.session import default_settings
+from cartpulse.session import using_settings
 from cartpulse.sources.files import is_file, stream_folder
 from cartpulse.sources.journal import Journal
 from cartpulse.sources.records import table_path
@@ -39,11 +40,12 @@ Preparation = Callable[[DataFrame], DataFrame]
 
 
 def _query_settings(spark: SparkSession) -> dict[str, str]:
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return _STATE_SETTINGS
-    # Spark's default of 200 state stores would swamp a single machine.
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    """The recommended settings for a query, as far as the session does not make its own."""
+    context, settings = spark.sparkContext, dict(_STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # Spark's default of 200 state stores would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -123,8 +125,11 @@ class Deployment:
         """Start a query on this deployment's schedule, resuming where it last stopped."""
         interval = f"{self.batch_seconds} seconds"
         trigger = {"processingTime": interval} if self.continuous else {"availableNow": True}
-        located = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        with default_settings(self.spark, _query_settings(self.spark)):
+        state = f"{self.checkpoint}/{name}"
+        # Active queries need different names, also when two deployments share a session.
+        unique_name = f"{name}-{zlib.crc32(state.encode()):08x}"
+        located = writer.queryName(unique_name).option("checkpointLocation", state)
+        with using_settings(self.spark, _query_settings(self.spark)):
             return located.trigger(**trigger).start()
 
     def start_batches(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
@@ -134,7 +139,9 @@ class Deployment:
         """
 
         def handle_tidily(batch: DataFrame, batch_id: int) -> None:
-            with temporary_tables():
+            # A query with state turns adaptive execution off, also for the handler's own joins.
+            adaptive = using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+            with adaptive, temporary_tables():
                 handle(batch, batch_id)
 
         return self.start(name, stream.writeStream.outputMode("update").foreachBatch(handle_tidily))

@@ -48,8 +48,10 @@ def _window_ends() -> Column:
 
 
 def hottest_items(panes: DataFrame, windows: DataFrame, count: int) -> DataFrame:
-    """The `count` most viewed products of some windows, from view counts per five-minute pane."""
-    spread = matching(panes.withColumn("window_end", _window_ends()), windows)
+    """The `count` most viewed products of some windows, from journaled view counts per pane."""
+    # With each product's panes in one task, their twelve copies are added up without a shuffle.
+    once = panes.repartition("itemid").distinct()
+    spread = matching(once.withColumn("window_end", _window_ends()), windows)
     views = spread.groupBy("window_end", "itemid").agg(F.sum("views").alias("views"))
     return top_k(views, ["window_end"], [F.desc("views"), "itemid"], count)
 
@@ -70,7 +72,7 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
         pane = (bucket("ts", HOT_REFRESH_MS) * HOT_REFRESH_MS).alias("ts")
         counted = batch.groupBy(pane, "itemid").agg(F.count("*").alias("views"))
         with cached(counted.withColumn("batch_id", F.lit(batch_id))) as panes:
-            history = journal.read(journal.append(panes), HOT_WINDOW_MS).distinct()
+            history = journal.read(journal.append(panes), HOT_WINDOW_MS)
             touched = panes.select(_window_ends().alias("window_end")).distinct()
             windows, days = materialize_measuring(touched, F.collect_set(end_date))
         ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)

@@ -68,6 +68,15 @@ def test_risk_spreads_by_shortest_paths_from_the_least_source(spark, sample):
     assert_same(rows_of(rings.alert_risk_spread(spark, sample.path)), expected)
 
 
+def test_risk_and_cores_along_a_long_chain(spark):
+    chain = [(f"d{step + end}", f"u{step}") for step in range(14) for end in (0, 1)]
+    links = frame(spark, [*chain, ("d0", "loop"), ("d1", "loop")], LINKS)
+    reached = rings.risk_spread(links, frame(spark, [("d14",)], "mid STRING"))
+    assert [hops for (hops,) in rows_of(reached, "hops")] == [*range(28), 27, 28]
+    core = [("d0", 2), ("d1", 2), ("loop", 2), ("u0", 2)]
+    assert rows_of(rings.ring_cores(links), "node_id", "core") == core
+
+
 def test_families_of_any_depth_and_cycles(spark, shop):
     parents = {str(child): str(child - 1) for child in range(1, 40)}
     parents.update({"self": "self", "a": "b", "b": "c", "c": "a", "below": "a", "lone": ""})

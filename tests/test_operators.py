@@ -162,12 +162,14 @@ def test_bloom_filters_never_miss_and_rarely_err(spark):
 
 def test_nearest_neighbours_recall_most_of_the_true_ones(spark):
     generator = np.random.default_rng(1)
-    points = np.repeat(generator.normal(size=(30, 16)), 30, axis=0)
+    points = np.repeat(generator.normal(size=(150, 16)), 30, axis=0)
     points += 0.5 * generator.normal(size=points.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = frame(spark, enumerate(points.tolist()), "node INT, vector ARRAY<FLOAT>")
-    found = set(rows_of(nearest_neighbours(vectors, 16, 5), "src", "dst"))
+    rows = [(str(node), point) for node, point in enumerate(points.tolist())]
+    vectors = frame(spark, rows, "node STRING, vector ARRAY<FLOAT>")
+    found = set(rows_of(nearest_neighbours(vectors, 5), "src", "dst"))
     best = np.argsort(-points @ points.T, axis=1)[:, 1:6]
-    true = {(node, int(other)) for node, others in enumerate(best) for other in others}
+    true = {(str(node), str(other)) for node, others in enumerate(best) for other in others}
     assert len(found) == len(true)
-    assert len(found & true) >= 0.85 * len(true)
+    assert len(found & true) >= 0.95 * len(true)
+    assert nearest_neighbours(vectors.limit(1), 5).isEmpty()

@@ -183,6 +183,17 @@ def test_a_record_stays_off_the_unpaired_list_once_any_version_paired(spark, sho
     assert unpaired() == [("line", "stray")]
 
 
+def test_handlers_of_stateful_queries_can_split_hot_keys(spark, shop, output):
+    def handle(batch, _):
+        seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    shop.land("startup_log", [record(0, mid="m")])
+    deployment, seen = Deployment.draining(spark, shop.path, output), []
+    counts = deployment.feed("startup_log").groupBy("mid").count()
+    deployment.start_batches("counts", counts, handle).awaitTermination()
+    assert seen == [(1, "true")]
+
+
 def test_the_log_side_runs_continuously_and_picks_up_new_requests(spark, shop, output):
     landing = str(shop.location("log_requests"))
     deployment = replace(Deployment.draining(spark, landing, output), continuous=True)
