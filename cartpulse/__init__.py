@@ -1,3 +1 @@
 """Real-time and batch analytics for an online shop, on PySpark."""
-
-__version__ = "0.1.0"

@@ -88,8 +88,8 @@ def abuse_device_classifier(
     """Learn coupon abuse from manual verdicts, save the model and score every device with it."""
     records = Records(spark, data_dir)
     features = device_features(records.actions(), records.launches())
-    judged = features.join(verdicts(records.table("device_reviews"), test_from), "mid", "left")
-    devices = materialize(judged.fillna("unlabelled", "split"))
+    labelled = features.join(verdicts(records.table("device_reviews"), test_from), "mid", "left")
+    devices = materialize(labelled.fillna("unlabelled", "split"))
     model = Warehouse(spark, output).new_version("models/device_abuse")
     train_classifier(devices.where(F.col("split") == "train"), FEATURES, "label", model)
     return with_score(devices, model).select("mid", "split", "label", "score")

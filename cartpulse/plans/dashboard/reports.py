@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import MONEY_TOTAL, money_sum
+from cartpulse.functions.times import within_days
 from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES, first_launches
 from cartpulse.plans.orders.store import ORDERS, storable_orders
 from cartpulse.session import side_by_side
@@ -68,7 +69,7 @@ def hourly_series(
 
 def daily_totals(warehouse: Warehouse, day: datetime.date | None = None) -> DataFrame:
     """The three headline metrics of one day, or of every day with a launch or an order."""
-    actives = warehouse.open(DAILY_ACTIVES).versions()
+    actives = warehouse.open(DAILY_ACTIVES).versions().where(within_days("log_date", None, day))
     first_days = actives.groupBy("mid").agg(F.min("log_date").alias("report_date"))
     parts = hourly_series(warehouse, METRICS, [day] if day else None).drop("hour").unionByName(
         first_days.select(

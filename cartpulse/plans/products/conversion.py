@@ -52,8 +52,8 @@ def claim_conversions(actions: DataFrame, bought: DataFrame, within_ms: int = DA
     claims = once_per_seq(_of_kind(actions, COUPON), *_INTEREST, "ts")
     length = within_ms + 1
     before_orders = coverage(bought, _INTEREST, F.col("created_ms") - within_ms, length)
-    judged = with_covered(claims, F.col("ts"), before_orders, _INTEREST, length)
-    return judged.groupBy(utc_date("ts").alias("claim_date"), "itemid").agg(
+    flagged = with_covered(claims, F.col("ts"), before_orders, _INTEREST, length)
+    return flagged.groupBy(utc_date("ts").alias("claim_date"), "itemid").agg(
         F.count("*").alias("claims"),
         F.count_distinct("uid").alias("accounts"),
         F.count_if("covered").alias("converted"),

@@ -82,10 +82,10 @@ def read_partitions(
     `wanted` gives the values to read for each of the leading partition columns.
     """
     levels = [f"{column}={{{','.join(map(str, values))}}}" for column, values in wanted.items()]
-    pattern = "/".join([path, *levels])
-    if not exists(spark, pattern):
+    folders = glob(spark, "/".join([path, *levels]))
+    if not folders:
         return _no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(pattern)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def stream_folder(

@@ -1,6 +1,7 @@
 """Feeding a stored table to an incremental job piece by piece."""
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from cartpulse.sources import files
 # Keeps the pieces of a large feed small enough for a batch to fill several tasks.
 _MOST_ROWS_PER_PIECE = 100_000
 
+# A row-by-row filter and projection, which works alike on a table and on a stream.
+Preparation = Callable[[DataFrame], DataFrame]
+
 
 def in_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
     """Cut a feed into at most `loads` consecutive loads of similar size, in arrival order."""
@@ -23,20 +27,30 @@ def in_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
     return [feed.where(part) for part in [seq <= cuts[0], *between, seq > cuts[-1]]]
 
 
-def stage_pieces(feed: DataFrame, batches: int, staging: str) -> None:
-    """Write a feed as at least `batches` files that a stream reads in the feed's order.
-
-    The file source never splits a file between batches, so a feed that is one file needs this.
-    Pieces from an earlier run are kept, so that a restarted job finds the files it knows.
-    """
-    spark = feed.sparkSession
-    if files.exists(spark, f"{staging}/_SUCCESS"):
-        return
+def _stage_pieces(feed: DataFrame, batches: int, staging: str) -> None:
+    """Write a feed as at least `batches` files that a stream reads in the feed's order."""
     piece_rows = min(math.ceil(feed.count() / batches), _MOST_ROWS_PER_PIECE)
     feed.write.option("maxRecordsPerFile", piece_rows).parquet(staging, mode="append")
-    files.date_in_order(spark, files.glob(spark, f"{staging}/part-*"))
+    files.date_in_order(feed.sparkSession, files.glob(feed.sparkSession, f"{staging}/part-*"))
+
+
+def stream_in_batches(
+    spark: SparkSession, path: str, schema: str, prepare: Preparation, batches: int, staging: str
+) -> DataFrame:
+    """Stream a stored feed, narrowed by `prepare`, in about `batches` micro-batches.
+
+    A folder is read in place. The file source never splits a file between batches, so of a feed
+    that is one file the needed part is first cut into pieces under `staging`, where a restarted
+    job finds them again.
+    """
+    if files.is_file(spark, path):
+        needed = prepare(spark.read.schema(schema).parquet(path))
+        if not files.exists(spark, f"{staging}/_SUCCESS"):
+            _stage_pieces(needed, batches, staging)
+        return _paced(spark, staging, needed.schema.toDDL(), batches)
+    return prepare(_paced(spark, path, schema, batches))
 
 
-def files_per_batch(spark: SparkSession, folder: str, schema: str, batches: int) -> int:
-    """How many files at a time read what a folder holds now in about `batches` batches."""
-    return math.ceil(len(spark.read.schema(schema).parquet(folder).inputFiles()) / batches)
+def _paced(spark: SparkSession, folder: str, schema: str, batches: int) -> DataFrame:
+    file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return files.stream_folder(spark, folder, schema, math.ceil(file_count / batches))

@@ -25,6 +25,7 @@ from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment
+from cartpulse.streaming.job import Job
 
 _ACTION = f"{POSITION_COLUMNS}, mid STRING, uid STRING, evid STRING, itemid STRING, ts BIGINT"
 
@@ -52,9 +53,10 @@ def start_coupon_alerts(
     closes, so none is left over when the input ends. An action that arrives later but belongs
     into the window corrects or withdraws the alert.
     """
+    job = Job(deployment, "coupon_alerts")
     rule = AlertRule(window_minutes, min_accounts)
     alerts = deployment.warehouse.open(ALERTS)
-    journal = deployment.journal("actions", _ACTION)
+    journal = job.journal("actions", _ACTION)
     block = bucket("ts", rule.window_ms)
 
     def process(checked: DataFrame, _: int) -> int:
@@ -72,7 +74,7 @@ def start_coupon_alerts(
         in_suspect = partial(matching, keys=suspect, block=bucket("minute", rule.window_minutes))
         return alerts.sync(in_suspect(found), days, in_suspect)
 
-    return start_consumer(deployment, "coupon_alerts", [ACTION_TOPIC], process)
+    return start_consumer(job, [ACTION_TOPIC], process)
 
 
 def coupon_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,8 +110,9 @@ def hopping_accounts(claimed: DataFrame, min_devices: int) -> DataFrame:
 
 def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> StreamingQuery:
     """Alert on accounts that claim coupons on several devices within a clock hour."""
+    job = Job(deployment, "account_hopping")
     alerts = deployment.warehouse.open(HOPPING_ALERTS)
-    journal = deployment.journal("claims", "seq BIGINT, uid STRING, mid STRING, ts BIGINT")
+    journal = job.journal("claims", "seq BIGINT, uid STRING, mid STRING, ts BIGINT")
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
@@ -121,8 +124,8 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
             )
             alerts.sync(hopping, days, lambda stored: matching(stored, changed))
 
-    claimed = deployment.feed("event_log", _claim_times)
-    return deployment.start_batches("account_hopping", claimed, update)
+    claimed = job.feed("event_log", _claim_times)
+    return job.start_batches(claimed, update)
 
 
 def account_hopping_stream(

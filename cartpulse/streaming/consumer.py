@@ -14,7 +14,7 @@ from cartpulse.session import side_by_side
 from cartpulse.sources.files import one_row
 from cartpulse.sources.scratch import cached
 from cartpulse.sources.warehouse import Table
-from cartpulse.streaming.deployment import Deployment
+from cartpulse.streaming.job import Job
 
 logger = logging.getLogger(__name__)
 
@@ -34,32 +34,31 @@ def _on_all_cores(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() < cores else messages
 
 
+def _checked(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """A batch's checked messages. Only the rejected ones still need their payload."""
+    checked = check_messages(_on_all_cores(messages), topics)
+    return checked.withColumn("payload", F.when(F.col("rejected"), F.col("payload")))
+
+
 def start_consumer(
-    deployment: Deployment,
-    job: str,
-    topics: Sequence[str],
-    process: Callable[[DataFrame, int], int],
+    job: Job, topics: Sequence[str], process: Callable[[DataFrame, int], int]
 ) -> StreamingQuery:
     """Start a job on some topics.
 
     `process` gets each batch's checked messages and number, and returns how many rows it stored.
     Messages are parsed once, and the rejected ones go to the job's quarantine with their reason.
     """
-    warehouse = deployment.warehouse
+    warehouse = job.deployment.warehouse
 
     def handle(messages: DataFrame, batch_id: int) -> None:
         started = time.time()
-        only_if_rejected = F.when(F.col("rejected"), F.col("payload"))
-        slim = check_messages(_on_all_cores(messages), topics).withColumn(
-            "payload", only_if_rejected
-        )
-        with cached(slim) as checked:
+        with cached(_checked(messages, topics)) as checked:
             read, rejected = checked.agg(F.count("*"), F.count_if("rejected")).first()
-            quarantine = partial(quarantine_messages, warehouse, job, checked.where("rejected"))
-            side_work = [quarantine] if rejected else []
+            set_aside = partial(quarantine_messages, warehouse, job.name, checked.where("rejected"))
+            side_work = [set_aside] if rejected else []
             stored = side_by_side(partial(process, checked, batch_id), *side_work) if read else 0
         report = {
-            "job": job,
+            "job": job.name,
             "batch_id": batch_id,
             "rows_read": read,
             "rows_rejected": rejected,
@@ -68,6 +67,6 @@ def start_consumer(
             "duration_ms": int((time.time() - started) * 1000),
         }
         logger.info("batch done: %s", report)
-        warehouse.open(progress_of(job)).upsert(one_row(deployment.spark, **report))
+        warehouse.open(progress_of(job.name)).upsert(one_row(warehouse.spark, **report))
 
-    return deployment.start_batches(job, deployment.messages(topics), handle)
+    return job.start_batches(job.messages(topics), handle)

@@ -1,55 +1,15 @@
-"""Where a streaming job reads and writes, and how it runs."""
+"""Where streaming jobs read and write, and how several of them run together."""
 
-import zlib
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from cartpulse.schemas import TABLES
-from cartpulse.session import using_settings
-from cartpulse.sources.files import is_file, stream_folder
-from cartpulse.sources.journal import Journal
-from cartpulse.sources.records import table_path
-from cartpulse.sources.replay import files_per_batch, stage_pieces
-from cartpulse.sources.scratch import temporary_tables
-from cartpulse.sources.topics import of_topics, subscribe
-from cartpulse.sources.warehouse import Warehouse
-
-BATCH_SECONDS = 5
-
-# How long after a row a copy of it may still be delivered: a message broker's usual retention.
-REDELIVERY_HORIZON = "7 days"
-
-_STATE_SETTINGS = {
-    # State lives on disk and only its changes are checkpointed, so it may outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so a batch without input has nothing to deliver.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-BatchHandler = Callable[[DataFrame, int], object]
-Preparation = Callable[[DataFrame], DataFrame]
+from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    """The recommended settings for a query, as far as the session does not make its own."""
-    context, settings = spark.sparkContext, dict(_STATE_SETTINGS)
-    if context.master.startswith("local"):
-        # Spark's default of 200 state stores would swamp a single machine.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-
+from cartpulse.sources.warehouse import Warehouse
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+BATCH_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -89,73 +49,6 @@ class Deployment:
         """The job's tables."""
         return Warehouse(self.spark, self.output)
 
-    def landed(self, table: str, prepare: Preparation = _unchanged, label: str = "") -> DataFrame:
-        """The source, a folder with the declared schema of `table`, as a stream.
-
-        `prepare` is the job's row-by-row filter and projection. If a replay has to cut a single
-        file into pieces, it copies only what that leaves, under the table's name and `label`.
-        """
-        spark, folder, schema = self.spark, self.source, TABLES[table]
-        if not self.replay_batches:
-            return prepare(stream_folder(spark, folder, schema, self.files_per_batch))
-        if is_file(spark, folder):
-            needed = prepare(spark.read.schema(schema).parquet(folder))
-            folder = f"{self.checkpoint}/replayed/{table}-{label}"
-            stage_pieces(needed, self.replay_batches, folder)
-            schema, prepare = needed.schema.toDDL(), _unchanged
-        limit = files_per_batch(spark, folder, schema, self.replay_batches)
-        return prepare(stream_folder(spark, folder, schema, limit))
-
-    def feed(self, table: str, prepare: Preparation = _unchanged) -> DataFrame:
-        """One table of the source, a data folder, as a stream."""
-        of_table = replace(self, source=table_path(self.source, table))
-        return of_table.landed(table, prepare, prepare.__name__)
-
-    def messages(self, topics: Sequence[str]) -> DataFrame:
-        """Some topics of the source, a topic location, as a stream."""
-        if not self.replay_batches:
-            return subscribe(self.spark, self.source, topics, self.files_per_batch)
-        return self.landed("topic_messages", partial(of_topics, topics=topics), "-".join(topics))
-
-    def journal(self, name: str, schema: str) -> Journal:
-        """A job's journal, which is part of its restart state."""
-        return Journal(self.spark, f"{self.checkpoint}/journals/{name}", schema)
-
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query on this deployment's schedule, resuming where it last stopped."""
-        interval = f"{self.batch_seconds} seconds"
-        trigger = {"processingTime": interval} if self.continuous else {"availableNow": True}
-        state = f"{self.checkpoint}/{name}"
-        # Active queries need different names, also when two deployments share a session.
-        unique_name = f"{name}-{zlib.crc32(state.encode()):08x}"
-        located = writer.queryName(unique_name).option("checkpointLocation", state)
-        with using_settings(self.spark, _query_settings(self.spark)):
-            return located.trigger(**trigger).start()
-
-    def start_batches(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Start a query that hands each batch's new or changed rows and its number to `handle`.
-
-        After a failure the last batch is handed over again, which `handle` must tolerate.
-        """
-
-        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
-            # A query with state turns adaptive execution off, also for the handler's own joins.
-            adaptive = using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-            with adaptive, temporary_tables():
-                handle(batch, batch_id)
-
-        return self.start(name, stream.writeStream.outputMode("update").foreachBatch(handle_tidily))
-
-
-def without_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies of a stream's rows, with state that expires.
-
-    The watermark runs on the time of reading, not on event time, so no row is ever too late.
-    """
-    timed = stream.withColumn("read_at", F.current_timestamp())
-    watermarked = timed.withWatermark("read_at", REDELIVERY_HORIZON)
-    return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
-
 
 def as_queries(started: StreamingQuery | list[StreamingQuery]) -> list[StreamingQuery]:
     """The queries of a job, which may consist of one or of several."""

@@ -26,6 +26,7 @@ from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment
+from cartpulse.streaming.job import Job
 
 _TOUCH = ["is_launch", "seq"]
 _DELIVERY = "is_launch BOOLEAN, seq BIGINT, ts BIGINT, batch_id BIGINT"
@@ -53,6 +54,7 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
     The table is also the memory of the devices seen. A batch checks only the days that it holds,
     and stores a launch only if its device is new that day or it precedes the stored one.
     """
+    job = Job(deployment, "daily_actives")
     actives = deployment.warehouse.open(DAILY_ACTIVES)
 
     def process(checked: DataFrame, _: int) -> int:
@@ -60,9 +62,10 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
         firsts, days = materialize_measuring(
             first_launches(launches, zone), F.collect_set("log_date")
         )
-        return actives.upsert(unseen(firsts, actives.versions(days), DAILY_ACTIVES))
+        seen = matching(actives.versions(days), firsts.select(*DAILY_ACTIVES.keys))
+        return actives.upsert(unseen(firsts, seen, DAILY_ACTIVES))
 
-    return start_consumer(deployment, "daily_actives", [LAUNCH_TOPIC], process)
+    return start_consumer(job, [LAUNCH_TOPIC], process)
 
 
 def daily_active_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,13 +90,14 @@ def first_and_last_launches(launches: DataFrame) -> DataFrame:
 
 def start_device_registry(deployment: Deployment) -> StreamingQuery:
     """Keep the registry of all devices ever seen. State is one small row per device."""
+    job = Job(deployment, "device_registry")
     registry = deployment.warehouse.open(DEVICES)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         registry.upsert(changed.withColumn("revision", F.lit(batch_id)))
 
-    devices = first_and_last_launches(deployment.feed("startup_log"))
-    return deployment.start_batches("device_registry", devices, store)
+    devices = first_and_last_launches(job.feed("startup_log"))
+    return job.start_batches(devices, store)
 
 
 def new_device_stream(
@@ -122,9 +126,10 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
     merge two visits. One journal tells redeliveries apart and one lists each visit's accounts.
     A batch builds only on what earlier batches wrote, so replaying it counts nothing twice.
     """
+    job = Job(deployment, "sessions")
     visits = deployment.warehouse.open(SESSIONS)
-    deliveries = deployment.journal("touches", _DELIVERY)
-    members = deployment.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
+    deliveries = job.journal("touches", _DELIVERY)
+    members = job.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         slots = deliveries.append(batch.withColumn("batch_id", F.lit(batch_id)))
@@ -150,9 +155,9 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
             partial(visits.upsert, changes),
         )
 
-    launches = deployment.feed("startup_log", sessions.launch_touches)
-    actions = deployment.feed("event_log", sessions.action_touches)
-    return deployment.start_batches("sessions", launches.union(actions), update)
+    launches = job.feed("startup_log", sessions.launch_touches)
+    actions = job.feed("event_log", sessions.action_touches)
+    return job.start_batches(launches.union(actions), update)
 
 
 def device_session_stream(

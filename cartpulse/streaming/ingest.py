@@ -9,7 +9,8 @@ from cartpulse.plans.ingest.logs import LOG_TOPICS, describe_logs, route_request
 from cartpulse.schemas import POSITION
 from cartpulse.sources.records import table_path
 from cartpulse.sources.topics import publisher, read_messages, subscribe
-from cartpulse.streaming.deployment import Deployment, start_stages, without_redeliveries
+from cartpulse.streaming.deployment import Deployment, start_stages
+from cartpulse.streaming.job import Job, without_redeliveries
 
 # Folders in the output. A topic folder has a single producer.
 LOG_TOPIC_FOLDER = "topics/logs"
@@ -26,14 +27,14 @@ def start_collector(deployment: Deployment, topics: str | None = None) -> list[S
     topics = topics or deployment.warehouse.path(LOG_TOPIC_FOLDER)
 
     def publish() -> StreamingQuery:
-        messages = route_requests(deployment.landed("log_requests"))
-        return deployment.start("log_collector", publisher(messages, topics))
+        job = Job(deployment, "log_collector")
+        return job.start(publisher(route_requests(job.landed("log_requests")), topics))
 
     def archive() -> StreamingQuery:
         lines = archive_lines(subscribe(deployment.spark, topics, LOG_TOPICS))
         writer = lines.writeStream.format("text").partitionBy("log_date")
         folder = deployment.warehouse.path(ARCHIVE_FOLDER)
-        return deployment.start("log_archiver", writer.option("path", folder))
+        return Job(deployment, "log_archiver").start(writer.option("path", folder))
 
     return start_stages(deployment, [publish], [archive])
 
@@ -53,10 +54,9 @@ def start_router(
 ) -> StreamingQuery:
     """Publish a database's new orders, new lines and changed accounts from its change log."""
     topics = topics or deployment.warehouse.path(CHANGE_TOPIC_FOLDER)
-    messages = route_changes(deployment.landed("change_entries"), database)
-    return deployment.start(
-        "change_router", publisher(without_redeliveries(messages, POSITION), topics)
-    )
+    job = Job(deployment, "change_router")
+    messages = route_changes(job.landed("change_entries"), database)
+    return job.start(publisher(without_redeliveries(messages, POSITION), topics))
 
 
 def change_router_stream(

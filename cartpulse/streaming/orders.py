@@ -1,14 +1,10 @@
-"""Jobs about orders: the order table, hourly totals and missed payment deadlines."""
+"""Jobs about orders: the order table and its hourly totals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpulse.functions.cells import cell_value
-from cartpulse.functions.numbers import MONEY, MONEY_TOTAL, bucket, money
-from cartpulse.functions.text import null_if_empty
-from cartpulse.functions.times import DAY_MS, real_time_ms
-from cartpulse.plans.ingest.changes import SHOP_DATABASE, is_row_change
+from cartpulse.functions.numbers import MONEY, MONEY_TOTAL
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.plans.orders.hourly import HOUR_KEY, hourly_totals
 from cartpulse.plans.orders.store import ORDER_COLUMNS, ORDERS, storable_orders
@@ -18,6 +14,7 @@ from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment
+from cartpulse.streaming.job import Job
 
 # What each order currently adds to the totals of a day.
 ORDER_LEDGER = Table(
@@ -34,35 +31,17 @@ HOURLY_TOTALS = Table(
     keys=tuple(HOUR_KEY),
 )
 
-OVERDUE_COLUMNS = ("order_id", "user_id", "total_amount", "deadline_ts", "paid_ts")
-_PAYMENT = (
-    f"order_id STRING, user_id STRING, total_amount {MONEY}, deadline_ts BIGINT, paid_ts BIGINT, "
-    f"{REVISION_COLUMNS}"
-)
-
-OVERDUE_ORDERS = Table("overdue_orders", _PAYMENT, keys=("order_id",))
-
-# Orders not paid in time so far, filed by the day of their deadline, counted from the epoch.
-PAYMENT_DEADLINES = Table(
-    "payment_deadlines",
-    f"{_PAYMENT}, deadline_day BIGINT",
-    keys=("deadline_day", "order_id"),
-    partition_by=("deadline_day",),
-)
-
-# The greatest commit time that the change log had shown by the end of each batch.
-PAYMENT_CLOCK = Table("payment_clock", "batch_id BIGINT, ts BIGINT", ("batch_id",), version=("ts",))
-
 
 def start_orders(deployment: Deployment) -> StreamingQuery:
     """Keep every order's newest version, dated and with its phone masked, in the order table."""
+    job = Job(deployment, "orders")
     orders = deployment.warehouse.open(ORDERS)
 
     def process(checked: DataFrame, batch_id: int) -> int:
         masked = storable_orders(accepted_records(checked, ORDER_TOPIC), batch_id)
         return orders.upsert(orders.winners(masked))
 
-    return start_consumer(deployment, "orders", [ORDER_TOPIC], process)
+    return start_consumer(job, [ORDER_TOPIC], process)
 
 
 def order_amount_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,6 +77,7 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
     old hour however late it comes. Only the days that a batch touches are totalled again, and only
     the hours that differ are written.
     """
+    job = Job(deployment, "hourly_amounts")
     ledger, totals = map(deployment.warehouse.open, (ORDER_LEDGER, HOURLY_TOTALS))
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -106,8 +86,8 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
         on_days = F.col("create_date").isin(days)
         totals.sync(hourly_totals(ledger.read(days)), scope=lambda stored: stored.where(on_days))
 
-    entries = ledger_entries(deployment.feed("order_info", _dated_amounts))
-    return deployment.start_batches("hourly_amounts", entries, update)
+    entries = ledger_entries(job.feed("order_info", _dated_amounts))
+    return job.start_batches(entries, update)
 
 
 def hourly_amount_stream(
@@ -117,89 +97,3 @@ def hourly_amount_stream(
     deployment = Deployment.draining(spark, data_dir, output, batches)
     start_hourly_amounts(deployment).awaitTermination()
     return deployment.warehouse.open(HOURLY_TOTALS).read().drop("revision")
-
-
-def payment_states(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
-    """Each order's deadline, from its first insert if that awaits payment, and its first payment.
-
-    `deadline_days` lists the days of all deadlines that the order's inserts have named. All other
-    entries fall into one row without an order id, so the greatest `seen_ts` is the log's time.
-    """
-    about_orders = is_row_change(database) & (F.col("table_name") == "order_info")
-    images = F.when(about_orders, F.col("row_data.after_cols"))
-    rows = entries.select("seq", "ts", "op", F.posexplode_outer(images).alias("row_index", "image"))
-
-    def value(name: str) -> Column:
-        return cell_value("image", name)
-
-    is_insert = F.col("op") == "INSERT"
-    awaits_payment = is_insert & (value("order_status") == "created")
-    deadline = F.when(awaits_payment, real_time_ms(value("expire_time")))
-    insert = F.struct(
-        "seq",
-        "row_index",
-        value("user_id").alias("user_id"),
-        money(value("total_amount")).alias("total_amount"),
-        deadline.alias("deadline_ts"),
-    )
-    is_payment = (F.col("op") == "UPDATE") & (value("order_status") == "paid")
-    orders = rows.groupBy(null_if_empty(value("id")).alias("order_id")).agg(
-        F.min(F.when(is_insert, insert)).alias("insert"),
-        F.min(F.when(is_payment, F.col("ts"))).alias("paid_ts"),
-        F.collect_set(bucket(deadline, DAY_MS)).alias("deadline_days"),
-        F.max("ts").alias("seen_ts"),
-    )
-    return orders.select("*", "insert.*").select(*OVERDUE_COLUMNS, "deadline_days", "seen_ts")
-
-
-def start_unpaid_orders(deployment: Deployment, database: str = SHOP_DATABASE) -> StreamingQuery:
-    """Keep a table of the orders that were not paid by their deadline.
-
-    Time is the change log's own. Each batch settles the orders that it changed, and releases the
-    waiting ones whose deadline the log has just passed. A payment that arrives late but was made
-    in time takes its order out again.
-    """
-    overdue, deadlines, clock = map(
-        deployment.warehouse.open, (OVERDUE_ORDERS, PAYMENT_DEADLINES, PAYMENT_CLOCK)
-    )
-    deadline = F.col("deadline_ts")
-    unpaid = deadline.isNotNull() & (F.col("paid_ts").isNull() | (F.col("paid_ts") > deadline))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        states, seen = materialize_measuring(batch, F.max("seen_ts"))
-        if seen is None:
-            return
-        before = clock.versions().where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
-        now = seen if before is None else max(before, seen)
-        changed = states.where(F.col("order_id").isNotNull()).withColumn(
-            "revision", F.lit(batch_id)
-        )
-
-        filed = changed.withColumn("deadline_day", F.explode("deadline_days"))
-        is_waiting = unpaid & (F.col("deadline_day") == bucket(deadline, DAY_MS))
-        # Days that the log had passed before this batch are never read again.
-        first_day = (now if before is None else before) // DAY_MS
-        deadlines.upsert(
-            filed.where(F.col("deadline_day") >= first_day).withColumn("deleted", ~is_waiting)
-        )
-
-        days = [day for day in deadlines.partitions() if first_day <= int(day) <= now // DAY_MS]
-        passed = deadlines.read(days).where(deadline.between(F.lit(before), now - 1))
-        due = changed.where(F.size("deadline_days") > 0).unionByName(
-            passed, allowMissingColumns=True
-        )
-        verdicts = {"deleted": ~(unpaid & (deadline < now)), "revision": F.lit(batch_id)}
-        overdue.upsert(due.withColumns(verdicts))
-        clock.upsert(states.agg(F.lit(batch_id).alias("batch_id"), F.max("seen_ts").alias("ts")))
-
-    states = payment_states(deployment.feed("change_entries"), database)
-    return deployment.start_batches("unpaid_orders", states, update)
-
-
-def unpaid_order_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
-) -> DataFrame:
-    """Drain the stored change log, and return the orders that were not paid by their deadline."""
-    deployment = Deployment.draining(spark, data_dir, output, batches)
-    start_unpaid_orders(deployment).awaitTermination()
-    return deployment.warehouse.open(OVERDUE_ORDERS).read().select(*OVERDUE_COLUMNS)

@@ -13,7 +13,8 @@ from cartpulse.plans.activity.sketches import HLL_PRECISION
 from cartpulse.schemas import VIEW
 from cartpulse.sources.scratch import cached, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
-from cartpulse.streaming.deployment import Deployment, without_redeliveries
+from cartpulse.streaming.deployment import Deployment
+from cartpulse.streaming.job import Job, without_redeliveries
 
 HOT_WINDOW_MS = HOUR_MS
 HOT_REFRESH_MS = 5 * MINUTE_MS
@@ -62,8 +63,9 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
     Views are counted once per five-minute pane, and only those counts are journaled and spread
     over the twelve windows that hold them. A batch ranks again just the windows that it touches.
     """
+    job = Job(deployment, "hot_items")
     lists = deployment.warehouse.open(HOT_ITEMS)
-    journal = deployment.journal(
+    journal = job.journal(
         "view_panes", "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT"
     )
     end_date = utc_date(F.unix_millis("window_end"))
@@ -78,8 +80,8 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
         ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
         lists.sync(ranked, days, lambda stored: matching(stored, windows))
 
-    views = deployment.feed("event_log", _views).drop("mid")
-    return deployment.start_batches("hot_items", without_redeliveries(views, ["seq"]), update)
+    views = job.feed("event_log", _views).drop("mid")
+    return job.start_batches(without_redeliveries(views, ["seq"]), update)
 
 
 def hot_items_stream(
@@ -98,6 +100,7 @@ def start_item_reach(deployment: Deployment) -> StreamingQuery:
     Each stored row carries its sketch of bounded size, into which a batch merges its own. Merging
     the same views twice changes nothing, so neither redeliveries nor replays need any state.
     """
+    job = Job(deployment, "item_reach")
     reach = deployment.warehouse.open(ITEM_REACH)
     keys = list(ITEM_REACH.keys)
 
@@ -115,8 +118,8 @@ def start_item_reach(deployment: Deployment) -> StreamingQuery:
             merged.withColumns({"devices_estimate": estimate, "revision": F.lit(batch_id)})
         )
 
-    views = deployment.feed("event_log", _views).where(non_empty("mid")).drop("seq")
-    return deployment.start_batches("item_reach", views, update)
+    views = job.feed("event_log", _views).where(non_empty("mid")).drop("seq")
+    return job.start_batches(views, update)
 
 
 def item_reach_estimate_stream(

@@ -25,6 +25,7 @@ from cartpulse.sources.scratch import cached, materialize
 from cartpulse.sources.warehouse import Table
 from cartpulse.streaming.consumer import start_consumer
 from cartpulse.streaming.deployment import Deployment, start_stages
+from cartpulse.streaming.job import Job
 
 _SIDE = "side STRING, id STRING, order_id STRING, ts BIGINT"
 _SALE_PARTS = (
@@ -43,12 +44,13 @@ UNPAIRED = Table(
 
 def start_users(deployment: Deployment) -> StreamingQuery:
     """Keep the newest version of every account in the user table."""
+    job = Job(deployment, "users")
     users = deployment.warehouse.open(USERS)
 
     def process(checked: DataFrame, _: int) -> int:
         return users.upsert(users.winners(accepted_records(checked, USER_TOPIC)))
 
-    return start_consumer(deployment, "users", [USER_TOPIC], process)
+    return start_consumer(job, [USER_TOPIC], process)
 
 
 def user_dimension_stream(
@@ -81,8 +83,9 @@ def start_pairing(deployment: Deployment) -> StreamingQuery:
     Both sides wait in a journal, so they pair however late either arrives. Buyers are looked up
     afresh in the stored user table for every batch.
     """
+    job = Job(deployment, "sales")
     sales, users = map(deployment.warehouse.open, (SALES, USERS))
-    journal = deployment.journal("sale_parts", _SALE_PARTS)
+    journal = job.journal("sale_parts", _SALE_PARTS)
 
     def process(checked: DataFrame, _: int) -> int:
         records = (accepted_records(checked, topic) for topic in (ORDER_TOPIC, LINE_TOPIC))
@@ -94,7 +97,7 @@ def start_pairing(deployment: Deployment) -> StreamingQuery:
         buyers = users.read(scope=lambda stored: matching(stored, buyer_ids))
         return sales.upsert(with_buyers(paired, buyers))
 
-    return start_consumer(deployment, "sales", [ORDER_TOPIC, LINE_TOPIC], process)
+    return start_consumer(job, [ORDER_TOPIC, LINE_TOPIC], process)
 
 
 def start_sales(deployment: Deployment) -> list[StreamingQuery]:
@@ -132,8 +135,9 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
 
     A record is listed from its arrival, and is taken off when any of its versions pairs.
     """
+    job = Job(deployment, "join_timeouts")
     unpaired = deployment.warehouse.open(UNPAIRED)
-    journal = deployment.journal("pairing_times", f"{_SIDE}, seq BIGINT")
+    journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT")
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
@@ -142,9 +146,9 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
             taken_off = paired.withColumn("deleted", F.lit(True))
             unpaired.upsert(unpaired.winners(taken_off.unionByName(listed)))
 
-    orders = deployment.feed("order_info", _order_times)
-    lines = deployment.feed("order_detail", _line_times)
-    return deployment.start_batches("join_timeouts", _both_sides(orders, lines), update)
+    orders = job.feed("order_info", _order_times)
+    lines = job.feed("order_detail", _line_times)
+    return job.start_batches(_both_sides(orders, lines), update)
 
 
 def join_timeout_stream(

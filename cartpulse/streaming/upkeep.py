@@ -13,7 +13,8 @@ from cartpulse.sources.files import one_row
 from cartpulse.sources.warehouse import Warehouse
 from cartpulse.streaming.alerts import HOPPING_ALERTS
 from cartpulse.streaming.devices import DEVICES, SESSIONS
-from cartpulse.streaming.orders import HOURLY_TOTALS, ORDER_LEDGER, OVERDUE_ORDERS
+from cartpulse.streaming.orders import HOURLY_TOTALS, ORDER_LEDGER
+from cartpulse.streaming.payments import OVERDUE_ORDERS
 from cartpulse.streaming.products import HOT_ITEMS, ITEM_REACH
 from cartpulse.streaming.sales import UNPAIRED
 

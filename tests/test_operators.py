@@ -123,11 +123,11 @@ def test_sliding_counts_equal_counting_every_window(spark, length):
 def test_coverage_answers_a_range_join(spark):
     spans, probes = random_events(6, count=40), random_events(7)
     covers = intervals.coverage(frame(spark, spans, EVENT_SCHEMA), ["key"], F.col("ts"), 9)
-    judged = intervals.with_covered(
+    flagged = intervals.with_covered(
         frame(spark, probes, EVENT_SCHEMA), F.col("ts"), covers, ["key"], 9
     )
     expected = [(*p, any(s[0] == p[0] and 0 <= p[1] - s[1] < 9 for s in spans)) for p in probes]
-    assert_same(rows_of(judged), expected)
+    assert_same(rows_of(flagged), expected)
 
 
 def test_best_within_gives_each_probe_its_best_offer_in_at_most_two_rows(spark):

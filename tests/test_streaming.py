@@ -15,10 +15,32 @@ from cartpulse.plans.orders.store import ORDER_COLUMNS, ORDERS
 from cartpulse.plans.sales.detail import SALE_COLUMNS, SALES
 from cartpulse.plans.sales.users import repair_sale_buyers
 from cartpulse.sources.warehouse import KeyedTable, Warehouse
-from cartpulse.streaming import alerts, devices, end_to_end, monitoring, orders, products, sales
+from cartpulse.streaming import (
+    alerts,
+    devices,
+    end_to_end,
+    monitoring,
+    orders,
+    payments,
+    products,
+    sales,
+)
 from cartpulse.streaming.consumer import progress_of
 from cartpulse.streaming.deployment import Deployment
-from tests.support import DAY, change, claim, clock, message, moment, ms, order, record, rows_of
+from cartpulse.streaming.job import Job
+from tests.support import (
+    DAY,
+    assert_same,
+    change,
+    claim,
+    clock,
+    message,
+    moment,
+    ms,
+    order,
+    record,
+    rows_of,
+)
 
 DAY_SECONDS = 86_400
 
@@ -58,6 +80,28 @@ def test_topic_jobs_give_the_same_tables_for_shuffled_batches(spark, sample, sho
         assert batches[job, 1].backlog_rows == 0
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (devices.new_device_stream, "startup_log"),
+        (alerts.account_hopping_stream, "event_log"),
+        (end_to_end.changes_to_dashboard, "change_entries"),
+    ],
+)
+def test_a_restart_on_overlapping_input_loses_and_repeats_nothing(
+    spark, sample, shop, output, job, table
+):
+    rows = pq.read_table(sample.location(table))
+    shop.land(table, rows.take(list(range(0, len(rows), 2))))
+    job(spark, shop.path, output)
+    shop.land(table, rows)
+    result = job(spark, shop.path, output)
+    # Sales of the first run keep the buyer details that were known then.
+    columns = result.drop("male_rows", "female_rows", "unknown_age_rows").columns
+    expected = shop.query(f"SELECT {', '.join(columns)} FROM {job.__name__}", job.__name__)
+    assert_same(rows_of(result, *columns), expected.fetchall())
+
+
 def test_only_an_earlier_launch_replaces_the_stored_one(spark, shop, output):
     def launch(hours, uid):
         return message("startup", 0, mid="m", uid=uid, ts=ms(hours * 3600))
@@ -146,7 +190,7 @@ def test_views_count_once_through_redelivery_and_failure(spark, shop, output, mo
 
 def test_deadlines_wait_across_restarts_until_the_log_passes_them(spark, shop, output, monkeypatch):
     def job():
-        return orders.unpaid_order_stream(spark, shop.path, output)
+        return payments.unpaid_order_stream(spark, shop.path, output)
 
     def placed(order_id, deadline):
         fields = {"id": order_id, "order_status": "created", "expire_time": clock(deadline)}
@@ -155,7 +199,7 @@ def test_deadlines_wait_across_restarts_until_the_log_passes_them(spark, shop, o
     def overdue_after(*entries, failing=False):
         shop.land("change_entries", list(entries))
         if failing:
-            fail_after_writing(monkeypatch, orders.PAYMENT_CLOCK, job)
+            fail_after_writing(monkeypatch, payments.PAYMENT_CLOCK, job)
         overdue = job()
         shop.assert_defined(overdue, "unpaid_order_stream")
         return [order_id for (order_id,) in rows_of(overdue, "order_id")]
@@ -188,9 +232,8 @@ def test_handlers_of_stateful_queries_can_split_hot_keys(spark, shop, output):
         seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
     shop.land("startup_log", [record(0, mid="m")])
-    deployment, seen = Deployment.draining(spark, shop.path, output), []
-    counts = deployment.feed("startup_log").groupBy("mid").count()
-    deployment.start_batches("counts", counts, handle).awaitTermination()
+    job, seen = Job(Deployment.draining(spark, shop.path, output), "counts"), []
+    job.start_batches(job.feed("startup_log").groupBy("mid").count(), handle).awaitTermination()
     assert seen == [(1, "true")]
 
 
