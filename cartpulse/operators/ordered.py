@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions import ColumnOrName
 from cartpulse.functions.numbers import bucket
-from cartpulse.functions.times import HOUR_MS
+from cartpulse.functions.times import MINUTE_MS
 from cartpulse.operators.versions import latest
 from cartpulse.sources.scratch import materialize
 
@@ -49,6 +49,11 @@ def min_after(value: ColumnOrName) -> Scan:
     return Scan(value, F.min, F.least, looks_ahead=True)
 
 
+def time_slices(ms: ColumnOrName) -> Column:
+    """Five-minute slices, which cut a month of one key's rows into more than 8,000 parts."""
+    return bucket(ms, 5 * MINUTE_MS)
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **scans: Scan
 ) -> DataFrame:
@@ -85,7 +90,7 @@ def with_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 def with_previous(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add `previous`: a struct of `ts`, `seq` and `columns` of the key's preceding row, if any."""
     previous = max_before(F.struct("ts", "seq", *columns))
-    return scan(rows, [key], ["ts", "seq"], bucket("ts", HOUR_MS), previous=previous)
+    return scan(rows, [key], ["ts", "seq"], time_slices("ts"), previous=previous)
 
 
 def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str) -> DataFrame:
@@ -102,7 +107,7 @@ def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str)
     timeline = probes.withColumn("_at", F.col(at)).unionByName(changes, allowMissingColumns=True)
     timeline = timeline.withColumn("_is_probe", F.col("_version").isNull())
     scans = {name: max_before("_version")}
-    merged = scan(timeline, [key], ["_at", "_is_probe"], bucket("_at", HOUR_MS), **scans)
+    merged = scan(timeline, [key], ["_at", "_is_probe"], time_slices("_at"), **scans)
     return merged.where("_is_probe").select(*probes.columns, name)
 
 

@@ -116,7 +116,9 @@ def alert_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_spread(logins(records), alert_windows(records.actions()))
 
 
-def ring_communities(links: DataFrame, all_logins: DataFrame) -> DataFrame:
+def ring_communities(
+    links: DataFrame, all_logins: DataFrame, placeholder_accounts: int
+) -> DataFrame:
     """Split every ring into tight communities, each named by its least member.
 
     A link is strong if the account is often used on the device, and weak if the device has many
@@ -127,7 +129,7 @@ def ring_communities(links: DataFrame, all_logins: DataFrame) -> DataFrame:
     links = materialize(links)
     uses = all_logins.groupBy("mid", "uid").agg(F.count_distinct("seq").alias("uses"))
     crowds = links.groupBy("mid").agg(F.count("*").alias("accounts"))
-    real = lookup(links, crowds.where(F.col("accounts") <= PLACEHOLDER_ACCOUNTS), ["mid"], "inner")
+    real = lookup(links, crowds.where(F.col("accounts") <= placeholder_accounts), ["mid"], "inner")
     strength = F.log1p("uses") / F.sqrt("accounts")
     # Whole-number weights add up alike in any order, which keeps ties reproducible.
     weight = F.ceil(strength * 1000).alias("weight")
@@ -141,7 +143,9 @@ def ring_communities(links: DataFrame, all_logins: DataFrame) -> DataFrame:
     return _with_sizes(materialize(members), "community_id", "community")
 
 
-def coupon_ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_ring_communities(
+    spark: SparkSession, data_dir: str, placeholder_accounts: int = PLACEHOLDER_ACCOUNTS
+) -> DataFrame:
     """Split rings that hang together by a placeholder device or chance logins into communities."""
     records = Records(spark, data_dir)
-    return ring_communities(claim_links(records.actions()), logins(records))
+    return ring_communities(claim_links(records.actions()), logins(records), placeholder_accounts)

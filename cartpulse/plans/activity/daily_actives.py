@@ -21,6 +21,7 @@ from cartpulse.operators.versions import earliest, once_per_seq
 from cartpulse.plans.ingest.rejects import quarantine_records
 from cartpulse.schemas import LAUNCH_FIELDS, POSITION, POSITION_COLUMNS, text_columns
 from cartpulse.session import side_by_side
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
@@ -111,7 +112,7 @@ def filter_loads(launches: DataFrame, seen: KeyedTable) -> DataFrame:
     grouped = once_per_seq(launches, "mid", "ts", "arrived_at").groupBy(
         utc_date("ts").alias("log_date"), "mid", load_ms
     )
-    arrivals, days = materialize_measuring(grouped.count(), F.collect_set("log_date"))
+    arrivals, days = materialize_measuring(grouped.count(), partition_values("log_date"))
     seen.upsert(unseen(seen.winners(arrivals), seen.versions(days), SEEN_DEVICES))
 
     first_loads = seen.read(days).withColumnRenamed("load_ms", "first_load_ms")

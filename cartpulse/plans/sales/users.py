@@ -5,11 +5,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.functions.numbers import bucket
 from cartpulse.functions.text import non_empty
-from cartpulse.functions.times import HOUR_MS, age_on
+from cartpulse.functions.times import age_on
 from cartpulse.operators.joins import lookup, matching
-from cartpulse.operators.ordered import as_of, min_after, scan, sum_before, with_previous
+from cartpulse.operators.ordered import (
+    as_of,
+    min_after,
+    scan,
+    sum_before,
+    time_slices,
+    with_previous,
+)
 from cartpulse.operators.versions import latest
 from cartpulse.plans.sales.detail import SALES, repair_buyers
 from cartpulse.schemas import POSITION, POSITION_COLUMNS, USER_FIELDS, text_columns
@@ -54,7 +60,7 @@ def validity_periods(versions: DataFrame) -> DataFrame:
         materialize(starts.select("id", "ts", "values")),
         ["id"],
         ["ts"],
-        bucket("ts", HOUR_MS),
+        time_slices("ts"),
         earlier=sum_before(F.lit(1)),
         valid_to=min_after("ts"),
     )

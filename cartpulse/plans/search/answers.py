@@ -2,6 +2,7 @@
 
 import datetime
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cartpulse.plans.search.ranking import (
     searchable_sales,
 )
 from cartpulse.schemas import TABLES
+from cartpulse.session import side_by_side
 from cartpulse.sources.files import one_row, replace_partitions
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
@@ -127,9 +129,11 @@ def sale_search_report(spark: SparkSession, data_dir: str, output: str | None =
     """Store the sale table, answer all search requests from it and write the answers as JSON."""
     records, warehouse = Records(spark, data_dir), Warehouse(spark, output)
     requests = records.table("search_requests")
-    warehouse.open(INVALID_REQUESTS).upsert(requests.where(~asks_for_a_page()))
-    index = SaleIndex.of(rebuild_sales(records, warehouse))
-    answers = materialize(answer_searches(index, requests))
+    sales = side_by_side(
+        partial(rebuild_sales, records, warehouse),
+        partial(warehouse.open(INVALID_REQUESTS).upsert, requests.where(~asks_for_a_page())),
+    )
+    answers = materialize(answer_searches(SaleIndex.of(sales), requests))
     documents = answers.select(answer_json().alias("answer"), "sale_date")
     replace_partitions(documents, warehouse.path("reports/search"), "sale_date", file_format="text")
     return answers.select(*ANSWER_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.text import count_distinct_filled, search_tokens
+from cartpulse.operators.arrays import explode_counts
 from cartpulse.operators.joins import lookup
 from cartpulse.plans.sales.detail import SALE_COLUMNS, all_sales
 from cartpulse.sources.files import store_partitioned
@@ -44,15 +45,10 @@ def title_postings(sales: DataFrame, tokenize: Tokenizer = by_character) -> Data
     `is_first` marks one row of each title, through which it can be counted once.
     """
     titles = sales.groupBy("dt", "sku_name").agg(F.count("*").alias("sale_rows"))
-    title = ["dt", "title_id", "sale_rows", "length"]
-    measured = tokenize(titles, "sku_name").withColumns(
-        {"title_id": title_id(), "length": F.size("tokens")}
+    measured = tokenize(titles, "sku_name").select(
+        "dt", title_id().alias("title_id"), "sale_rows", F.size("tokens").alias("length"), "tokens"
     )
-    occurrences = measured.select(*title, F.posexplode_outer("tokens").alias("offset", "token"))
-    postings = occurrences.groupBy(*title, "token").agg(
-        F.count("*").alias("frequency"), (F.min("offset") == 0).alias("is_first")
-    )
-    return postings.where(F.col("token").isNotNull())
+    return explode_counts(measured, "tokens", "token")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

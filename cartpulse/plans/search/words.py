@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.text import HAN_CHARACTER, OTHER_WORD
+from cartpulse.operators.arrays import explode_counts
 from cartpulse.operators.joins import lookup, matching
 from cartpulse.plans.search.answers import ANSWER_COLUMNS, answer_searches
 from cartpulse.plans.search.index import SaleIndex, Tokenizer
@@ -38,16 +39,9 @@ def character_pairs(lines: DataFrame) -> DataFrame:
     `lift` says how much more often the two meet than they would by chance.
     """
     pairs = F.regexp_extract_all("sku_name", F.lit(f"(?=({HAN_CHARACTER}{{2}}))"), 1)
-    in_titles = _titles(lines).select(F.sort_array(pairs).alias("pairs"))
-    # In a sorted list, a pair's first occurrence is the one that differs from its predecessor.
-    flagged = F.transform(
-        "pairs",
-        lambda pair, index: F.struct(
-            pair.alias("word"), (~pair.eqNullSafe(F.get("pairs", index - 1))).alias("is_first")
-        ),
-    )
-    counted = in_titles.select(F.inline(flagged)).groupBy("word").agg(
-        F.count("*").alias("occurrences"), F.count_if("is_first").alias("titles")
+    in_titles = explode_counts(_titles(lines).select(pairs.alias("pairs")), "pairs", "word")
+    counted = in_titles.groupBy("word").agg(
+        F.sum("frequency").alias("occurrences"), F.count("*").alias("titles")
     )
     counted, total = materialize_measuring(counted, F.sum("occurrences"))
 

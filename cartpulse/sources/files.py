@@ -74,6 +74,14 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def partition_values(column: Column | str) -> Column:
+    """Aggregate: the partitions that rows belong to, spelled as in folder names.
+
+    Text also carries dates like 0001-01-01, which do not survive the way to Python and back.
+    """
+    return F.collect_set(column).cast("ARRAY<STRING>")
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: str, wanted: Mapping[str, Iterable]
 ) -> DataFrame:
@@ -131,7 +139,7 @@ def replace_partitions(
 
     Returns the values written of the first partition column.
     """
-    writer, observation = _measuring_writer(rows, partition_by, F.collect_set(partition_by[0]))
+    writer, observation = _measuring_writer(rows, partition_by, partition_values(partition_by[0]))
     writer.option("partitionOverwriteMode", "dynamic").save(path, file_format, mode="overwrite")
     return observation.get["measure"]
 

@@ -89,7 +89,7 @@ class KeyedTable:
         """
         keys, leading = list(self.table.keys), self.table.version[0]
         oldest = versions.agg(F.min(leading)).first()[0]
-        elsewhere = ~F.col(self.table.partition_by[0]).isin(list(partitions))
+        elsewhere = ~F.col(self.table.partition_by[0]).cast("string").isin(*map(str, partitions))
         version = F.struct(*self.table.version)
         rivals = self.versions().where(elsewhere & (F.col(leading) >= F.lit(oldest)))
         newest = rivals.groupBy(*keys).agg(F.max(version).alias("rival"))

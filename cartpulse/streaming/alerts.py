@@ -20,6 +20,7 @@ from cartpulse.plans.abuse.alerts import (
 )
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import ACTION_TOPIC, POSITION_COLUMNS
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.records import table_path
 from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
@@ -65,7 +66,7 @@ def start_coupon_alerts(
         touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
         suspect, days = materialize_measuring(
             matching(suspect_blocks(history, rule), touched),
-            F.collect_set(utc_date(F.col("block") * rule.window_ms)),
+            partition_values(utc_date(F.col("block") * rule.window_ms)),
         )
         if not days:
             return 0
@@ -117,7 +118,7 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
             history = journal.read(journal.append(batch))
-            days = batch.agg(F.collect_set(utc_date("ts"))).first()[0]
+            days = batch.agg(partition_values(utc_date("ts"))).first()[0]
             changed = batch.select("uid", _hour_start().alias("hour_start"))
             hopping = hopping_accounts(
                 matching(history, changed, hour_start=_hour_start()), min_devices

@@ -20,6 +20,7 @@ from cartpulse.plans.activity.daily_actives import (
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import LAUNCH_TOPIC
 from cartpulse.session import side_by_side
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.journal import time_slot
 from cartpulse.sources.records import table_path
 from cartpulse.sources.scratch import materialize, materialize_measuring
@@ -60,7 +61,7 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
     def process(checked: DataFrame, _: int) -> int:
         launches = accepted_records(checked, LAUNCH_TOPIC)
         firsts, days = materialize_measuring(
-            first_launches(launches, zone), F.collect_set("log_date")
+            first_launches(launches, zone), partition_values("log_date")
         )
         seen = matching(actives.versions(days), firsts.select(*DAILY_ACTIVES.keys))
         return actives.upsert(unseen(firsts, seen, DAILY_ACTIVES))
@@ -135,7 +136,7 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
         slots = deliveries.append(batch.withColumn("batch_id", F.lit(batch_id)))
         delivered = deliveries.read(slots).where(F.col("batch_id") < batch_id).select(*_TOUCH)
         fresh = earliest(batch, _TOUCH, ["ts"]).join(delivered.distinct(), _TOUCH, "left_anti")
-        reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS)
+        reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS).cast("string")
         cells, first_day = materialize_measuring(sessions.account_cells(fresh), reach)
         if first_day is None:
             return
@@ -143,7 +144,7 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
         def of_these_devices(stored: DataFrame) -> DataFrame:
             return matching(stored.where(F.col("revision") < batch_id), cells.select("mid"))
 
-        days = [day for day in visits.partitions() if day >= first_day.isoformat()]
+        days = [day for day in visits.partitions() if day >= first_day]
         parts, known_starts = materialize_measuring(
             sessions.visit_parts(cells, visits.read(days, of_these_devices)),
             F.collect_set(F.when(F.col("cell").isNull(), time_slot("start_ts"))),

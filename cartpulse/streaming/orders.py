@@ -9,6 +9,7 @@ from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.plans.orders.hourly import HOUR_KEY, hourly_totals
 from cartpulse.plans.orders.store import ORDER_COLUMNS, ORDERS, storable_orders
 from cartpulse.schemas import ORDER_TOPIC
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.records import order_versions, table_path
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
@@ -81,9 +82,9 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
     ledger, totals = map(deployment.warehouse.open, (ORDER_LEDGER, HOURLY_TOTALS))
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        entries, days = materialize_measuring(changed, F.collect_set("create_date"))
+        entries, days = materialize_measuring(changed, partition_values("create_date"))
         ledger.upsert(entries.withColumn("revision", F.lit(batch_id)))
-        on_days = F.col("create_date").isin(days)
+        on_days = F.col("create_date").cast("string").isin(days)
         totals.sync(hourly_totals(ledger.read(days)), scope=lambda stored: stored.where(on_days))
 
     entries = ledger_entries(job.feed("order_info", _dated_amounts))

@@ -11,6 +11,7 @@ from cartpulse.operators.joins import matching
 from cartpulse.operators.ordered import top_k
 from cartpulse.plans.activity.sketches import HLL_PRECISION
 from cartpulse.schemas import VIEW
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.scratch import cached, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.deployment import Deployment
@@ -76,7 +77,7 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
         with cached(counted.withColumn("batch_id", F.lit(batch_id))) as panes:
             history = journal.read(journal.append(panes), HOT_WINDOW_MS)
             touched = panes.select(_window_ends().alias("window_end")).distinct()
-            windows, days = materialize_measuring(touched, F.collect_set(end_date))
+            windows, days = materialize_measuring(touched, partition_values(end_date))
         ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
         lists.sync(ranked, days, lambda stored: matching(stored, windows))
 
@@ -108,7 +109,7 @@ def start_item_reach(deployment: Deployment) -> StreamingQuery:
         sketched = batch.groupBy(utc_date("ts").alias("log_date"), "itemid").agg(
             F.max("ts").alias("last_ts"), F.hll_sketch_agg("mid", HLL_PRECISION).alias("devices")
         )
-        fresh, days = materialize_measuring(sketched, F.collect_set("log_date"))
+        fresh, days = materialize_measuring(sketched, partition_values("log_date"))
         known = reach.read(days, lambda stored: matching(stored, fresh.select(*keys)))
         merged = known.select(*fresh.columns).union(fresh).groupBy(*keys).agg(
             F.max("last_ts").alias("last_ts"), F.hll_union_agg("devices").alias("devices")

@@ -13,7 +13,7 @@ from tests.support import Shop
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, on which no result may depend."""
     session = local_session(
-        4,
+        os.cpu_count(),
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/Los_Angeles",

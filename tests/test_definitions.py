@@ -1,5 +1,7 @@
 """Every job with an exact result agrees with its plain SQL definition on the sample shop."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartpulse.cli import find_jobs
@@ -15,12 +17,13 @@ NAMESAKES = """
     hot_items_stream hourly_activity_chart hourly_amount_anomalies join_timeout_stream
     log_field_drift logs_to_dashboard new_device_stream new_devices_by_channel order_amount_stream
     order_buyer_as_of order_line_match_status order_split_roots order_status_transitions
-    order_total_reconciliation page_flow province_top_skus realtime_hours_report
-    realtime_total_report sale_detail_stream sale_search_report sale_term_index sales_by_province
-    sales_demographics_rollup search_dictionary_candidates search_facets search_ranked_page
-    shared_phone_accounts similar_coupon_devices sku_association_rules sku_repurchase_rates
-    topic_quarantine unpaid_order_stream unseen_device_loads user_dimension_stream
-    user_history_merge peak_online_devices pairing_tolerance_sweep revenue_by_outcome search_misses
+    order_total_reconciliation page_flow pairing_tolerance_sweep peak_online_devices
+    province_top_skus realtime_hours_report realtime_total_report revenue_by_outcome
+    sale_detail_stream sale_search_report sale_term_index sales_by_province
+    sales_demographics_rollup search_dictionary_candidates search_facets search_misses
+    search_ranked_page shared_phone_accounts similar_coupon_devices sku_association_rules
+    sku_repurchase_rates topic_quarantine unpaid_order_stream unseen_device_loads
+    user_dimension_stream user_history_merge
 """.split()
 
 DEFINITION_OF_JOB = {
@@ -31,10 +34,25 @@ DEFINITION_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample):
+    """The selected comparisons, a few at a time, since one small job leaves most cores idle."""
+
+    def compare(name):
+        job = jobs[name.replace("_", "-")]
+        sample.assert_defined(job(spark, sample.path), DEFINITION_OF_JOB[name])
+
+    jobs = find_jobs()
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITION_OF_JOB)
-def test_job_matches_its_definition(spark, sample, name):
-    job = find_jobs()[name.replace("_", "-")]
-    sample.assert_defined(job(spark, sample.path), DEFINITION_OF_JOB[name])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_unknown_definition_is_refused():

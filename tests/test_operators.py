@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.times import HOUR_MS
 from cartpulse.operators import bloom, intervals, ordered
+from cartpulse.operators.arrays import explode_counts
 from cartpulse.operators.joins import lookup
 from cartpulse.operators.neighbours import nearest_neighbours
 from cartpulse.operators.versions import earliest, latest
@@ -59,6 +60,17 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, how):
     assert "skew=true" in final_plan(totals)
 
 
+def test_values_are_counted_inside_arrays_of_any_length(spark):
+    arrays = [[], None, ["b", "a", "b"], [str(number % 50_000) for number in range(120_000)]]
+    rows = frame(spark, enumerate(arrays), "id INT, words ARRAY<STRING>")
+    expected = [
+        (row_id, word, count, place == 0)
+        for row_id, words in enumerate(arrays)
+        for place, (word, count) in enumerate(sorted(Counter(words).items()))
+    ]
+    assert rows_of(explode_counts(rows, "words", "word")) == expected
+
+
 def test_scans_carry_across_slices_in_both_directions(spark):
     events = random_events(1)
     scanned = ordered.scan(

@@ -163,6 +163,22 @@ def test_a_corrected_order_leaves_its_old_hour_even_through_a_failure(
     assert rows_of(job(), "create_hour", "orders", "amount") == [("01", 1, Decimal(7))]
 
 
+def test_orders_of_any_real_day_are_totalled(spark, shop):
+    days = "0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"
+    shop.land("order_info", [order(0, day, create_time=f"{day} 23:59:59") for day in days])
+    shop.assert_defined(orders.hourly_amount_stream(spark, shop.path), "hourly_totals")
+
+
+def test_alerts_at_both_ends_of_time(spark, shop):
+    claims = [
+        message("event", 0, mid="m", evid="coupon", uid=uid, ts=ts)
+        for uid in "abc"
+        for ts in (0, 253_402_300_799_999)
+    ]
+    shop.land("topic_messages", claims)
+    shop.assert_defined(alerts.coupon_alert_stream(spark, shop.path), "coupon_alert_stream")
+
+
 def test_a_late_row_merges_two_visits_even_through_a_failure(spark, shop, output, monkeypatch):
     def job():
         return devices.device_session_stream(spark, shop.path, output)
