@@ -67,19 +67,23 @@ def hourly_series(
     return reduce(DataFrame.unionByName, map(series, metric_ids))
 
 
+def _first_appearances(warehouse: Warehouse, last_day: datetime.date | None) -> DataFrame:
+    """A `value` of 1 for the metric "new_mid" on each device's very first active day."""
+    stored = warehouse.open(DAILY_ACTIVES).versions()
+    by_device = stored.where(within_days("log_date", None, last_day)).groupBy("mid")
+    first_days = by_device.agg(F.min("log_date").alias("report_date"))
+    return first_days.drop("mid").withColumns({"metric_id": F.lit("new_mid"), "value": F.lit(1)})
+
+
 def daily_totals(warehouse: Warehouse, day: datetime.date | None = None) -> DataFrame:
     """The three headline metrics of one day, or of every day with a launch or an order."""
-    actives = warehouse.open(DAILY_ACTIVES).versions().where(within_days("log_date", None, day))
-    first_days = actives.groupBy("mid").agg(F.min("log_date").alias("report_date"))
-    parts = hourly_series(warehouse, METRICS, [day] if day else None).drop("hour").unionByName(
-        first_days.select(
-            F.lit("new_mid").alias("metric_id"), "report_date", F.lit(1).alias("value")
-        )
-    )
+    hours = hourly_series(warehouse, METRICS, [day] if day else None)
+    parts = hours.drop("hour").unionByName(_first_appearances(warehouse, day))
     if day:
-        the_day = one_row(warehouse.spark, report_date=day)
-        parts = parts.where(F.col("report_date") == day)
-        parts = parts.unionByName(the_day, allowMissingColumns=True)
+        # The blank row gives a day without any data its three zeros.
+        blank = one_row(warehouse.spark, report_date=day)
+        of_day = parts.where(F.col("report_date") == day)
+        parts = of_day.unionByName(blank, allowMissingColumns=True)
     metrics = [
         F.struct(
             F.lit(metric_id).alias("metric_id"),

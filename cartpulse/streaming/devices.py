@@ -21,7 +21,7 @@ from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import LAUNCH_TOPIC
 from cartpulse.session import side_by_side
 from cartpulse.sources.files import partition_values
-from cartpulse.sources.journal import time_slot
+from cartpulse.sources.journal import Journal, time_slot
 from cartpulse.sources.records import table_path
 from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
@@ -110,6 +110,13 @@ def new_device_stream(
     return deployment.warehouse.open(DEVICES).read().drop("revision")
 
 
+def _first_deliveries(deliveries: Journal, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Journal a batch's touches, and return once each those that no earlier batch had."""
+    nearby = deliveries.read(deliveries.append(batch.withColumn("batch_id", F.lit(batch_id))))
+    delivered = nearby.where(F.col("batch_id") < batch_id).select(*_TOUCH).distinct()
+    return earliest(batch, _TOUCH, ["ts"]).join(delivered, _TOUCH, "left_anti")
+
+
 def _visit_changes(parts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The grown visits, and a deletion for each known one that lives on under another key."""
     grown = sessions.grown_visits(parts, accounts).withColumn("deleted", F.lit(False))
@@ -133,9 +140,7 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
     members = job.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        slots = deliveries.append(batch.withColumn("batch_id", F.lit(batch_id)))
-        delivered = deliveries.read(slots).where(F.col("batch_id") < batch_id).select(*_TOUCH)
-        fresh = earliest(batch, _TOUCH, ["ts"]).join(delivered.distinct(), _TOUCH, "left_anti")
+        fresh = _first_deliveries(deliveries, batch, batch_id)
         reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS).cast("string")
         cells, first_day = materialize_measuring(sessions.account_cells(fresh), reach)
         if first_day is None:

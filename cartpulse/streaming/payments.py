@@ -32,7 +32,13 @@ PAYMENT_DEADLINES = Table(
 )
 
 # The greatest commit time that the change log had shown by the end of each batch.
-PAYMENT_CLOCK = Table("payment_clock", "batch_id BIGINT, ts BIGINT", ("batch_id",), version=("ts",))
+PAYMENT_CLOCK = Table(
+    "payment_clock",
+    "ts BIGINT, batch_id BIGINT",
+    keys=("batch_id",),
+    version=("ts",),
+    partition_by=("batch_id",),
+)
 
 
 def payment_states(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
@@ -105,11 +111,12 @@ def start_unpaid_orders(deployment: Deployment, database: str = SHOP_DATABASE) -
 
     def update(batch: DataFrame, batch_id: int) -> None:
         states, seen_ms = materialize_measuring(batch, F.max("seen_ts"))
-        if seen_ms is None:
+        previous = clock.versions([batch_id - 1])
+        since_ms = previous.agg(F.coalesce(F.max("ts"), F.lit(seen_ms))).first()[0]
+        if since_ms is None:
             return
-        earlier = clock.versions().where(F.col("batch_id") < batch_id)
-        since_ms = earlier.agg(F.coalesce(F.max("ts"), F.lit(seen_ms))).first()[0]
-        now_ms, revision = max(since_ms, seen_ms), F.lit(batch_id)
+        now_ms = since_ms if seen_ms is None else max(since_ms, seen_ms)
+        revision = F.lit(batch_id)
 
         changed = states.where(F.col("order_id").isNotNull() & (F.size("deadline_days") > 0))
         deadlines.upsert(_deadline_entries(changed, since_ms).withColumn("revision", revision))

@@ -25,7 +25,10 @@ GROWING_TABLES = (
 
 
 def compact_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Compact one table of a warehouse while its job is stopped, and report the files saved."""
+    """Compact one table of a warehouse while its job is stopped, and report the files saved.
+
+    Let the job drain once after stopping it, so that it has no half-finished batch to replay.
+    """
     tables = {table.name: table for table in GROWING_TABLES}
     if name not in tables:
         raise ValueError(f"unknown table {name!r}; choose one of {', '.join(sorted(tables))}")

@@ -226,6 +226,7 @@ def test_deadlines_wait_across_restarts_until_the_log_passes_them(spark, shop, o
     displaced = placed("moved", 5 * DAY_SECONDS)
     assert overdue_after(placed("a", 900), placed("b", 2 * DAY_SECONDS), placed("moved", 950)) == []
     assert overdue_after(heartbeat(950), displaced) == ["a"]
+    assert overdue_after() == ["a"]
     paid_in_time = change(900, "order_info", "UPDATE", id="a", order_status="paid")
     assert overdue_after(paid_in_time, heartbeat(3 * DAY_SECONDS), failing=True) == ["b"]
     assert overdue_after(heartbeat(6 * DAY_SECONDS)) == ["b", "moved"]
