@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -33,17 +33,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cartpulse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a temporary table, and return that table.
-
-    This cuts the lineage, survives lost executors and tells the planner the true size, so that it
-    broadcasts the table only if it is small. The table is removed at the end of the enclosing
-    `temporary_tables` block, or else when the application ends.
-    """
+def _store_temporary(rows: DataFrame, made: list | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "temporary")
     stored = store_new(rows, path)
     file_system, location = locate(rows.sparkSession, path)
-    made = _made_in_scope.get()
     if made is None:
         file_system.deleteOnExit(location)
     else:
@@ -51,6 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a temporary table, and return that table.
+
+    This cuts the lineage, survives lost executors and tells the planner the true size, so that it
+    broadcasts the table only if it is small. The table is removed at the end of the enclosing
+    `temporary_tables` block, or else when the application ends.
+    """
+    return _store_temporary(rows, _made_in_scope.get())
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize rows, and return with them an aggregate measured in the same pass."""
     observation = Observation()
@@ -58,6 +61,13 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["measure"]
 
 
+def materialize_outcome(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and remove the tables that it made on the way."""
+    enclosing = _made_in_scope.get()
+    with temporary_tables():
+        return _store_temporary(steps(), enclosing)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables that `materialize` makes inside the block when the block ends."""
