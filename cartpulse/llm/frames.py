@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartpulse.functions import ColumnOrName
 from cartpulse.llm.texts import slices
 from cartpulse.operators.graphs import connected_components
 from cartpulse.operators.joins import lookup
@@ -28,9 +29,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return texts.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else texts
 
 
-def row_key() -> dict[str, Column]:
+def row_key(docs: DataFrame) -> dict[str, Column]:
     """The `ROW_KEY` columns, which tell documents apart even if ids are null or repeated."""
-    return dict(zip(ROW_KEY, [F.coalesce("doc_id", F.xxhash64("text")), F.hash("text")]))
+    doc_id, text = docs["doc_id"].cast("long"), docs["text"].cast("string")
+    return dict(zip(ROW_KEY, [F.coalesce(doc_id, F.xxhash64(text)), F.hash(text)]))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`texts_of` with the `ROW_KEY` columns."""
+    texts = texts_of(docs)
+    return texts.withColumns(row_key(texts))
+
+
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """The different pairs of a `doc_id` and a `label` of 0 or 1 in the given column."""
+    pairs = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label"))
+    return pairs.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
 
 
 def _table_maker(schema: str) -> Callable[[Sequence], pa.Table]:
@@ -66,10 +80,13 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: table(function(group)), schema)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+def text_function(
+    function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[ColumnOrName], Column]:
     """A column function from one that maps a slice of texts to as many values."""
 
     def sliced(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string())
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     return F.arrow_udf(sliced, result_type)

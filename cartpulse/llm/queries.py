@@ -2,18 +2,31 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.llm.decontamination import find_leaks
+from cartpulse.llm.embedding_duplicates import embedding_duplicates
+from cartpulse.llm.frames import texts_of
 from cartpulse.llm.jaccard_join import jaccard_components
 from cartpulse.llm.packing import pack_documents
+from cartpulse.llm.quality import QualityModel, fit_quality
 from cartpulse.llm.repeated_spans import remove_repeated_spans
+from cartpulse.llm.secret_scan import RULES, find_secrets, learn_formats
 from cartpulse.llm.token_counts import count_tokens
+from cartpulse.llm.toxicity import fit_toxicity
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+# Each classifier's number of folds, and the fold that it never learns from.
+QUALITY_FOLDS = 3, 1
+TOXICITY_FOLDS = 4, 2
+
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -51,3 +64,61 @@ def document_token_counts(
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.98 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = texts_of(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier of a data folder's labelled documents, without the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*QUALITY_FOLDS))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out of training."""
+    docs, model = read_table(spark, data_dir, "documents"), quality_model(spark, data_dir)
+    return _predictions(docs, _held_out(*QUALITY_FOLDS), model.score("text"), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*TOXICITY_FOLDS)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), TOXICITY_THRESHOLD)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each benchmark item of whose five-word shingles it has 0.8 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of secrets by rule, a digest of their spans, and all spans as text."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(parts, ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    return find_secrets(docs, learn_formats(docs)).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(spans_of(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

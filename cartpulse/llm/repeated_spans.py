@@ -23,11 +23,10 @@ from cartpulse.llm.arrays import lists, offsets_of, owners_of, ranges, runs, sli
 from cartpulse.llm.frames import (
     ROW_KEY,
     in_steps,
+    keyed_texts,
     map_groups,
     map_slices,
     map_texts,
-    row_key,
-    texts_of,
 )
 from cartpulse.llm.texts import Words, gram_hashes, split_words
 from cartpulse.operators.joins import lookup
@@ -185,7 +184,7 @@ def remove_repeated_spans(
     row. Null and repeated ids are documents like any other. A null or empty text has no words, one
     shorter than the window is kept, a long one is parsed whole, and no rows give no rows.
     """
-    texts = texts_of(docs).withColumns(row_key())
+    texts = keyed_texts(docs)
 
     def find_factors() -> DataFrame:
         segments = materialize(
