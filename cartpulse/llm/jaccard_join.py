@@ -12,7 +12,7 @@ Large blocks are cut into tiles. These are first joined within themselves, which
 any large group of near copies, and only sets that this leaves apart meet the other tiles.
 """
 
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.llm.arrays import offsets_of, ranges
 from cartpulse.llm.frames import in_steps, least_reachable, map_groups, map_texts, texts_of
-from cartpulse.llm.signature_tree import join_groups
+from cartpulse.llm.signature_tree import join_groups, similar_pairs
 from cartpulse.llm.texts import shingles, sorted_sets, split_words
 from cartpulse.operators.joins import lookup
 from cartpulse.sources.scratch import materialize, materialize_measuring
@@ -106,13 +106,10 @@ def _own_cells(members: DataFrame) -> DataFrame:
     return members.select("member", "block", F.col("doc_id").alias("group"), cells)
 
 
-def _remaining_cells(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Put each member, which now has a `group`, into the pairs of tiles that may hold a new link."""
-    sizes = members.groupBy("block", "group").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
-    is_connected = (F.col("group") == F.col("main")).cast("int")
-    traits = F.col("guest").cast("int") * _GUEST + is_connected * _CONNECTED
-    members = materialize(lookup(members, largest, ["block"]).withColumn("traits", traits))
+def _crossed_cells(members: DataFrame, is_connected: Column, tile_shingles: int) -> DataFrame:
+    """Put each member, which has a `group`, into the pairs of tiles that may hold a new link."""
+    traits = F.col("guest").cast("int") * _GUEST + is_connected.cast("int") * _CONNECTED
+    members = materialize(members.withColumn("traits", traits))
     kinds = members.groupBy("block", "traits").agg(_tile_count(tile_shingles))
     others = kinds.toDF("block", "other_traits", "other_tiles")
     meetings = kinds.join(others, "block").where("traits & other_traits = 0")
@@ -126,40 +123,74 @@ def _remaining_cells(members: DataFrame, tile_shingles: int) -> DataFrame:
     return meeting.select("member", "block", "group", cells.alias("cells"))
 
 
-def _join_cell(cell: pa.Table, percent: int) -> list:
+def _cell_sets(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # The least fingerprint is a MinHash, so this order puts similar sets under the same nodes.
     sets = cell["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     order = np.lexsort((sizes, pc.list_element(sets, 0).to_numpy()))
-    before = cell["group"].to_numpy()[order]
-    after = join_groups(sets.take(order).flatten().to_numpy(), sizes[order], before, percent)
-    return [before[before != after], after[before != after]]
+    return sets.take(order).flatten().to_numpy(), sizes[order], cell["group"].to_numpy()[order]
 
 
-def _tree_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _filled(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    with_sets = placed.join(sets.select("member", "shingles"), "member")
+    return with_sets.select("block", F.explode("cells").alias("cell"), "group", "shingles")
+
+
+def _spanning_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect all similar sets that share a cell."""
-    filled = placed.join(sets.select("member", "shingles"), "member")
-    cells = filled.select("block", F.explode("cells").alias("cell"), "group", "shingles")
-    join = partial(_join_cell, percent=percent)
-    return map_groups(cells, ["block", "cell"], join, "src long, dst long")
 
+    def join(cell: pa.Table) -> list:
+        tokens, sizes, before = _cell_sets(cell)
+        after = join_groups(tokens, sizes, before, percent)
+        return [before[before != after], after[before != after]]
+
+    return map_groups(_filled(placed, sets), ["block", "cell"], join, "src long, dst long")
+
+
+class _Blocks(NamedTuple):
+    """A corpus dealt into blocks: all rows, the links of copies, and the sets left to compare."""
 
-def _similarity_links(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    size, member = F.size("shingles").cast("long"), F.monotonically_increasing_id()
-    sets = materialize(sets.withColumns({"size": size, "member": member}))
+    profiles: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
+def _deal(docs: DataFrame, percent: int, width: int, tile_shingles: int) -> tuple[_Blocks, int]:
+    """The blocks, and the most tiles that one of them has."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    texts, size = texts_of(docs), F.size("shingles").cast("long")
+    all_sets = shingle_sets(texts, width)
+    digest = F.array(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles")).alias("digest")
+    profiles = materialize(all_sets.select("doc_id", size.alias("n_shingles"), digest))
+    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_copy"))
+    linkable = materialize(lookup(linkable, firsts, ["digest"]).drop("digest"))
+    copies = linkable.where("doc_id != first_copy").select("first_copy", "doc_id")
+
+    suspects = materialize(_suspects(linkable, _private_counts(all_sets), percent))
+    sets = shingle_sets(texts.join(suspects, "doc_id", "left_semi"), width)
+    sets = materialize(sets.withColumns({"size": size, "member": F.monotonically_increasing_id()}))
     members = materialize(_block_members(sets, percent))
-    blocks = members.groupBy("block").agg(_tile_count(tile_shingles), F.count("*").alias("members"))
+    blocks = members.groupBy("block").agg(_tile_count(tile_shingles), F.count("*").alias("n"))
     members, most_tiles = materialize_measuring(
-        lookup(members, blocks.where("members > 1").drop("members"), ["block"], "inner"),
-        F.max("tiles"),
+        lookup(members, blocks.where("n > 1").drop("n"), ["block"], "inner"), F.max("tiles")
     )
-    links = _tree_links(_own_cells(members), sets, percent)
-    if (most_tiles or 1) == 1:
-        return links
-    links = materialize(links)
-    grouped = lookup(members.where("tiles > 1"), least_reachable(links, "doc_id"), ["doc_id"])
-    grouped = grouped.withColumn("group", F.coalesce("component_id", "doc_id"))
-    return links.union(_tree_links(_remaining_cells(grouped, tile_shingles), sets, percent))
+    return _Blocks(profiles, copies, sets, members), most_tiles or 0
+
+
+def _links_across_tiles(
+    blocks: _Blocks, known: DataFrame, percent: int, tile_shingles: int
+) -> DataFrame:
+    """The links in large blocks that the known ones leave out."""
+    large = lookup(blocks.members.where("tiles > 1"), least_reachable(known, "doc_id"), ["doc_id"])
+    large = large.withColumn("group", F.coalesce("component_id", "doc_id"))
+    sizes = large.groupBy("block", "group").count()
+    mains = sizes.groupBy("block").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
+    in_main = F.col("group") == F.col("main")
+    placed = _crossed_cells(lookup(large, mains, ["block"]), in_main, tile_shingles)
+    return _spanning_links(placed, blocks.sets, percent)
 
 
 def jaccard_components(
@@ -176,30 +207,47 @@ def jaccard_components(
     the same id link by their own texts and share a component. Long texts are compared whole, and no
     rows give no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
-    texts = texts_of(docs)
 
     def group() -> DataFrame:
-        sets = shingle_sets(texts, width)
-        digest = F.array(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles")).alias("digest")
-        size = F.size("shingles").cast("long").alias("n_shingles")
-        profiles = materialize(sets.select("doc_id", size, digest))
-        linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_copy"))
-        linkable = materialize(lookup(linkable, firsts, ["digest"]).drop("digest"))
-        copies = linkable.where("doc_id != first_copy").select("doc_id", "first_copy")
-
-        suspects = materialize(_suspects(linkable, _private_counts(sets), percent))
-        compared = shingle_sets(texts.join(suspects, "doc_id", "left_semi"), width)
-        links = _similarity_links(compared, percent, tile_shingles).union(copies)
-        grouped = lookup(profiles, least_reachable(links, "doc_id"), ["doc_id"])
+        blocks, most_tiles = _deal(docs, percent, width, tile_shingles)
+        links = _spanning_links(_own_cells(blocks.members), blocks.sets, percent)
+        if most_tiles > 1:
+            links = materialize(links)
+            links = links.union(_links_across_tiles(blocks, links, percent, tile_shingles))
+        components = least_reachable(links.union(blocks.copies), "doc_id")
         component = F.coalesce("component_id", "doc_id").alias("component_id")
+        grouped = lookup(blocks.profiles, components, ["doc_id"])
         return grouped.select("doc_id", "n_shingles", component)
 
     return in_steps(docs, group)
 
 
+def jaccard_links(
+    docs: DataFrame, percent: int = 80, width: int = 5, tile_shingles: int = TILE_SHINGLES // 4
+) -> DataFrame:
+    """The links behind `jaccard_components`: a `doc_id`, a greater `other_id`, their `similarity`.
+
+    The least id of equal sets stands for them all, and the others link to it alone. Every link
+    between different sets is listed, so unlike the groups this grows with the square of their size.
+    """
+
+    def join(cell: pa.Table) -> list:
+        tokens, sizes, ids = _cell_sets(cell)
+        found = np.fromiter(similar_pairs(tokens, sizes, ids, percent), (np.int64, 3))
+        pairs, overlaps = found[:, :2], found[:, 2]
+        return [*np.sort(ids[pairs]).T.copy(), overlaps / (sizes[pairs].sum(axis=1) - overlaps)]
+
+    def link() -> DataFrame:
+        blocks, _ = _deal(docs, percent, width, tile_shingles)
+        members = blocks.members.withColumn("group", F.col("doc_id"))
+        cells = _filled(_crossed_cells(members, F.lit(False), tile_shingles), blocks.sets)
+        schema = "doc_id long, other_id long, similarity double"
+        links = map_groups(cells, ["block", "cell"], join, schema)
+        return links.union(blocks.copies.select("*", F.lit(1.0))).distinct()
+
+    return in_steps(docs, link)
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Keep one row of each group of `jaccard_components`, with all its columns.
 

@@ -3,6 +3,7 @@
 After Deppisch (1986) and Mamoulis, Cheung and Lian (2003).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -68,20 +69,19 @@ def _child_pairs(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.nd
     return left[wanted], right[wanted]
 
 
-def join_groups(
+def similar_pairs(
     tokens: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int
-) -> np.ndarray:
-    """Each set's group once all sets with a Jaccard similarity of `percent` share the least one.
+) -> Iterator[tuple[int, int, int]]:
+    """The sets of different groups with a Jaccard similarity of `percent`, and their overlap.
 
     A pair of nodes is dropped if its greatest possible overlap is too small for its smallest sets,
-    or if all its sets are in one group already. The second rule keeps many near copies cheap.
+    or if all its sets are in one group. The caller may merge `groups` between two pairs.
     """
-    levels, groups = build_tree(tokens, sizes), groups.copy()
-    sets = np.split(tokens, offsets_of(sizes)[1:-1])
+    levels, sets = build_tree(tokens, sizes), np.split(tokens, offsets_of(sizes)[1:-1])
     step = _WORDS_PER_STEP // (levels[0].bitmaps.shape[1] + 16) + 1
 
-    def similar(overlap, both_sizes):
-        return 100 * overlap >= percent * (both_sizes - overlap)
+    def similar(level: Level, left, right, overlap):
+        return 100 * overlap >= percent * (level.smallest[left] + level.smallest[right] - overlap)
 
     pending = [(len(levels) - 1, np.zeros(1, int), np.zeros(1, int))]
     while pending:
@@ -93,7 +93,7 @@ def join_groups(
         least, greatest = np.minimum.reduceat(groups, starts), np.maximum.reduceat(groups, starts)
         apart = (least[left] != greatest[right]) | (least[right] != greatest[left])
         left, right = left[apart], right[apart]
-        near = similar(level.most_overlap(left, right), level.smallest[left] + level.smallest[right])
+        near = similar(level, left, right, level.most_overlap(left, right))
         left, right = left[near], right[near]
         if height:
             pending.append((height - 1, *_child_pairs(left, right, len(levels[height - 1].hidden))))
@@ -101,7 +101,19 @@ def join_groups(
         for one, other in zip(left.tolist(), right.tolist()):
             if groups[one] != groups[other]:
                 overlap = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                if similar(overlap, sizes[one] + sizes[other]):
-                    kept, dropped = sorted([groups[one], groups[other]])
-                    groups[groups == dropped] = kept
+                if similar(level, one, other, overlap):
+                    yield one, other, overlap
+
+
+def join_groups(
+    tokens: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int
+) -> np.ndarray:
+    """Each set's group once all similar sets share the least one.
+
+    Every merge prunes the rest of the traversal, so n near copies take about n comparisons.
+    """
+    groups = groups.copy()
+    for one, other, _ in similar_pairs(tokens, sizes, groups, percent):
+        kept, dropped = sorted([groups[one], groups[other]])
+        groups[groups == dropped] = kept
     return groups

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cartpulse.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from cartpulse.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from cartpulse.llm.queries import similar_document_groups
 from cartpulse.llm.signature_tree import build_tree, join_groups
 from tests.llm.support import (
@@ -78,6 +78,19 @@ def test_near_copies_around_the_threshold_across_small_tiles(spark):
     assert_as_all_pairs(spark, rows, width=1, tile_shingles=256 * 20)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rng, base = random.Random(2), prose("base", 40)
+    sets = {n: set(edited(base, rng.randint(1, 5), rng)) | {f"own{n}"} for n in range(60)}
+    rows = [(n, " ".join(words)) for n, words in [*sets.items(), (70, sets[5]), (71, sets[5])]]
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in similar_pairs(sets.items(), 80)
+    ]
+    links = jaccard_links(documents(spark, rows), width=1, tile_shingles=256 * 10)
+    assert len(expected) > 100
+    assert_same(rows_of(links), [*expected, (5, 70, 1.0), (5, 71, 1.0)])
+
+
 def test_odd_rows_ties_chains_and_long_texts(spark):
     tie, chain, long = prose("tie", 14), prose("chain", 150), prose("long", 100_000)
     rows = [(1, " ".join(tie)), (2, " ".join(tie[:12])), (3, " ".join(tie[3:]))]
