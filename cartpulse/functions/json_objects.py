@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartpulse.functions import ColumnOrName, as_column
+from cartpulse.functions import ColumnOrName
 from cartpulse.functions.cells import CELLS
 from cartpulse.schemas import text_columns
 
@@ -69,29 +69,36 @@ def tagged_type(value: ColumnOrName) -> Column:
     )
 
 
+def _members(listing: Column) -> Column:
+    """The `"name":value` texts of what stands, on one line, between a valid object's braces."""
+
+    def state(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def read(so_far: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        ends_member = (so_far["depth"] == 0) & (token == ",")
+        text = F.concat(so_far["text"], F.when(ends_member, "\n").otherwise(token))
+        return state(so_far["depth"] + step, text)
+
+    tokens = F.regexp_extract_all(listing, F.lit(_JSON_STRING + r'|[^"{}\[\],]+|.'), 0)
+    return F.split(F.aggregate(tokens, state(F.lit(0), F.lit("")), read)["text"], "\n")
+
+
 def with_number_field(text: ColumnOrName, names: Column, name: str, number: Column) -> Column:
     """A valid JSON object as one line, with the top-level field `name` set to `number`.
 
-    `names` lists the object's field names. The usual object has neither that field nor a repeated
-    name, so the field is appended and the rest stays as it was sent. Others are rebuilt from
-    variants, which keep types and nesting. Variants refuse nested repeated names; then the field
-    is appended after all, and counts because it is last.
+    `names` lists the object's field names. Fields called `name` and all but the last of a repeated
+    name are cut out. Every other field stays exactly as it was sent.
     """
     # A raw line break in valid JSON can only be white space between tokens.
-    unclosed_line = F.regexp_replace(text, r"[\r\n]|\}\s*\z", "")
-    appended = F.concat(
-        unclosed_line,
-        F.when(F.size(names) > 0, f',"{name}":').otherwise(f'"{name}":'),
-        number.cast("string"),
-        F.lit("}"),
-    )
+    listing = F.regexp_replace(text, r"\A\s*\{|[\r\n]|\}\s*\z", "")
 
-    def stays(entry: Column, index: Column) -> Column:
-        is_last = F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
-        return is_last & (entry["key"] != name)
+    def stays(_: Column, index: Column) -> Column:
+        is_last = F.array_position(F.reverse(names), names[index]) == F.size(names) - index
+        return is_last & (names[index] != name)
 
-    entries = F.map_entries(F.from_json(as_column(text), "MAP<STRING, VARIANT>", _STRICT))
-    added = F.create_map(F.lit(name), number.cast("variant"))
-    rebuilt = F.to_json(F.map_concat(F.map_from_entries(F.filter(entries, stays)), added))
     clashes = F.size(F.array_union(names, F.array(F.lit(name)))) <= F.size(names)
-    return F.coalesce(F.when(clashes, rebuilt), appended)
+    kept = F.when(clashes, F.filter(_members(listing), stays)).when(F.size(names) > 0, F.array(listing))
+    fields = F.concat_ws(",", kept, F.lit(f'"{name}":'))
+    return F.when(names.isNotNull(), F.concat(F.lit("{"), fields, number.cast("string"), F.lit("}")))

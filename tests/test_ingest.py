@@ -19,6 +19,8 @@ ODD_BODIES = [
     '{"ts":"client","load":0.10,"ext":{"ts":7,"tags":["a",null]},"note":null}',
     '{"type":"event","mid":"old","type":"startup","mid":"new"}',
     '{"ts":1,"ext":{"k":1,"k":2}}',
+    '{"ts":1}',
+    '{"big":123456789012345678901234567890123456789012345,"t\\u0073":[1,{"a":"],"}],"far":1e400}',
     '{"type":"Startup","big":123456789012345678901234567890123456789012345,"text":"a\\nb} "}',
 ]
 
