@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import bucket
 from cartpulse.operators.joins import lookup
-from cartpulse.operators.versions import latest
+from cartpulse.operators.ordered import max_after, max_before, scan
 
 Length = Column | int
 
+_SLICES_PER_BLOCK = 256
+
 
 def halves(rows: DataFrame, start: Column, length: Length) -> DataFrame:
     """Each row twice: with the `block` in which it `opens`, and that in which it `closes`."""
@@ -92,34 +94,29 @@ def best_within(
 ) -> DataFrame:
     """Find, for each probe, its key's greatest `offer` at most `tolerance` away along `at`.
 
-    A probe gets a row for the best offer that opens in its block and one for the best that closes
-    there, so at most two; the greater is the answer. Probes without any offer get none. Unlike the
-    rest of this module, each probe is tested against all of its key's offers in its block.
+    Probes without any offer get no row. Both sides are merged along each block, where the answer is
+    the best offer that opened before the probe or closes after it. Blocks are scanned in slices.
     """
     length = 2 * tolerance + 1
-    distinct = latest(offers.select(key, at, offer), [key, at], [offer])
-    pieces = halves(distinct, F.col(at) - tolerance, length)
-    # Mirroring the closing halves turns "before it closes" into "from where it opens".
-    mirrored = pieces.withColumns(
-        {
-            "_direction": F.when(F.col("opens").isNull(), -1).otherwise(1),
-            "_from": F.coalesce("opens", 1 - F.col("closes")),
-        }
-    )
-    along = Window.partitionBy(key, "block", "_direction").orderBy("_from")
-    reigns = mirrored.select(
+    pieces = halves(offers.select(key, at, offer), F.col(at) - tolerance, length).select(
         key,
         "block",
-        "_direction",
-        "_from",
-        F.lead("_from").over(along).alias("_until"),
-        F.max(offer).over(along.rowsBetween(Window.unboundedPreceding, 0)).alias(offer),
+        F.coalesce("opens", F.col("closes") - 1).alias(at),
+        F.when(F.col("opens").isNull(), 1).otherwise(-1).alias("_side"),
+        offer,
+    )
+    blocked = probes.withColumns({"block": bucket(at, length), "_side": F.lit(0)})
+    merged = scan(
+        blocked.unionByName(pieces, allowMissingColumns=True).where(F.col(key).isNotNull()),
+        [key, "block"],
+        [at, "_side"],
+        bucket(at, length // _SLICES_PER_BLOCK + 1),
+        _opened=max_before(F.when(F.col("_side") < 0, F.col(offer))),
+        _closing=max_after(F.when(F.col("_side") > 0, F.col(offer))),
     )
-    point = F.col(at) * F.col("_direction")
-    in_reign = (point >= F.col("_from")) & (F.col("_until").isNull() | (point < F.col("_until")))
-    blocked = probes.withColumn("block", bucket(at, length))
-    paired = lookup(blocked, reigns, [key, "block"], "inner").where(in_reign)
-    return paired.select(*probes.columns, offer)
+    best = F.greatest("_opened", "_closing")
+    answered = merged.where((F.col("_side") == 0) & best.isNotNull())
+    return answered.select(*probes.columns, best.alias(offer))
 
 
 def merge_spans(spans: DataFrame, key: str, gap: int) -> DataFrame:

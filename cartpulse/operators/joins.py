@@ -16,7 +16,12 @@ def lookup(
     aggregate on the same key. Joining on the key's hash as well gives the join shuffles of its
     own. Nothing is hinted, so a side is broadcast only if Spark finds it small.
     """
-    left, right = (side.withColumn("_route", F.hash(*on)) for side in (facts, dimension))
+    keys = list(on)
+    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
+        # Equal values hash alike only within one type.
+        common = facts.select(*on).union(dimension.select(*on)).schema
+        keys = [F.col(field.name).cast(field.dataType) for field in common]
+    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (facts, dimension))
     return left.join(right, [*on, "_route"], how).drop("_route")
 
 

@@ -1,25 +1,35 @@
-"""Approximate nearest neighbours by cosine, with a fixed amount of work per vector.
+"""Nearest neighbours by cosine, refined until the lists stop changing.
 
 Vectors are sorted by the sides of random hyperplanes on which they lie, which brings similar ones
-together (Charikar, 2002), and each is compared only within its tile of that order. Several
-independent orderings make up for the neighbours that any one of them separates. Tiles have a fixed
-size, unlike hash buckets, so many equal vectors cost no more than any others.
+together (Charikar, 2002), and tiles of that order give everyone a first list. Then the neighbours
+of each node are introduced to each other, again and again (Dong, Charikar and Li, 2011). Tiles and
+circles of neighbours have a fixed size and a key from the data, so many equal vectors cost no more
+than any others, and no setting of Spark affects the result.
 """
 
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.ordered import top_k
-
-ORDERINGS = 8
-TILE_SIZE = 1024
+from cartpulse.functions.numbers import bucket
+from cartpulse.operators.joins import lookup
+from cartpulse.operators.ordered import numbered, top_k
+from cartpulse.sources.scratch import materialize, materialize_measuring, materialize_outcome
 
+# These shape the first lists, and so only how many refinements follow.
+_ORDERINGS = 3
+_TILE_SIZE = 1024
 _SIGNATURE_BITS = 30
 
+# Lists are kept longer than asked for, since the true neighbours are found through the runners-up.
+_SPARE_NEIGHBOURS = 22
+
+_CIRCLES_PER_GROUP = 256
+
 
 def unit_length(vector: str) -> Column:
     """The vector scaled to length 1; the zero vector stays as it is."""
@@ -34,41 +44,92 @@ def _signatures(vector: str) -> Column:
     @F.pandas_udf("ARRAY<BIGINT>")
     def sign(vectors: pd.Series) -> pd.Series:
         matrix = np.stack(vectors)
-        planes = np.random.default_rng(0).normal(size=(matrix.shape[1], ORDERINGS, _SIGNATURE_BITS))
-        sides = np.tensordot(matrix, planes, axes=1) > 0
+        shape = matrix.shape[1], _ORDERINGS, _SIGNATURE_BITS
+        sides = np.tensordot(matrix, np.random.default_rng(0).normal(size=shape), axes=1) > 0
         return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
 
     return sign(vector)
 
 
-def _nearest_in_tiles(ordered: DataFrame, k: int) -> DataFrame:
-    """Each row's `k` most similar others among a tile of consecutive rows of its ordering."""
+def _proposals(members: DataFrame, circles_per_group: int, size: int) -> DataFrame:
+    """Compare the members of each `circle`, leaving out pairs of which neither `is_new` there.
 
-    def nearest_in(tile: pd.DataFrame) -> pd.DataFrame:
-        matrix, nodes, kept = np.stack(tile.vector), tile.node.to_numpy(), min(k, len(tile) - 1)
-        similarity = matrix @ matrix.T
-        np.fill_diagonal(similarity, -np.inf)
-        best = np.argpartition(-similarity, kept, axis=1)[:, :kept]
-        found = np.take_along_axis(similarity, best, axis=1)
-        return pd.DataFrame(
-            {"src": nodes.repeat(kept), "dst": nodes[best].ravel(), "similarity": found.ravel()}
-        )
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, rows in batch.groupby("ordering"):
-                for tile in np.array_split(np.arange(len(rows)), 1 + len(rows) // TILE_SIZE):
-                    yield nearest_in(rows.iloc[tile])
+    Returns for each member up to `size` others whose similarity is above its `bar`.
+    """
 
-    return ordered.mapInPandas(search, "src STRING, dst STRING, similarity DOUBLE")
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("circle", "ascending"), ("code", "ascending")])
+        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        circles, codes, bars, is_new = (
+            group[name].to_numpy() for name in ("circle", "code", "bar", "is_new")
+        )
+        found = []
+        for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(circles)) + 1):
+            own = vectors[rows].astype(float)
+            similarity = (own @ own.T).astype(np.float32)
+            np.fill_diagonal(similarity, -np.inf)
+            wanted = (similarity > bars[rows, None]) & (is_new[rows, None] | is_new[rows])
+            crowded = np.flatnonzero(wanted.sum(axis=1) > size)
+            wanted[crowded[:, None], np.argsort(-similarity[crowded], kind="stable")[:, size:]] = False
+            one, other = np.nonzero(wanted)
+            found.append((codes[rows[one]], codes[rows[other]], similarity[one, other]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["src", "dst", "similarity"])
+
+    groups = members.withColumn("group", bucket("circle", circles_per_group)).groupBy("group")
+    return groups.applyInArrow(compare, "src BIGINT, dst BIGINT, similarity FLOAT")
+
+
+def _tiles(coded: DataFrame) -> DataFrame:
+    signatures = F.posexplode(_signatures("vector")).alias("ordering", "signature")
+    ordered = numbered(coded.select("code", "vector", signatures), "ordering", "signature", "code")
+    tiled = ordered.withColumn("circle", bucket("position", _TILE_SIZE) + F.col("ordering"))
+    return tiled.withColumns({"bar": F.lit(-2.0), "is_new": F.lit(True)})
+
+
+def _circles(lists: DataFrame, coded: DataFrame, step: int, size: int) -> DataFrame:
+    """Around each node: its list, and the closest of the nodes that list it, if any is new."""
+    is_new = (F.col("step") == step).alias("is_new")
+    listing = top_k(lists, ["dst"], [F.desc("similarity"), "src"], size).select("dst", "src", is_new)
+    around = lists.select(F.col("src").alias("circle"), F.col("dst").alias("code"), is_new)
+    circles = around.union(listing).groupBy("circle").agg(
+        F.collect_set("code").alias("all"),
+        F.collect_set(F.when(F.col("is_new"), F.col("code"))).alias("new"),
+    )
+    members = circles.where(F.size("new") > 0).select("circle", "new", F.explode("all").alias("code"))
+    bars = lists.where(F.col("position") == size).selectExpr("src AS code", "similarity AS bar")
+    known = coded.select("code", "vector").join(bars, "code", "left").fillna(-2.0, "bar")
+    flagged = members.select("circle", "code", F.array_contains("new", F.col("code")).alias("is_new"))
+    return lookup(flagged, known, ["code"])
+
+
+def _settled_lists(coded: DataFrame, size: int) -> DataFrame:
+    candidates = _proposals(_tiles(coded), 1, size).withColumn("step", F.lit(0))
+    for step in count():
+        pairs = candidates.groupBy("src", "dst").agg(
+            F.max("similarity").alias("similarity"), F.min("step").alias("step")
+        )
+        lists, news = materialize_measuring(
+            top_k(pairs, ["src"], [F.desc("similarity"), "dst"], size),
+            F.count_if(F.col("step") == step),
+        )
+        if not news:
+            return lists
+        proposed = _proposals(_circles(lists, coded, step, size), _CIRCLES_PER_GROUP, size)
+        candidates = lists.drop("position").union(proposed.withColumn("step", F.lit(step + 1)))
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
-    """For each text `node` with a unit `vector`, about the `k` most similar other nodes.
+    """For each text `node` with a unit `vector`, very nearly the `k` most similar other nodes.
 
     Returns `src`, `dst`, their `similarity` and its `position` among those of `src`.
     """
-    signed = vectors.select("*", F.posexplode(_signatures("vector")).alias("ordering", "signature"))
-    proposed = _nearest_in_tiles(signed.orderBy("ordering", "signature", "node"), k)
-    pairs = proposed.groupBy("src", "dst").agg(F.max("similarity").alias("similarity"))
-    return top_k(pairs, ["src"], [F.desc("similarity"), "dst"], k)
+
+    def search() -> DataFrame:
+        coded = materialize(numbered(vectors, "node").withColumnRenamed("position", "code"))
+        nearest = _settled_lists(coded, k + _SPARE_NEIGHBOURS).where(F.col("position") <= k)
+        for end in ("src", "dst"):
+            names = coded.select(F.col("code").alias(end), "node")
+            nearest = lookup(nearest, names, [end]).withColumn(end, F.col("node")).drop("node")
+        return nearest.select("src", "dst", F.col("similarity").cast("double"), "position")
+
+    return materialize_outcome(search)

@@ -49,6 +49,11 @@ def min_after(value: ColumnOrName) -> Scan:
     return Scan(value, F.min, F.least, looks_ahead=True)
 
 
+def max_after(value: ColumnOrName) -> Scan:
+    """The maximum over later rows."""
+    return Scan(value, F.max, F.greatest, looks_ahead=True)
+
+
 def time_slices(ms: ColumnOrName) -> Column:
     """Five-minute slices, which cut a month of one key's rows into more than 8,000 parts."""
     return bucket(ms, 5 * MINUTE_MS)
@@ -112,15 +117,24 @@ def as_of(probes: DataFrame, versions: DataFrame, key: str, at: str, name: str)
 
 
 def near_in_sequence(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, reach: int
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    reach: int,
+    piece_rows: int = 100_000,
 ) -> DataFrame:
     """Each row's `value` as `src` with those of the next `reach` rows of its group as `dst`.
 
-    That makes at most `reach` pairs per row. Groups are sorted whole, so they should be slices.
+    That makes at most `reach` pairs per row. The sequence is cut into pieces of `piece_rows` rows,
+    and each piece also gets the first rows of the next, so no group is sorted whole.
     """
-    along = Window.partitionBy(*group).orderBy(*order)
+    home, position = bucket("position", piece_rows), F.col("position")
+    pieces = F.explode(F.sequence(bucket(position - reach, piece_rows), home))
+    placed = numbered(rows, *group, *order).withColumn("piece", pieces)
+    along = Window.partitionBy("piece", *group).orderBy(position)
     ahead = F.array(*[F.lead(value, step).over(along) for step in range(1, reach + 1)])
-    listed = rows.select(F.col(value).alias("src"), ahead.alias("ahead"))
+    listed = placed.withColumns({"src": F.col(value), "ahead": ahead}).where(F.col("piece") == home)
     return listed.select("src", F.explode("ahead").alias("dst")).where(F.col("dst").isNotNull())
 
 
@@ -136,9 +150,14 @@ def top_k(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def most_per_task(rows: DataFrame) -> int:
+    """The greatest `k` that Spark applies in every task before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) - 1
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """`top_k` in ascending order for any `k`, also one beyond Spark's per-task limit."""
-    if k < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= most_per_task(rows):
         return top_k(rows, keys, order, k)
     ranged = with_ranges(rows, *keys, *order)
     counted = scan(ranged, keys, order, F.col("range"), position=sum_before(F.lit(1)))

@@ -142,7 +142,7 @@ def test_coverage_answers_a_range_join(spark):
     assert_same(rows_of(flagged), expected)
 
 
-def test_best_within_gives_each_probe_its_best_offer_in_at_most_two_rows(spark):
+def test_best_within_gives_each_probe_its_best_offer_once(spark):
     offers, probes = random_events(8, count=120), random_events(9)
     offered = frame(spark, offers, EVENT_SCHEMA).withColumnRenamed("seq", "offer")
     pairs = intervals.best_within(
@@ -155,7 +155,31 @@ def test_best_within_gives_each_probe_its_best_offer_in_at_most_two_rows(spark):
     assert [row[:2] for row in found] == [
         (seq, max(near)) for seq, near in in_reach.items() if near
     ]
-    assert max(row[2] for row in found) == 2
+    assert max(row[2] for row in found) == 1
+
+
+def test_best_within_is_linear_on_one_hot_key(spark):
+    rows = spark.range(100_000).selectExpr("'hot' AS key", "id AS ts", "id AS offer")
+    pairs = intervals.best_within(rows.drop("offer"), rows, "key", "ts", "offer", 60_000)
+    assert pairs.where("offer = least(ts + 60000, 99999)").count() == 100_000
+
+
+def test_lookup_matches_equal_keys_of_different_types(spark):
+    narrow = spark.range(5).select(F.col("id").cast("int"))
+    assert lookup(narrow, spark.range(5), ["id"], "inner").count() == 5
+
+
+def test_context_is_carried_across_the_cuts_of_a_long_sequence(spark):
+    events = sorted(random_events(3))
+    expected = [
+        (one[2], other[2])
+        for index, one in enumerate(events)
+        for other in events[index + 1 : index + 4]
+        if one[0] == other[0]
+    ]
+    rows = frame(spark, events, EVENT_SCHEMA)
+    near = ordered.near_in_sequence(rows, ["key"], ["ts", "seq"], "seq", 3, piece_rows=7)
+    assert_same(rows_of(near), expected)
 
 
 def test_bloom_filters_never_miss_and_rarely_err(spark):
@@ -172,10 +196,11 @@ def test_bloom_filters_never_miss_and_rarely_err(spark):
     assert without_filter.where("might_contain").isEmpty()
 
 
-def test_nearest_neighbours_recall_most_of_the_true_ones(spark):
+@pytest.mark.parametrize("size, spread", [(16, 0.5), (32, 100)])
+def test_nearest_neighbours_recall_most_of_the_true_ones(spark, size, spread):
     generator = np.random.default_rng(1)
-    points = np.repeat(generator.normal(size=(150, 16)), 30, axis=0)
-    points += 0.5 * generator.normal(size=points.shape)
+    points = np.repeat(generator.normal(size=(150, size)), 30, axis=0)
+    points += spread * generator.normal(size=points.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(node), point) for node, point in enumerate(points.tolist())]
     vectors = frame(spark, rows, "node STRING, vector ARRAY<FLOAT>")
