@@ -1,10 +1,11 @@
 """Graph algorithms as iterated joins and aggregates.
 
-Edges are DataFrames of text columns `src` and `dst`. No step gathers a node's neighbours in one
+Edges are DataFrames with the columns `src` and `dst`. No step gathers a node's neighbours in one
 row or task, so hubs of any size are fine. Iterations are stored in the shared folder, which keeps
 plans short and lets a lost executor cost one step at most.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -21,6 +22,9 @@ _STEPS_PER_ITERATION = 4
 # A deep search merges its older layers, so that the final plan stays small.
 _MOST_OPEN_LAYERS = 24
 
+# Edges are stored again once about this share of them is spent, so all copies add up to a few.
+_SPENT_SHARE = 0.25
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge in both directions, with its other columns."""
@@ -83,52 +87,64 @@ def _h_index(received: DataFrame) -> DataFrame:
     return supported.groupBy("node").agg(F.max("core").alias("core"))
 
 
-def core_numbers(edges: DataFrame, min_core: int) -> DataFrame:
-    """The `degree` and `core` number of each `node` in the `min_core`-core of a bipartite graph.
-
-    Estimates start at the degree, and the two sides take turns to lower theirs to the h-index of
-    their neighbours' until none changes (Montresor, De Pellegrini and Miorandi, 2013). Nodes that
-    fall below `min_core` leave the graph. Edges must not repeat.
-    """
-    edges, in_core = materialize(edges), F.col("core") >= min_core
-    counted = both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("core"))
-    degrees, total = materialize_measuring(counted.where(in_core), F.sum("core"))
+def _among(links: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        edges = matching(edges, degrees.select(F.col("node").alias(end)))
-    forward = materialize(edges)
+        links = matching(links, nodes.select(F.col("node").alias(end)))
+    return links
 
-    def lowered(links: DataFrame, estimates: DataFrame) -> DataFrame:
-        return _h_index(_send(links, estimates)).where(in_core)
 
-    cores, previous_total = degrees, None
-    while total and total != previous_total:
-        for _ in range(_STEPS_PER_ITERATION // 2):
-            cores = lowered(_reversed(forward), lowered(forward, cores))
-        previous_total = total
-        cores, total = materialize_measuring(cores, F.sum("core"))
-    of_both_sides = cores.unionByName(lowered(forward, cores))
-    return degrees.withColumnRenamed("core", "degree").join(of_both_sides, "node")
+def core_numbers(edges: DataFrame, min_core: int) -> DataFrame:
+    """The `degree` and `core` number of each `node` in the `min_core`-core of a graph.
+
+    Estimates start at the degree and fall to the h-index of the neighbours' (Montresor, De
+    Pellegrini and Miorandi, 2013). Only the neighbours of a changed node are estimated again, and
+    nodes below `min_core` leave the graph with their edges. Edges must not repeat.
+    """
+    links, in_core = both_ways(materialize(edges)), F.col("core") >= min_core
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = degrees.withColumns({"core": F.col("degree"), "changed": F.lit(True)}).where(in_core)
+    counts, linked = F.array(F.count_if("changed"), F.count("*")), math.inf
+    for step in count():
+        nodes, (changes, size) = materialize_measuring(nodes, counts)
+        if not changes:
+            return nodes.drop("changed")
+        if size < (1 - _SPENT_SHARE) * linked:
+            links, linked = materialize(_among(links, nodes)), size
+        alive = nodes.where(in_core)
+        stirred = (_send(links, nodes.where("changed")) if step else alive).select("node").distinct()
+        fresh = _h_index(_send(matching(links, stirred.toDF("dst")), alive)).toDF("node", "fresh")
+        estimated = alive.join(stirred.join(fresh, "node", "left").fillna(0), "node", "left")
+        core = F.least("core", "fresh")
+        nodes = estimated.withColumns({"core": core, "changed": core < F.col("core")}).drop("fresh")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search of an undirected graph from many source nodes at once.
 
-    Returns each reached `node`, its `hops` and the least `source` at that distance.
+    Returns each reached `node`, its `hops` and the least `source` at that distance. The edges of
+    settled nodes are dropped along the way.
     """
-    links = both_ways(materialize(edges))
+    links, link_count = materialize_measuring(both_ways(edges), F.count("*"))
     start = sources.select("node", F.col("node").alias("source")).distinct()
-    layers = [materialize(start.withColumn("hops", F.lit(0)))]
+    layers, spent = [materialize(start.withColumn("hops", F.lit(0)))], 0
     for hops in count(1):
-        reached = _send(links, layers[-1]).groupBy("node").agg(F.min("source").alias("source"))
+        reached = _send(links, layers[-1]).groupBy("node").agg(
+            F.min("source").alias("source"), F.count("*").alias("edges")
+        )
         # An undirected edge can lead back at most one layer.
         known = reduce(DataFrame.unionByName, layers[-2:])
         fresh = reached.join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
-        layer, size = materialize_measuring(fresh, F.count("*"))
-        if not size:
+        layer, crossed = materialize_measuring(fresh, F.sum("edges"))
+        if not crossed:
             return reduce(DataFrame.unionByName, layers)
-        layers.append(layer)
+        layers.append(layer.drop("edges"))
         if len(layers) > _MOST_OPEN_LAYERS:
             layers[:-2] = [materialize(reduce(DataFrame.unionByName, layers[:-2]))]
+        spent += 2 * crossed
+        if spent > _SPENT_SHARE * link_count:
+            settled = reduce(DataFrame.unionByName, layers).select(F.col("node").alias("dst"))
+            onward = lookup(links, settled, ["dst"], "left_anti")
+            (links, link_count), spent = materialize_measuring(onward, F.count("*")), 0
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -192,21 +208,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return nodes.join(scores, "node", "left").withColumn("score", own + common)
 
 
-def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
-    """Communities of a bipartite graph with edge `weight`s: a `label` for each `node`.
+def propagate_labels(edges: DataFrame, own_weight: int) -> DataFrame:
+    """Communities of a bipartite graph with whole-number edge `weight`s: a `label` per `node`.
 
     The `src` nodes start with labels of their own. The two sides then take turns to adopt the
-    label with the most weight among their neighbours, ties to the least, which avoids the
-    oscillation of simultaneous updates (Raghavan, Albert and Kumara, 2007).
+    label with the most weight among their neighbours, ties to the least, until none changes
+    (Raghavan, Albert and Kumara, 2007). Every node also votes for its own name with `own_weight`.
+    No turn lowers the weight inside the communities, so the labels cannot oscillate.
     """
 
     def adopt(links: DataFrame, voters: DataFrame) -> DataFrame:
-        votes = _send(links, voters).groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-        winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
-        return votes.groupBy("node").agg(winner.alias("label"))
-
-    forward = materialize(edges)
+        own_vote = F.when(F.col("label") == F.col("node"), own_weight).otherwise(0)
+        against = (-F.sum("weight") - own_vote).alias("against")
+        votes = _send(links, voters).groupBy("node", "label").agg(against)
+        alone = F.struct(F.lit(-own_weight).cast("long").alias("against"), F.col("node").alias("label"))
+        winner = F.least(F.min(F.struct("against", "label")), alone)
+        return votes.groupBy("node").agg(winner["label"].alias("label"))
+
+    forward, checksum = materialize(edges), None
     labels = forward.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
-    for _ in range(iterations):
-        labels = materialize(adopt(_reversed(forward), adopt(forward, labels)))
-    return labels.unionByName(adopt(forward, labels))
+    while True:
+        before = checksum
+        labels, checksum = materialize_measuring(
+            adopt(_reversed(forward), adopt(forward, labels)), F.bit_xor(F.xxhash64("node", "label"))
+        )
+        if checksum == before:
+            return labels.unionByName(adopt(forward, labels))

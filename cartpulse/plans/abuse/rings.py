@@ -15,10 +15,12 @@ from cartpulse.plans.abuse.alerts import alert_windows, claims
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 
-# A device id with more accounts than this is a placeholder that many phones report.
-PLACEHOLDER_ACCOUNTS = 50
+# How strongly a device or account holds on to a community of its own. For comparison, one use of an
+# account on a device that it has to itself is a tie of 0.69.
+INDEPENDENCE = 0.02
 
-_LABEL_ITERATIONS = 3
+# Whole-number weights add up alike in any order, which keeps ties reproducible.
+_WEIGHT_UNITS = 1_000_000
 
 
 def _node(node_type: str, node_id: str) -> Column:
@@ -116,25 +118,37 @@ def alert_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_spread(logins(records), alert_windows(records.actions()))
 
 
-def ring_communities(
-    links: DataFrame, all_logins: DataFrame, placeholder_accounts: int
-) -> DataFrame:
+def _with_cohesion(links: DataFrame) -> DataFrame:
+    """Add to each link the share of its device's accounts that move together with this one.
+
+    Those are the account itself and the others whose least crowded other device is the same. In a
+    gang they are most, however large it is. On a placeholder that unrelated phones report they are
+    next to none.
+    """
+    crowds = links.groupBy("mid").agg(F.count("*").alias("accounts"))
+    links, device = materialize(lookup(links, crowds, ["mid"])), F.struct("accounts", "mid")
+    least = links.groupBy("uid").agg(F.min(device).alias("least"))
+    rest = lookup(links, least, ["uid"]).where(device != F.col("least"))
+    leading = rest.groupBy("uid", "least").agg(F.min(device).alias("second"))
+    other = F.when(device == F.col("least"), F.col("second.mid")).otherwise(F.col("least.mid"))
+    paired = lookup(links, leading, ["uid"]).select(*links.columns, other.alias("other"))
+    together = paired.groupBy("mid", "other").agg(F.count("*").alias("together"))
+    counted = lookup(paired, together, ["mid", "other"])
+    return counted.withColumn("cohesion", F.coalesce("together", F.lit(1)) / F.col("accounts"))
+
+
+def ring_communities(links: DataFrame, all_logins: DataFrame, independence: float) -> DataFrame:
     """Split every ring into tight communities, each named by its least member.
 
-    A link is strong if the account is often used on the device, and weak if the device has many
-    other accounts. So an account that once logged in on a busy device stays with its own phone.
-    Links to placeholder devices tie nobody together. Every member of a ring gets a community, if
-    need be one of its own.
+    A link is strong if the account is often used on the device and the device's other accounts go
+    where it goes. So an account that once logged in on a busy device stays with its own phone.
+    Every member of a ring gets a community: one of its own if its ties are below `independence`.
     """
     links = materialize(links)
     uses = all_logins.groupBy("mid", "uid").agg(F.count_distinct("seq").alias("uses"))
-    crowds = links.groupBy("mid").agg(F.count("*").alias("accounts"))
-    real = lookup(links, crowds.where(F.col("accounts") <= placeholder_accounts), ["mid"], "inner")
-    strength = F.log1p("uses") / F.sqrt("accounts")
-    # Whole-number weights add up alike in any order, which keeps ties reproducible.
-    weight = F.ceil(strength * 1000).alias("weight")
-    labels = propagate_labels(_edges(real.join(uses, ["mid", "uid"]), weight), _LABEL_ITERATIONS)
-    labels = materialize(labels)
+    weight = F.ceil(F.log1p("uses") * F.col("cohesion") * _WEIGHT_UNITS).alias("weight")
+    edges = _edges(_with_cohesion(links).join(uses, ["mid", "uid"]), weight)
+    labels = materialize(propagate_labels(edges, round(independence * _WEIGHT_UNITS)))
     names = labels.groupBy("label").agg(F.min("node").alias("community_id"))
     named = lookup(labels, names, ["label"]).select(*_node_columns(), "community_id")
     members = rings(links).join(named, ["node_type", "node_id"], "left").withColumn(
@@ -144,8 +158,8 @@ def ring_communities(
 
 
 def coupon_ring_communities(
-    spark: SparkSession, data_dir: str, placeholder_accounts: int = PLACEHOLDER_ACCOUNTS
+    spark: SparkSession, data_dir: str, independence: float = INDEPENDENCE
 ) -> DataFrame:
     """Split rings that hang together by a placeholder device or chance logins into communities."""
     records = Records(spark, data_dir)
-    return ring_communities(claim_links(records.actions()), logins(records), placeholder_accounts)
+    return ring_communities(claim_links(records.actions()), logins(records), independence)
