@@ -85,14 +85,15 @@ def channel_overlaps(launches: DataFrame) -> DataFrame:
     by_channel = launches.where(non_empty("ch", "uid")).groupBy("ch")
     sketches = by_channel.agg(F.theta_sketch_agg("uid", THETA_PRECISION).alias("audience"))
     channels = numbered(sketches, "ch")
-    later = channels.where(F.col("position") > 1).select(
-        F.col("ch").alias("other_ch"),
-        F.col("audience").alias("other_audience"),
-        F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position"),
-    )
+    earlier = F.explode(F.sequence(F.lit(1), F.col("other") - 1)).alias("position")
+    later = channels.select(F.col("position").alias("other")).where(F.col("other") > 1)
+    # Pairs are dealt out while they are two numbers, since each gets two sketches of up to 1 MB.
+    cores = launches.sparkSession.sparkContext.defaultParallelism
+    pairs = later.select("other", earlier).repartition(cores)
+    others = channels.toDF("other_ch", "other_audience", "other")
     either = F.theta_union("audience", "other_audience", THETA_PRECISION)
     both = F.theta_intersection("audience", "other_audience")
-    return channels.join(later, "position").select(
+    return pairs.join(channels, "position").join(others, "other").select(
         "ch",
         "other_ch",
         F.theta_sketch_estimate(either).alias("union_estimate"),

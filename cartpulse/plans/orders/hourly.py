@@ -20,7 +20,6 @@ HOUR_KEY = ["create_date", "create_hour"]
 
 BASELINE_DAYS = 7
 FORECAST_DAYS = 7
-FORECAST_HISTORY_DAYS = 28
 
 
 def hourly_totals(orders: DataFrame) -> DataFrame:
@@ -81,11 +80,10 @@ def hourly_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_week(totals: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Forecast and actual orders for each hour of the week from the cutoff.
 
-    The forecast is the weekday's level times the hour's share of a day, both from the four weeks
+    The forecast is the weekday's level times the hour's share of a day, both from all days
     before the cutoff. Levels are medians, so that one promotion does not repeat itself.
     """
-    days_ago = F.datediff(F.lit(cutoff), "create_date")
-    history = totals.where(days_ago.between(1, FORECAST_HISTORY_DAYS))
+    history = totals.where(F.col("create_date") < cutoff)
     weekday = F.weekday("create_date").alias("weekday")
     days = history.groupBy("create_date").agg(F.sum("orders").alias("orders"))
     levels = days.groupBy(weekday).agg(F.median("orders").alias("level"))

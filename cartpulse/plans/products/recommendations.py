@@ -1,78 +1,106 @@
-"""Recommendations from what other buyers bought along with the same products.
+"""Recommendations from what buyers with similar tastes bought.
 
-A product's score for a buyer is the sum, over the buyer's products, of how likely it is to be
-bought near each of them, plus its general popularity. Only related and popular products can reach
-the top of a list, so no buyer is scored against the whole catalogue.
+All purchases are factorized by implicit ALS (Hu, Koren and Volinsky, 2008). A product's score for a
+buyer is the product of their vectors plus its general popularity. Buyers meet the best sellers
+first, and the rest of the catalogue only where a bound says that it could still enter their list.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import bucket
-from cartpulse.functions.times import HOUR_MS, midnight_ms
-from cartpulse.operators.graphs import both_ways
-from cartpulse.operators.joins import lookup
-from cartpulse.operators.ordered import near_in_sequence, numbered, top_k
+from cartpulse.functions.times import midnight_ms
+from cartpulse.operators.joins import lookup, matching
+from cartpulse.operators.ordered import numbered, top_k
 from cartpulse.plans import DEFAULT_CUTOFF
 from cartpulse.plans.products.conversion import purchases
-from cartpulse.sources.files import store_new
+from cartpulse.sources.files import conform, store_new
 from cartpulse.sources.records import Records
-from cartpulse.sources.scratch import materialize_measuring
+from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import Warehouse
 
-# A purchase relates to this many of its buyer's purchases on either side within the hour.
-CONTEXT_PURCHASES = 4
+TILE_SIZE = 2048
 
-# The size of the model: each product's most related products.
-RELATED_PRODUCTS = 20
+# What it adds to a product's score if every buyer has it. This guides buyers with few purchases.
+POPULARITY_WEIGHT = 2.0
 
-# Buyers assumed to have bought a product alone, so that a few coincidences count for little.
-SHRINKAGE = 10
+_LISTS = "user_id STRING, position INT, sku_id STRING, score DOUBLE"
 
 
-def related_products(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each product `src`, the products `dst` most often bought near it, with an `affinity`."""
-    trips = owned.withColumn("hour", bucket("first_ms", HOUR_MS))
-    near = near_in_sequence(
-        trips, ["uid", "hour"], ["first_ms", "itemid"], "itemid", CONTEXT_PURCHASES
-    )
-    counts = both_ways(near).groupBy("src", "dst").count()
-    buyers = popularity.select(F.col("itemid").alias("src"), "buyers")
-    affinity = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity")
-    related = lookup(counts, buyers, ["src"]).select("src", "dst", affinity)
-    return top_k(related, ["src"], [F.desc("affinity"), "dst"], RELATED_PRODUCTS).drop("position")
-
-
-def recommend(owned: DataFrame, count: int) -> DataFrame:
-    """The `count` best products that each buyer lacks, from rows of `uid`, `itemid`, `first_ms`."""
-    owned, purchase_count = materialize_measuring(owned, F.count("*"))
-    buyers = owned.groupBy("itemid").agg(F.count("*").alias("buyers"))
-    popularity = numbered(buyers, F.desc("buyers"), "itemid")
-
-    related = related_products(owned, popularity)
-    suggested = lookup(owned.withColumnRenamed("itemid", "src"), related, ["src"], "inner")
-    by_affinity = suggested.select("uid", F.col("dst").alias("itemid"), "affinity")
-    # Going as far down the best sellers as the buyer owns products always leaves enough of them.
-    depths = owned.groupBy("uid").agg((F.count("*") + count).alias("depth"))
-    places = depths.select("uid", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
-    by_popularity = lookup(places, popularity, ["position"], "inner").select(
-        "uid", "itemid", F.lit(0.0).alias("affinity")
-    )
-    candidates = (
-        by_affinity.unionByName(by_popularity)
-        .groupBy("uid", "itemid")
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(owned, ["uid", "itemid"], "left_anti")
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def _best_of_tiles(
+    visits: DataFrame, products: DataFrame, owned: DataFrame, count: int, tile_size: int
+) -> DataFrame:
+    """For each `user` and each `tile` that they visit, its best products that they lack."""
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        buyers, offered = rows[rows["item"].isna()], rows[rows["user"].isna()].sort_values("item")
+        users, items = pd.Index(buyers["user"]), pd.Index(offered["item"])
+        tastes, traits = (np.stack(side["features"]).astype(float) for side in (buyers, offered))
+        scores = (tastes @ traits.T + offered["prior"].to_numpy()).round(12)
+        had = rows[rows["features"].isna()]
+        scores[users.get_indexer(had["user"]), items.get_indexer(had["item"])] = -np.inf
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        one, other = np.arange(len(users)).repeat(best.shape[1]), best.ravel()
+        found = pd.DataFrame({"user": users[one], "item": items[other], "score": scores[one, other]})
+        return found[found["score"] > -np.inf]
+
+    crowd = bucket("user", tile_size)
+    offered = lookup(visits.select(crowd.alias("crowd"), "tile").distinct(), products, ["tile"])
+    personal = visits.unionByName(matching(owned, visits.select("user", "tile")), True)
+    rows = personal.withColumn("crowd", crowd).unionByName(offered.drop("itemid"), True)
+    return rows.groupBy("crowd", "tile").applyInPandas(score, "user INT, item INT, score DOUBLE")
+
+
+def recommend(owned: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The `count` best products that each buyer lacks, from distinct rows of `uid` and `itemid`."""
+    owned = materialize(owned.select("uid", "itemid"))
+    buyers, buyer_count = materialize_measuring(
+        numbered(owned.select("uid").distinct(), "uid").toDF("uid", "user"), F.count("*")
     )
-    score = F.round(F.col("affinity") + F.col("buyers") / max(purchase_count, 1), 12)
-    scored = lookup(candidates, popularity.select("itemid", "buyers"), ["itemid"])
-    best = top_k(scored.withColumn("score", score), ["uid"], [F.desc("score"), "itemid"], count)
-    return best.select(
-        F.col("uid").alias("user_id"), "position", F.col("itemid").alias("sku_id"), "score"
+    if not buyer_count:
+        return conform(buyers, _LISTS)
+    prior = (POPULARITY_WEIGHT * F.count("*") / buyer_count).alias("prior")
+    catalogue = numbered(owned.groupBy("itemid").agg(prior), F.desc("prior"), "itemid")
+    catalogue = catalogue.toDF("itemid", "prior", "item").withColumn("tile", bucket("item", tile_size))
+    coded = lookup(lookup(owned, buyers, ["uid"]), catalogue, ["itemid"])
+    owned = materialize(coded.select("user", "item", "tile"))
+
+    learner = ALS(rank=16, maxIter=8, regParam=2.0, implicitPrefs=True, alpha=10.0, seed=1)
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
+    model = learner.setNumBlocks(blocks).fit(owned.withColumn("rating", F.lit(1.0)))
+    tastes = materialize(model.userFactors.toDF("user", "features"))
+    products = materialize(model.itemFactors.toDF("item", "features").join(catalogue, "item"))
+
+    def best(visits: DataFrame) -> DataFrame:
+        return _best_of_tiles(visits, products, owned, count, tile_size)
+
+    first = materialize(best(tastes.withColumn("tile", F.lit(0))))
+    bar = F.when(F.count("*") == count, F.min("score")).alias("bar")
+    later = products.where("tile > 0").groupBy("tile")
+    bounds = later.agg(F.max(_length("features")).alias("reach"), F.max("prior").alias("prior"))
+    barred = tastes.join(first.groupBy("user").agg(bar), "user", "left").withColumns(
+        {"length": _length("features"), "tiles": bounds.agg(F.collect_list(F.struct("*"))).scalar()}
     )
 
+    def may_enter(tile: Column) -> Column:
+        highest = F.col("length") * tile["reach"] * (1 + 1e-6) + tile["prior"] + 1e-12
+        return F.col("bar").isNull() | (highest >= F.col("bar"))
+
+    promising = F.explode(F.filter("tiles", may_enter)["tile"]).alias("tile")
+    scored = first.union(best(materialize(barred.select("user", "features", promising))))
+    lists = top_k(scored, ["user"], [F.desc("score"), "item"], count)
+    named = lookup(lookup(lists, buyers, ["user"]), catalogue, ["item"])
+    return conform(named.withColumnsRenamed({"uid": "user_id", "itemid": "sku_id"}), _LISTS)
+
 
 def sku_recommendations(
     spark: SparkSession,
@@ -84,7 +112,7 @@ def sku_recommendations(
     """Store for every buyer the products to recommend, learned from purchases before the cutoff."""
     bought = purchases(Records(spark, data_dir).ordered_lines())
     earlier = bought.where(F.col("created_ms") < midnight_ms(cutoff))
-    owned = earlier.groupBy("uid", "itemid").agg(F.min("created_ms").alias("first_ms"))
+    owned = earlier.select("uid", "itemid").distinct()
     return store_new(
         recommend(owned, count), Warehouse(spark, output).new_version("recommendations")
     )

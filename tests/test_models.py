@@ -103,6 +103,26 @@ def test_lists_are_short_only_when_no_product_remains(spark):
     assert rows_of(lists, "user_id", "sku_id") == [("one", "a"), ("one", "c")]
 
 
+def test_every_product_of_a_bundle_leads_to_every_other_whatever_the_names_and_tiles(spark):
+    bought = [(f"b{n}", sku) for n in range(48) for sku in "abcdefgh" if sku != "abcdefgh"[n % 8]]
+    bought += [(f"o{n}", f"x{n % 9}{copy}") for n in range(400) for copy in range(2)]
+
+    def lists(names, **settings):
+        owned = frame(spark, [(uid, names(sku)) for uid, sku in bought], "uid STRING, itemid STRING")
+        return rows_of(recommend(owned, 3, **settings))
+
+    plain, renamed = lists(str), lists(lambda sku: sku[::-1].upper(), tile_size=8)
+    firsts = {uid: sku for uid, position, sku, _ in plain if position == 1}
+    assert [firsts[f"b{n}"] for n in range(48)] == list("abcdefgh" * 6)
+    assert [row[3] for row in renamed] == pytest.approx([row[3] for row in plain], abs=1e-4)
+
+
+def test_the_forecast_learns_from_orders_of_any_age(spark, shop):
+    shop.land("order_info", [order(-100 * 86_400, name) for name in "ab"])
+    expected = hourly_order_forecast(spark, shop.path).where("forecast_orders > 0")
+    assert rows_of(expected, "create_hour", "forecast_orders") == [("00", 2)] * 7
+
+
 def test_five_segments_explain_most_of_the_spread(spark, sample):
     buyers = buyer_segments(spark, sample.path).toPandas()
     logs = np.log1p(buyers[list(MEASURES)].astype(float))
