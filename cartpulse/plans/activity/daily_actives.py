@@ -2,6 +2,7 @@
 
 import datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cartpulse.operators.versions import earliest, once_per_seq
 from cartpulse.plans.ingest.rejects import quarantine_records
 from cartpulse.schemas import LAUNCH_FIELDS, POSITION, POSITION_COLUMNS, text_columns
 from cartpulse.session import side_by_side
-from cartpulse.sources.files import partition_values
+from cartpulse.sources.files import ALL_DAYS, DayRange, glob, one_row, partition_values, touch
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
@@ -39,6 +40,16 @@ DAILY_ACTIVES = Table(
     keep=earliest,
 )
 
+# Each device under the day of its very first launch.
+FIRST_DAYS = Table(
+    "first_days",
+    "mid STRING, ts BIGINT, log_date DATE",
+    keys=("mid",),
+    version=("ts",),
+    partition_by=("log_date",),
+    keep=earliest,
+)
+
 SEEN_DEVICES = Table(
     "seen_devices",
     "mid STRING, load_ms BIGINT, log_date DATE",
@@ -70,6 +81,29 @@ def unseen(candidates: DataFrame, seen: DataFrame, table: Table) -> DataFrame:
     return candidates.alias("new").join(stored, [*same_key, no_later], "left_anti")
 
 
+def require_zone(warehouse: Warehouse, zone: str) -> None:
+    """Record the zone of a warehouse's active days on first use, and refuse any other later."""
+    prefix = warehouse.path(f"{DAILY_ACTIVES.name}.zone=")
+    used = [unquote(marker.rpartition("=")[2]) for marker in glob(warehouse.spark, f"{prefix}*")]
+    if not used:
+        # Spark refuses an unknown zone here, before it can be recorded.
+        one_row(warehouse.spark, local=wall_clock(F.lit(0), zone)).first()
+        touch(warehouse.spark, prefix + quote(zone, safe=""))
+    elif used != [zone]:
+        raise ValueError(f"{warehouse.root} counts active days in {used[0]}, not in {zone}")
+
+
+def rebuild_daily_actives(
+    launches: DataFrame, warehouse: Warehouse, zone: str, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Replace a range of days of the daily-active table, and every device's first day with it."""
+    actives, first_days = map(warehouse.open, (DAILY_ACTIVES, FIRST_DAYS))
+    require_zone(warehouse, zone)
+    rebuilt = actives.rebuild(first_launches(launches, zone), days)
+    first_days.rebuild(first_days.winners(actives.versions()))
+    return rebuilt
+
+
 def daily_active_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -93,9 +127,9 @@ def daily_active_backfill(
 
     without_device = log.where(is_missing("mid")).withColumn("reason", F.lit("missing_key"))
     rejected = {"startup_log": without_device}
-    actives = first_launches(log.where(non_empty("mid")), zone)
+    launches = log.where(non_empty("mid"))
     rebuilt = side_by_side(
-        partial(warehouse.open(DAILY_ACTIVES).rebuild, actives),
+        partial(rebuild_daily_actives, launches, warehouse, zone, (first_day, last_day)),
         partial(quarantine_records, warehouse, "daily_active_backfill", rejected),
     )
     return rebuilt.select(*DAILY_ACTIVE_COLUMNS)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import MONEY_TOTAL, money_sum
-from cartpulse.functions.times import within_days
-from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES, first_launches
+from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES, FIRST_DAYS, rebuild_daily_actives
 from cartpulse.plans.orders.store import ORDERS, storable_orders
 from cartpulse.session import side_by_side
 from cartpulse.sources.files import one_row, replace_partitions
@@ -42,7 +41,7 @@ Days = Collection[datetime.date] | None
 def store_report_tables(records: Records, warehouse: Warehouse) -> None:
     """Rebuild the daily-active and order tables, by UTC day, from the whole history."""
     side_by_side(
-        partial(warehouse.open(DAILY_ACTIVES).rebuild, first_launches(records.launches())),
+        partial(rebuild_daily_actives, records.launches(), warehouse, "UTC"),
         partial(warehouse.open(ORDERS).rebuild, storable_orders(records.orders())),
     )
 
@@ -67,23 +66,21 @@ def hourly_series(
     return reduce(DataFrame.unionByName, map(series, metric_ids))
 
 
-def _first_appearances(warehouse: Warehouse, last_day: datetime.date | None) -> DataFrame:
+def _first_appearances(warehouse: Warehouse, days: Days) -> DataFrame:
     """A `value` of 1 for the metric "new_mid" on each device's very first active day."""
-    stored = warehouse.open(DAILY_ACTIVES).versions()
-    by_device = stored.where(within_days("log_date", None, last_day)).groupBy("mid")
-    first_days = by_device.agg(F.min("log_date").alias("report_date"))
-    return first_days.drop("mid").withColumns({"metric_id": F.lit("new_mid"), "value": F.lit(1)})
+    first_days = warehouse.open(FIRST_DAYS).read(days).select(F.col("log_date").alias("report_date"))
+    return first_days.withColumns({"metric_id": F.lit("new_mid"), "value": F.lit(1)})
 
 
 def daily_totals(warehouse: Warehouse, day: datetime.date | None = None) -> DataFrame:
     """The three headline metrics of one day, or of every day with a launch or an order."""
-    hours = hourly_series(warehouse, METRICS, [day] if day else None)
-    parts = hours.drop("hour").unionByName(_first_appearances(warehouse, day))
+    days = [day] if day else None
+    hours = hourly_series(warehouse, METRICS, days)
+    parts = hours.drop("hour").unionByName(_first_appearances(warehouse, days))
     if day:
         # The blank row gives a day without any data its three zeros.
         blank = one_row(warehouse.spark, report_date=day)
-        of_day = parts.where(F.col("report_date") == day)
-        parts = of_day.unionByName(blank, allowMissingColumns=True)
+        parts = parts.unionByName(blank, allowMissingColumns=True)
     metrics = [
         F.struct(
             F.lit(metric_id).alias("metric_id"),

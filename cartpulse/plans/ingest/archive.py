@@ -55,7 +55,8 @@ def replay_archive(
     in_range = within_days("log_date", first_day, last_day)
     stored = spark.read.schema("value STRING").text(archive)
     lines = files.conform(stored, ARCHIVE_SCHEMA).where(in_range)
-    files.replace_partitions(route_archive(lines), topics, "topic", "log_date")
+    days = first_day, last_day
+    files.replace_partitions(route_archive(lines), topics, "topic", "log_date", days=days)
 
     published = files.read_folder(spark, topics, f"{MESSAGE}, log_date DATE").where(in_range)
     logs = published.withColumn("log", computed_once(object_fields("payload", ["mid"])))

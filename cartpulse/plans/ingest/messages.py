@@ -66,7 +66,7 @@ BINDINGS = {
 _QUARANTINE = Table(
     "quarantine",
     f"{schemas.MESSAGE}, reason STRING, rejected BOOLEAN, known_topic STRING",
-    keys=("topic", *POSITION),
+    keys=("known_topic", "topic", *POSITION),
     version=("sent_at",),
     partition_by=("known_topic", "reason"),
 )

@@ -36,9 +36,9 @@ SALES = Table(
     "order_detail_id STRING, order_id STRING, order_status STRING, create_time STRING, "
     "user_id STRING, sku_id STRING, user_gender STRING, user_age INT, user_level STRING, "
     f"sku_price {MONEY}, sku_name STRING, line_seq BIGINT, line_index INT, order_seq BIGINT, "
-    "order_index INT, buyer_updated_at TIMESTAMP, dt DATE",
+    "order_index INT, buyer_updated_at TIMESTAMP, buyer_seq BIGINT, buyer_index INT, dt DATE",
     keys=("order_detail_id",),
-    version=(*_PAIR_ORDER, "buyer_updated_at"),
+    version=(*_PAIR_ORDER, "buyer_updated_at", "buyer_seq", "buyer_index"),
     partition_by=("dt",),
 )
 
@@ -83,13 +83,15 @@ def with_buyers(sales: DataFrame, users: DataFrame) -> DataFrame:
     """
     buyers = users.select(
         F.col("id").alias("user_id"),
-        F.struct("gender", "birthday", "user_level", "sent_at").alias("buyer"),
+        F.struct("gender", "birthday", "user_level", "sent_at", "seq", "row_index").alias("buyer"),
     )
     details = {
         "user_gender": F.col("buyer.gender"),
         "user_age": age_on("buyer.birthday", "dt"),
         "user_level": F.col("buyer.user_level"),
         "buyer_updated_at": F.col("buyer.sent_at"),
+        "buyer_seq": F.col("buyer.seq"),
+        "buyer_index": F.col("buyer.row_index"),
     }
     return lookup(sales, buyers, ["user_id"]).withColumns(details).drop("buyer")
 

@@ -1,15 +1,22 @@
 """Reading and writing folders on any file system that Hadoop supports."""
 
+import datetime
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+SUPERSEDED_SUFFIX = ".superseded"
+
+# The first and the last of some days. An end that is None is open.
+DayRange = tuple[datetime.date | None, datetime.date | None]
+ALL_DAYS = None, None
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -44,6 +51,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str, levels: int) -> None:
+    """Move files or folders into `folder`, keeping the last `levels` parts of their paths."""
+    for path in paths:
+        file_system, target = locate(spark, "/".join([folder, *path.split("/")[-levels:]]))
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+            raise OSError(f"cannot move {path} to {target.toString()}")
+
+
 def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
     """Give files rising modification times, which is the order in which a stream reads them."""
     now_ms = time.time_ns() // 1_000_000
@@ -74,6 +96,18 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, **options) -> DataFrame:
+    """Any number of Parquet folders as one table."""
+    if not folders:
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The planner's idea of a table's size, which for a plain scan is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def partition_values(column: Column | str) -> Column:
     """Aggregate: the partitions that rows belong to, spelled as in folder names.
 
@@ -90,25 +124,27 @@ def read_partitions(
     `wanted` gives the values to read for each of the leading partition columns.
     """
     levels = [f"{column}={{{','.join(map(str, values))}}}" for column, values in wanted.items()]
-    folders = glob(spark, "/".join([path, *levels]))
-    if not folders:
-        return _no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return read_folders(spark, glob(spark, "/".join([path, *levels])), schema, basePath=path)
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Parquet files as a stream: those at `path` now and those that land there later.
 
-    A backlog is taken in batches of a size that the cluster can hold, or of `files_per_batch`.
+    A backlog is taken in batches of `files_per_batch`, or else of a size that the cluster can hold
+    and `bytes_per_batch` may lower.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+        capacity = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", min(bytes_per_batch or capacity, capacity))
     if is_file(spark, path):
         # The file source refuses a lone file but takes a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
@@ -116,37 +152,72 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def _measuring_writer(
-    rows: DataFrame, partition_by: Sequence[str], measure: Column
-) -> tuple[DataFrameWriter, Observation]:
-    """A writer that puts a small partition into one file and spreads a large one over tasks."""
+def append_rows(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> int:
+    """Add rows to a Parquet folder, and return their number.
+
+    A small partition goes into one file and a large one is spread over tasks. Files are sorted, so
+    that filters on those columns skip row groups and pages.
+    """
     observation = Observation()
-    even = rows.hint("rebalance", *partition_by).observe(observation, measure.alias("measure"))
-    return even.write.partitionBy(*partition_by), observation
+    even = rows.hint("rebalance", *partition_by).observe(observation, F.count("*").alias("rows"))
+    ordered = even.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
+    ordered.write.partitionBy(*partition_by).parquet(path, mode="append")
+    return observation.get["rows"]
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str], measure: Column) -> Any:
-    """Add rows to a Parquet folder, and return an aggregate measured over them on the way."""
-    writer, observation = _measuring_writer(rows, partition_by, measure)
-    writer.parquet(path, mode="append")
-    return observation.get["measure"]
+def _partition_folders(
+    spark: SparkSession, path: str, partition_by: Sequence[str], days: DayRange
+) -> list[str]:
+    def in_range(folder: str) -> bool:
+        day = folder.rpartition("=")[2]
+        return str(days[0] or day) <= day <= str(days[1] or day)
 
+    pattern = "/".join([path, *(f"{column}=*" for column in partition_by)])
+    return list(filter(in_range, glob(spark, pattern)))
 
-def replace_partitions(
-    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
-) -> list:
-    """Write the partitions that `rows` holds anew, and leave all others as they are.
 
-    Returns the values written of the first partition column.
-    """
-    writer, observation = _measuring_writer(rows, partition_by, partition_values(partition_by[0]))
-    writer.option("partitionOverwriteMode", "dynamic").save(path, file_format, mode="overwrite")
-    return observation.get["measure"]
+def set_aside(
+    spark: SparkSession, path: str, partition_by: Sequence[str], days: DayRange = ALL_DAYS
+) -> None:
+    """Take some days out of a table and keep them beside it, in case a rerun must be undone."""
+    kept = f"{path}{SUPERSEDED_SUFFIX}/{time.time_ns()}"
+    move_into(spark, _partition_folders(spark, path, partition_by, days), kept, len(partition_by))
 
 
-def store_partitioned(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace the partitions that `rows` holds, and return the whole stored table."""
-    replace_partitions(rows, path, partition_by)
+def replace_partitions(
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    file_format: str = "parquet",
+    days: DayRange = ALL_DAYS,
+    sort_by: Sequence[str] = (),
+) -> None:
+    """Make a range of days hold exactly `rows`, also where they have none. Other days stay.
+
+    The day is the last partition column. The old days are `set_aside` once the new are complete.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    ordered = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    writer = ordered.write.partitionBy(*partition_by)
+    if not exists(spark, path):
+        writer.save(path, file_format)
+        return
+    staging = f"{path}.staging-{time.time_ns()}"
+    writer.save(staging, file_format)
+    set_aside(spark, path, partition_by, days)
+    written = _partition_folders(spark, staging, partition_by, ALL_DAYS)
+    move_into(spark, written, path, len(partition_by))
+    file_system, emptied = locate(spark, staging)
+    file_system.delete(emptied, True)
+
+
+def store_partitioned(
+    rows: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a whole table by `rows`, and return it as stored."""
+    replace_partitions(rows, path, partition_by, sort_by=sort_by)
     return read_folder(rows.sparkSession, path, rows.schema.toNullable().toDDL()).select(
         *rows.columns
     )

@@ -3,13 +3,13 @@
 Spark's own state either grows for ever or drops what is behind the watermark. A journal keeps the
 rows in Parquet instead, filed by event time, and each batch reads back only the times that it
 touches. A replayed batch is appended twice, so readers count each position once, as they must for
-redeliveries anyway.
+redeliveries anyway. Nothing here looks at the clock.
 """
 
-import math
-import time
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,42 @@ from pyspark.sql import functions as F
 from cartpulse.functions import ColumnOrName
 from cartpulse.functions.numbers import bucket
 from cartpulse.functions.times import DAY_MS, MINUTE_MS
+from cartpulse.operators.versions import earliest
 from cartpulse.sources import files
 
-SLOT_MS = 10 * MINUTE_MS
-RECENT_MS = 2 * DAY_MS
+SLOT_MS = 5 * MINUTE_MS
 
-_WHOLE_DAY = "all"
+# Bounds the files that a batch writes beyond one per day, and the terms of a filter on time.
+_MOST_STRETCHES = 16
 
 
 def time_slot(ms: ColumnOrName) -> Column:
-    """The ten-minute slot of an instant, counted from the epoch."""
+    """The five-minute slot of an instant, counted from the epoch."""
     return bucket(ms, SLOT_MS)
 
 
+def stretches(slots: Collection[int], reach_ms: int = 0) -> list[tuple[int, int]]:
+    """A few ranges `[start, end)` that cover all within reach of some slots, split at wide gaps."""
+    ordered = sorted(slots)
+    gaps = [(b - a, index) for index, (a, b) in enumerate(pairwise(ordered), 1) if b - a > 1]
+    cuts = sorted({0, len(ordered), *(index for _, index in nlargest(_MOST_STRETCHES - 1, gaps))})
+    return [
+        (ordered[first] * SLOT_MS - reach_ms, (ordered[end - 1] + 1) * SLOT_MS + reach_ms)
+        for first, end in pairwise(cuts)
+    ]
+
+
+def overlaps(first_ms: str, last_ms: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether the span between two columns meets any of the ranges. Parquet can evaluate this."""
+    terms = (f"({last_ms} >= {start} AND {first_ms} < {end})" for start, end in ranges)
+    return F.expr(" OR ".join(terms) or "false")
+
+
 @dataclass(frozen=True)
 class Journal:
-    """Rows with an event time `ts`, in one folder per day.
+    """Rows with an event time `ts`, filed by day and by the `stretches` of the batch they came in.
 
-    Recent rows, which live batches come back to again and again, are filed by slot within their
-    day. Older ones come from a backlog or a replay, and go into fewer, larger files.
+    So a live batch and its stragglers get narrow folders, and a backlog gets few, large files.
     """
 
     spark: SparkSession
@@ -43,18 +60,35 @@ class Journal:
     schema: str
 
     def append(self, rows: DataFrame) -> list[int]:
-        """Add rows, and return the slots that they fall into."""
-        now_ms = time.time_ns() // 1_000_000
-        is_recent = F.col("ts").between(now_ms - RECENT_MS, now_ms + RECENT_MS)
-        slot = F.when(is_recent, time_slot("ts").cast("string")).otherwise(_WHOLE_DAY)
-        folders = {"day": bucket("ts", DAY_MS), "slot": slot}
-        filed = files.conform(rows, self.schema).withColumns(folders)
-        return files.append_rows(filed, self.path, list(folders), F.collect_set(time_slot("ts")))
+        """Add rows, which are read twice, and return the slots that they fall into."""
+        slots = rows.agg(F.collect_set(time_slot("ts"))).first()[0]
+        if slots:
+            cases = (f"WHEN ts < {end} THEN '{start}_{end}'" for start, end in stretches(slots))
+            folders = {"day": bucket("ts", DAY_MS), "span": F.expr(f"CASE {' '.join(cases)} END")}
+            filed = files.conform(rows, self.schema).withColumns(folders)
+            files.append_rows(filed, self.path, list(folders), ["ts"])
+        return slots
 
     def read(self, slots: Collection[int], reach_ms: int = 0) -> DataFrame:
-        """At least all rows that lie within `reach_ms` of some slots."""
-        reach = math.ceil(reach_ms / SLOT_MS)
-        near = {slot + step for slot in slots for step in range(-reach, reach + 1)}
-        folders = {"day": {slot * SLOT_MS // DAY_MS for slot in near}, "slot": {_WHOLE_DAY, *near}}
-        schema = f"{self.schema}, day BIGINT, slot STRING"
-        return files.read_partitions(self.spark, self.path, schema, folders).drop(*folders)
+        """The rows in the `stretches` of some slots."""
+        wanted = stretches(slots, reach_ms)
+
+        def is_wanted(folder: str) -> bool:
+            first, after = map(int, folder.rpartition("=")[2].split("_"))
+            return any(first < end and start < after for start, end in wanted)
+
+        days = {day for start, end in wanted for day in range(start // DAY_MS, -(-end // DAY_MS))}
+        pattern = f"{self.path}/day={{{','.join(map(str, days))}}}/span=*"
+        folders = list(filter(is_wanted, files.glob(self.spark, pattern)))
+        stored = files.read_folders(self.spark, folders, self.schema)
+        return stored.where(overlaps("ts", "ts", wanted))
+
+    def first_deliveries(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Note a batch's keys, and return once each its rows that no earlier batch had.
+
+        A copy has the time of its original, so it is recognized at any age from the keys of that
+        time alone. The journal's schema is the keys, `ts` and `batch_id`.
+        """
+        nearby = self.read(self.append(batch.withColumn("batch_id", F.lit(batch_id))))
+        delivered = nearby.where(F.col("batch_id") < batch_id).select(*keys).distinct()
+        return earliest(batch, keys, ["ts"]).join(delivered, list(keys), "left_anti")

@@ -37,7 +37,7 @@ def _stage_pieces(feed: DataFrame, batches: int, staging: str) -> None:
 def stream_in_batches(
     spark: SparkSession, path: str, schema: str, prepare: Preparation, batches: int, staging: str
 ) -> DataFrame:
-    """Stream a stored feed, narrowed by `prepare`, in about `batches` micro-batches.
+    """Stream a stored feed, narrowed by `prepare`, in about `batches` micro-batches or more.
 
     A folder is read in place. The file source never splits a file between batches, so of a feed
     that is one file the needed part is first cut into pieces under `staging`, where a restarted
@@ -52,5 +52,5 @@ def stream_in_batches(
 
 
 def _paced(spark: SparkSession, folder: str, schema: str, batches: int) -> DataFrame:
-    file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return files.stream_folder(spark, folder, schema, math.ceil(file_count / batches))
+    size = files.stored_bytes(spark.read.schema(schema).parquet(folder))
+    return files.stream_folder(spark, folder, schema, bytes_per_batch=math.ceil(size / batches))

@@ -4,6 +4,7 @@ A location is either a folder with one sub-folder per topic, or `kafka://host:po
 has Spark's Kafka connector. Every reader keeps its own place, so each gets every message.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from cartpulse.sources import files
 
 KAFKA_PREFIX = "kafka://"
 
+_BATCH_RECORDS_PER_CORE = 500_000
+
+_ENVELOPE = (*schemas.POSITION, "sent_at", "payload", "topic")
+
 
 def of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """The messages of some or all topics. A producer may leave out `row_index`, which is then 0."""
@@ -37,7 +42,10 @@ def subscribe(
         messages = files.stream_folder(spark, location, schemas.MESSAGE, files_per_batch)
         return of_topics(messages, topics)
     reader = spark.readStream.format("kafka").options(
-        subscribe=",".join(topics), startingOffsets="earliest", includeHeaders=True
+        subscribe=",".join(topics),
+        startingOffsets="earliest",
+        includeHeaders=True,
+        maxOffsetsPerTrigger=spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE,
     )
     servers = location.removeprefix(KAFKA_PREFIX)
     return from_kafka_records(reader.option("kafka.bootstrap.servers", servers).load())
@@ -46,12 +54,32 @@ def subscribe(
 def publisher(messages: DataFrame, location: str) -> DataStreamWriter:
     """A writer of messages to their topics: exactly once to folders, at least once to Kafka."""
     if not location.startswith(KAFKA_PREFIX):
-        envelopes = messages.select(*schemas.POSITION, "sent_at", "payload", "topic")
+        envelopes = messages.select(*_ENVELOPE)
         return envelopes.writeStream.format("parquet").partitionBy("topic").option("path", location)
     writer = to_kafka_records(messages).writeStream.format("kafka")
     return writer.option("kafka.bootstrap.servers", location.removeprefix(KAFKA_PREFIX))
 
 
+def publish_batch(messages: DataFrame, location: str, batch_name: str) -> None:
+    """Publish one batch, which may be a replay: exactly once to folders, at least once to Kafka.
+
+    The batch is first written whole to an outbox under its name. Its files are then handed over one
+    by one, so a replay only hands over the rest.
+    """
+    spark = messages.sparkSession
+    if location.startswith(KAFKA_PREFIX):
+        writer = to_kafka_records(messages).write.format("kafka")
+        writer.option("kafka.bootstrap.servers", location.removeprefix(KAFKA_PREFIX)).save()
+        return
+    outbox = f"{location.rstrip('/')}.outbox/{batch_name}"
+    if not files.exists(spark, f"{outbox}/*/_COMPLETE"):
+        attempt = f"{outbox}/{time.time_ns()}"
+        messages.select(*_ENVELOPE).write.partitionBy("topic").parquet(attempt)
+        files.touch(spark, f"{attempt}/_COMPLETE")
+    complete = files.glob(spark, f"{outbox}/*/_COMPLETE")[0].rpartition("/")[0]
+    files.move_into(spark, files.glob(spark, f"{complete}/topic=*/part-*"), location, levels=2)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Position and send time travel as headers."""
     envelope = {

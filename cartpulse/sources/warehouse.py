@@ -3,18 +3,24 @@
 An upsert only appends, and readers keep the winning version of each key. A write therefore costs
 as much as its own rows, and repeating it after a failure changes nothing for readers. Each table
 has one writer at a time.
+
+In some tables a new version can move a key to another partition. Their upserts look the key up and
+note its departure under the old partition, so that reading one partition never opens another.
 """
 
 import datetime
+import operator
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.functions.times import within_days
+from cartpulse.operators.joins import matching
 from cartpulse.operators.versions import latest
 from cartpulse.sources import files
-from cartpulse.sources.scratch import new_folder
+from cartpulse.sources.scratch import cached, materialize_measuring, new_folder, temporary_tables
 
 # Columns of a table whose rows are recomputed and may be withdrawn; see `KeyedTable.sync`.
 REVISION_COLUMNS = "revision BIGINT, deleted BOOLEAN"
@@ -40,6 +46,11 @@ class Table:
     partition_by: tuple[str, ...] = ()
     keep: Callable[..., DataFrame] = latest
 
+    @property
+    def rows_can_move(self) -> bool:
+        """Whether the versions of a key may lie in different partitions."""
+        return bool(self.partition_by) and self.partition_by[0] not in self.keys
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -60,12 +71,30 @@ class KeyedTable:
         folders = files.glob(self.spark, f"{self.path}/{self.table.partition_by[0]}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
-    def versions(self, partitions: Collection | None = None) -> DataFrame:
-        """Every stored row of some or all partitions, superseded ones included."""
+    @property
+    def _departures(self) -> str:
+        return f"{self.path}.departures"
+
+    def _stored(self, path: str, partitions: Collection | None) -> DataFrame:
         if partitions is None:
-            return files.read_folder(self.spark, self.path, self.table.schema)
+            return files.read_folder(self.spark, path, self.table.schema)
         wanted = {self.table.partition_by[0]: partitions}
-        return files.read_partitions(self.spark, self.path, self.table.schema, wanted)
+        return files.read_partitions(self.spark, path, self.table.schema, wanted)
+
+    def versions(self, partitions: Collection | None = None) -> DataFrame:
+        """Every stored row of some or all partitions, superseded ones included."""
+        return self._stored(self.path, partitions)
+
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """Every stored row with one of the values in a one-column table.
+
+        Files are sorted by key, so the scan skips what lies outside the range of the values.
+        """
+        [column], versions = keys.columns, self.versions()
+        if not files.exists(self.spark, self.path):
+            return versions
+        least, greatest = keys.agg(F.min(column), F.max(column)).first()
+        return matching(versions.where(F.col(column).between(least, greatest)), keys)
 
     def winners(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among `versions`, deletions included."""
@@ -73,33 +102,46 @@ class KeyedTable:
 
     def read(self, partitions: Collection | None = None, scope: Scope | None = None) -> DataFrame:
         """The current rows of some or all partitions. `scope` narrows them by key."""
-        versions = self.versions(partitions)
-        rows = self.winners(scope(versions) if scope else versions)
-        if partitions is not None and self.table.partition_by[0] not in self.table.keys:
-            rows = self._without_moved(rows, versions, partitions)
-        return rows.where(~F.col("deleted")).drop("deleted") if "deleted" in rows.columns else rows
-
-    def _without_moved(
-        self, rows: DataFrame, versions: DataFrame, partitions: Collection
-    ) -> DataFrame:
-        """Drop rows that a newer version has moved to another partition.
-
-        Only key and version columns of the other partitions are read, and Parquet statistics skip
-        the files that are older than every row in question.
-        """
-        keys, leading = list(self.table.keys), self.table.version[0]
-        oldest = versions.agg(F.min(leading)).first()[0]
-        elsewhere = ~F.col(self.table.partition_by[0]).cast("string").isin(*map(str, partitions))
+        versions, keys = self.versions(partitions), self.table.keys
+        if "deleted" not in versions.columns:
+            versions = versions.withColumn("deleted", F.lit(False))
+        if partitions is not None and self.table.rows_can_move:
+            departed = self._stored(self._departures, partitions).withColumn("deleted", F.lit(True))
+            versions, keys = versions.unionByName(departed), (*keys, self.table.partition_by[0])
+        rows = self.table.keep(scope(versions) if scope else versions, keys, self.table.version)
+        return rows.where(~F.col("deleted")).drop("deleted")
+
+    def _append(self, rows: DataFrame, path: str) -> int:
+        rows = files.conform(rows, self.table.schema)
+        return files.append_rows(rows, path, self.table.partition_by, self.table.keys)
+
+    def _upsert_moving(self, rows: DataFrame) -> int:
+        """Store the rows that beat their key's stored version, after noting any departures."""
+        [key], partition = self.table.keys, self.table.partition_by[0]
         version = F.struct(*self.table.version)
-        rivals = self.versions().where(elsewhere & (F.col(leading) >= F.lit(oldest)))
-        newest = rivals.groupBy(*keys).agg(F.max(version).alias("rival"))
-        unbeaten = F.col("rival").isNull() | (F.col("rival") < version)
-        return rows.join(newest, keys, "left").where(unbeaten).drop("rival")
+        beats = operator.gt if self.table.keep is latest else operator.lt
+        stored = self.winners(self.holding(rows.select(key))).select(
+            key, version.alias("old"), F.col(partition).alias("old_partition")
+        )
+        is_news = F.col("old").isNull() | beats(version, F.col("old"))
+        moves = F.col(partition) != F.col("old_partition")
+        news, moved = materialize_measuring(
+            rows.join(stored, key, "left").where(is_news), F.count_if(moves)
+        )
+        if moved:
+            left = F.col("old_partition").alias(partition)
+            self._append(news.where(moves).select(key, *self.table.version, left), self._departures)
+        return self._append(news, self.path)
 
     def upsert(self, rows: DataFrame) -> int:
         """Store new versions of some keys, and return how many rows were written."""
-        rows = files.conform(rows, self.table.schema)
-        return files.append_rows(rows, self.path, self.table.partition_by, F.count("*"))
+        if not self.table.rows_can_move:
+            return self._append(rows, self.path)
+        rows = self.winners(files.conform(rows, self.table.schema))
+        if not self.partitions():
+            return self._append(rows, self.path)
+        with cached(rows), temporary_tables():
+            return self._upsert_moving(rows)
 
     def sync(
         self, rows: DataFrame, partitions: Collection | None = None, scope: Scope | None = None
@@ -124,10 +166,13 @@ class KeyedTable:
         )
         return self.upsert(changes)
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that `rows` holds, and return them as stored. Others stay."""
+    def rebuild(self, rows: DataFrame, days: files.DayRange = files.ALL_DAYS) -> DataFrame:
+        """Replace a range of days, by default all, by one row per key. Returns them as stored."""
+        path, partition_by = self.path, self.table.partition_by
         rows = files.conform(rows, self.table.schema)
-        return self.versions(files.replace_partitions(rows, self.path, *self.table.partition_by))
+        files.replace_partitions(rows, path, *partition_by, days=days)
+        files.set_aside(self.spark, self._departures, partition_by, days)
+        return self.versions().where(within_days(partition_by[0], *days))
 
 
 class Warehouse:

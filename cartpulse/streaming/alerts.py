@@ -24,7 +24,7 @@ from cartpulse.sources.files import partition_values
 from cartpulse.sources.records import table_path
 from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
-from cartpulse.streaming.consumer import start_consumer
+from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
 from cartpulse.streaming.job import Job
 
@@ -60,20 +60,22 @@ def start_coupon_alerts(
     journal = job.journal("actions", _ACTION)
     block = bucket("ts", rule.window_ms)
 
-    def process(checked: DataFrame, _: int) -> int:
+    def process(checked: DataFrame, _: int) -> Outcome:
         actions = accepted_records(checked, ACTION_TOPIC)
-        history = journal.read(journal.append(actions), reach_ms=2 * rule.window_ms)
+        nearby = journal.read(journal.append(actions), reach_ms=2 * rule.window_ms)
+        history = matching(nearby, actions.select("mid"))
         touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
         suspect, days = materialize_measuring(
             matching(suspect_blocks(history, rule), touched),
             partition_values(utc_date(F.col("block") * rule.window_ms)),
         )
         if not days:
-            return 0
+            return Outcome(passed=0)
         feeding = suspect.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
         found = coupon_alerts(materialize(matching(history, feeding, block=block)), rule)
         in_suspect = partial(matching, keys=suspect, block=bucket("minute", rule.window_minutes))
-        return alerts.sync(in_suspect(found), days, in_suspect)
+        passed = matching(actions, feeding, block=block).count()
+        return Outcome(alerts.sync(in_suspect(found), days, in_suspect), passed)
 
     return start_consumer(job, [ACTION_TOPIC], process)
 
@@ -101,10 +103,11 @@ def hopping_accounts(claimed: DataFrame, min_devices: int) -> DataFrame:
     by_device = claimed.groupBy("uid", _hour_start().alias("hour_start"), "mid").agg(
         F.count_distinct("seq").alias("claims"), F.min("ts").alias("first_ts")
     )
+    devices = F.collect_list(F.struct("mid", "first_ts"))
     hours = by_device.groupBy("uid", "hour_start").agg(
-        F.sort_array(F.collect_list("mid")).alias("mids"),
+        F.sort_array(devices["mid"]).alias("mids"),
         F.sum("claims").alias("claims"),
-        F.get(F.sort_array(F.collect_list("first_ts")), min_devices - 1).alias("alert_ts"),
+        F.get(F.sort_array(devices["first_ts"]), min_devices - 1).alias("alert_ts"),
     )
     return hours.where(F.col("alert_ts").isNotNull()).withColumn("alert_date", utc_date("alert_ts"))
 
@@ -117,7 +120,7 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            history = journal.read(journal.append(batch))
+            history = journal.read(journal.append(batch), reach_ms=HOUR_MS)
             days = batch.agg(partition_values(utc_date("ts"))).first()[0]
             changed = batch.select("uid", _hour_start().alias("hour_start"))
             hopping = hopping_accounts(

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ from cartpulse.streaming.job import Job
 logger = logging.getLogger(__name__)
 
 
+class Outcome(NamedTuple):
+    """The rows that a batch stored, and how many messages passed the job's filter if it has one."""
+
+    stored: int = 0
+    passed: int | None = None
+
+
 def progress_of(job: str) -> Table:
     """The table in which a job reports each of its batches."""
     schema = (
-        "job STRING, batch_id BIGINT, rows_read BIGINT, rows_rejected BIGINT, rows_stored BIGINT, "
-        "started_ms BIGINT, duration_ms BIGINT"
+        "job STRING, batch_id BIGINT, rows_read BIGINT, rows_rejected BIGINT, "
+        "rows_filtered BIGINT, rows_stored BIGINT, started_ms BIGINT, duration_ms BIGINT"
     )
     return Table(f"progress/{job}", schema, keys=("job", "batch_id"), version=("started_ms",))
 
@@ -41,12 +49,12 @@ def _checked(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def start_consumer(
-    job: Job, topics: Sequence[str], process: Callable[[DataFrame, int], int]
+    job: Job, topics: Sequence[str], process: Callable[[DataFrame, int], Outcome]
 ) -> StreamingQuery:
     """Start a job on some topics.
 
-    `process` gets each batch's checked messages and number, and returns how many rows it stored.
-    Messages are parsed once, and the rejected ones go to the job's quarantine with their reason.
+    `process` gets each batch's checked messages and number. Messages are parsed once, and the
+    rejected ones go to the job's quarantine with their reason.
     """
     warehouse = job.deployment.warehouse
 
@@ -56,13 +64,15 @@ def start_consumer(
             read, rejected = checked.agg(F.count("*"), F.count_if("rejected")).first()
             set_aside = partial(quarantine_messages, warehouse, job.name, checked.where("rejected"))
             side_work = [set_aside] if rejected else []
-            stored = side_by_side(partial(process, checked, batch_id), *side_work) if read else 0
+            work = partial(process, checked, batch_id) if read > rejected else Outcome
+            outcome = side_by_side(work, *side_work)
         report = {
             "job": job.name,
             "batch_id": batch_id,
             "rows_read": read,
             "rows_rejected": rejected,
-            "rows_stored": stored,
+            "rows_filtered": 0 if outcome.passed is None else read - rejected - outcome.passed,
+            "rows_stored": outcome.stored,
             "started_ms": int(started * 1000),
             "duration_ms": int((time.time() - started) * 1000),
         }

@@ -1,5 +1,7 @@
 """Jobs about devices: daily actives, the registry of all devices, and visits."""
 
+import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,25 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.functions.text import non_empty
-from cartpulse.functions.times import utc_date
+from cartpulse.functions.times import DAY_MS, utc_date
 from cartpulse.operators.joins import matching
 from cartpulse.operators.versions import earliest
 from cartpulse.plans.activity import sessions
 from cartpulse.plans.activity.daily_actives import (
     DAILY_ACTIVE_COLUMNS,
     DAILY_ACTIVES,
+    FIRST_DAYS,
     first_launches,
+    require_zone,
     unseen,
 )
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import LAUNCH_TOPIC
 from cartpulse.session import side_by_side
 from cartpulse.sources.files import partition_values
-from cartpulse.sources.journal import Journal, time_slot
+from cartpulse.sources.journal import overlaps, stretches, time_slot
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import materialize, materialize_measuring
-from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
-from cartpulse.streaming.consumer import start_consumer
+from cartpulse.sources.scratch import cached, materialize, materialize_measuring
+from cartpulse.sources.warehouse import REVISION_COLUMNS, KeyedTable, Scope, Table
+from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
 from cartpulse.streaming.job import Job
 
@@ -56,15 +60,20 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
     and stores a launch only if its device is new that day or it precedes the stored one.
     """
     job = Job(deployment, "daily_actives")
-    actives = deployment.warehouse.open(DAILY_ACTIVES)
+    require_zone(deployment.warehouse, zone)
+    actives, first_days = map(deployment.warehouse.open, (DAILY_ACTIVES, FIRST_DAYS))
 
-    def process(checked: DataFrame, _: int) -> int:
+    def process(checked: DataFrame, _: int) -> Outcome:
         launches = accepted_records(checked, LAUNCH_TOPIC)
         firsts, days = materialize_measuring(
             first_launches(launches, zone), partition_values("log_date")
         )
         seen = matching(actives.versions(days), firsts.select(*DAILY_ACTIVES.keys))
-        return actives.upsert(unseen(firsts, seen, DAILY_ACTIVES))
+        stored = side_by_side(
+            partial(actives.upsert, unseen(firsts, seen, DAILY_ACTIVES)),
+            partial(first_days.upsert, firsts),
+        )
+        return Outcome(stored, passed=stored)
 
     return start_consumer(job, [LAUNCH_TOPIC], process)
 
@@ -110,11 +119,17 @@ def new_device_stream(
     return deployment.warehouse.open(DEVICES).read().drop("revision")
 
 
-def _first_deliveries(deliveries: Journal, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Journal a batch's touches, and return once each those that no earlier batch had."""
-    nearby = deliveries.read(deliveries.append(batch.withColumn("batch_id", F.lit(batch_id))))
-    delivered = nearby.where(F.col("batch_id") < batch_id).select(*_TOUCH).distinct()
-    return earliest(batch, _TOUCH, ["ts"]).join(delivered, _TOUCH, "left_anti")
+def _visits_within(visits: KeyedTable, ranges: Sequence[tuple[int, int]], scope: Scope) -> DataFrame:
+    """At least the stored visits that overlap some ranges of time.
+
+    Parquet statistics skip the days in between, but for visits that reach back that far. Ranges are
+    widened to midnight, so that the filter treats all versions of a visit alike.
+    """
+    from_midnight = [(start - start % DAY_MS, end) for start, end in ranges]
+    first_day = datetime.date(1970, 1, 1) + datetime.timedelta(milliseconds=from_midnight[0][0])
+    days = [day for day in visits.partitions() if day >= str(first_day)]
+    in_range = overlaps("start_ts", "end_ts", from_midnight)
+    return visits.read(days, lambda stored: scope(stored.where(in_range)))
 
 
 def _visit_changes(parts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -140,18 +155,22 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
     members = job.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(deliveries, batch, batch_id)
-        reach = utc_date(F.min("start_ts") - sessions.SESSION_GAP_MS).cast("string")
-        cells, first_day = materialize_measuring(sessions.account_cells(fresh), reach)
-        if first_day is None:
+        with cached(batch):
+            fresh = deliveries.first_deliveries(batch, _TOUCH, batch_id)
+            cells, slots = materialize_measuring(
+                sessions.account_cells(fresh), F.collect_set(time_slot("start_ts"))
+            )
+        if not slots:
             return
+        # A cell lasts up to one gap from its start, and reaches visits one more gap away.
+        reached = stretches(slots, 2 * sessions.SESSION_GAP_MS)
 
         def of_these_devices(stored: DataFrame) -> DataFrame:
             return matching(stored.where(F.col("revision") < batch_id), cells.select("mid"))
 
-        days = [day for day in visits.partitions() if day >= first_day]
+        known = _visits_within(visits, reached, of_these_devices)
         parts, known_starts = materialize_measuring(
-            sessions.visit_parts(cells, visits.read(days, of_these_devices)),
+            sessions.visit_parts(cells, known),
             F.collect_set(F.when(F.col("cell").isNull(), time_slot("start_ts"))),
         )
         accounts = materialize(sessions.visit_accounts(parts, cells, members.read(known_starts)))

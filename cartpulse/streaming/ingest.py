@@ -1,16 +1,25 @@
 """The two jobs that feed the topics: the log collector and the change router."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.plans.ingest.archive import archive_lines
 from cartpulse.plans.ingest.changes import SHOP_DATABASE, describe_changes, route_changes
 from cartpulse.plans.ingest.logs import LOG_TOPICS, describe_logs, route_requests
-from cartpulse.schemas import POSITION
+from cartpulse.schemas import POSITION, POSITION_COLUMNS
+from cartpulse.sources.files import make_folder
 from cartpulse.sources.records import table_path
-from cartpulse.sources.topics import publisher, read_messages, subscribe
+from cartpulse.sources.scratch import cached
+from cartpulse.sources.topics import (
+    KAFKA_PREFIX,
+    publish_batch,
+    publisher,
+    read_messages,
+    subscribe,
+)
 from cartpulse.streaming.deployment import Deployment, start_stages
-from cartpulse.streaming.job import Job, without_redeliveries
+from cartpulse.streaming.job import Job
 
 # Folders in the output. A topic folder has a single producer.
 LOG_TOPIC_FOLDER = "topics/logs"
@@ -52,11 +61,23 @@ def log_collector_stream(
 def start_router(
     deployment: Deployment, database: str = SHOP_DATABASE, topics: str | None = None
 ) -> StreamingQuery:
-    """Publish a database's new orders, new lines and changed accounts from its change log."""
+    """Publish a database's new orders, new lines and changed accounts from its change log.
+
+    Each position is published once, however much later it is delivered again.
+    """
     topics = topics or deployment.warehouse.path(CHANGE_TOPIC_FOLDER)
     job = Job(deployment, "change_router")
-    messages = route_changes(job.landed("change_entries"), database)
-    return job.start(publisher(without_redeliveries(messages, POSITION), topics))
+    published = job.journal("positions", f"{POSITION_COLUMNS}, ts BIGINT, batch_id BIGINT")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.withColumn("ts", F.unix_millis("sent_at"))) as messages:
+            fresh = published.first_deliveries(messages, POSITION, batch_id)
+            publish_batch(fresh, topics, f"{job.unique_name}/{batch_id}")
+
+    if not topics.startswith(KAFKA_PREFIX):
+        # Readers may subscribe before the first batch.
+        make_folder(deployment.spark, topics)
+    return job.start_batches(route_changes(job.landed("change_entries"), database), publish)
 
 
 def change_router_stream(

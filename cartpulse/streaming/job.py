@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartpulse.schemas import TABLES
@@ -19,9 +18,6 @@ from cartpulse.sources.scratch import temporary_tables
 from cartpulse.sources.topics import of_topics, subscribe
 from cartpulse.streaming.deployment import Deployment
 
-# How long after a row a copy of it may still be delivered: a message broker's usual retention.
-REDELIVERY_HORIZON = "7 days"
-
 _STATE_SETTINGS = {
     # State lives on disk and only its changes are checkpointed, so it may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,6 +54,11 @@ class Job:
         """The job's part of the deployment's checkpoint folder."""
         return f"{self.deployment.checkpoint}/{self.name}"
 
+    @property
+    def unique_name(self) -> str:
+        """A name that the same job of another deployment does not have."""
+        return f"{self.name}-{zlib.crc32(self.state.encode()):08x}"
+
     def _stream(self, path: str, table: str, prepare: Preparation) -> DataFrame:
         deployment, spark, schema = self.deployment, self.deployment.spark, TABLES[table]
         if not deployment.replay_batches:
@@ -92,10 +93,8 @@ class Job:
             writer = writer.trigger(processingTime=f"{deployment.batch_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        # Active queries need different names, also when two deployments share a session.
-        name = f"{self.name}-{zlib.crc32(self.state.encode()):08x}"
         with using_settings(deployment.spark, _query_settings(deployment.spark)):
-            return writer.start(queryName=name, checkpointLocation=self.state)
+            return writer.start(queryName=self.unique_name, checkpointLocation=self.state)
 
     def start_batches(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object]
@@ -112,13 +111,3 @@ class Job:
                 handle(batch, batch_id)
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(handle_tidily))
-
-
-def without_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies of a stream's rows, with state that expires.
-
-    The watermark runs on the time of reading, not on event time, so no row is ever too late.
-    """
-    timed = stream.withColumn("read_at", F.current_timestamp())
-    watermarked = timed.withWatermark("read_at", REDELIVERY_HORIZON)
-    return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")

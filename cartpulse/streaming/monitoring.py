@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpulse.schemas import ACTION_TOPIC, LAUNCH_TOPIC, LINE_TOPIC, ORDER_TOPIC
+from cartpulse.schemas import ACTION_TOPIC, LAUNCH_TOPIC, MESSAGE, ORDER_TOPIC
 from cartpulse.sources.records import table_path
-from cartpulse.sources.topics import read_messages
 from cartpulse.sources.warehouse import Warehouse
 from cartpulse.streaming.alerts import start_coupon_alerts
 from cartpulse.streaming.consumer import progress_of
 from cartpulse.streaming.deployment import BATCH_SECONDS, Deployment, start_stages
 from cartpulse.streaming.devices import start_daily_actives
 from cartpulse.streaming.orders import start_orders
-from cartpulse.streaming.sales import start_sales
+from cartpulse.streaming.sales import SALE_TOPICS, start_sales
 
 JOB_TOPICS = {
     "daily_actives": (LAUNCH_TOPIC,),
     "coupon_alerts": (ACTION_TOPIC,),
     "orders": (ORDER_TOPIC,),
-    "sales": (ORDER_TOPIC, LINE_TOPIC),
+    "sales": SALE_TOPICS,
 }
 
 
@@ -36,31 +35,36 @@ def job_progress(
 ) -> DataFrame:
     """Report every batch of the four jobs, also while they are running.
 
-    `rows_filtered` were accepted but added no row of their own, like the launches of a device
-    already seen. `backlog_rows` are the messages now in the topic folder that the job had not read
-    by the end of the batch.
+    `rows_filtered` were accepted and then dropped: launches of a device already seen, superseded
+    orders, and actions that cannot touch an alert. `backlog_rows` had landed in the topic folder by
+    the end of the batch and were still unread. That follows from the times of the files, so the
+    jobs themselves never have to count a topic.
     """
     stored = Warehouse(spark, warehouse)
     batches = reduce(
         DataFrame.unionByName, [stored.open(progress_of(job)).read() for job in JOB_TOPICS]
     )
     counts = [F.count_if(F.col("topic").isin(*read)).alias(job) for job, read in JOB_TOPICS.items()]
-    published = read_messages(spark, topics).agg(*counts).unpivot(
-        [], list(JOB_TOPICS), "job", "published"
+    landed_ms = F.unix_millis("_metadata.file_modification_time").alias("at")
+    landed = spark.read.schema(MESSAGE).parquet(topics).groupBy(landed_ms).agg(*counts)
+    timeline = landed.unpivot("at", list(JOB_TOPICS), "job", "change").unionByName(
+        batches.withColumns(
+            {"at": F.col("started_ms") + F.col("duration_ms"), "change": -F.col("rows_read")}
+        ),
+        allowMissingColumns=True,
     )
-    read_so_far = F.sum("rows_read").over(Window.partitionBy("job").orderBy("batch_id"))
-    filtered = F.col("rows_read") - F.col("rows_rejected") - F.col("rows_stored")
-    return batches.join(published, "job").select(
+    backlog = F.sum("change").over(Window.partitionBy("job").orderBy("at"))
+    return timeline.withColumn("backlog_rows", backlog).where("batch_id IS NOT NULL").select(
         "job",
         "batch_id",
         F.timestamp_millis("started_ms").alias("started_at"),
         "rows_read",
         "rows_rejected",
-        F.greatest(filtered, F.lit(0)).alias("rows_filtered"),
+        "rows_filtered",
         "rows_stored",
         "duration_ms",
         F.try_divide(F.col("rows_read") * 1000, "duration_ms").alias("rows_per_second"),
-        (F.col("published") - read_so_far).alias("backlog_rows"),
+        "backlog_rows",
         (F.col("duration_ms") <= batch_seconds * 1000).alias("within_interval"),
     )
 

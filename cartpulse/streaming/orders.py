@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.functions.numbers import MONEY, MONEY_TOTAL
+from cartpulse.operators.joins import matching
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.plans.orders.hourly import HOUR_KEY, hourly_totals
 from cartpulse.plans.orders.store import ORDER_COLUMNS, ORDERS, storable_orders
@@ -13,15 +14,15 @@ from cartpulse.sources.files import partition_values
 from cartpulse.sources.records import order_versions, table_path
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
-from cartpulse.streaming.consumer import start_consumer
+from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
 from cartpulse.streaming.job import Job
 
-# What each order currently adds to the totals of a day.
+# What each order currently adds to the totals of an hour.
 ORDER_LEDGER = Table(
     "order_ledger",
     f"id STRING, create_hour STRING, total_amount {MONEY}, {REVISION_COLUMNS}, create_date DATE",
-    keys=("create_date", "id"),
+    keys=(*HOUR_KEY, "id"),
     partition_by=("create_date",),
 )
 
@@ -38,9 +39,9 @@ def start_orders(deployment: Deployment) -> StreamingQuery:
     job = Job(deployment, "orders")
     orders = deployment.warehouse.open(ORDERS)
 
-    def process(checked: DataFrame, batch_id: int) -> int:
-        masked = storable_orders(accepted_records(checked, ORDER_TOPIC), batch_id)
-        return orders.upsert(orders.winners(masked))
+    def process(checked: DataFrame, batch_id: int) -> Outcome:
+        stored = orders.upsert(storable_orders(accepted_records(checked, ORDER_TOPIC), batch_id))
+        return Outcome(stored, passed=stored)
 
     return start_consumer(job, [ORDER_TOPIC], process)
 
@@ -57,17 +58,13 @@ def _dated_amounts(order_info: DataFrame) -> DataFrame:
 
 
 def ledger_entries(versions: DataFrame) -> DataFrame:
-    """Each order's newest version under its day, and a deletion under each day that it has left."""
-    newest = F.max_by(F.struct(*HOUR_KEY, "total_amount"), "seq")
-    orders = versions.groupBy("id").agg(
-        newest.alias("newest"), F.collect_set("create_date").alias("days")
-    )
-    return orders.withColumn("create_date", F.explode("days")).select(
-        "id",
-        "create_date",
-        "newest.create_hour",
-        "newest.total_amount",
-        (F.col("create_date") != F.col("newest.create_date")).alias("deleted"),
+    """Each order's newest version under its hour, and a deletion under each hour that it left."""
+    hour = F.struct(*HOUR_KEY)
+    newest = F.max_by(F.struct(hour.alias("hour"), "total_amount"), "seq")
+    orders = versions.groupBy("id").agg(newest.alias("newest"), F.collect_set(hour).alias("hours"))
+    has_left = F.col("hour") != F.col("newest.hour")
+    return orders.withColumn("hour", F.explode("hours")).select(
+        "id", "hour.*", "newest.total_amount", has_left.alias("deleted")
     )
 
 
@@ -75,17 +72,21 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
     """Keep hourly order counts and amounts current.
 
     State remembers each order's newest version, so a correction takes the old amount out of its
-    old hour however late it comes. Only the days that a batch touches are totalled again, and only
-    the hours that differ are written.
+    old hour however late it comes. Only the hours that a batch touches are totalled again, and only
+    those that differ are written.
     """
     job = Job(deployment, "hourly_amounts")
     ledger, totals = map(deployment.warehouse.open, (ORDER_LEDGER, HOURLY_TOTALS))
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        entries, days = materialize_measuring(changed, partition_values("create_date"))
+        touched = F.array(*map(partition_values, HOUR_KEY))
+        entries, (days, hours) = materialize_measuring(changed, touched)
         ledger.upsert(entries.withColumn("revision", F.lit(batch_id)))
-        on_days = F.col("create_date").cast("string").isin(days)
-        totals.sync(hourly_totals(ledger.read(days)), scope=lambda stored: stored.where(on_days))
+
+        def in_hours(stored: DataFrame) -> DataFrame:
+            return matching(stored.where(F.col("create_hour").isin(hours)), entries.select(HOUR_KEY))
+
+        totals.sync(hourly_totals(ledger.read(days, in_hours)), scope=in_hours)
 
     entries = ledger_entries(job.feed("order_info", _dated_amounts))
     return job.start_batches(entries, update)

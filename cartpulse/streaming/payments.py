@@ -8,6 +8,7 @@ from cartpulse.functions.cells import cell_value
 from cartpulse.functions.numbers import MONEY, bucket, money
 from cartpulse.functions.text import null_if_empty
 from cartpulse.functions.times import DAY_MS, real_time_ms
+from cartpulse.operators.joins import matching
 from cartpulse.plans.ingest.changes import SHOP_DATABASE, is_row_change
 from cartpulse.sources.files import one_row
 from cartpulse.sources.scratch import materialize_measuring
@@ -123,7 +124,10 @@ def start_unpaid_orders(deployment: Deployment, database: str = SHOP_DATABASE) -
         released = _falling_due(deadlines, since_ms, now_ms)
         settled = changed.unionByName(released, allowMissingColumns=True)
         is_overdue = _not_paid_in_time() & (F.col("deadline_ts") < now_ms)
-        overdue.upsert(settled.withColumns({"deleted": ~is_overdue, "revision": revision}))
+        cleared = settled.where(~is_overdue)
+        listed = overdue.holding(cleared.select("order_id")).select("order_id")
+        changes = settled.where(is_overdue).union(matching(cleared, listed))
+        overdue.upsert(changes.withColumns({"deleted": ~is_overdue, "revision": revision}))
         clock.upsert(one_row(deployment.spark, batch_id=batch_id, ts=now_ms))
 
     states = payment_states(job.feed("change_entries"), database)

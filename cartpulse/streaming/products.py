@@ -12,10 +12,10 @@ from cartpulse.operators.ordered import top_k
 from cartpulse.plans.activity.sketches import HLL_PRECISION
 from cartpulse.schemas import VIEW
 from cartpulse.sources.files import partition_values
-from cartpulse.sources.scratch import cached, materialize_measuring
+from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.deployment import Deployment
-from cartpulse.streaming.job import Job, without_redeliveries
+from cartpulse.streaming.job import Job
 
 HOT_WINDOW_MS = HOUR_MS
 HOT_REFRESH_MS = 5 * MINUTE_MS
@@ -69,20 +69,23 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
     journal = job.journal(
         "view_panes", "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT"
     )
+    positions = job.journal("view_positions", "seq BIGINT, ts BIGINT, batch_id BIGINT")
     end_date = utc_date(F.unix_millis("window_end"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pane = (bucket("ts", HOT_REFRESH_MS) * HOT_REFRESH_MS).alias("ts")
-        counted = batch.groupBy(pane, "itemid").agg(F.count("*").alias("views"))
-        with cached(counted.withColumn("batch_id", F.lit(batch_id))) as panes:
-            history = journal.read(journal.append(panes), HOT_WINDOW_MS)
-            touched = panes.select(_window_ends().alias("window_end")).distinct()
-            windows, days = materialize_measuring(touched, partition_values(end_date))
+        with cached(batch):
+            fresh = positions.first_deliveries(batch, ["seq"], batch_id)
+            counted = fresh.groupBy(pane, "itemid").agg(F.count("*").alias("views"))
+            panes = materialize(counted.withColumn("batch_id", F.lit(batch_id)))
+        history = journal.read(journal.append(panes), HOT_WINDOW_MS)
+        touched = panes.select("ts").distinct().select(_window_ends().alias("window_end"))
+        windows, days = materialize_measuring(touched.distinct(), partition_values(end_date))
         ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
         lists.sync(ranked, days, lambda stored: matching(stored, windows))
 
     views = job.feed("event_log", _views).drop("mid")
-    return job.start_batches(without_redeliveries(views, ["seq"]), update)
+    return job.start_batches(views, update)
 
 
 def hot_items_stream(

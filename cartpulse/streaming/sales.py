@@ -18,15 +18,25 @@ from cartpulse.plans.sales.detail import (
     with_buyers,
 )
 from cartpulse.plans.sales.users import USERS
-from cartpulse.schemas import LINE_TOPIC, ORDER_TOPIC, POSITION_COLUMNS, USER_FIELDS, USER_TOPIC
+from cartpulse.schemas import (
+    LINE_TOPIC,
+    ORDER_TOPIC,
+    POSITION,
+    POSITION_COLUMNS,
+    USER_FIELDS,
+    USER_TOPIC,
+)
+from cartpulse.sources.files import partition_values
 from cartpulse.sources.journal import Journal
 from cartpulse.sources.records import line_versions, order_versions, table_path
 from cartpulse.sources.scratch import cached, materialize
-from cartpulse.sources.warehouse import Table
-from cartpulse.streaming.consumer import start_consumer
+from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
+from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment, start_stages
 from cartpulse.streaming.job import Job
 
+SALE_TOPICS = (ORDER_TOPIC, LINE_TOPIC, USER_TOPIC)
+
 _SIDE = "side STRING, id STRING, order_id STRING, ts BIGINT"
 _SALE_PARTS = (
     f"{_SIDE}, {POSITION_COLUMNS}, sent_at TIMESTAMP, order_status STRING, create_time STRING, "
@@ -47,8 +57,9 @@ def start_users(deployment: Deployment) -> StreamingQuery:
     job = Job(deployment, "users")
     users = deployment.warehouse.open(USERS)
 
-    def process(checked: DataFrame, _: int) -> int:
-        return users.upsert(users.winners(accepted_records(checked, USER_TOPIC)))
+    def process(checked: DataFrame, _: int) -> Outcome:
+        stored = users.upsert(users.winners(accepted_records(checked, USER_TOPIC)))
+        return Outcome(stored, passed=stored)
 
     return start_consumer(job, [USER_TOPIC], process)
 
@@ -77,27 +88,43 @@ def _remember_and_recall(journal: Journal, arrivals: DataFrame) -> DataFrame:
     return matching(history, arrivals.select("order_id", around), stretch=stretch)
 
 
+def _sales_of(sales: KeyedTable, accounts: DataFrame) -> DataFrame:
+    """The stored sales of some accounts. Days without any are read only for their buyers' ids."""
+    buyer_ids = accounts.select(F.col("id").alias("user_id"))
+    days = sales.holding(buyer_ids).agg(partition_values("dt")).first()[0]
+    return matching(sales.versions(days), buyer_ids)
+
+
 def start_pairing(deployment: Deployment) -> StreamingQuery:
     """Join orders and lines in either arrival order, add the buyer and store the sales.
 
-    Both sides wait in a journal, so they pair however late either arrives. Buyers are looked up
-    afresh in the stored user table for every batch.
+    Both sides wait in a journal, so they pair however late either arrives. The job also follows the
+    accounts. It applies a batch's accounts first, keeps those that the user table does not have
+    yet, and updates their earlier sales. So the result depends neither on batches and restarts nor
+    on how far the user job has come. Only sales that changed are written.
     """
     job = Job(deployment, "sales")
     sales, users = map(deployment.warehouse.open, (SALES, USERS))
+    early_users = Warehouse(deployment.spark, job.state).open(USERS)
     journal = job.journal("sale_parts", _SALE_PARTS)
 
-    def process(checked: DataFrame, _: int) -> int:
-        records = (accepted_records(checked, topic) for topic in (ORDER_TOPIC, LINE_TOPIC))
-        arrivals = _both_sides(*records).withColumn("ts", F.unix_millis("sent_at"))
-        nearby = _remember_and_recall(journal, arrivals)
+    def process(checked: DataFrame, _: int) -> Outcome:
+        orders, lines, accounts = (accepted_records(checked, topic) for topic in SALE_TOPICS)
+        arrivals = _both_sides(orders, lines).withColumn("ts", F.unix_millis("sent_at"))
         is_order = F.col("side") == "order"
-        paired = materialize(pair_lines(nearby.where(is_order), nearby.where(~is_order)))
-        buyer_ids = paired.select(F.col("user_id").alias("id"))
-        buyers = users.read(scope=lambda stored: matching(stored, buyer_ids))
-        return sales.upsert(with_buyers(paired, buyers))
-
-    return start_consumer(job, [ORDER_TOPIC, LINE_TOPIC], process)
+        with cached(_remember_and_recall(journal, arrivals)) as nearby:
+            paired = pair_lines(nearby.where(is_order), nearby.where(~is_order))
+            touched = materialize(paired.unionByName(_sales_of(sales, accounts).select(paired.columns)))
+
+        ids = accounts.select("id").union(touched.select("user_id"))
+        with cached(users.holding(ids).union(early_users.holding(ids))) as known:
+            early = accounts.join(known, ["id", *POSITION], "left_anti").select(known.columns)
+            if not early.isEmpty():
+                early_users.upsert(early)
+            buyers = users.winners(known.union(accounts.select(known.columns)))
+            return Outcome(sales.upsert(with_buyers(touched, buyers)))
+
+    return start_consumer(job, SALE_TOPICS, process)
 
 
 def start_sales(deployment: Deployment) -> list[StreamingQuery]:

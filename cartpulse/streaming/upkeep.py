@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse.plans.abuse.alerts import ALERTS
-from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES
+from cartpulse.plans.activity.daily_actives import DAILY_ACTIVES, FIRST_DAYS
 from cartpulse.plans.ingest.snapshots import SNAPSHOTS
 from cartpulse.plans.orders.store import ORDERS
 from cartpulse.plans.sales.detail import SALES
@@ -19,8 +19,9 @@ from cartpulse.streaming.products import HOT_ITEMS, ITEM_REACH
 from cartpulse.streaming.sales import UNPAIRED
 
 GROWING_TABLES = (
-    ALERTS, DAILY_ACTIVES, DEVICES, HOPPING_ALERTS, HOT_ITEMS, HOURLY_TOTALS, ITEM_REACH,
-    ORDER_LEDGER, ORDERS, OVERDUE_ORDERS, SALES, SESSIONS, SNAPSHOTS, UNPAIRED, USER_HISTORY, USERS,
+    ALERTS, DAILY_ACTIVES, DEVICES, FIRST_DAYS, HOPPING_ALERTS, HOT_ITEMS, HOURLY_TOTALS,
+    ITEM_REACH, ORDER_LEDGER, ORDERS, OVERDUE_ORDERS, SALES, SESSIONS, SNAPSHOTS, UNPAIRED,
+    USER_HISTORY, USERS,
 )
 
 

@@ -36,6 +36,15 @@ def large_sample():
     return Shop(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_sample():
+    """A small shop with more nulls, repeated rows and repeated keys."""
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    if not folder.exists():
+        pytest.skip("there is no sample named odd")
+    return Shop(folder)
+
+
 @pytest.fixture
 def shop(spark, tmp_path):
     """A shop with empty tables, for a test to fill."""

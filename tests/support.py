@@ -19,6 +19,9 @@ from cartpulse.schemas import TABLES
 DAY = datetime.date(2024, 1, 15)
 MIDNIGHT = datetime.datetime(2024, 1, 15, tzinfo=datetime.UTC)
 
+# From `DAY` to the start of the real today, for tests that must hold on live data too.
+TODAY_SECONDS = (datetime.datetime.now(datetime.UTC) - MIDNIGHT).days * 86_400
+
 _positions = itertools.count(1)
 
 

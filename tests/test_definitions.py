@@ -33,6 +33,11 @@ DEFINITION_OF_JOB = {
     "sale_detail_backfill": "sales",
 }
 
+CORE_JOBS = """
+    changes_to_dashboard coupon_alert_stream daily_active_stream order_amount_stream
+    realtime_total_report sale_detail_backfill sale_detail_stream sale_search_report
+""".split()
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample):
@@ -55,6 +60,16 @@ def test_job_matches_its_definition(comparisons, name):
     comparisons[name].result()
 
 
+def test_the_core_tables_match_their_definitions_on_odd_rows(spark, odd_sample):
+    def compare(name):
+        result = jobs[name.replace("_", "-")](spark, odd_sample.path)
+        odd_sample.assert_defined(result, DEFINITION_OF_JOB[name])
+
+    jobs = find_jobs()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, CORE_JOBS))
+
+
 def test_unknown_definition_is_refused():
     with pytest.raises(LookupError):
         definition("no_such_result")

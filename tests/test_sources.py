@@ -1,19 +1,18 @@
 """Keyed tables, compaction, journals, topics and scratch space."""
 
-import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartpulse.functions.times import MINUTE_MS
+from cartpulse.functions.times import DAY_MS, MINUTE_MS
 from cartpulse.schemas import MESSAGE
-from cartpulse.sources import compaction, scratch, topics
-from cartpulse.sources.journal import SLOT_MS, Journal
+from cartpulse.sources import compaction, files, scratch, topics
+from cartpulse.sources.journal import Journal
 from cartpulse.sources.replay import in_loads
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table, Warehouse
-from tests.support import frame, moment, rows_of
+from tests.support import TODAY_SECONDS, frame, moment, ms, rows_of
 
 VERSIONED = Table("versioned", "id STRING, seq BIGINT, day INT", ("id",), ("seq",), ("day",))
 REVISED = Table("revised", f"id STRING, amount INT, {REVISION_COLUMNS}", ("id",))
@@ -41,6 +40,13 @@ def test_a_row_is_read_only_under_the_day_of_its_newest_version(versioned):
 
 def test_reading_a_partition_lists_no_other(versioned):
     assert [Path(file).parent.name for file in versioned.versions([2]).inputFiles()] == ["day=2"]
+    assert {Path(file).parent.name for file in versioned.read([1]).inputFiles()} == {"day=1"}
+
+
+def test_a_row_can_move_back_and_a_repeated_upsert_writes_nothing(spark, versioned):
+    back = frame(spark, [("moved", 5, 1)], VERSIONED.schema)
+    assert [versioned.upsert(back), versioned.upsert(back)] == [1, 0]
+    assert rows_of(versioned.read([1, 2])) == [("moved", 5, 1), ("stays", 3, 1)]
 
 
 def test_sync_writes_only_differences_and_stays_in_its_scope(spark, output):
@@ -80,18 +86,47 @@ def test_compaction_does_not_switch_to_a_copy_that_missed_a_write(spark, version
     assert rows_of(versioned.read(), "id") == [("moved",), ("new",), ("stays",)]
 
 
-def test_a_journal_reads_back_recent_rows_by_slot_and_old_ones_by_day(spark, output):
-    def rows(origin, *minutes):
+@pytest.mark.parametrize("origin", [0, ms(TODAY_SECONDS)], ids=["long ago", "today"])
+def test_a_journal_reads_back_only_the_times_asked_for(spark, output, origin):
+    def rows(*minutes):
         return frame(spark, [(origin + minute * MINUTE_MS,) for minute in minutes], "ts BIGINT")
 
-    def recalled(origin, *minutes):
-        return rows_of(journal.read(journal.append(rows(origin, *minutes)), 10 * MINUTE_MS))
-
-    journal, now = Journal(spark, output, "ts BIGINT"), int(time.time() * 1000) // SLOT_MS * SLOT_MS
-    journal.append(rows(now, -11, -1, 19, 20).union(rows(0, -1500, -1, 900, 1500)))
-    assert recalled(now, 9) == rows_of(rows(now, -1, 9, 19))
-    assert recalled(0, 9) == rows_of(rows(0, -1, 9, 900))
-    assert recalled(now) == []
+    def recalled(*minutes):
+        return journal.read(journal.append(rows(*minutes)), 10 * MINUTE_MS)
+
+    journal = Journal(spark, output, "ts BIGINT")
+    journal.append(rows(-1500, -6, -5, 19, 20, 900, 1500))
+    near = recalled(9)
+    assert rows_of(near) == rows_of(rows(-5, 9, 19)) and len(near.inputFiles()) == 3
+    assert rows_of(recalled()) == []
+    scattered = rows(*range(3000, 6000, 30))
+    everything = journal.read(journal.append(scattered))
+    assert rows_of(everything) == rows_of(scattered) and len(everything.inputFiles()) < 20
+
+
+def test_a_copy_is_recognized_after_any_number_of_batches(spark, output):
+    def fresh(batch_id, *rows):
+        batch = frame(spark, rows, "seq BIGINT, ts BIGINT")
+        return rows_of(journal.first_deliveries(batch, ["seq"], batch_id), "seq")
+
+    journal = Journal(spark, output, "seq BIGINT, ts BIGINT, batch_id BIGINT")
+    assert fresh(0, (1, 0), (1, 0)) == fresh(0, (1, 0)) == [(1,)]
+    assert fresh(10**9, (1, 0), (2, 0), (3, 900 * DAY_MS)) == [(2,), (3,)]
+
+
+def test_a_batch_that_fails_while_publishing_is_published_once(spark, output, monkeypatch):
+    def move_one_then_fail(session, paths, folder, levels):
+        move_into(session, paths[:1], folder, levels)
+        raise OSError("made-up failure")
+
+    messages = frame(spark, [(n, 0, moment(0), "{}", f"t{n}") for n in range(3)], MESSAGE)
+    move_into = files.move_into
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move_into", move_one_then_fail)
+        topics.publish_batch(messages, output, "0")
+    for _ in range(2):
+        topics.publish_batch(messages, output, "0")
+    assert rows_of(topics.read_messages(spark, output)) == rows_of(messages)
 
 
 def test_loads_cover_a_feed_once_and_in_order(spark):

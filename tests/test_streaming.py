@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, restarts, failed batches and a continuous schedule."""
 
+import datetime
 import json
 import time
 from dataclasses import replace
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartpulse.plans.abuse.alerts import ALERT_COLUMNS, ALERTS
 from cartpulse.plans.activity.daily_actives import DAILY_ACTIVE_COLUMNS, DAILY_ACTIVES
+from cartpulse.plans.dashboard import reports
 from cartpulse.plans.orders.store import ORDER_COLUMNS, ORDERS
 from cartpulse.plans.sales.detail import SALE_COLUMNS, SALES
 from cartpulse.plans.sales.users import repair_sale_buyers
@@ -30,7 +32,7 @@ from cartpulse.streaming.deployment import Deployment
 from cartpulse.streaming.job import Job
 from tests.support import (
     DAY,
-    assert_same,
+    TODAY_SECONDS,
     change,
     claim,
     clock,
@@ -78,6 +80,11 @@ def test_topic_jobs_give_the_same_tables_for_shuffled_batches(spark, sample, sho
     for job in monitoring.JOB_TOPICS:
         assert batches[job, 0].backlog_rows == batches[job, 1].rows_read > 0
         assert batches[job, 1].backlog_rows == 0
+    assert 0 < batches["coupon_alerts", 1].rows_filtered < batches["coupon_alerts", 1].rows_read
+    recorded = rows_of(progress)
+    shop.land("topic_messages", messages)
+    topics = str(shop.location("topic_messages"))
+    assert rows_of(monitoring.job_progress(spark, topics, output)) == recorded
 
 
 @pytest.mark.parametrize(
@@ -96,10 +103,19 @@ def test_a_restart_on_overlapping_input_loses_and_repeats_nothing(
     job(spark, shop.path, output)
     shop.land(table, rows)
     result = job(spark, shop.path, output)
-    # Sales of the first run keep the buyer details that were known then.
-    columns = result.drop("male_rows", "female_rows", "unknown_age_rows").columns
-    expected = shop.query(f"SELECT {', '.join(columns)} FROM {job.__name__}", job.__name__)
-    assert_same(rows_of(result, *columns), expected.fetchall())
+    shop.assert_defined(result, job.__name__)
+
+
+@pytest.mark.parametrize("origin", [0, TODAY_SECONDS], ids=["long ago", "today"])
+def test_hopping_spans_the_clock_hour_across_batches(spark, shop, output, origin):
+    def claims(uid, *minutes):
+        return [claim(origin + 60 * minute, uid, f"m{minute}") for minute in minutes]
+
+    first, last = claims("slow", 5) + claims("fast", 1, 2, 3), claims("slow", 45) + claims("fast", 45)
+    for load in first, claims("slow", 25), last:
+        shop.land("event_log", load)
+        hopping = alerts.account_hopping_stream(spark, shop.path, output)
+    assert rows_of(hopping, "uid", "claims") == [("fast", 4), ("slow", 3)]
 
 
 def test_only_an_earlier_launch_replaces_the_stored_one(spark, shop, output):
@@ -132,7 +148,7 @@ def test_a_late_claim_raises_an_alert_and_a_late_view_withdraws_it(spark, shop,
     assert alerts_after((100, "clickItem")) == 2
 
 
-def test_orders_and_lines_wait_for_each_other_and_late_buyers_are_repaired(spark, shop, output):
+def test_orders_and_lines_wait_for_each_other_and_follow_their_buyer(spark, shop, output):
     def line(seconds, line_id):
         return message("order_detail", seconds, id=line_id, order_id="o", order_price="1.005")
 
@@ -142,11 +158,30 @@ def test_orders_and_lines_wait_for_each_other_and_late_buyers_are_repaired(spark
     sales.sale_detail_stream(spark, shop.path, output)
     shop.land("topic_messages", [line(3600, "late"), message("user", 0, id="u", gender="F")])
     stored = sales.sale_detail_stream(spark, shop.path, output)
-    assert rows_of(stored, "order_detail_id", "user_gender") == [("early", None), ("late", "F")]
+    assert rows_of(stored, "order_detail_id", "user_gender") == [("early", "F"), ("late", "F")]
+    assert repair_sale_buyers(spark, output, DAY).isEmpty()
+
+    shop.land("topic_messages", [message("user", 0, id="u", gender="M")])
+    deployment = Deployment.draining(spark, str(shop.location("topic_messages")), output)
+    sales.start_pairing(deployment).awaitTermination()
+    table = deployment.warehouse.open(SALES)
+    shop.assert_defined(table.read([DAY]).select(*SALE_COLUMNS), "sale_detail_stream")
+    assert table.versions().count() == 5
 
-    assert rows_of(repair_sale_buyers(spark, output, DAY), "order_detail_id") == [("early",)]
-    assert repair_sale_buyers(spark, output).isEmpty()
-    shop.assert_defined(sales.sale_detail_stream(spark, shop.path, output), "sale_detail_stream")
+
+def test_a_day_reports_a_moved_order_and_a_device_first_seen_late_once(spark, shop, output):
+    def totals(days_later):
+        day = DAY + datetime.timedelta(days=days_later)
+        report = reports.daily_totals(Warehouse(spark, output), day)
+        assert all(f"={day}/" in file for file in report.inputFiles())
+        return [value for _, value in rows_of(report, "metric_id", "value")]
+
+    for seconds in DAY_SECONDS, 0:
+        placed = message("order", 0, id="o", create_time=clock(seconds), total_amount="5")
+        shop.land("topic_messages", [placed, message("startup", 0, mid="m", ts=ms(seconds))])
+        orders.order_amount_stream(spark, shop.path, output)
+        devices.daily_active_stream(spark, shop.path, output)
+    assert [totals(0), totals(1)] == [[1, 1, 5], [1, 0, 0]]
 
 
 def test_a_corrected_order_leaves_its_old_hour_even_through_a_failure(
@@ -271,3 +306,22 @@ def test_the_log_side_runs_continuously_and_picks_up_new_requests(spark, shop, o
             query.stop()
     report = end_to_end.log_side_report(deployment.warehouse)
     assert rows_of(report, "log_date", "launches", "dau") == [(DAY, 1, 1)]
+
+
+def test_a_buyer_and_an_order_that_land_together_meet_in_continuous_mode(spark, shop, output):
+    landing = str(shop.location("change_entries"))
+    deployment = replace(Deployment.draining(spark, landing, output), continuous=True, batch_seconds=1)
+    queries = end_to_end.start_order_side(deployment)
+    try:
+        buyer = change(0, "user_info", "INSERT", id="u", gender="F")
+        placed = change(0, "order_info", "INSERT", id="o", user_id="u", create_time=clock(0))
+        line = change(0, "order_detail", "INSERT", id="l", order_id="o")
+        shop.land("change_entries", [buyer, placed, line])
+        table, deadline = deployment.warehouse.open(SALES), time.monotonic() + 120
+        while table.read().where("user_gender = 'F'").isEmpty() and time.monotonic() < deadline:
+            time.sleep(1)
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(table.read(), "order_detail_id", "user_gender") == [("l", "F")]
