@@ -1,6 +1,7 @@
 """Answers to sale searches: how many hits, who the buyers are, and one page of rows."""
 
 import datetime
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -17,6 +18,7 @@ from cartpulse.plans.search.ranking import (
     TITLE,
     asks_for_a_page,
     matching_titles,
+    of_requested_days,
     ranked_pages,
     searchable_sales,
 )
@@ -24,7 +26,7 @@ from cartpulse.schemas import TABLES
 from cartpulse.session import side_by_side
 from cartpulse.sources.files import one_row, replace_partitions
 from cartpulse.sources.records import Records
-from cartpulse.sources.scratch import materialize
+from cartpulse.sources.scratch import cached, materialize, temporary_tables
 from cartpulse.sources.warehouse import Table, Warehouse
 
 # How many of its most frequent values each facet shows.
@@ -133,7 +135,8 @@ def sale_search_report(spark: SparkSession, data_dir: str, output: str | None =
         partial(rebuild_sales, records, warehouse),
         partial(warehouse.open(INVALID_REQUESTS).upsert, requests.where(~asks_for_a_page())),
     )
-    answers = materialize(answer_searches(SaleIndex.of(sales), requests))
+    index = SaleIndex.of(of_requested_days(sales, requests))
+    answers = materialize(answer_searches(index, requests))
     documents = answers.select(answer_json().alias("answer"), "sale_date")
     replace_partitions(documents, warehouse.path("reports/search"), "sale_date", file_format="text")
     return answers.select(*ANSWER_COLUMNS)
@@ -160,10 +163,12 @@ def search_sales(
         spark, search_id=0, sale_date=day, keyword=keyword, start_page=page, page_size=size
     )
     stored = Warehouse(spark, warehouse)
-    if from_index:
-        index = SaleIndex.load(stored, day)
-    else:
-        index = SaleIndex.of(materialize(stored.open(SALES).read([day])))
-    if missing_age is not None:
-        index = replace(index, sales=index.sales.fillna(missing_age, "user_age"))
-    return answer_searches(index, request).select(answer_json().alias("answer"))
+    with temporary_tables(), ExitStack() as held:
+        if from_index:
+            index = SaleIndex.load(stored, day, keyword)
+        else:
+            index = SaleIndex.of(held.enter_context(cached(stored.open(SALES).read([day]))))
+        if missing_age is not None:
+            index = replace(index, sales=index.sales.fillna(missing_age, "user_age"))
+        [answer] = answer_searches(index, request).select(answer_json()).first()
+    return one_row(spark, answer=answer)

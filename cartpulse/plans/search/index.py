@@ -15,7 +15,7 @@ from cartpulse.functions.text import count_distinct_filled, search_tokens
 from cartpulse.operators.arrays import explode_counts
 from cartpulse.operators.joins import lookup
 from cartpulse.plans.sales.detail import SALE_COLUMNS, all_sales
-from cartpulse.sources.files import store_partitioned
+from cartpulse.sources.files import glob, one_row, store_partitioned
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize
 from cartpulse.sources.warehouse import Warehouse
@@ -68,43 +68,51 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SaleIndex:
-    """Sales with their `title_id`, and the `title_postings` of those titles."""
+    """Sales with their `title_id`, the `title_postings` of those, and their `term_statistics`."""
 
     sales: DataFrame
     postings: DataFrame
+    statistics: DataFrame
 
     @classmethod
     def of(cls, sales: DataFrame, tokenize: Tokenizer = by_character) -> "SaleIndex":
         """Index stored sales, for the searches of one job."""
         postings = materialize(title_postings(sales, tokenize))
-        return cls(sales.withColumn("title_id", title_id()), postings)
+        return cls(sales.withColumn("title_id", title_id()), postings, term_statistics(postings))
 
     @classmethod
     def store(cls, sales: DataFrame, warehouse: Warehouse) -> "SaleIndex":
-        """Index sales for later searches, replacing their days in the warehouse's index."""
+        """Replace the warehouse's index. Its statistics also count each token's `skus`."""
         titled = sales.select(*SALE_COLUMNS, title_id().alias("title_id"))
-        stored = store_partitioned(titled, warehouse.path(_TITLE_SALES), "dt")
-        postings = store_partitioned(title_postings(stored), warehouse.path(_TOKEN_TITLES), "dt")
-        return cls(stored, postings)
+        stored = store_partitioned(titled, warehouse.path(_TITLE_SALES), "dt", ["title_id"])
+        postings = store_partitioned(
+            title_postings(stored), warehouse.path(_TOKEN_TITLES), "dt", ["token"]
+        )
+        products = stored.select("dt", "title_id", "sku_id").distinct()
+        with_tokens = lookup(products, postings, ["dt", "title_id"], "inner")
+        skus = with_tokens.groupBy("dt", "token").agg(count_distinct_filled("sku_id").alias("skus"))
+        statistics = term_statistics(postings).join(skus, ["dt", "token"])
+        path = warehouse.path(_TOKEN_STATISTICS)
+        return cls(stored, postings, store_partitioned(statistics, path, "dt", ["token"]))
 
     @classmethod
-    def load(cls, warehouse: Warehouse, day: datetime.date) -> "SaleIndex":
-        """One day of a warehouse's index, as of when it was stored."""
-        paths = warehouse.path(_TITLE_SALES), warehouse.path(_TOKEN_TITLES)
-        on_day = F.col("dt") == day
-        return cls(*[warehouse.spark.read.parquet(path).where(on_day) for path in paths])
-
-    def term_report(self) -> DataFrame:
-        """The statistics of each day's tokens, with the number of products that have each."""
-        products = self.sales.select("dt", "title_id", "sku_id").distinct()
-        with_tokens = lookup(products, self.postings, ["dt", "title_id"], "inner")
-        skus = with_tokens.groupBy("dt", "token").agg(count_distinct_filled("sku_id").alias("skus"))
-        report = term_statistics(self.postings).join(skus, ["dt", "token"])
-        return report.select("dt", "token", "sale_rows", "occurrences", "skus", "idf")
+    def load(cls, warehouse: Warehouse, day: datetime.date, keyword: str) -> "SaleIndex":
+        """What one search needs of the stored index. Day and tokens are pushed into the scans."""
+        spark = warehouse.spark
+        tokens = one_row(spark, tokens=search_tokens(F.lit(keyword))).first()["tokens"]
+
+        def part(name: str) -> DataFrame:
+            path = warehouse.path(name)
+            # For a day without sales, the other days supply the columns.
+            folders = glob(spark, f"{path}/dt={day}") or [path]
+            return spark.read.option("basePath", path).parquet(*folders).where(F.col("dt") == day)
+
+        wanted = F.col("token").isin(tokens)
+        by_token = (part(name).where(wanted) for name in (_TOKEN_TITLES, _TOKEN_STATISTICS))
+        return cls(part(_TITLE_SALES), *by_token)
 
 
 def sale_term_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each day's keyword index of product titles, and return its tokens' statistics."""
-    warehouse = Warehouse(spark, output)
-    index = SaleIndex.store(all_sales(Records(spark, data_dir)), warehouse)
-    return store_partitioned(index.term_report(), warehouse.path(_TOKEN_STATISTICS), "dt")
+    index = SaleIndex.store(all_sales(Records(spark, data_dir)), Warehouse(spark, output))
+    return index.statistics.select("dt", "token", "sale_rows", "occurrences", "skus", "idf")

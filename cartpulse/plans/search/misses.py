@@ -7,7 +7,7 @@ from cartpulse.functions.text import search_tokens
 from cartpulse.operators.joins import lookup
 from cartpulse.plans.sales.detail import paired_history
 from cartpulse.plans.search.index import SaleIndex
-from cartpulse.plans.search.ranking import matching_titles
+from cartpulse.plans.search.ranking import matching_titles, of_requested_days
 from cartpulse.sources.records import Records
 
 
@@ -40,4 +40,6 @@ def explain_misses(index: SaleIndex, requests: DataFrame) -> DataFrame:
 def search_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every sale search that found nothing, to guide work on titles and synonyms."""
     records = Records(spark, data_dir)
-    return explain_misses(SaleIndex.of(paired_history(records)), records.table("search_requests"))
+    requests = records.table("search_requests")
+    sales = of_requested_days(paired_history(records), requests)
+    return explain_misses(SaleIndex.of(sales), requests)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import lookup, matching
-from cartpulse.operators.ordered import first_rows
+from cartpulse.operators.ordered import first_rows, most_per_task
 from cartpulse.plans.sales.detail import SALE_COLUMNS, all_sales
-from cartpulse.plans.search.index import SaleIndex, Tokenizer, by_character, term_statistics
+from cartpulse.plans.search.index import SaleIndex, Tokenizer, by_character
 from cartpulse.sources.records import Records
 from cartpulse.sources.scratch import materialize, materialize_measuring
 
@@ -40,7 +40,7 @@ def matching_titles(
         F.size(tokens).alias("wanted"),
         F.explode(tokens).alias("token"),
     )
-    weights = term_statistics(index.postings).select("dt", "token", "idf", "mean_length")
+    weights = index.statistics.select("dt", "token", "idf", "mean_length")
     weighted = lookup(wanted, weights, ["dt", "token"], "inner")
     frequency = F.col("frequency")
     length_penalty = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
@@ -75,27 +75,43 @@ def _titles_on_pages(titles: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(titles, on_page, ["search_id", "score"], "inner")
 
 
+def _down_to_depth(sales: DataFrame, keys: list[str], deepest: int) -> DataFrame:
+    """Each key's first sales by line id, as many as its own `depth`, with their `position`.
+
+    Only the keys of deep pages need all their sales sorted.
+    """
+    order, shallow, depth = ["order_detail_id"], most_per_task(sales), F.col("depth")
+    ranked = first_rows(sales.where(depth <= shallow), keys, order, min(deepest, shallow))
+    if deepest > shallow:
+        ranked = ranked.union(first_rows(sales.where(depth > shallow), keys, order, deepest))
+    return ranked.where(F.col("position") <= depth)
+
+
 def ranked_pages(index: SaleIndex, titles: DataFrame, requests: DataFrame) -> DataFrame:
     """The sales on each request's page with their `position`: best score first, then by line id.
 
     Hits are never listed in full. Counts place the page among the scores, and only the leading
     sales of the titles there are ranked.
     """
-    on_pages, depth = materialize_measuring(_titles_on_pages(titles, requests), F.max("depth"))
-    order, depth = ["order_detail_id"], depth or 1
-    of_titles = matching(index.sales, on_pages.select(*TITLE))
-    leading = first_rows(of_titles, TITLE, order, depth).drop("position")
-    hits = lookup(leading, on_pages, TITLE, "inner")
-    in_tie = F.col("position")
-    ranked = first_rows(hits, ["search_id", "score"], order, depth)
-    return ranked.where((in_tie > F.col("skip")) & (in_tie <= F.col("depth"))).select(
+    on_pages, deepest = materialize_measuring(_titles_on_pages(titles, requests), F.max("depth"))
+    depths = on_pages.groupBy(*TITLE).agg(F.max("depth").alias("depth"))
+    leading = _down_to_depth(lookup(index.sales, depths, TITLE, "inner"), TITLE, deepest or 1)
+    hits = lookup(leading.drop("position", "depth"), on_pages, TITLE, "inner")
+    ranked, in_tie = _down_to_depth(hits, ["search_id", "score"], deepest or 1), F.col("position")
+    return ranked.where(in_tie > F.col("skip")).select(
         "search_id", (F.col("ahead") + in_tie).alias("position"), "score", *SALE_COLUMNS
     )
 
 
+def of_requested_days(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sales that some requests can find."""
+    return matching(sales, requests.select(F.col("sale_date").alias("dt")))
+
+
 def searchable_sales(records: Records) -> DataFrame:
-    """The history's sales, computed once for a job that searches them."""
-    return materialize(all_sales(records).select(*SALE_COLUMNS))
+    """The sales of the days that the search requests ask for, computed once for a job."""
+    sales = all_sales(records).select(*SALE_COLUMNS)
+    return materialize(of_requested_days(sales, records.table("search_requests")))
 
 
 def search_ranked_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,13 @@ from cartpulse.operators.joins import lookup, matching
 from cartpulse.plans.search.answers import ANSWER_COLUMNS, answer_searches
 from cartpulse.plans.search.index import SaleIndex, Tokenizer
 from cartpulse.plans.search.ranking import searchable_sales
-from cartpulse.sources.records import Records
+from cartpulse.sources.files import exists
+from cartpulse.sources.records import Records, table_path
 from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import Warehouse
 
 MIN_OCCURRENCES = 3
 
-# Longer runs of characters are phrases, not words.
-LONGEST_LEARNED_WORD = 6
-
 
 def _titles(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("sku_name").isNotNull()).select("sku_name").distinct()
@@ -66,7 +64,7 @@ def search_dictionary_candidates(
 def learn_words(lines: DataFrame) -> DataFrame:
     """Each `word` that stands alone in several titles and is not just two such words in a row."""
     alone = _titles(lines).select(F.explode(F.array_distinct(_han_runs("sku_name"))).alias("word"))
-    counted = alone.where(F.length("word").between(2, LONGEST_LEARNED_WORD)).groupBy("word").count()
+    counted = alone.where(F.length("word") > 1).groupBy("word").count()
     runs = counted.where(F.col("count") >= MIN_OCCURRENCES).select("word")
     cuts = runs.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word") - 1)))
     parts = runs.select(F.col("word").alias("part"))
@@ -111,11 +109,14 @@ def sale_search_word_segmented(
 ) -> DataFrame:
     """Answer every sale search by whole words, showing the `words` that each keyword was cut into.
 
-    The dictionary is learned from the titles, and extended by the text file `custom_words`.
+    The dictionary is learned from the titles, and extended by the table `search_words` if the data
+    folder has one and by the text file `custom_words`.
     """
     records = Records(spark, data_dir)
     sales, requests = searchable_sales(records), records.table("search_requests")
-    dictionary = learn_words(sales)
+    dictionary = learn_words(records.lines())
+    if exists(spark, table_path(data_dir, "search_words")):
+        dictionary = dictionary.union(records.table("search_words").select("word"))
     if custom_words:
         dictionary = dictionary.union(spark.read.text(custom_words))
     tokenize = word_tokenizer(dictionary)

@@ -63,5 +63,6 @@ TABLES = {
     "search_requests": (
         "search_id BIGINT, sale_date DATE, keyword STRING, start_page INT, page_size INT"
     ),
+    "search_words": "word_id BIGINT, word STRING",
     "device_reviews": "review_id BIGINT, mid STRING, reviewed_at TIMESTAMP, abusive INT",
 }

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from pathlib import Path
 
 import pytest
 
@@ -73,7 +74,10 @@ def test_searches_need_every_token_and_share_out_all_hits(spark, little_shop, ou
     set_aside = Warehouse(spark, output).open(answers.INVALID_REQUESTS).read()
     assert rows_of(set_aside, "search_id") == [(4,)]
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    temporary = set(shared.glob("*/temporary-*"))
     answer = json.loads(answers.search_sales(spark, output, DAY, "机手", 2, 3).first().answer)
+    assert set(shared.glob("*/temporary-*")) == temporary
     assert answer["total"] == 4
     assert [sale["sku_name"] for sale in answer["detail"]] == [TITLES["1"]]
     pies = [[option["value"] for option in pie["options"]] for pie in answer["stat"]]
@@ -88,6 +92,8 @@ def test_the_stored_index_answers_without_the_sale_table(spark, little_shop, out
     answer = json.loads(found.first().answer)
     assert [sale["order_detail_id"] for sale in answer["detail"]] == ["2", "3", "4", "1"]
     assert [option["value"] for option in answer["stat"][1]["options"]] == [75, 25, 0]
+    elsewhen = answers.search_sales(spark, output, DAY.replace(year=2020), "+", from_index=True)
+    assert json.loads(elsewhen.first().answer)["total"] == 0
 
 
 def test_deep_pages_into_a_best_seller_are_exact(spark, shop):
@@ -111,3 +117,8 @@ def test_learned_words_exclude_compounds_and_rare_runs(spark):
     titles = [f"{run} {n}" for run in ("小米", "手机", "小米手机", "手机壳") for n in range(3)]
     learned = words.learn_words(frame(spark, zip([*titles, "咖啡"]), "sku_name STRING"))
     assert rows_of(learned) == [("小米",), ("手机",), ("手机壳",)]
+
+
+def test_a_word_of_any_length_can_be_learned(spark):
+    titles = frame(spark, [(f"全自动滚筒洗烘一体机 {n}",) for n in range(3)], "sku_name STRING")
+    assert rows_of(words.learn_words(titles)) == [("全自动滚筒洗烘一体机",)]
