@@ -67,7 +67,9 @@ def _fold(kept: _State, subtree: _State) -> None:
                 pending.append((into.successors[symbol], successor))
 
 
-def learn_automaton(examples: Iterable[str], alphabet: str, significance: float = 0.05) -> Automaton:
+def learn_automaton(
+    examples: Iterable[str], alphabet: str, significance: float = 0.05
+) -> Automaton:
     """Merge the statistically compatible states of the examples' prefix tree, busiest first.
 
     A symbol that a state never wrote keeps a small probability and leads where the state's usual

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cartpulse.llm.arrays import offsets_of, ranges, runs, unite
+from cartpulse.llm.arrays import ranges, runs, unite
 
 # At this level every point is a node of its own.
 _BOTTOM = 8
@@ -46,7 +46,7 @@ def search_radius(min_cosine: float) -> float:
 
 
 def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The depth-first order of the points, and in that order the level where each is first a centre."""
+    """The points' depth-first order, and in that order the level where each is first a centre."""
     unit = unit_vectors(vectors)
     cosines, points = unit @ unit.T, np.arange(len(unit))
     levels, centres = np.where(points == 0, 0, _BOTTOM), [np.zeros_like(points)]
@@ -56,7 +56,8 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         uncovered = cosines[points, parents] < covering_cosine
         for point in np.flatnonzero(uncovered):
             if uncovered[point]:
-                taken = uncovered & (parents == parents[point]) & (cosines[point] >= covering_cosine)
+                is_near = cosines[point] >= covering_cosine
+                taken = uncovered & is_near & (parents == parents[point])
                 own[taken], uncovered[taken], levels[point] = point, False, level
         centres.append(own)
     order = np.lexsort(centres[::-1])
@@ -81,7 +82,9 @@ class DualTraversal:
     counts the distances that were computed.
     """
 
-    def __init__(self, vectors: np.ndarray, levels: np.ndarray, weights: np.ndarray, min_cosine: float):
+    def __init__(
+        self, vectors: np.ndarray, levels: np.ndarray, weights: np.ndarray, min_cosine: float
+    ):
         self.vectors, self.unit = rescaled(vectors), unit_vectors(vectors)
         self.min_cosine, self.radius = min_cosine, distance(min_cosine)
         self.nodes = [self._nodes(levels, weights, level) for level in range(_BOTTOM + 1)]
@@ -103,8 +106,10 @@ class DualTraversal:
         radii = np.maximum.reduceat(gaps, starts)
         return _Nodes(starts, sizes, radii, np.add.reduceat(weights, starts), children)
 
-    def _visit(self, level: int, left: np.ndarray, right: np.ndarray, undecided: np.ndarray) -> None:
-        """Settle the pairs of nodes that lie wholly within or beyond the radius, and split the rest."""
+    def _visit(
+        self, level: int, left: np.ndarray, right: np.ndarray, undecided: np.ndarray
+    ) -> None:
+        """Settle the node pairs that lie wholly within or beyond the radius, and split the rest."""
         nodes = self.nodes[level]
         gaps = distance(self.unit[nodes.starts[left]] @ self.unit[nodes.starts[right]].T)
         spread = np.add.outer(nodes.radii[left], nodes.radii[right] + _MARGIN)
@@ -119,14 +124,18 @@ class DualTraversal:
         if level < _BOTTOM:
             self._descend(level, left, right, undecided)
 
-    def _descend(self, level: int, left: np.ndarray, right: np.ndarray, undecided: np.ndarray) -> None:
+    def _descend(
+        self, level: int, left: np.ndarray, right: np.ndarray, undecided: np.ndarray
+    ) -> None:
         nodes, rows = self.nodes[level], np.flatnonzero(undecided.any(axis=1))
         counts = np.diff(nodes.children)
-        for start, size in zip(*runs(offsets_of(nodes.sizes[left[rows]])[1:] // _POINTS_PER_DESCENT)):
+        descents = np.cumsum(nodes.sizes[left[rows]]) // _POINTS_PER_DESCENT
+        for start, size in zip(*runs(descents)):
             some = rows[start : start + size]
             columns = np.flatnonzero(undecided[some].any(axis=0))
             ones, others = left[some], right[columns]
-            parents, children = np.repeat(some, counts[ones]), ranges(nodes.children[ones], counts[ones])
+            parents = np.repeat(some, counts[ones])
+            children = ranges(nodes.children[ones], counts[ones])
             partners = ranges(nodes.children[others], counts[others])
             for first in range(0, len(children), _NODES_PER_STEP):
                 part = slice(first, first + _NODES_PER_STEP)
@@ -140,7 +149,8 @@ class DualTraversal:
 
     def _link(self, nodes: _Nodes, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
         # Within one tree, every pair is also met the other way round.
-        for own, other, pairs in [(left, right, linked), (right, left, linked.T)][: 1 + self.two_trees]:
+        sides = [(left, right, linked), (right, left, linked.T)]
+        for own, other, pairs in sides if self.two_trees else sides[:1]:
             gains = pairs @ nodes.weights[other]
             own, gains = own[gains > 0], gains[gains > 0]
             points = ranges(nodes.starts[own], nodes.sizes[own])

@@ -8,6 +8,7 @@ them, and that bound sets the length of the partition's signatures.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ from cartpulse.llm.texts import plain_words, shingles, sorted_sets
 from cartpulse.operators.joins import lookup
 from cartpulse.sources.scratch import materialize
 
-# A Bloom filter keeps nearly all hopeless signature values out of the shuffle. It has at most 32 MB;
-# a benchmark too large for that lets more of them through, and the result stays the same.
+# A Bloom filter of at most 32 MB keeps nearly all hopeless signature values out of the shuffle. A
+# benchmark too large for that lets more of them through, and the result stays the same.
 _FILTER_BITS_PER_KEY = 128
 _MOST_FILTER_BITS = 2**28
 _FILTER_PROBES = 4
@@ -76,7 +77,8 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     )
     sized = items.withColumn("size", F.size("wanted")).where("size > 0")
     window = F.expr("if(size = 1, 1, shiftleft(1L, length(bin(size - 1))))")
-    return materialize(sized.withColumns({"window": window, "item": F.monotonically_increasing_id()}))
+    number = F.monotonically_increasing_id()
+    return materialize(sized.withColumns({"window": window, "item": number}))
 
 
 def _partitions(items: DataFrame, percent: int, miss_rate: float) -> list[Partition]:
@@ -102,8 +104,8 @@ def _item_keys(items: DataFrame, partitions: Sequence[Partition], bits: int) ->
                 numbers.append(own["item"].to_numpy())
                 keys.append(least)
         keys = np.concatenate(keys)
-        probes = np.column_stack([_filter_bit(keys, probe, bits) for probe in range(_FILTER_PROBES)])
-        listed = lists(probes.ravel(), np.full(len(keys), _FILTER_PROBES))
+        probes = [_filter_bit(keys, probe, bits) for probe in range(_FILTER_PROBES)]
+        listed = lists(np.column_stack(probes).ravel(), np.full(len(keys), _FILTER_PROBES))
         return [np.concatenate(numbers), keys.view(np.int64), listed]
 
     return materialize(map_texts(items, sign, "item long, key long, bits array<long>"))
@@ -120,7 +122,7 @@ def _key_filter(keys: DataFrame, bits: int) -> np.ndarray:
 def _suspects(
     texts: DataFrame, width: int, partitions: Sequence[Partition], bitmap: np.ndarray
 ) -> DataFrame:
-    """The documents with signature values that pass the filter: those `keys`, and all `shingles`."""
+    """The documents with signature values that pass the filter: those `keys` and all `shingles`."""
 
     def sign(batch: pa.RecordBatch) -> list:
         values, sizes = _shingles(batch["text"], width)
@@ -160,7 +162,8 @@ def _matches(
     probes = suspects.select(*ROW_KEY, F.explode("keys").alias("key"))
     candidates = probes.join(keys, "key").select(*ROW_KEY, "item").distinct()
     pairs = lookup(lookup(candidates, items, ["item"], "inner"), suspects, ROW_KEY, "inner")
-    counted = pairs.withColumn("found", F.size(F.array_intersect("shingles", "wanted")).cast("long"))
+    found = F.size(F.array_intersect("shingles", "wanted")).cast("long")
+    counted = pairs.withColumn("found", found)
     verified = counted.where(100 * F.col("found") >= percent * F.col("size").cast("long"))
     return verified.withColumn("containment", F.col("found") / F.col("size"))
 
@@ -181,8 +184,8 @@ def find_leaks(
     searched whole. Null ids are reported as null, a repeated row is reported once, and if either
     table has no rows there are no pairs.
     """
-    columns = "doc_id", "item_id", "containment"
-    return in_steps(docs, lambda: _matches(docs, benchmark, percent, width, miss_rate).select(*columns))
+    matches = partial(_matches, docs, benchmark, percent, width, miss_rate)
+    return in_steps(docs, lambda: matches().select("doc_id", "item_id", "containment"))
 
 
 def drop_leaks(
@@ -193,8 +196,7 @@ def drop_leaks(
     miss_rate: float = 1e-6,
 ) -> DataFrame:
     """The rows, with all their columns, in whose own text `find_leaks` finds no item."""
-    leaky = in_steps(
-        docs, lambda: _matches(docs, benchmark, percent, width, miss_rate).select(*ROW_KEY).distinct()
-    )
+    matches = partial(_matches, docs, benchmark, percent, width, miss_rate)
+    leaky = in_steps(docs, lambda: matches().select(*ROW_KEY).distinct())
     own = row_key(docs)
     return docs.join(leaky, [own[name] == leaky[name] for name in ROW_KEY], "left_anti")

@@ -1,8 +1,8 @@
 """Exact near-duplicate detection among embeddings, by cover trees.
 
 Spark holds the top level of each label's tree. Vectors go to the cell of their nearest pivot, and
-pairs of cells whose covering radii keep them apart are dropped before any vector moves. Each cell is
-cut into tiles of bounded size, each tile gets a cover tree, and every remaining pair of tiles is one
+pairs of cells whose covering radii keep them apart are dropped before any vector moves. Cells are
+cut into tiles of bounded size, each tile gets a cover tree, and each remaining pair of tiles is one
 dual traversal. Links are counted and reduced to a spanning forest there, so they are never listed.
 
 Like any exact method, this nears quadratic time for vectors spread evenly in many dimensions.
@@ -38,7 +38,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _distinct_points(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """One `point` per label and vector, with the `space` of those it is compared to, in `shards`."""
+    """One `point` per label and vector, with the `space` of its rivals, which has `shards`."""
     points = vectors.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     )
@@ -108,7 +108,9 @@ def _links(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
     tiled = lookup(placed, cells, ["space", "cell"]).withColumn(
         "tile", F.pmod(F.hash("point"), "tiles") * _MOST_PIVOTS + F.col("cell")
     )
-    trees = map_groups(tiled, ["space", "tile"], _plant, f"{schema}, tile long, place int, level int")
+    trees = map_groups(
+        tiled, ["space", "tile"], _plant, f"{schema}, tile long, place int, level int"
+    )
 
     others = F.transform(
         F.sequence(F.lit(0), F.col("other_tiles") - 1),
@@ -117,8 +119,12 @@ def _links(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
     paired = lookup(trees, close, ["space", "cell"], "inner").select(
         *trees.columns, F.explode(others).alias("pair")
     )
-    traverse = partial(_traverse, min_cosine=min_cosine)
-    return map_groups(paired, ["space", "pair"], traverse, "point long, src long, dst long, links long")
+    return map_groups(
+        paired,
+        ["space", "pair"],
+        partial(_traverse, min_cosine=min_cosine),
+        "point long, src long, dst long, links long",
+    )
 
 
 def embedding_duplicates(
@@ -139,7 +145,8 @@ def embedding_duplicates(
     )
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = finite & F.exists("embedding", lambda value: value != 0)
-    usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction).eqNullSafe(True)
+    is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+    usable = (is_named & has_direction).eqNullSafe(True)
 
     def group() -> DataFrame:
         points = _distinct_points(rows.where(usable), tile_size)

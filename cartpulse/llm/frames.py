@@ -13,6 +13,7 @@ from cartpulse.llm.texts import slices
 from cartpulse.operators.graphs import connected_components
 from cartpulse.operators.joins import lookup
 from cartpulse.session import using_settings
+from cartpulse.sources.files import stored_bytes
 from cartpulse.sources.scratch import materialize_outcome
 
 ROW_KEY = ["row_id", "row_hash"]
@@ -24,9 +25,9 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`. A table too small to be split over all cores is dealt out."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = stored_bytes(docs) < cores * _SMALLEST_SPLIT_BYTES
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else texts
+    return texts.repartition(cores) if is_small else texts
 
 
 def row_key(docs: DataFrame) -> dict[str, Column]:
@@ -55,7 +56,7 @@ def _table_maker(schema: str) -> Callable[[Sequence], pa.Table]:
 def map_slices(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
-    """Run a generator over each partition, cut by the size of `text`. It yields lists of columns."""
+    """Run a generator of lists of columns over each partition, cut by the size of `text`."""
     table = _table_maker(schema)
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

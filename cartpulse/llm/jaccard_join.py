@@ -51,6 +51,11 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_texts(texts, fingerprint, "doc_id long, shingles array<long>")
 
 
+def _holders(postings: DataFrame, holder: str) -> DataFrame:
+    """Each shingle's `first` holder and the number `n` of all."""
+    return postings.groupBy("shingle").agg(F.min(holder).alias("first"), F.count("*").alias("n"))
+
+
 def _private_counts(sets: DataFrame) -> DataFrame:
     """Per document, a lower bound on its shingles that no other row has.
 
@@ -58,8 +63,8 @@ def _private_counts(sets: DataFrame) -> DataFrame:
     partner, at half the shuffle. Where they are not, the document just takes the longer way.
     """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle")).where("shingle >= 0")
-    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    private = _holders(postings, "doc_id").where("n = 1")
+    return private.groupBy("first").count().toDF("doc_id", "private")
 
 
 def _suspects(profiles: DataFrame, private: DataFrame, percent: int) -> DataFrame:
@@ -83,7 +88,7 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
     can only be the larger of a pair.
     """
     postings = sets.select("member", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("member").alias("block"), F.count("*").alias("n"))
+    holders = _holders(postings, "member").withColumnRenamed("first", "block")
     shared = lookup(postings, holders.where("n > 1"), ["shingle"], "inner")
     from_commonest = Window.partitionBy("member").orderBy(F.desc("n"), F.desc("block"))
     ranks = shared.groupBy("member", "n", "block").count()
@@ -265,4 +270,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     if (most_rows or 1) == 1:
         return kept
     first = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), "text")).alias("row")
-    return kept.union(rows_of(leaders.where("count > 1")).groupBy("doc_id").agg(first).select("row.*"))
+    firsts = rows_of(leaders.where("count > 1")).groupBy("doc_id").agg(first)
+    return kept.union(firsts.select("row.*"))

@@ -47,7 +47,7 @@ def _own_faults(node: Column) -> Column:
     absent = F.array_except(
         _get(schema, "$.required", "array<string>"), F.map_keys(_get(value, "$", _FIELDS))
     )
-    required = F.transform(absent, lambda name: F.concat(F.lit("required "), path, F.lit("."), name))
+    required = F.transform(absent, lambda name: F.format_string("required %s.%s", path, name))
     return F.array_compact(F.concat(F.array(*faults), F.coalesce(required, F.array())))
 
 
@@ -60,7 +60,8 @@ def _children(node: Column) -> Column:
         return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], rule)
 
     def item(element: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, index), element, _get(schema, "$.items", "variant"))
+        rule = _get(schema, "$.items", "variant")
+        return _node(F.format_string("%s[%d]", path, index), element, rule)
 
     fields = F.transform(F.map_entries(_get(value, "$", _FIELDS)), field)
     items = F.transform(_get(value, "$", "array<variant>"), item)
@@ -78,7 +79,8 @@ def schema_faults(value: Column, schema: Column) -> Column:
 
     def descend(walk: Column, _: Column) -> Column:
         found = F.flatten(F.transform(walk["nodes"], _own_faults))
-        return state(F.flatten(F.transform(walk["nodes"], _children)), F.concat(walk["faults"], found))
+        below = F.flatten(F.transform(walk["nodes"], _children))
+        return state(below, F.concat(walk["faults"], found))
 
     most_levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
     start = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))

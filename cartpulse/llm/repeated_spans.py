@@ -58,7 +58,7 @@ def _listed_spans(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, ...]:
 def _segments(batch: pa.RecordBatch, window: int) -> list:
     words, anchor_words = split_words(batch["text"]), window // 3 + 1
     grams = gram_hashes(words.hashes(), anchor_words)
-    # With the position in the low bits, a minimum tells where it lies, and the first of equals wins.
+    # With the position in the low bits, a minimum tells where it lies and the first of equals wins.
     ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
     windows = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
     anchors = sliding(ranked, window - anchor_words + 1, np.minimum)[windows] & 0xFFFFFFFF
@@ -144,9 +144,11 @@ def _parse_block(block: pa.Table, window: int) -> list:
     factors = [block.filter(block["quote"].is_null()).select(names)]
     quoted = block.filter(block["quote"].is_valid())
     if len(quoted):
-        segments, starts, lengths = long_factors(split_words(quoted["quote"].combine_chunks()), window)
+        words = split_words(quoted["quote"].combine_chunks())
+        segments, starts, lengths = long_factors(words, window)
         *key, first, _ = quoted.select(names).take(segments).columns
-        factors.append(pa.table([*key, first.to_numpy() + starts, lengths], schema=factors[0].schema))
+        columns = [*key, first.to_numpy() + starts, lengths]
+        factors.append(pa.table(columns, schema=factors[0].schema))
     return pa.concat_tables(factors).columns
 
 

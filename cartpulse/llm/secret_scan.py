@@ -129,7 +129,8 @@ def learn_formats(
         values = values.union(labelled.select("kind", "value").where("kind IS NOT NULL"))
     value = F.col("value")
     has_format = (F.col("kind") == ORDINARY) | ~value.rlike(rf"^({_WORD.pattern})\z")
-    usable = values.where(value.rlike(rf"^[A-Za-z0-9+/_.=-]{{1,{max_example_length}}}\z") & has_format)
+    is_readable = value.rlike(rf"^[A-Za-z0-9+/_.=-]{{1,{max_example_length}}}\z")
+    usable = values.where(is_readable & has_format)
     drawn = usable.distinct().withColumn("draw", F.xxhash64("value"))
     chosen = first_rows(drawn, ["kind"], ["draw", "value"], max_examples)
     kinds = {
@@ -168,6 +169,7 @@ def redaction(text: Column | str, formats: SecretFormats, mask: str = "[REDACTED
             done = max(done, end)
         return "".join([*parts, whole[done:]]) if parts else None
 
-    return text_function(
-        lambda texts: pa.array([redact(*found) for found in _all_spans(texts)], pa.string()), "string"
-    )(text)
+    def redact_all(texts: pa.Array) -> pa.Array:
+        return pa.array([redact(*found) for found in _all_spans(texts)], pa.string())
+
+    return text_function(redact_all, "string")(text)

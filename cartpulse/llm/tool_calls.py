@@ -41,6 +41,22 @@ def _layers(calls: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(calls)), unplaced, peel)
 
 
+def _calls(messages: DataFrame) -> DataFrame:
+    """One row per call with its `layer`. Those that are `cyclic` come after all others."""
+    listed = F.col("tool_calls")
+
+    def placed(call: Column, layer: Column) -> Column:
+        needs = F.array_compact(F.coalesce(call["depends_on"], F.array()))
+        return (
+            call.withField("depends_on", F.sort_array(F.array_distinct(needs)))
+            .withField("cyclic", layer.isNull())
+            .withField("layer", F.coalesce(layer, F.size(listed) + 1))
+        )
+
+    layered = F.array_compact(F.zip_with(listed, _layers(listed), placed))
+    return messages.select("conv_id", "turn", F.inline(layered))
+
+
 def _named(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
@@ -50,7 +66,7 @@ def _canonical(**fields: ColumnOrName) -> Column:
 
 
 def _entries(rows: DataFrame, kind: int, json: Column, problems: Column) -> DataFrame:
-    """Entries for rows that have a `turn`, a `layer` and the `id` of the call that they belong to."""
+    """Entries for rows with a `turn`, a `layer` and the `id` of the call that they belong to."""
     told = F.transform(problems, lambda problem: F.concat_ws(": ", "id", problem))
     entry = F.struct(
         "turn", "layer", "id", F.lit(kind).alias("kind"), json.alias("json"), told.alias("problems")
@@ -83,20 +99,22 @@ def _call_entries(calls: DataFrame, tools: DataFrame) -> DataFrame:
         id="id",
         name="name",
         arguments=F.coalesce("value", F.col("arguments").cast("variant")),
-        depends_on=F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array())))),
+        depends_on="depends_on",
     )
     return _entries(parsed, _CALL, json, F.concat(problems, faults))
 
 
 def _result_entries(results: DataFrame, firsts: DataFrame) -> DataFrame:
-    linked = lookup(results.withColumnRenamed("turn", "sent"), firsts.hint("shuffle_hash"), _CALL_KEY)
+    sent = results.withColumnRenamed("turn", "sent")
+    linked = lookup(sent, firsts.hint("shuffle_hash"), _CALL_KEY)
     problems = _named(
         orphan_result=F.col("calls").isNull(), result_before_call=F.col("sent") < F.col("turn")
     )
     placed = linked.withColumns(
         {"turn": F.coalesce("turn", "sent"), "layer": F.coalesce("layer", F.lit(0))}
     )
-    return _entries(placed, _RESULT, _canonical(role=F.lit("tool"), id="id", content="text"), problems)
+    json = _canonical(role=F.lit("tool"), id="id", content="text")
+    return _entries(placed, _RESULT, json, problems)
 
 
 def _link_notes(results: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -112,7 +130,7 @@ def _link_notes(results: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _dependency_notes(calls: DataFrame, firsts: DataFrame) -> DataFrame:
-    needs = calls.select(*_CALL_KEY, "turn", "layer", F.explode(F.array_compact("depends_on")).alias("need"))
+    needs = calls.select(*_CALL_KEY, "turn", "layer", F.explode("depends_on").alias("need"))
     made = firsts.select("conv_id", F.col("id").alias("need"), F.col("turn").alias("made"))
     problems = _named(
         unknown_dependency=F.col("made").isNull(), later_dependency=F.col("made") > F.col("turn")
@@ -148,13 +166,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
     """Pair tool calls with their results, check and order them, and write each chat as JSON.
 
     `messages` has the columns of `MESSAGES`; one with a `tool_call_id` or the role "tool" is a
-    result. `tools` has a `name` and its `parameters` as a JSON Schema. Returns one row per `conv_id`
-    and `part` of `turns_per_part` turns, so that no conversation is ever gathered whole: the counts
+    result. `tools` has a `name` and its `parameters` as a JSON Schema. Returns one row per
+    `conv_id` and `part` of `turns_per_part` turns, so that no conversation is ever gathered whole:
     `n_messages`, `n_calls` and `n_results`, its `problems`, `valid` if there are none, and `json`.
 
-    In the JSON a message is followed by its calls, each after those that it depends on and otherwise
-    by id, and each call by its result, whenever that arrived. Keys are sorted, numbers are in
-    shortest form, and there is no white space and no null field. Faulty entries stay and are named.
+    In the JSON a message is followed by its calls, each after those that it depends on and else by
+    id, and each call by its result, whenever that arrived. Keys are sorted, decimals lose trailing
+    zeros, and there is no white space and no null field. Faulty entries stay and are named.
 
     Repeated rows count once, and different messages of one turn are ordered by content. A result
     belongs to the first call with its id, and a null id links with nothing. Null arguments mean
@@ -164,18 +182,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
     """
     rows = messages.select("conv_id", "turn", "role", "text", "tool_call_id", "tool_calls")
     is_result = F.col("tool_call_id").isNotNull() | F.col("role").eqNullSafe("tool")
-    results = rows.where(is_result).select("conv_id", "turn", F.col("tool_call_id").alias("id"), "text")
+    results = rows.where(is_result).withColumnRenamed("tool_call_id", "id")
     spoken = rows.where(~is_result).withColumns({"layer": F.lit(0), "id": F.col("tool_call_id")})
-
-    listed = F.col("tool_calls")
-    layered = F.zip_with(
-        listed,
-        _layers(listed),
-        lambda call, layer: call.withField("cyclic", layer.isNull()).withField(
-            "layer", F.coalesce(layer, F.size(listed) + 1)
-        ),
-    )
-    calls = rows.select("conv_id", "turn", F.inline(F.array_compact(layered)))
+    calls = _calls(rows)
     firsts = calls.groupBy(*_CALL_KEY).agg(
         F.min(F.struct("turn", "layer")).alias("first"),
         F.count_distinct(F.xxhash64("turn", "name", "arguments", "depends_on")).alias("calls"),

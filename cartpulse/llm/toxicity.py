@@ -44,6 +44,8 @@ _ITERATIONS = 600
 _EXTRAS = 2
 _TYPICAL_WORDS = 300
 
+_SPARSE_ROW = "columns array<int>, values array<double>"
+
 
 class Sparse(NamedTuple):
     """A matrix of `height` rows, as its non-zero entries in order of row."""
@@ -129,7 +131,8 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> pa.Arr
     def document_counts(batch: pa.RecordBatch) -> list:
         counts, terms, _ = _count_terms(batch["text"], None)
         of_toxic = counts.columns[batch["label"].to_numpy()[counts.rows] == 1]
-        return [terms, *(np.bincount(own, minlength=len(terms)) for own in (counts.columns, of_toxic))]
+        tallies = (np.bincount(found, minlength=len(terms)) for found in (counts.columns, of_toxic))
+        return [terms, *tallies]
 
     counted = map_texts(examples, document_counts, "term string, n long, toxic long")
     totals = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
@@ -138,10 +141,18 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> pa.Arr
     return frequent.orderBy(excess.desc(), "term").limit(most).toArrow()["term"].combine_chunks()
 
 
+def _example_features(examples: DataFrame, terms: pa.Array) -> pa.Table:
+    def features(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], batch["label"], *_features(batch["text"], terms).as_lists()]
+
+    table = map_texts(examples, features, f"doc_id long, label int, {_SPARSE_ROW}").toArrow()
+    return table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+
+
 def _swap_effects(
     examples: DataFrame, terms: pa.Array, groups: Sequence[Sequence[str]], most: int
 ) -> pa.Table:
-    """How the features of sentences change when each identity term gives way to one of its group."""
+    """How the features of sentences change when identity terms are swapped within their groups."""
     places = {term: (group, place) for group in groups for place, term in enumerate(group)}
     mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, places))})\b")
 
@@ -171,7 +182,7 @@ def _swap_effects(
         "text", F.xxhash64("doc_id", "text").alias("draw")
     )
     chosen = drawn.orderBy("draw").limit(most)
-    return map_texts(chosen, effects, "columns array<int>, values array<double>").toArrow()
+    return map_texts(chosen, effects, _SPARSE_ROW).toArrow()
 
 
 def _minimise(
@@ -215,7 +226,7 @@ def fit_toxicity(
     Null ids and other labels are ignored. Of rows with one id, the least text is the example, and
     contradicting labels both count. Without any example, every text scores next to 0.
     """
-    drawn = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
+    drawn = binary_labels(labels, "toxic").sort(F.xxhash64("doc_id"), "label").limit(max_examples)
     labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
@@ -224,13 +235,8 @@ def fit_toxicity(
         if toxic_share is None:
             return ToxicityModel(pa.array([], pa.string()), np.array([-20.0, 0.0]))
         terms = _telling_terms(examples, toxic_share, max_terms)
-        table = map_texts(
-            examples,
-            lambda rows: [rows["doc_id"], rows["label"], *_features(rows["text"], terms).as_lists()],
-            "doc_id long, label int, columns array<int>, values array<double>",
-        ).toArrow()
+        table = _example_features(examples, terms)
         swaps = Sparse.of(_swap_effects(examples, terms, identity_terms, max_examples))
-    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     width = len(terms) + _EXTRAS
     weights = _minimise(Sparse.of(table), table["label"].to_numpy(), swaps, fairness, width)
     counts = weights[: len(terms)] > 0

@@ -27,7 +27,8 @@ def labelled(spark, rows):
 @pytest.mark.parametrize("query, column, folds, fold, threshold", CLASSIFIERS)
 def test_held_out_documents_are_classified_well(spark, query, column, folds, fold, threshold):
     data_dir = sample_dir("sf0.1")
-    rows = query(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id", "left").collect()
+    labels = read_table(spark, data_dir, "labels")
+    rows = query(spark, data_dir).join(labels, "doc_id", "left").collect()
     assert len(rows) == read_table(spark, data_dir, "documents").count()
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold)
@@ -45,7 +46,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path, query, column, folds,
     flipped = F.when(held_out, 1 - F.col(column)).otherwise(F.col(column))
     labels = read_table(spark, data_dir, "labels").withColumn(column, flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    before, after = (rows_of(query(spark, path), "doc_id", "score") for path in (data_dir, tmp_path))
+    before, after = (rows_of(query(spark, one), "doc_id", "score") for one in (data_dir, tmp_path))
     assert dict(after) == pytest.approx(dict(before))
 
 
@@ -58,7 +59,8 @@ def test_odd_rows_and_labels(spark, fit):
     docs, labels = labelled(spark, rows + [(n, text, None) for n, text in enumerate(odd, 100)])
     scored = docs.select("text", fit(docs, labels).score("text")).collect()
     scores = dict(scored)
-    assert len(scored) == docs.count() and all(0 <= score == scores[text] <= 1 for text, score in scored)
+    assert len(scored) == docs.count()
+    assert all(0 <= score == scores[text] <= 1 for text, score in scored)
     assert scores[None] == scores[""]
     assert [round(scores[text]) for text in texts] == [0, 1] * 30
 
@@ -93,7 +95,8 @@ def test_cached_factors_give_the_textbook_posterior():
         covariance = 0.75 * covariance + 0.25 * (3 * own[0] + 5 * own[1]) / 8
         gaps = probes - rows.mean(axis=0)
         distances = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
-        densities.append((len(rows) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
+        density = np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
+        densities.append((len(rows) + 1) * density)
     assert model.probability(probes) == pytest.approx(densities[1] / sum(densities))
 
 
@@ -105,7 +108,7 @@ def test_filtering_keeps_good_rows_whole(spark):
 
 
 def test_the_swap_penalty_clears_neutral_mentions_and_keeps_abuse(spark):
-    # Made up for the test: labels that are biased, since only the abusive sentences name two groups.
+    # Made up for the test: biased examples, in which two groups are named only by abuse.
     rng, targeted, others = random.Random(0), ["muslim", "gay"], ["christian", "hindu", "straight"]
     rows = []
     for n in range(600):

@@ -48,11 +48,13 @@ def test_items_of_all_sizes_are_found_whole_cut_short_and_torn_apart(spark, perc
     items = list(enumerate(map(" ".join, items)))
     expected = list(by_all_pairs(rows, items, percent))
     assert 150 < len(expected) < 350
-    assert_same(rows_of(find_leaks(documents(spark, rows), benchmark(spark, items), percent)), expected)
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), percent)
+    assert_same(rows_of(found), expected)
 
 
 def test_odd_rows_on_both_sides(spark):
-    item, clean = "Quelle est la capitale de l'État du Texas, et pourquoi donc ce choix?", "a b c d e f"
+    item = "Quelle est la capitale de l'État du Texas, et pourquoi donc ce choix?"
+    clean = "a b c d e f"
     items = [(1, item), (1, item), (None, item), (2, "a b c"), *enumerate(AWKWARD_TEXTS[:5], 3)]
     long = " ".join(prose("long", 300_000))
     leaky = [(1, f"«{item.upper()}»"), (2, f"{long} {item}"), (None, item), (3, item), (3, item)]
@@ -67,7 +69,8 @@ def test_odd_rows_on_both_sides(spark):
 def test_no_documents_or_no_items(spark):
     rows = [(1, "one two three four five")]
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).isEmpty()
-    assert rows_of(drop_leaks(documents(spark, rows), benchmark(spark, [])), "doc_id", "text") == rows
+    kept = drop_leaks(documents(spark, rows), benchmark(spark, []))
+    assert rows_of(kept, "doc_id", "text") == rows
 
 
 def test_the_sample_matches_its_definition(spark):

@@ -18,7 +18,8 @@ def clean_texts():
     good = sample_table("documents").merge(sample_table("labels").query("quality == 1"))
     items = sample_table("benchmark").text
     plain = (text for text in good.text if len(text) > 3000 and "=" not in text)
-    return list({text[:9]: text for text in plain if not any(item in text for item in items)}.values())
+    unleaked = (text for text in plain if not any(item in text for item in items))
+    return list({text[:9]: text for text in unleaked}.values())
 
 
 def test_each_stage_acts_on_its_planted_case_alone(spark):
@@ -35,7 +36,8 @@ def test_each_stage_acts_on_its_planted_case_alone(spark):
     assert kept == [[1, 3, 4, 5, 6, 7], [1, 5, 6, 7], [1, 6, 7], [1, 6, 7]]
     expected = [texts[0], f"{texts[2]} password=[REDACTED]", texts[3]]
     assert rows_of(docs, "text", "n_chars") == sorted((text, len(text)) for text in expected)
-    assert rows_of(STAGES[-1][1](spark, docs, sample_dir()).where("start = 0"), "doc_id") == [(1,), (6,), (7,)]
+    _, pack = STAGES[-1]
+    assert set(rows_of(pack(spark, docs, sample_dir()), "doc_id")) == {(1,), (6,), (7,)}
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark):
@@ -43,7 +45,7 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark):
     rows = [(None, texts[0]), (1, texts[1]), (1, texts[1]), (2, "\n".join(texts[2:]))]
     odd = documents(spark, [*rows, (None, None), *enumerate(AWKWARD_TEXTS, 10)])
     for name, stage in STAGES:
-        ids = {doc_id for doc_id, in rows_of(materialize(stage(spark, odd, sample_dir())), "doc_id")}
+        ids = {row.doc_id for row in materialize(stage(spark, odd, sample_dir())).collect()}
         assert {None, 1, 2} <= ids, name
         assert materialize(stage(spark, odd.limit(0), sample_dir())).isEmpty(), name
 

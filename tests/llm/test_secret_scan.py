@@ -16,7 +16,8 @@ from tests.llm.support import AWKWARD_TEXTS, documents, prose, sample_dir
 from tests.support import frame, rows_of
 
 HEX = "0123456789abcdef"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)({KEYWORD})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def made_up(seed, alphabet, length):
@@ -28,7 +29,7 @@ def by_the_rules(text):
     found += [(match.start(), 1, match.end(), 20) for match in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(match.start(), 2, match.end(), 24) for match in re.finditer("[0-9a-f]+", text)]
     kinds = "assign", "access", "hex"
-    return [(kinds[kind], start, end) for start, kind, end, least in sorted(found) if end - start >= least]
+    return [(kinds[kind], at, end) for at, kind, end, least in sorted(found) if end - at >= least]
 
 
 def spans_by_id(docs, formats):
@@ -71,11 +72,15 @@ def test_learned_formats_find_bare_credentials_and_spare_long_words(spark):
         for n in range(300)
     ]
     known = [("vendor", f"vk_live_{made_up(n, mixed, 24)}") for n in range(200)]
-    labelled = frame(spark, [*known, (None, "x1"), ("vendor", None), ("vendor", "é")], "kind string, value string")
-    formats = learn_formats(documents(spark, [*corpus, (300, "secret=correcthorsebattery")]), labelled)
-
-    secrets = [made_up(900, HEX, 20), f"ASIA{made_up(901, capitals, 16)}", f"vk_test_{made_up(902, mixed, 24)}"]
-    words = ["internationalisation", "Donaudampfschifffahrt", "state-of-the-art-result", "UNCHARACTERISTICALLY"]
+    known += [(None, "x1"), ("vendor", None), ("vendor", "é")]
+    corpus.append((300, "secret=correcthorsebattery"))
+    labelled = frame(spark, known, "kind string, value string")
+    formats = learn_formats(documents(spark, corpus), labelled)
+
+    secrets = [made_up(900, HEX, 20), f"ASIA{made_up(901, capitals, 16)}"]
+    secrets.append(f"vk_test_{made_up(902, mixed, 24)}")
+    words = ["internationalisation", "Donaudampfschifffahrt", "UNCHARACTERISTICALLY"]
+    words.append("state-of-the-art-result")
     docs = documents(spark, enumerate(f"see {token}." for token in secrets + words))
     expected = [[("format", 4, 4 + len(secret))] for secret in secrets] + [[] for _ in words]
     assert spans_by_id(docs, formats) == dict(enumerate(expected))

@@ -111,7 +111,8 @@ def test_plans_cut_little_and_only_to_save_padding():
 
 
 def test_the_sample_is_packed_whole_with_little_padding(spark):
-    encode, pieces = library_encoder(PACKING_TOKENIZER), packed_pieces(spark, sample_dir()).collect()
+    encode = library_encoder(PACKING_TOKENIZER)
+    pieces = packed_pieces(spark, sample_dir()).collect()
     ids = {n: np.array([*encode(text), 0], "<u4") for n, text in sample_texts().items()}
     for piece in pieces:
         own = ids[piece.doc_id]

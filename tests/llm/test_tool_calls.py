@@ -1,4 +1,4 @@
-"""Linking tool calls, and checking JSON against schemas. All chat turns are made up for the test."""
+"""Linking tool calls, and checking JSON against schemas. All chats are made up for the test."""
 
 import json
 import random
@@ -54,7 +54,11 @@ def test_values_are_checked_at_every_depth(spark):
         '{"city": "[1, 2, 3]", "days": null}': [],
         '{"days": 1.5}': ["required $.city", "type $.days"],
         '{"city": null, "days": "3"}': ["type $.city", "type $.days"],
-        '{"city": "é", "days": 8, "a.b": 1}': ["maximum $.days", "minLength $.city", "unexpected $.a.b"],
+        '{"city": "é", "days": 8, "a.b": 1}': [
+            "maximum $.days",
+            "minLength $.city",
+            "unexpected $.a.b",
+        ],
         '{"city": "Oslo", "stops": [{}, {"by": "3"}, {"by": null}]}': [
             "enum $.stops[1].by",
             "enum $.stops[2].by",
