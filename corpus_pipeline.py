@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct `n_chars`. Rows without one, null texts too, stay as they are."""
+    """Mask every secret and correct `n_chars`. Other rows, null texts too, stay as they are."""
     masked = redaction("text", learn_formats(docs))
     changes = {"text": masked, "n_chars": F.length(masked)}
     return docs.withColumns(
@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of a data folder through all stages, and keep only the last one's table."""
+    """Take a data folder's documents through all stages, and keep only the last one's table."""
 
     def all_stages() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
