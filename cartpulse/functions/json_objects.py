@@ -99,6 +99,7 @@ def with_number_field(text: ColumnOrName, names: Column, name: str, number: Colu
         return is_last & (names[index] != name)
 
     clashes = F.size(F.array_union(names, F.array(F.lit(name)))) <= F.size(names)
-    kept = F.when(clashes, F.filter(_members(listing), stays)).when(F.size(names) > 0, F.array(listing))
-    fields = F.concat_ws(",", kept, F.lit(f'"{name}":'))
-    return F.when(names.isNotNull(), F.concat(F.lit("{"), fields, number.cast("string"), F.lit("}")))
+    all_fields = F.when(F.size(names) > 0, F.array(listing))
+    kept = F.when(clashes, F.filter(_members(listing), stays)).otherwise(all_fields)
+    fields = F.concat(F.concat_ws(",", kept, F.lit(f'"{name}":')), number.cast("string"))
+    return F.when(names.isNotNull(), F.concat(F.lit("{"), fields, F.lit("}")))

@@ -111,7 +111,8 @@ def core_numbers(edges: DataFrame, min_core: int) -> DataFrame:
         if size < (1 - _SPENT_SHARE) * linked:
             links, linked = materialize(_among(links, nodes)), size
         alive = nodes.where(in_core)
-        stirred = (_send(links, nodes.where("changed")) if step else alive).select("node").distinct()
+        told = _send(links, nodes.where("changed")) if step else alive
+        stirred = told.select("node").distinct()
         fresh = _h_index(_send(matching(links, stirred.toDF("dst")), alive)).toDF("node", "fresh")
         estimated = alive.join(stirred.join(fresh, "node", "left").fillna(0), "node", "left")
         core = F.least("core", "fresh")
@@ -221,16 +222,14 @@ def propagate_labels(edges: DataFrame, own_weight: int) -> DataFrame:
         own_vote = F.when(F.col("label") == F.col("node"), own_weight).otherwise(0)
         against = (-F.sum("weight") - own_vote).alias("against")
         votes = _send(links, voters).groupBy("node", "label").agg(against)
-        alone = F.struct(F.lit(-own_weight).cast("long").alias("against"), F.col("node").alias("label"))
+        alone = F.expr(f"named_struct('against', {-own_weight}L, 'label', node)")
         winner = F.least(F.min(F.struct("against", "label")), alone)
         return votes.groupBy("node").agg(winner["label"].alias("label"))
 
     forward, checksum = materialize(edges), None
     labels = forward.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
     while True:
-        before = checksum
-        labels, checksum = materialize_measuring(
-            adopt(_reversed(forward), adopt(forward, labels)), F.bit_xor(F.xxhash64("node", "label"))
-        )
+        before, adopted = checksum, adopt(_reversed(forward), adopt(forward, labels))
+        labels, checksum = materialize_measuring(adopted, F.bit_xor(F.xxhash64("node", "label")))
         if checksum == before:
             return labels.unionByName(adopt(forward, labels))

@@ -70,7 +70,8 @@ def _proposals(members: DataFrame, circles_per_group: int, size: int) -> DataFra
             np.fill_diagonal(similarity, -np.inf)
             wanted = (similarity > bars[rows, None]) & (is_new[rows, None] | is_new[rows])
             crowded = np.flatnonzero(wanted.sum(axis=1) > size)
-            wanted[crowded[:, None], np.argsort(-similarity[crowded], kind="stable")[:, size:]] = False
+            surplus = np.argsort(-similarity[crowded], kind="stable")[:, size:]
+            wanted[crowded[:, None], surplus] = False
             one, other = np.nonzero(wanted)
             found.append((codes[rows[one]], codes[rows[other]], similarity[one, other]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["src", "dst", "similarity"])
@@ -89,16 +90,16 @@ def _tiles(coded: DataFrame) -> DataFrame:
 def _circles(lists: DataFrame, coded: DataFrame, step: int, size: int) -> DataFrame:
     """Around each node: its list, and the closest of the nodes that list it, if any is new."""
     is_new = (F.col("step") == step).alias("is_new")
-    listing = top_k(lists, ["dst"], [F.desc("similarity"), "src"], size).select("dst", "src", is_new)
+    listing = top_k(lists, ["dst"], [F.desc("similarity"), "src"], size)
     around = lists.select(F.col("src").alias("circle"), F.col("dst").alias("code"), is_new)
-    circles = around.union(listing).groupBy("circle").agg(
+    circles = around.union(listing.select("dst", "src", is_new)).groupBy("circle").agg(
         F.collect_set("code").alias("all"),
         F.collect_set(F.when(F.col("is_new"), F.col("code"))).alias("new"),
     )
-    members = circles.where(F.size("new") > 0).select("circle", "new", F.explode("all").alias("code"))
+    members = circles.where(F.size("new") > 0).withColumn("code", F.explode("all"))
     bars = lists.where(F.col("position") == size).selectExpr("src AS code", "similarity AS bar")
     known = coded.select("code", "vector").join(bars, "code", "left").fillna(-2.0, "bar")
-    flagged = members.select("circle", "code", F.array_contains("new", F.col("code")).alias("is_new"))
+    flagged = members.selectExpr("circle", "code", "array_contains(new, code) AS is_new")
     return lookup(flagged, known, ["code"])
 
 

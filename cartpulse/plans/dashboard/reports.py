@@ -68,7 +68,7 @@ def hourly_series(
 
 def _first_appearances(warehouse: Warehouse, days: Days) -> DataFrame:
     """A `value` of 1 for the metric "new_mid" on each device's very first active day."""
-    first_days = warehouse.open(FIRST_DAYS).read(days).select(F.col("log_date").alias("report_date"))
+    first_days = warehouse.open(FIRST_DAYS).read(days).selectExpr("log_date AS report_date")
     return first_days.withColumns({"metric_id": F.lit("new_mid"), "value": F.lit(1)})
 
 

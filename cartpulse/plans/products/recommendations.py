@@ -50,8 +50,8 @@ def _best_of_tiles(
         scores[users.get_indexer(had["user"]), items.get_indexer(had["item"])] = -np.inf
         best = np.argsort(-scores, kind="stable")[:, :count]
         one, other = np.arange(len(users)).repeat(best.shape[1]), best.ravel()
-        found = pd.DataFrame({"user": users[one], "item": items[other], "score": scores[one, other]})
-        return found[found["score"] > -np.inf]
+        found = {"user": users[one], "item": items[other], "score": scores[one, other]}
+        return pd.DataFrame(found)[found["score"] > -np.inf]
 
     crowd = bucket("user", tile_size)
     offered = lookup(visits.select(crowd.alias("crowd"), "tile").distinct(), products, ["tile"])
@@ -70,7 +70,8 @@ def recommend(owned: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataF
         return conform(buyers, _LISTS)
     prior = (POPULARITY_WEIGHT * F.count("*") / buyer_count).alias("prior")
     catalogue = numbered(owned.groupBy("itemid").agg(prior), F.desc("prior"), "itemid")
-    catalogue = catalogue.toDF("itemid", "prior", "item").withColumn("tile", bucket("item", tile_size))
+    tile = bucket("item", tile_size)
+    catalogue = catalogue.withColumnRenamed("position", "item").withColumn("tile", tile)
     coded = lookup(lookup(owned, buyers, ["uid"]), catalogue, ["itemid"])
     owned = materialize(coded.select("user", "item", "tile"))
 

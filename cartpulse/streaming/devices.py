@@ -119,7 +119,9 @@ def new_device_stream(
     return deployment.warehouse.open(DEVICES).read().drop("revision")
 
 
-def _visits_within(visits: KeyedTable, ranges: Sequence[tuple[int, int]], scope: Scope) -> DataFrame:
+def _visits_within(
+    visits: KeyedTable, ranges: Sequence[tuple[int, int]], scope: Scope
+) -> DataFrame:
     """At least the stored visits that overlap some ranges of time.
 
     Parquet statistics skip the days in between, but for visits that reach back that far. Ranges are

@@ -84,7 +84,8 @@ def start_hourly_amounts(deployment: Deployment) -> StreamingQuery:
         ledger.upsert(entries.withColumn("revision", F.lit(batch_id)))
 
         def in_hours(stored: DataFrame) -> DataFrame:
-            return matching(stored.where(F.col("create_hour").isin(hours)), entries.select(HOUR_KEY))
+            near = stored.where(F.col("create_hour").isin(hours))
+            return matching(near, entries.select(HOUR_KEY))
 
         totals.sync(hourly_totals(ledger.read(days, in_hours)), scope=in_hours)
 

@@ -114,7 +114,8 @@ def start_pairing(deployment: Deployment) -> StreamingQuery:
         is_order = F.col("side") == "order"
         with cached(_remember_and_recall(journal, arrivals)) as nearby:
             paired = pair_lines(nearby.where(is_order), nearby.where(~is_order))
-            touched = materialize(paired.unionByName(_sales_of(sales, accounts).select(paired.columns)))
+            outdated = _sales_of(sales, accounts).select(paired.columns)
+            touched = materialize(paired.union(outdated))
 
         ids = accounts.select("id").union(touched.select("user_id"))
         with cached(users.holding(ids).union(early_users.holding(ids))) as known:

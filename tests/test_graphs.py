@@ -126,7 +126,7 @@ def test_communities_part_gangs_joined_by_a_placeholder_or_a_chance_login(spark,
 
 def test_a_gang_is_one_community_however_many_accounts_it_has(spark, shop):
     gangs = {"x": 51, "y": 500}
-    links = [(f"{g}-d{i}", f"{g}-u{j}") for g in gangs for i, j in product(range(4), range(gangs[g]))]
+    links = [(f"{g}-d{i}", f"{g}-u{j}") for g in gangs for i in range(4) for j in range(gangs[g])]
     links += [("placeholder", uid) for uid in ("x-u0", "y-u0", *map(str, range(700)))]
     shop.land("event_log", [claim(0, uid, mid) for mid, uid in links])
     members = rings.coupon_ring_communities(spark, shop.path)

@@ -108,8 +108,8 @@ def test_every_product_of_a_bundle_leads_to_every_other_whatever_the_names_and_t
     bought += [(f"o{n}", f"x{n % 9}{copy}") for n in range(400) for copy in range(2)]
 
     def lists(names, **settings):
-        owned = frame(spark, [(uid, names(sku)) for uid, sku in bought], "uid STRING, itemid STRING")
-        return rows_of(recommend(owned, 3, **settings))
+        owned = [(uid, names(sku)) for uid, sku in bought]
+        return rows_of(recommend(frame(spark, owned, "uid STRING, itemid STRING"), 3, **settings))
 
     plain, renamed = lists(str), lists(lambda sku: sku[::-1].upper(), tile_size=8)
     firsts = {uid: sku for uid, position, sku, _ in plain if position == 1}

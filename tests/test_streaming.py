@@ -111,7 +111,8 @@ def test_hopping_spans_the_clock_hour_across_batches(spark, shop, output, origin
     def claims(uid, *minutes):
         return [claim(origin + 60 * minute, uid, f"m{minute}") for minute in minutes]
 
-    first, last = claims("slow", 5) + claims("fast", 1, 2, 3), claims("slow", 45) + claims("fast", 45)
+    first = claims("slow", 5) + claims("fast", 1, 2, 3)
+    last = claims("slow", 45) + claims("fast", 45)
     for load in first, claims("slow", 25), last:
         shop.land("event_log", load)
         hopping = alerts.account_hopping_stream(spark, shop.path, output)
@@ -310,7 +311,8 @@ def test_the_log_side_runs_continuously_and_picks_up_new_requests(spark, shop, o
 
 def test_a_buyer_and_an_order_that_land_together_meet_in_continuous_mode(spark, shop, output):
     landing = str(shop.location("change_entries"))
-    deployment = replace(Deployment.draining(spark, landing, output), continuous=True, batch_seconds=1)
+    draining = Deployment.draining(spark, landing, output)
+    deployment = replace(draining, continuous=True, batch_seconds=1)
     queries = end_to_end.start_order_side(deployment)
     try:
         buyer = change(0, "user_info", "INSERT", id="u", gender="F")
