@@ -1,9 +1,9 @@
 """Exact near-duplicate detection among embeddings, by cover trees.
 
-Spark holds the top level of each label's tree. Vectors go to the cell of their nearest pivot, and
-pairs of cells whose covering radii keep them apart are dropped before any vector moves. Cells are
-cut into tiles of bounded size, each tile gets a cover tree, and each remaining pair of tiles is one
-dual traversal. Links are counted and reduced to a spanning forest there, so they are never listed.
+Spark holds the top levels of each label's tree. Level by level, a cell's vectors go to the nearest
+of its pivots, and pairs of cells whose covering radii keep them apart are dropped. The last cells
+are cut into tiles of bounded size, each tile gets a cover tree, and each remaining pair of tiles is
+one dual traversal. Links are counted and reduced to a spanning forest there, and never listed.
 
 Like any exact method, this nears quadratic time for vectors spread evenly in many dimensions.
 """
@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,59 +25,79 @@ from cartpulse.llm.cover_tree import (
 )
 from cartpulse.llm.frames import in_steps, least_reachable, map_groups
 from cartpulse.operators.joins import lookup
-from cartpulse.sources.scratch import materialize
+from cartpulse.sources.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 2048
+FAN_OUT = 256
 
-_MOST_PIVOTS = 512
 _POINT = "point long, vec_id long, copies long, embedding array<double>"
 _POINT_COLUMNS = ["point", "vec_id", "copies", "embedding"]
+_PAIR = ["one", "other"]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _distinct_points(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """One `point` per label and vector, with the `space` of its rivals, which has `shards`."""
-    points = vectors.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
-    )
-    points = materialize(
-        points.withColumns({"point": F.monotonically_increasing_id(), "size": F.size("embedding")})
-    )
-    spaces = points.groupBy("label", "size").agg(
-        F.min("point").alias("space"), F.ceil(F.count("*") / tile_size).alias("shards")
-    )
-    spaced = lookup(points, spaces, ["label", "size"], "inner")
-    return materialize(spaced.withColumn("shard", F.pmod(F.xxhash64("embedding"), "shards")))
-
-
 def _nearest_pivots(shard: pa.Table) -> list:
     pivots, points = shard.filter(shard["point"].is_null()), shard.filter(shard["point"].is_valid())
     if not len(points):
-        return [[]] * (len(_POINT_COLUMNS) + 3)
+        return [[]] * (len(_POINT_COLUMNS) + 2)
     gaps = distance(unit_vectors(_matrix(points)) @ unit_vectors(_matrix(pivots)).T)
-    cells = pivots["cell"].take(gaps.argmin(axis=1))
-    return [*points.select([*_POINT_COLUMNS, "space"]).columns, cells, gaps.min(axis=1)]
+    nearest = pivots["pivot"].take(gaps.argmin(axis=1))
+    return [*points.select(_POINT_COLUMNS).columns, nearest, gaps.min(axis=1)]
+
+
+def _close_cells(children: pa.Table, radius: float) -> list:
+    left, right = (children.filter(pc.equal(children["parent"], children[side])) for side in _PAIR)
+    gaps = distance(unit_vectors(_matrix(left)) @ unit_vectors(_matrix(right)).T)
+    covers = np.add.outer(left["cover"].to_numpy(), right["cover"].to_numpy())
+    one, other = np.nonzero(gaps - covers <= radius)
+    return [left["cell"].take(one), right["cell"].take(other)]
+
 
+def _shard_counts(points: DataFrame, tile_size: int) -> DataFrame:
+    return points.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("shards"))
+
+
+def _in_shards(points: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each cell's points at random into its `shards` of about `tile_size`."""
+    counted = lookup(points, _shard_counts(points, tile_size), ["cell"], "inner")
+    return counted.withColumn("shard", F.pmod(F.xxhash64("point", "cell"), "shards"))
+
+
+def _descend(
+    points: DataFrame, pairs: DataFrame, radius: float, tile_size: int, fan_out: int
+) -> tuple[DataFrame, DataFrame]:
+    """The next level: each point's new `cell`, and the pairs of cells that may hold a link."""
+    sharded = materialize(_in_shards(points, tile_size))
+    pivot = F.min_by(F.struct(F.col("point").alias("pivot"), "embedding"), F.hash("point", "cell"))
+    drawn = sharded.where(F.col("shard") < fan_out).groupBy("cell", "shards", "shard")
+    pivots = materialize(drawn.agg(pivot.alias("drawn")).select("cell", "shards", "drawn.*"))
+    everywhere = pivots.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    shards = sharded.unionByName(everywhere, allowMissingColumns=True)
+    placed = materialize(
+        map_groups(shards, ["cell", "shard"], _nearest_pivots, f"{_POINT}, cell long, gap double")
+    )
 
-def _close_cells(cells: pa.Table, radius: float) -> list:
-    unit, covers = unit_vectors(_matrix(cells)), cells["cover"].to_numpy()
-    one, other = np.nonzero(distance(unit @ unit.T) - np.add.outer(covers, covers) <= radius)
-    partners = cells.select(["cell", "tiles"]).take(other)
-    return [*cells.select(["space", "cell"]).take(one).columns, *partners.columns]
+    covers = placed.groupBy("cell").agg(F.max("gap").alias("cover"))
+    cells = covers.join(pivots.selectExpr("cell AS parent", "pivot AS cell", "embedding"), "cell")
+    parents = pairs.withColumn("parent", F.explode(F.array_distinct(F.array(*_PAIR))))
+    children = lookup(parents, cells, ["parent"], "inner")
+    prune = partial(_close_cells, radius=radius)
+    close = map_groups(children, _PAIR, prune, "one long, other long")
+    return placed.drop("gap"), materialize(close)
 
 
 def _plant(tile: pa.Table) -> list:
     tile = tile.sort_by("point")
     order, levels = build_tree(_matrix(tile))
-    kept = tile.select([*_POINT_COLUMNS, "space", "cell", "tile"]).take(order)
+    kept = tile.select([*_POINT_COLUMNS, "cell", "shard"]).take(order)
     return [*kept.columns, np.arange(len(tile)), levels]
 
 
 def _traverse(trees: pa.Table, min_cosine: float) -> list:
-    trees = trees.sort_by([("tile", "ascending"), ("place", "ascending")])
+    trees = trees.sort_by([(name, "ascending") for name in ("cell", "shard", "place")])
     levels, copies = trees["level"].to_numpy(), trees["copies"].to_numpy()
     found = DualTraversal(_matrix(trees), levels, copies, min_cosine)
     linked = np.flatnonzero(found.links)
@@ -84,62 +105,56 @@ def _traverse(trees: pa.Table, min_cosine: float) -> list:
     return [*own, trees["vec_id"].take(found.labels[linked]), found.links[linked]]
 
 
-def _links(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+def _tile_links(
+    points: DataFrame, pairs: DataFrame, min_cosine: float, tile_size: int
+) -> DataFrame:
     """Per traversal and linked `point`: its number of `links`, its id and one that it reaches."""
-    drawn = points.where(F.col("shard") < _MOST_PIVOTS).withColumnRenamed("shard", "cell")
-    pivot = F.min_by("embedding", F.xxhash64("embedding")).alias("embedding")
-    pivots = materialize(drawn.groupBy("space", "shards", "cell").agg(pivot))
-    everywhere = pivots.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    shards = points.select(*_POINT_COLUMNS, "space", "shard").unionByName(everywhere, True)
-    schema = f"{_POINT}, space long, cell long"
-    placed = materialize(
-        map_groups(shards, ["space", "shard"], _nearest_pivots, f"{schema}, gap double")
-    )
-
-    cells = placed.groupBy("space", "cell").agg(
-        F.max("gap").alias("cover"), F.ceil(F.count("*") / tile_size).alias("tiles")
-    )
-    close = map_groups(
-        cells.join(pivots, ["space", "cell"]),
-        ["space"],
-        partial(_close_cells, radius=search_radius(min_cosine)),
-        "space long, cell long, other_cell long, other_tiles long",
-    )
-    tiled = lookup(placed, cells, ["space", "cell"]).withColumn(
-        "tile", F.pmod(F.hash("point"), "tiles") * _MOST_PIVOTS + F.col("cell")
-    )
-    trees = map_groups(
-        tiled, ["space", "tile"], _plant, f"{schema}, tile long, place int, level int"
-    )
-
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("other_tiles") - 1),
-        lambda part: F.sort_array(F.array("tile", part * _MOST_PIVOTS + F.col("other_cell"))),
-    )
-    paired = lookup(trees, close, ["space", "cell"], "inner").select(
-        *trees.columns, F.explode(others).alias("pair")
+    schema = f"{_POINT}, cell long, shard long, place int, level int"
+    trees = map_groups(_in_shards(points, tile_size), ["cell", "shard"], _plant, schema)
+    partners = lookup(pairs, _shard_counts(points, tile_size).toDF("other", "shards"), ["other"])
+    tile_pairs = F.transform(
+        F.sequence(F.lit(0), F.col("shards") - 1),
+        lambda shard: F.sort_array(F.array(F.array("cell", "shard"), F.array("other", shard))),
     )
+    paired = lookup(trees, partners.withColumnRenamed("one", "cell"), ["cell"], "inner")
     return map_groups(
-        paired,
-        ["space", "pair"],
+        paired.select(*trees.columns, F.explode(tile_pairs).alias("tiles")),
+        ["tiles"],
         partial(_traverse, min_cosine=min_cosine),
         "point long, src long, dst long, links long",
     )
 
 
+def _links(distinct: DataFrame, min_cosine: float, tile_size: int, fan_out: int) -> DataFrame:
+    """Descend from one cell per label and vector length until cells are about as large as tiles."""
+    sized = distinct.withColumn("size", F.size("embedding"))
+    roots, largest = materialize_measuring(
+        sized.groupBy("label", "size").agg(F.min("point").alias("cell"), F.count("*").alias("n")),
+        F.max("n"),
+    )
+    points = lookup(sized, roots, ["label", "size"], "inner").select(*_POINT_COLUMNS, "cell")
+    pairs, capacity = roots.select("cell", "cell").toDF(*_PAIR), tile_size
+    while capacity < (largest or 0):
+        points, pairs = _descend(points, pairs, search_radius(min_cosine), tile_size, fan_out)
+        capacity *= fan_out
+    return _tile_links(points, pairs, min_cosine, tile_size)
+
+
 def embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = 0.98, tile_size: int = TILE_SIZE
+    vectors: DataFrame, min_cosine: float = 0.98, tile_size: int = TILE_SIZE, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Link the rows of (vec_id, embedding, label) with equal labels and a cosine of `min_cosine`.
 
     Returns each row's `vec_id`, `n_links` to other rows, `component_id`, the least id that it
     reaches through links, and `kept` if that is its own. Cosines are in double precision, and one
-    exactly at the threshold links. `tile_size` only bounds a task's memory.
+    exactly at the threshold links. `tile_size` and `fan_out` only bound a task's memory.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
     each other, rows with the same id share a component, and no rows give no rows.
     """
+    if tile_size < 1 or fan_out < 2:
+        raise ValueError("tiles need room for one vector, and cells for two pivots")
     rows = vectors.select(
         F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>")
     )
@@ -149,8 +164,11 @@ def embedding_duplicates(
     usable = (is_named & has_direction).eqNullSafe(True)
 
     def group() -> DataFrame:
-        points = _distinct_points(rows.where(usable), tile_size)
-        links = materialize(_links(points, min_cosine, tile_size))
+        distinct = rows.where(usable).groupBy("label", "embedding").agg(
+            F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        )
+        points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
+        links = materialize(_links(points, min_cosine, tile_size, fan_out))
         counts = links.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
         counted = points.join(counts, "point").withColumnRenamed("vec_id", "first_copy")
         linked = lookup(rows.where(usable), counted, ["label", "embedding"])

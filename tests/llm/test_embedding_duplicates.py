@@ -52,7 +52,7 @@ def test_traversal_finds_every_pair_and_measures_few(dimensions, min_cosine):
     assert found.measured < linked.size / 2
 
 
-def test_a_hot_label_in_many_tiles(spark):
+def test_a_hot_label_in_several_levels_of_cells(spark):
     vectors = clusters(700, 6)
     vectors[600:] = vectors[0]
     labels = np.maximum(np.arange(700) % 7 - 4, 0)
@@ -60,7 +60,7 @@ def test_a_hot_label_in_many_tiles(spark):
     least = least_reachable(range(700), np.argwhere(linked))
     expected = [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(700)]
     rows = zip(range(700), vectors.tolist(), labels.tolist())
-    assert_same(duplicates(spark, rows, tile_size=40), expected)
+    assert_same(duplicates(spark, rows, tile_size=40, fan_out=4), expected)
 
 
 def test_odd_rows_and_a_cosine_exactly_at_the_threshold(spark):
