@@ -25,6 +25,9 @@ SLOT_MS = 5 * MINUTE_MS
 # Bounds the files that a batch writes beyond one per day, and the terms of a filter on time.
 _MOST_STRETCHES = 16
 
+# The slots of some rows, each with the least and the greatest key in it.
+Footprint = dict[int, tuple]
+
 
 def time_slot(ms: ColumnOrName) -> Column:
     """The five-minute slot of an instant, counted from the epoch."""
@@ -53,42 +56,63 @@ class Journal:
     """Rows with an event time `ts`, filed by day and by the `stretches` of the batch they came in.
 
     So a live batch and its stragglers get narrow folders, and a backlog gets few, large files.
+    Files are sorted by `key`.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    key: str = "ts"
 
-    def append(self, rows: DataFrame) -> list[int]:
-        """Add rows, which are read twice, and return the slots that they fall into."""
-        slots = rows.agg(F.collect_set(time_slot("ts"))).first()[0]
+    def append(self, rows: DataFrame) -> Footprint:
+        """Add rows, which are read twice, and return where they fall."""
+        by_slot = rows.groupBy(time_slot("ts")).agg(F.struct(F.min(self.key), F.max(self.key)))
+        slots = dict(by_slot.collect())
         if slots:
             cases = (f"WHEN ts < {end} THEN '{start}_{end}'" for start, end in stretches(slots))
             folders = {"day": bucket("ts", DAY_MS), "span": F.expr(f"CASE {' '.join(cases)} END")}
             filed = files.conform(rows, self.schema).withColumns(folders)
-            files.append_rows(filed, self.path, list(folders), ["ts"])
+            files.append_rows(filed, self.path, list(folders), [self.key])
         return slots
 
     def read(self, slots: Collection[int], reach_ms: int = 0) -> DataFrame:
         """The rows in the `stretches` of some slots."""
         wanted = stretches(slots, reach_ms)
 
-        def is_wanted(folder: str) -> bool:
-            first, after = map(int, folder.rpartition("=")[2].split("_"))
+        def is_wanted(first: int, after: int) -> bool:
             return any(first < end and start < after for start, end in wanted)
 
-        days = {day for start, end in wanted for day in range(start // DAY_MS, -(-end // DAY_MS))}
-        pattern = f"{self.path}/day={{{','.join(map(str, days))}}}/span=*"
-        folders = list(filter(is_wanted, files.glob(self.spark, pattern)))
+        def listed(pattern: str) -> dict[str, list[int]]:
+            found = files.glob(self.spark, f"{self.path}/{pattern}")
+            return {path: list(map(int, path.rpartition("=")[2].split("_"))) for path in found}
+
+        stored_days = (day for (day,) in listed("day=*").values())
+        days = [str(day) for day in stored_days if is_wanted(day * DAY_MS, (day + 1) * DAY_MS)]
+        spans = listed(f"day={{{','.join(days)}}}/span=*")
+        folders = [folder for folder, span in spans.items() if is_wanted(*span)]
         stored = files.read_folders(self.spark, folders, self.schema)
         return stored.where(overlaps("ts", "ts", wanted))
 
+    def read_keys(self, footprint: Footprint, reach_ms: int = 0) -> DataFrame:
+        """`read`, narrowed in each stretch to the range of the keys there.
+
+        Where keys rise with time, as positions and most order ids do, Parquet statistics then skip
+        all but the newest files.
+        """
+        wanted = F.lit(False)
+        for start, end in stretches(footprint):
+            own = (ends for slot, ends in footprint.items() if start <= slot * SLOT_MS < end)
+            if keys := [key for ends in own for key in ends if key is not None]:
+                in_reach = overlaps("ts", "ts", [(start - reach_ms, end + reach_ms)])
+                wanted |= in_reach & F.col(self.key).between(min(keys), max(keys))
+        return self.read(footprint, reach_ms).where(wanted)
+
     def first_deliveries(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Note a batch's keys, and return once each its rows that no earlier batch had.
 
         A copy has the time of its original, so it is recognized at any age from the keys of that
         time alone. The journal's schema is the keys, `ts` and `batch_id`.
         """
-        nearby = self.read(self.append(batch.withColumn("batch_id", F.lit(batch_id))))
+        nearby = self.read_keys(self.append(batch.withColumn("batch_id", F.lit(batch_id))))
         delivered = nearby.where(F.col("batch_id") < batch_id).select(*keys).distinct()
         return earliest(batch, keys, ["ts"]).join(delivered, list(keys), "left_anti")

@@ -1,5 +1,6 @@
 """Alerts on coupon abuse, by device and by account."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from cartpulse.plans.abuse.alerts import (
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import ACTION_TOPIC, POSITION_COLUMNS
 from cartpulse.sources.files import partition_values
+from cartpulse.sources.journal import SLOT_MS
 from cartpulse.sources.records import table_path
 from cartpulse.sources.scratch import cached, materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
@@ -59,10 +61,12 @@ def start_coupon_alerts(
     alerts = deployment.warehouse.open(ALERTS)
     journal = job.journal("actions", _ACTION)
     block = bucket("ts", rule.window_ms)
+    # From the edge of a slot to the far edge of the block beside those that it overlaps.
+    reach_ms = 2 * rule.window_ms - math.gcd(rule.window_ms, SLOT_MS)
 
     def process(checked: DataFrame, _: int) -> Outcome:
         actions = accepted_records(checked, ACTION_TOPIC)
-        nearby = journal.read(journal.append(actions), reach_ms=2 * rule.window_ms)
+        nearby = journal.read(journal.append(actions), reach_ms)
         history = matching(nearby, actions.select("mid"))
         touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
         suspect, days = materialize_measuring(

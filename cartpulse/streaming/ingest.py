@@ -67,7 +67,7 @@ def start_router(
     """
     topics = topics or deployment.warehouse.path(CHANGE_TOPIC_FOLDER)
     job = Job(deployment, "change_router")
-    published = job.journal("positions", f"{POSITION_COLUMNS}, ts BIGINT, batch_id BIGINT")
+    published = job.journal("positions", f"{POSITION_COLUMNS}, ts BIGINT, batch_id BIGINT", "seq")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("ts", F.unix_millis("sent_at"))) as messages:

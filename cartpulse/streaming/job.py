@@ -82,9 +82,9 @@ class Job:
             return self._stream(deployment.source, "topic_messages", wanted)
         return subscribe(deployment.spark, deployment.source, topics, deployment.files_per_batch)
 
-    def journal(self, name: str, schema: str) -> Journal:
+    def journal(self, name: str, schema: str, key: str = "ts") -> Journal:
         """One of the job's journals."""
-        return Journal(self.deployment.spark, f"{self.state}/journals/{name}", schema)
+        return Journal(self.deployment.spark, f"{self.state}/journals/{name}", schema, key)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job's query on the deployment's schedule, resuming where it last stopped."""

@@ -69,7 +69,7 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
     journal = job.journal(
         "view_panes", "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT"
     )
-    positions = job.journal("view_positions", "seq BIGINT, ts BIGINT, batch_id BIGINT")
+    positions = job.journal("view_positions", "seq BIGINT, ts BIGINT, batch_id BIGINT", key="seq")
     end_date = utc_date(F.unix_millis("window_end"))
 
     def update(batch: DataFrame, batch_id: int) -> None:

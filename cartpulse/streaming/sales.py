@@ -82,7 +82,7 @@ def _both_sides(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _remember_and_recall(journal: Journal, arrivals: DataFrame) -> DataFrame:
     """Journal a batch's orders and lines, and return them with all their possible partners."""
-    history = journal.read(journal.append(arrivals), PAIRING_TOLERANCE_MS)
+    history = journal.read_keys(journal.append(arrivals), PAIRING_TOLERANCE_MS)
     stretch = bucket("ts", PAIRING_TOLERANCE_MS)
     around = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
     return matching(history, arrivals.select("order_id", around), stretch=stretch)
@@ -106,7 +106,7 @@ def start_pairing(deployment: Deployment) -> StreamingQuery:
     job = Job(deployment, "sales")
     sales, users = map(deployment.warehouse.open, (SALES, USERS))
     early_users = Warehouse(deployment.spark, job.state).open(USERS)
-    journal = job.journal("sale_parts", _SALE_PARTS)
+    journal = job.journal("sale_parts", _SALE_PARTS, key="order_id")
 
     def process(checked: DataFrame, _: int) -> Outcome:
         orders, lines, accounts = (accepted_records(checked, topic) for topic in SALE_TOPICS)
@@ -165,7 +165,7 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
     """
     job = Job(deployment, "join_timeouts")
     unpaired = deployment.warehouse.open(UNPAIRED)
-    journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT")
+    journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT", key="order_id")
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
