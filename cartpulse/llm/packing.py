@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.llm.arrays import lists
 from cartpulse.llm.frames import map_slices, texts_of
-from cartpulse.llm.vocabularies import Merger, read_vocabulary
-
-ID_BYTES = 4
+from cartpulse.llm.vocabularies import ID_BYTES, Merger, read_vocabulary
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -115,8 +113,8 @@ def pack_documents(
         merger, unfilled = Merger(vocabulary), defaultdict(list)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _document_ids(merger, batch["text"])):
+            rows, encoded = [], _document_ids(merger, batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 for piece in cut(doc_id, ids + end):
                     size_class = capacity // piece.length
                     unfilled[size_class].append(piece)
@@ -139,7 +137,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     sequences = pieces.groupBy("sequence_id").agg(ordered, F.sum("length").alias("length"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(capacity)
-    ids = F.rpad(joined, (padded * ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    ids = F.rpad(joined, (padded * ID_BYTES).cast("int"), padding)
     return sequences.select(
         "sequence_id", ids.alias("ids"), F.col("pieces.length").alias("piece_lengths")
     )

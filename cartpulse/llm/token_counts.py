@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cartpulse.llm.arrays import offsets_of
 from cartpulse.llm.frames import map_slices, texts_of
-from cartpulse.llm.vocabularies import Merger, read_vocabulary
+from cartpulse.llm.vocabularies import ID_BYTES, Merger, read_vocabulary
 
 
 def whole_tokens(tokenizer_path: str) -> list[str]:
@@ -18,8 +18,8 @@ def whole_tokens(tokenizer_path: str) -> list[str]:
     Being in the vocabulary is no proof: the order of the merges may never reach an entry.
     """
     vocabulary = read_vocabulary(tokenizer_path)
-    strings = vocabulary.strings()
-    return [string for string, ids in zip(strings, vocabulary.encode(strings)) if len(ids) == 1]
+    strings = pa.array(vocabulary.strings(), pa.string())
+    return strings.filter(vocabulary.encode(strings).value_lengths().to_numpy() == 1).to_pylist()
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             coded = pre_tokens.dictionary_encode()
             rest = ~pc.is_in(coded.dictionary, whole).to_numpy(zero_copy_only=False)
             counts = np.ones(len(rest), np.int64)
-            counts[rest] = pc.binary_length(merger.ids(coded.dictionary.filter(rest))).to_numpy() // 4
+            merged = merger.ids(coded.dictionary.filter(rest))
+            counts[rest] = pc.binary_length(merged).to_numpy() // ID_BYTES
             totals = np.diff(offsets_of(counts[coded.indices.to_numpy()])[offsets])
             yield [batch["doc_id"], pc.binary_length(batch["text"]).fill_null(0), totals]
 

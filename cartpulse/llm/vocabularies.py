@@ -7,16 +7,22 @@ shown to be safe gets whole texts as its pre-tokens.
 
 import json
 import os
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from cartpulse.llm.arrays import lists, offsets_of
 from cartpulse.llm.texts import concatenated, cut_at
 
+ID_BYTES = 4
+
 _SPACE = ord(" ")
 
 # The first bytes of all white space characters beyond ASCII.
@@ -25,6 +31,8 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # How sentencepiece spells a space.
 _MARK = "▁"
 
+_PRE_TOKENS_PER_CALL = 64
+
 _MOST_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
 
@@ -36,6 +44,23 @@ def _cut(data: bytes, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.StringA
     return cut_at(data, edges), np.searchsorted(edges, offsets)
 
 
+def _spells_every_byte(model: dict) -> bool:
+    """Whether a model's tokens always add up to exactly the bytes that it was given."""
+    if model.get("type") != "BPE" or model.get("dropout"):
+        return False
+    affixed = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    alphabet = tokenizers.pre_tokenizers.ByteLevel.alphabet()
+    return not affixed and all(byte in model["vocab"] for byte in alphabet)
+
+
+def _listed(strings: pa.Array) -> list:
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def _flat(id_lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(id_lists), "<u4")
+
+
 class JsonVocabulary:
     """A file of the `tokenizers` library. Special strings inside a text keep their special ids."""
 
@@ -48,6 +73,7 @@ class JsonVocabulary:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not spec["normalizer"]
+            and _spells_every_byte(spec["model"])
             and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
         )
         self.added_leads = bytes(one["content"].encode()[0] for one in added)
@@ -61,23 +87,48 @@ class JsonVocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def pre_tokens(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-        """All pre-tokens, and where each text's begin.
-
-        The byte-level pattern starts anew at a space unless white space or an added token follows.
-        """
-        data, offsets = concatenated(texts)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. Byte-level entries spell a byte as one character."""
+        entries = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(entries.values()) + 1, np.int64)
+        sizes[list(entries.values())] = list(map(len, entries))
+        for entry, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[entry] = len(added.content.encode())
+        return sizes
+
+    def _is_cut(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The byte-level pattern restarts at a space, unless a blank or an added token follows."""
         starts_word = np.full(256, self.cuts_at_spaces)
         starts_word[[*range(_SPACE + 1), *_WIDE_SPACE_LEADS, *self.added_leads]] = False
+        return (codes[at] == _SPACE) & starts_word[codes[at + 1]]
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+        """All pre-tokens, and where each text's begin."""
+        data, offsets = concatenated(texts)
         codes = np.frombuffer(data, np.uint8)
         spaces = np.flatnonzero(codes[:-1] == _SPACE)
-        return _cut(data, offsets, spaces[starts_word[codes[spaces + 1]]])
+        return _cut(data, offsets, spaces[self._is_cut(codes, spaces)])
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        """The ids of each pre-token."""
-        encodings = self._tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)
+    def _encode_each(self, texts: pa.StringArray) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(_listed(texts), add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def encode(self, pre_tokens: pa.StringArray) -> pa.ListArray:
+        """The ids of each pre-token.
+
+        A call costs the library more than a word does. So pre-tokens are strung together wherever
+        they could be cut apart again, and their ids are told apart by the bytes that they cover.
+        """
+        if not self.cuts_at_spaces:
+            return pa.array(self._encode_each(pre_tokens), pa.list_(pa.uint32()))
+        data, offsets = concatenated(pre_tokens)
+        joins = self._is_cut(np.frombuffer(data + bytes(2), np.uint8), offsets)
+        joins[:-1] &= np.diff(offsets) > 1
+        joins[::_PRE_TOKENS_PER_CALL] = False
+        ids = _flat(self._encode_each(cut_at(data, offsets[~joins])))
+        return lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
     def strings(self) -> list[str]:
         """The text of the vocabulary's entries."""
         entries = [[entry] for entry in range(self._tokenizer.get_vocab_size())]
@@ -117,9 +168,10 @@ class PieceVocabulary:
         safe[offsets[1:] - 1] = False
         return _cut(data, offsets, np.flatnonzero(safe))
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+    def encode(self, pre_tokens: pa.StringArray) -> pa.ListArray:
         """The ids of each pre-token."""
-        return self._model.encode([pre_token[1:] for pre_token in pre_tokens], num_threads=1)
+        unmarked = _listed(pc.utf8_slice_codeunits(pre_tokens, 1))
+        return pa.array(self._model.encode(unmarked, num_threads=1), pa.list_(pa.uint32()))
 
     def strings(self) -> list[str]:
         """The text of the vocabulary's entries that can be a pre-token."""
@@ -147,12 +199,11 @@ class Merger:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
         if len(self.known) > _MOST_REMEMBERED:
             self.known.clear()
-        wanted = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        new = [pre_token for pre_token in wanted if pre_token not in self.known]
-        for pre_token, ids in zip(new, self.vocabulary.encode(new)):
-            self.known[pre_token] = np.array(ids, "<u4").tobytes()
-        found = pa.array([self.known[pre_token] for pre_token in wanted], pa.binary())
-        for pre_token in new:
-            if len(pre_token) > _LONGEST_REMEMBERED:
-                self.known.pop(pre_token, None)
-        return found
+        found = pa.array(list(map(self.known.get, _listed(pre_tokens))), pa.binary())
+        new = pre_tokens.filter(found.is_null())
+        encoded = self.vocabulary.encode(new)
+        data = encoded.flatten().to_numpy().astype("<u4").tobytes()
+        ids = cut_at(data, ID_BYTES * encoded.offsets.to_numpy()).view(pa.binary())
+        is_short = pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED
+        self.known.update(zip(_listed(new.filter(is_short)), _listed(ids.filter(is_short))))
+        return pc.replace_with_mask(found, found.is_null(), ids)
