@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.llm.automata import Automaton, learn_automaton
 from cartpulse.llm.frames import map_texts, text_function, texts_of
-from cartpulse.operators.ordered import first_rows
+from cartpulse.sources.scratch import materialize, temporary_tables
 
 # Kind of secret: its pattern, the group that is the secret, and the least length of that.
 RULES = {
@@ -104,6 +104,20 @@ class SecretFormats(NamedTuple):
         return sorted(counting, key=lambda secret: secret[1])
 
 
+def _draw_examples(values: DataFrame, most: int) -> dict[str, list[str]]:
+    """Each kind's different values with the least hashes.
+
+    A kind's count tells how small those hashes are, so all but a few values stay in their tasks.
+    """
+    draw, examples = F.xxhash64("value") / 2.0**64 + 0.5, {}
+    with temporary_tables():
+        values = materialize(values.distinct())
+        for kind, count in values.groupBy("kind").count().collect():
+            likely = values.where((F.col("kind") == kind) & (draw <= (2 * most + 50) / count))
+            examples[kind] = [row.value for row in likely.orderBy(draw, "value").take(most)]
+    return examples
+
+
 def learn_formats(
     docs: DataFrame,
     labelled: DataFrame | None = None,
@@ -131,11 +145,9 @@ def learn_formats(
     has_format = (F.col("kind") == ORDINARY) | ~value.rlike(rf"^({_WORD.pattern})\z")
     is_readable = value.rlike(rf"^[A-Za-z0-9+/_.=-]{{1,{max_example_length}}}\z")
     usable = values.where(is_readable & has_format)
-    drawn = usable.distinct().withColumn("draw", F.xxhash64("value"))
-    chosen = first_rows(drawn, ["kind"], ["draw", "value"], max_examples)
     kinds = {
         kind: learn_automaton((example.translate(_SHAPES) for example in examples), _ALPHABET)
-        for kind, examples in chosen.groupBy("kind").agg(F.collect_list("value")).collect()
+        for kind, examples in _draw_examples(usable, max_examples).items()
     }
     ordinary = kinds.pop(ORDINARY, None) or learn_automaton([], _ALPHABET)
     return SecretFormats(kinds, ordinary, min_score)
