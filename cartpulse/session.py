@@ -1,7 +1,7 @@
 """Spark sessions for the jobs. Every job also runs in a session that its caller made."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -57,16 +57,22 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def side_by_side(main: Callable[[], Any], *others: Callable[[], object]) -> Any:
-    """Run independent Spark actions at the same time, and return the result of the first.
+@contextmanager
+def meanwhile(*actions: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run Spark actions while the block does other work, and wait for them at its end.
 
-    This keeps the cluster busy through each action's tail. The others inherit the caller's job
-    group, so stopping a query cancels them too. If any fails, its error is raised once all end.
+    This keeps the cluster busy through each action's tail. They inherit the caller's job group, so
+    stopping a query cancels them too. If any fails, its error is raised once all end.
     """
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheriting(action)) for action in others]
-        result = main()
+        running = [pool.submit(inheriting(action)) for action in actions]
+        yield running
     for action in running:
         action.result()
-    return result
+
+
+def side_by_side(main: Callable[[], Any], *others: Callable[[], object]) -> Any:
+    """Run independent Spark actions at the same time, and return the result of the first."""
+    with meanwhile(*others):
+        return main()

@@ -6,8 +6,10 @@ touches. A replayed batch is appended twice, so readers count each position once
 redeliveries anyway. Nothing here looks at the clock.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from heapq import nlargest
 from itertools import pairwise
 
@@ -18,7 +20,9 @@ from cartpulse.functions import ColumnOrName
 from cartpulse.functions.numbers import bucket
 from cartpulse.functions.times import DAY_MS, MINUTE_MS
 from cartpulse.operators.versions import earliest
+from cartpulse.session import meanwhile
 from cartpulse.sources import files
+from cartpulse.sources.scratch import cached
 
 SLOT_MS = 5 * MINUTE_MS
 
@@ -64,16 +68,22 @@ class Journal:
     schema: str
     key: str = "ts"
 
-    def append(self, rows: DataFrame) -> Footprint:
-        """Add rows, which are read twice, and return where they fall."""
+    def _footprint(self, rows: DataFrame) -> Footprint:
         by_slot = rows.groupBy(time_slot("ts")).agg(F.struct(F.min(self.key), F.max(self.key)))
-        slots = dict(by_slot.collect())
+        return dict(by_slot.collect())
+
+    def _write(self, rows: DataFrame, slots: Collection[int]) -> None:
         if slots:
             cases = (f"WHEN ts < {end} THEN '{start}_{end}'" for start, end in stretches(slots))
             folders = {"day": bucket("ts", DAY_MS), "span": F.expr(f"CASE {' '.join(cases)} END")}
             filed = files.conform(rows, self.schema).withColumns(folders)
             files.append_rows(filed, self.path, list(folders), [self.key])
-        return slots
+
+    def append(self, rows: DataFrame) -> Footprint:
+        """Add rows, which are read twice, and return where they fall."""
+        footprint = self._footprint(rows)
+        self._write(rows, footprint)
+        return footprint
 
     def read(self, slots: Collection[int], reach_ms: int = 0) -> DataFrame:
         """The rows in the `stretches` of some slots."""
@@ -93,26 +103,39 @@ class Journal:
         stored = files.read_folders(self.spark, folders, self.schema)
         return stored.where(overlaps("ts", "ts", wanted))
 
-    def read_keys(self, footprint: Footprint, reach_ms: int = 0) -> DataFrame:
-        """`read`, narrowed in each stretch to the range of the keys there.
-
-        Where keys rise with time, as positions and most order ids do, Parquet statistics then skip
-        all but the newest files.
-        """
+    def _has_key_of(self, footprint: Footprint, reach_ms: int) -> Column:
+        """Whether a row is near a stretch and within the range of the keys there."""
         wanted = F.lit(False)
         for start, end in stretches(footprint):
             own = (ends for slot, ends in footprint.items() if start <= slot * SLOT_MS < end)
             if keys := [key for ends in own for key in ends if key is not None]:
                 in_reach = overlaps("ts", "ts", [(start - reach_ms, end + reach_ms)])
                 wanted |= in_reach & F.col(self.key).between(min(keys), max(keys))
-        return self.read(footprint, reach_ms).where(wanted)
+        return wanted
 
-    def first_deliveries(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Note a batch's keys, and return once each its rows that no earlier batch had.
+    @contextmanager
+    def recording(self, batch: DataFrame, reach_ms: int = 0) -> Iterator[DataFrame]:
+        """Append a cached batch while the block works on it and on the rows within its reach.
+
+        A journal with a key of its own gives only rows in the range of the batch's keys. Where keys
+        rise with time, as positions and most order ids do, Parquet then skips the older files.
+        """
+        footprint = self._footprint(batch)
+        earlier = self.read(footprint, reach_ms)
+        if self.key != "ts":
+            earlier = earlier.where(self._has_key_of(footprint, reach_ms))
+        with meanwhile(partial(self._write, batch, footprint)):
+            yield earlier.union(files.conform(batch, self.schema))
+
+    @contextmanager
+    def first_deliveries(
+        self, batch: DataFrame, keys: Sequence[str], batch_id: int
+    ) -> Iterator[DataFrame]:
+        """Note a batch's keys while the block works on its rows that no earlier batch had.
 
         A copy has the time of its original, so it is recognized at any age from the keys of that
         time alone. The journal's schema is the keys, `ts` and `batch_id`.
         """
-        nearby = self.read_keys(self.append(batch.withColumn("batch_id", F.lit(batch_id))))
-        delivered = nearby.where(F.col("batch_id") < batch_id).select(*keys).distinct()
-        return earliest(batch, keys, ["ts"]).join(delivered, list(keys), "left_anti")
+        with cached(batch), self.recording(batch.withColumn("batch_id", F.lit(batch_id))) as nearby:
+            delivered = nearby.where(F.col("batch_id") < batch_id).select(*keys).distinct()
+            yield earliest(batch, keys, ["ts"]).join(delivered, list(keys), "left_anti")

@@ -21,6 +21,7 @@ from cartpulse.plans.abuse.alerts import (
 )
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import ACTION_TOPIC, POSITION_COLUMNS
+from cartpulse.session import meanwhile
 from cartpulse.sources.files import partition_values
 from cartpulse.sources.journal import SLOT_MS
 from cartpulse.sources.records import table_path
@@ -64,10 +65,7 @@ def start_coupon_alerts(
     # From the edge of a slot to the far edge of the block beside those that it overlaps.
     reach_ms = 2 * rule.window_ms - math.gcd(rule.window_ms, SLOT_MS)
 
-    def process(checked: DataFrame, _: int) -> Outcome:
-        actions = accepted_records(checked, ACTION_TOPIC)
-        nearby = journal.read(journal.append(actions), reach_ms)
-        history = matching(nearby, actions.select("mid"))
+    def settle(actions: DataFrame, history: DataFrame) -> Outcome:
         touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
         suspect, days = materialize_measuring(
             matching(suspect_blocks(history, rule), touched),
@@ -78,8 +76,13 @@ def start_coupon_alerts(
         feeding = suspect.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
         found = coupon_alerts(materialize(matching(history, feeding, block=block)), rule)
         in_suspect = partial(matching, keys=suspect, block=bucket("minute", rule.window_minutes))
-        passed = matching(actions, feeding, block=block).count()
-        return Outcome(alerts.sync(in_suspect(found), days, in_suspect), passed)
+        with meanwhile(matching(actions, feeding, block=block).count) as [passed]:
+            return Outcome(alerts.sync(in_suspect(found), days, in_suspect), passed.result())
+
+    def process(checked: DataFrame, _: int) -> Outcome:
+        actions = accepted_records(checked, ACTION_TOPIC)
+        with journal.recording(actions, reach_ms) as nearby:
+            return settle(actions, matching(nearby, actions.select("mid")))
 
     return start_consumer(job, [ACTION_TOPIC], process)
 
@@ -123,8 +126,7 @@ def start_account_hopping(deployment: Deployment, min_devices: int = 3) -> Strea
     journal = job.journal("claims", "seq BIGINT, uid STRING, mid STRING, ts BIGINT")
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            history = journal.read(journal.append(batch), reach_ms=HOUR_MS)
+        with cached(batch), journal.recording(batch, reach_ms=HOUR_MS) as history:
             days = batch.agg(partition_values(utc_date("ts"))).first()[0]
             changed = batch.select("uid", _hour_start().alias("hour_start"))
             hopping = hopping_accounts(

@@ -27,7 +27,7 @@ from cartpulse.session import side_by_side
 from cartpulse.sources.files import partition_values
 from cartpulse.sources.journal import overlaps, stretches, time_slot
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import cached, materialize, materialize_measuring
+from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, KeyedTable, Scope, Table
 from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
@@ -157,8 +157,7 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
     members = job.journal("visit_accounts", "mid STRING, uid STRING, ts BIGINT")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            fresh = deliveries.first_deliveries(batch, _TOUCH, batch_id)
+        with deliveries.first_deliveries(batch, _TOUCH, batch_id) as fresh:
             cells, slots = materialize_measuring(
                 sessions.account_cells(fresh), F.collect_set(time_slot("start_ts"))
             )

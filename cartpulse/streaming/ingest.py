@@ -10,7 +10,6 @@ from cartpulse.plans.ingest.logs import LOG_TOPICS, describe_logs, route_request
 from cartpulse.schemas import POSITION, POSITION_COLUMNS
 from cartpulse.sources.files import make_folder
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import cached
 from cartpulse.sources.topics import (
     KAFKA_PREFIX,
     publish_batch,
@@ -70,8 +69,8 @@ def start_router(
     published = job.journal("positions", f"{POSITION_COLUMNS}, ts BIGINT, batch_id BIGINT", "seq")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("ts", F.unix_millis("sent_at"))) as messages:
-            fresh = published.first_deliveries(messages, POSITION, batch_id)
+        messages = batch.withColumn("ts", F.unix_millis("sent_at"))
+        with published.first_deliveries(messages, POSITION, batch_id) as fresh:
             publish_batch(fresh, topics, f"{job.unique_name}/{batch_id}")
 
     if not topics.startswith(KAFKA_PREFIX):

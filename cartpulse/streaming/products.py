@@ -12,7 +12,7 @@ from cartpulse.operators.ordered import top_k
 from cartpulse.plans.activity.sketches import HLL_PRECISION
 from cartpulse.schemas import VIEW
 from cartpulse.sources.files import partition_values
-from cartpulse.sources.scratch import cached, materialize, materialize_measuring
+from cartpulse.sources.scratch import materialize, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.deployment import Deployment
 from cartpulse.streaming.job import Job
@@ -74,15 +74,14 @@ def start_hot_items(deployment: Deployment, count: int = 10) -> StreamingQuery:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pane = (bucket("ts", HOT_REFRESH_MS) * HOT_REFRESH_MS).alias("ts")
-        with cached(batch):
-            fresh = positions.first_deliveries(batch, ["seq"], batch_id)
+        with positions.first_deliveries(batch, ["seq"], batch_id) as fresh:
             counted = fresh.groupBy(pane, "itemid").agg(F.count("*").alias("views"))
             panes = materialize(counted.withColumn("batch_id", F.lit(batch_id)))
-        history = journal.read(journal.append(panes), HOT_WINDOW_MS)
-        touched = panes.select("ts").distinct().select(_window_ends().alias("window_end"))
-        windows, days = materialize_measuring(touched.distinct(), partition_values(end_date))
-        ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
-        lists.sync(ranked, days, lambda stored: matching(stored, windows))
+        with journal.recording(panes, HOT_WINDOW_MS) as history:
+            touched = panes.select("ts").distinct().select(_window_ends().alias("window_end"))
+            windows, days = materialize_measuring(touched.distinct(), partition_values(end_date))
+            ranked = hottest_items(history, windows, count).withColumn("end_date", end_date)
+            lists.sync(ranked, days, lambda stored: matching(stored, windows))
 
     views = job.feed("event_log", _views).drop("mid")
     return job.start_batches(views, update)

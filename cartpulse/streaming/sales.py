@@ -26,8 +26,8 @@ from cartpulse.schemas import (
     USER_FIELDS,
     USER_TOPIC,
 )
+from cartpulse.session import meanwhile
 from cartpulse.sources.files import partition_values
-from cartpulse.sources.journal import Journal
 from cartpulse.sources.records import line_versions, order_versions, table_path
 from cartpulse.sources.scratch import cached, materialize
 from cartpulse.sources.warehouse import KeyedTable, Table, Warehouse
@@ -80,9 +80,8 @@ def _both_sides(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return of_orders.unionByName(lines.withColumn("side", F.lit("line")), allowMissingColumns=True)
 
 
-def _remember_and_recall(journal: Journal, arrivals: DataFrame) -> DataFrame:
-    """Journal a batch's orders and lines, and return them with all their possible partners."""
-    history = journal.read_keys(journal.append(arrivals), PAIRING_TOLERANCE_MS)
+def _with_partners(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """A batch's orders and lines, and all their possible partners, out of the journal's rows."""
     stretch = bucket("ts", PAIRING_TOLERANCE_MS)
     around = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
     return matching(history, arrivals.select("order_id", around), stretch=stretch)
@@ -108,30 +107,30 @@ def start_pairing(deployment: Deployment) -> StreamingQuery:
     early_users = Warehouse(deployment.spark, job.state).open(USERS)
     journal = job.journal("sale_parts", _SALE_PARTS, key="order_id")
 
+    def store(paired: DataFrame, accounts: DataFrame) -> int:
+        touched = materialize(paired.union(_sales_of(sales, accounts).select(paired.columns)))
+        ids = accounts.select("id").union(touched.select("user_id"))
+        known = materialize(users.holding(ids).union(early_users.holding(ids)))
+        accounts = accounts.select(known.columns)
+        early = accounts.join(known, ["id", *POSITION], "left_anti")
+        with meanwhile(lambda: early.isEmpty() or early_users.upsert(early)):
+            return sales.upsert(with_buyers(touched, users.winners(known.union(accounts))))
+
     def process(checked: DataFrame, _: int) -> Outcome:
         orders, lines, accounts = (accepted_records(checked, topic) for topic in SALE_TOPICS)
         arrivals = _both_sides(orders, lines).withColumn("ts", F.unix_millis("sent_at"))
         is_order = F.col("side") == "order"
-        with cached(_remember_and_recall(journal, arrivals)) as nearby:
-            paired = pair_lines(nearby.where(is_order), nearby.where(~is_order))
-            outdated = _sales_of(sales, accounts).select(paired.columns)
-            touched = materialize(paired.union(outdated))
-
-        ids = accounts.select("id").union(touched.select("user_id"))
-        with cached(users.holding(ids).union(early_users.holding(ids))) as known:
-            early = accounts.join(known, ["id", *POSITION], "left_anti").select(known.columns)
-            if not early.isEmpty():
-                early_users.upsert(early)
-            buyers = users.winners(known.union(accounts.select(known.columns)))
-            return Outcome(sales.upsert(with_buyers(touched, buyers)))
+        with journal.recording(arrivals, PAIRING_TOLERANCE_MS) as history:
+            near = materialize(_with_partners(arrivals, history))
+            return Outcome(store(pair_lines(near.where(is_order), near.where(~is_order)), accounts))
 
     return start_consumer(job, SALE_TOPICS, process)
 
 
 def start_sales(deployment: Deployment) -> list[StreamingQuery]:
-    """Keep the user table and the sale table. When draining, accounts are applied first."""
+    """Keep the user table and the sale table. Neither job has to wait for the other."""
     users, pairing = partial(start_users, deployment), partial(start_pairing, deployment)
-    return start_stages(deployment, [users], [pairing])
+    return start_stages(deployment, [users, pairing])
 
 
 def sale_detail_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -168,8 +167,8 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
     journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT", key="order_id")
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            paired = paired_rows(_remember_and_recall(journal, batch))
+        with cached(batch), journal.recording(batch, PAIRING_TOLERANCE_MS) as history:
+            paired = paired_rows(_with_partners(batch, history))
             listed = batch.withColumn("deleted", F.lit(False))
             taken_off = paired.withColumn("deleted", F.lit(True))
             unpaired.upsert(unpaired.winners(taken_off.unionByName(listed)))

@@ -107,9 +107,10 @@ def test_a_journal_reads_back_only_the_times_asked_for(spark, output, origin):
 def test_a_copy_is_recognized_after_any_number_of_batches(spark, output):
     def fresh(batch_id, *rows):
         batch = frame(spark, rows, "seq BIGINT, ts BIGINT")
-        return rows_of(journal.first_deliveries(batch, ["seq"], batch_id), "seq")
+        with journal.first_deliveries(batch, ["seq"], batch_id) as first:
+            return rows_of(first, "seq")
 
-    journal = Journal(spark, output, "seq BIGINT, ts BIGINT, batch_id BIGINT")
+    journal = Journal(spark, output, "seq BIGINT, ts BIGINT, batch_id BIGINT", key="seq")
     assert fresh(0, (1, 0), (1, 0)) == fresh(0, (1, 0)) == [(1,)]
     assert fresh(10**9, (1, 0), (2, 0), (3, 900 * DAY_MS)) == [(2,), (3,)]
 
