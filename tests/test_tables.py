@@ -86,10 +86,11 @@ def test_late_versions_split_and_join_stored_periods(spark, shop, output):
 
 
 def test_compaction_reports_a_day_that_its_only_order_has_left(spark, shop, output):
-    shop.land("order_info", [order(0, "o", total_amount="1"), order(86_400, "o", total_amount="2")])
+    sent = [order(0, "o", total_amount="1"), *(order(86_400, "o", total_amount=n) for n in "32")]
+    shop.land("order_info", sent)
     versions = order_versions(Records(spark, shop.path).feed("order_info"))
-    for load_id, day in enumerate([DAY, NEXT_DAY, NEXT_DAY]):
-        load = storable_orders(versions.where(versions.create_date == day), load_id)
+    for load_id, version in enumerate(sent):
+        load = storable_orders(versions.where(versions.seq == version["seq"]), load_id)
         Warehouse(spark, output).open(ORDERS).upsert(load)
     assert rows_of(compact_orders(spark, output)) == [(DAY, 1, 1, 0, 0), (NEXT_DAY, 2, 2, 1, 2)]
 
