@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.llm.arrays import lists, mix, offsets_of, owners_of, ranges
-from cartpulse.llm.frames import ROW_KEY, in_steps, keyed_texts, map_texts, row_key
+from cartpulse.llm.frames import (
+    MOST_FILTER_BITS,
+    ROW_KEY,
+    are_set,
+    bitmap_of,
+    in_steps,
+    keyed_texts,
+    map_texts,
+    row_key,
+)
 from cartpulse.llm.texts import plain_words, shingles, sorted_sets
 from cartpulse.operators.joins import lookup
 from cartpulse.sources.scratch import materialize
@@ -25,7 +34,6 @@ from cartpulse.sources.scratch import materialize
 # A Bloom filter of at most 32 MB keeps nearly all hopeless signature values out of the shuffle. A
 # benchmark too large for that lets more of them through, and the result stays the same.
 _FILTER_BITS_PER_KEY = 128
-_MOST_FILTER_BITS = 2**28
 _FILTER_PROBES = 4
 
 
@@ -111,14 +119,6 @@ def _item_keys(items: DataFrame, partitions: Sequence[Partition], bits: int) ->
     return materialize(map_texts(items, sign, "item long, key long, bits array<long>"))
 
 
-def _key_filter(keys: DataFrame, bits: int) -> np.ndarray:
-    words = keys.select(F.explode("bits").alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
-    filled = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("value")).toArrow()
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["value"].to_numpy()
-    return bitmap
-
-
 def _suspects(
     texts: DataFrame, width: int, partitions: Sequence[Partition], bitmap: np.ndarray
 ) -> DataFrame:
@@ -130,7 +130,7 @@ def _suspects(
         for owners, keys in _signatures(values, sizes, partitions):
             for probe in range(_FILTER_PROBES):
                 bit = _filter_bit(keys, probe, 64 * len(bitmap))
-                present = np.flatnonzero(bitmap[bit >> 6] >> (bit & 63) & 1)
+                present = np.flatnonzero(are_set(bitmap, bit))
                 owners, keys = owners[present], keys[present]
                 if not len(keys):
                     break
@@ -155,9 +155,10 @@ def _matches(
     items = _items(benchmark, width)
     partitions = _partitions(items, percent, miss_rate) or [Partition(1, 1, 0)]
     key_count = sum(partition.hashes * partition.items for partition in partitions)
-    bits = min(_FILTER_BITS_PER_KEY << key_count.bit_length(), _MOST_FILTER_BITS)
+    bits = min(_FILTER_BITS_PER_KEY << key_count.bit_length(), MOST_FILTER_BITS)
     keys = _item_keys(items, partitions, bits)
-    suspects = _suspects(keyed_texts(docs), width, partitions, _key_filter(keys, bits))
+    bitmap = bitmap_of(keys, F.explode("bits"), bits)
+    suspects = _suspects(keyed_texts(docs), width, partitions, bitmap)
 
     probes = suspects.select(*ROW_KEY, F.explode("keys").alias("key"))
     candidates = probes.join(keys, "key").select(*ROW_KEY, "item").distinct()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from cartpulse.sources.scratch import materialize_outcome
 
 ROW_KEY = ["row_id", "row_hash"]
 
+# No filter that goes to every task is larger than 32 MB. Beyond that it only gets less sharp.
+MOST_FILTER_BITS = 2**28
+_FILTER_BITS_PER_ID = 32
+
 # Spark gives a task no less of a file than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -93,6 +98,32 @@ def text_function(
     return F.arrow_udf(sliced, result_type)
 
 
+def bitmap_of(rows: DataFrame, bit: Column, bits: int) -> np.ndarray:
+    """`bits` bits as 64-bit words, in which those that some row names are set."""
+    words = rows.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+    filled = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("value")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["value"].to_numpy()
+    return bitmap
+
+
+def are_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which of these bits a `bitmap_of` has."""
+    return (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
+
+
+def may_be_among(ids: DataFrame, count: int) -> Column:
+    """False for nearly every row whose `doc_id` is not one of `count` ids, and for no other."""
+    bits = min(_FILTER_BITS_PER_ID << (count + 1).bit_length(), MOST_FILTER_BITS)
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+    bitmap = bitmap_of(ids, bit, bits)
+
+    def probe(wanted: pa.Array) -> pa.Array:
+        return pa.array(are_set(bitmap, wanted.to_numpy()))
+
+    return F.arrow_udf(probe, "boolean")(bit)
+
+
 def in_steps(source: DataFrame, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the outcome of several stored steps, freeing each step's shuffle files as it ends."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

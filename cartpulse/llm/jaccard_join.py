@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.llm.arrays import offsets_of, ranges
-from cartpulse.llm.frames import in_steps, least_reachable, map_groups, map_texts, texts_of
+from cartpulse.llm.frames import (
+    in_steps,
+    least_reachable,
+    map_groups,
+    map_texts,
+    may_be_among,
+    texts_of,
+)
 from cartpulse.llm.signature_tree import join_groups, similar_pairs
 from cartpulse.llm.texts import shingles, sorted_sets, split_words
 from cartpulse.operators.joins import lookup
@@ -257,18 +264,17 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     """Keep one row of each group of `jaccard_components`, with all its columns.
 
     That is the row with the least id, and of several such rows the one with the least text. Rows
-    without an id are in no group and stay.
+    without an id are in no group and stay. Only rows that may have to go enter a join.
     """
-    groups = jaccard_components(docs, percent, width).where("doc_id = component_id")
-    leaders = groups.groupBy("doc_id").count()
-    leaders, most_rows = materialize_measuring(leaders, F.max("count"))
-
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
-
-    kept = rows_of(leaders.where("count = 1")).union(docs.where(F.col("doc_id").isNull()))
-    if (most_rows or 1) == 1:
+    groups = jaccard_components(docs, percent, width).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id", F.expr("doc_id = component_id").alias("leads")).count()
+    affected, (count, repeated_leaders) = materialize_measuring(
+        ids.where("NOT leads OR count > 1"), F.array(F.count("*"), F.count_if("leads"))
+    )
+    in_doubt, same_id = may_be_among(affected, count), docs["doc_id"] == affected["doc_id"]
+    kept = docs.where(~in_doubt).union(docs.where(in_doubt).join(affected, same_id, "left_anti"))
+    if not repeated_leaders:
         return kept
     first = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), "text")).alias("row")
-    firsts = rows_of(leaders.where("count > 1")).groupBy("doc_id").agg(first)
+    firsts = docs.join(affected.where("leads"), same_id, "left_semi").groupBy("doc_id").agg(first)
     return kept.union(firsts.select("row.*"))
