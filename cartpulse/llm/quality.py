@@ -156,7 +156,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on all documents that `labels` (doc_id, quality) marks 1 for good or 0 for poor.
 
-    Spark sums the moments, so only two small matrices reach the driver. Null ids and other labels
+    Spark sums the moments, so only two small matrices are collected. Null ids and other labels
     are ignored, a repeated label counts once, and contradicting ones count for both classes. If a
     class has no document, every text scores the smoothed share of good ones: 0.5 without any.
     """

@@ -221,7 +221,7 @@ def fit_toxicity(
 
     `fairness` weighs the penalty on swaps within the lower-case groups of `identity_terms`. The fit
     uses at most `max_examples` whole documents and as many of their sentences, drawn by hash. Spark
-    chooses the terms, and the driver gets only the examples' counts of those `max_terms`.
+    chooses the terms, and only the examples' counts of those `max_terms` are collected.
 
     Null ids and other labels are ignored. Of rows with one id, the least text is the example, and
     contradicting labels both count. Without any example, every text scores next to 0.
