@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.functions.text import non_empty, null_if_empty
+from cartpulse.functions.text import non_empty
 from cartpulse.functions.times import utc_date
 from cartpulse.operators.bloom import build_filters, might_contain
 from cartpulse.operators.ordered import numbered
+from cartpulse.operators.summaries import summarize
 from cartpulse.operators.versions import once_per_seq
 from cartpulse.plans.activity.daily_actives import device_days
 from cartpulse.sources.files import store_partitioned
@@ -112,23 +113,19 @@ def heavy_keys(actions: DataFrame, min_share: float) -> DataFrame:
     Redeliveries count, since they are load too. Only fixed-size summaries are shuffled.
     """
     most_reported = math.floor(1 / min_share) + 1
-    summaries = [
-        F.struct(
-            F.lit(key_type).alias("key_type"),
-            F.count(null_if_empty(key_type)).alias("total_rows"),
-            F.call_function(
-                "approx_top_k",
-                null_if_empty(key_type),
-                F.lit(2 * most_reported),
-                F.lit(max(HEAVY_KEY_COUNTERS, 40 * most_reported)),
-            ).alias("top"),
-        )
-        for key_type in HEAVY_KEY_TYPES
-    ]
-    by_type = actions.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    counted = by_type.select("*", F.inline("top").alias("key_value", "rows_estimate"))
-    is_heavy = non_empty("key_value") & (F.col("rows_estimate") >= F.col("total_rows") * min_share)
-    return counted.where(is_heavy).select("key_type", "key_value", "total_rows", "rows_estimate")
+    counters = F.lit(max(HEAVY_KEY_COUNTERS, 40 * most_reported))
+    by_type = summarize(
+        actions.unpivot([], HEAVY_KEY_TYPES, "key_type", "key_value").where(non_empty("key_value")),
+        ["key_type"],
+        F.call_function("approx_top_k_accumulate", "key_value", counters),
+        lambda summaries: F.call_function("approx_top_k_combine", summaries, counters),
+    )
+    top = F.call_function("approx_top_k_estimate", "summary", F.lit(2 * most_reported))
+    counted = by_type.select(
+        "key_type", F.col("rows").alias("total_rows"), F.inline(top).alias("key_value", "estimate")
+    )
+    heavy = counted.where(F.col("estimate") >= F.col("total_rows") * min_share)
+    return heavy.selectExpr("key_type", "key_value", "total_rows", "estimate AS rows_estimate")
 
 
 def heavy_keys_estimate(spark: SparkSession, data_dir: str, min_share: float = 0.0045) -> DataFrame:

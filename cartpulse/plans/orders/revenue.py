@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.functions.numbers import money_sum, percent
+from cartpulse.functions.numbers import MONEY, money_sum, percent
 from cartpulse.functions.text import count_distinct_filled, non_empty, or_unknown
 from cartpulse.functions.times import DAY_MS
 from cartpulse.operators.ordered import as_of
+from cartpulse.operators.summaries import summarize
 from cartpulse.sources.records import Records
 
 PERCENTILES = (50, 90, 99)
 
-# A reported percentile is at most 1/5000 of the orders away from its true rank.
-PERCENTILE_ACCURACY = 5000
+# KLL sketches of this size put 99 of 100 percentiles within 1/5000 of the orders of their rank.
+PERCENTILE_SKETCH_SIZE = 2**14
 
 
 def _order_totals() -> list[Column]:
@@ -58,13 +59,17 @@ def amount_percentiles(orders: DataFrame) -> DataFrame:
     periods = F.explode(F.array(F.col("create_date").cast("string"), F.lit("all")))
     priced = orders.where(F.col("total_amount").isNotNull()).withColumn("period", periods)
     shares = [percentile / 100 for percentile in PERCENTILES]
-    summaries = priced.groupBy("period").agg(
-        F.count("*").alias("orders"),
-        F.percentile_approx("total_amount", shares, PERCENTILE_ACCURACY).alias("amounts"),
+    summaries = summarize(
+        priced,
+        ["period"],
+        F.kll_sketch_agg_bigint((F.col("total_amount") * 100).cast("long"), PERCENTILE_SKETCH_SIZE),
+        lambda sketches: F.kll_merge_agg_bigint(sketches, PERCENTILE_SKETCH_SIZE),
     )
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "amounts")
-    spread = summaries.select("*", F.explode(by_percentile).alias("percentile", "amount"))
-    return spread.select("period", "percentile", "orders", "amount")
+    in_cents = F.kll_sketch_get_quantile_bigint("summary", F.lit(shares))
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), in_cents)
+    spread = summaries.select("*", F.explode(by_percentile).alias("percentile", "cents"))
+    amount = F.expr("cents * 0.01").cast(MONEY).alias("amount")
+    return spread.select("period", "percentile", F.col("rows").alias("orders"), amount)
 
 
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
