@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartpulse.functions import computed_once
 from cartpulse.llm.arrays import lists, mix, offsets_of, owners_of, ranges
 from cartpulse.llm.frames import (
     MOST_FILTER_BITS,
@@ -36,6 +37,8 @@ from cartpulse.sources.scratch import materialize
 _FILTER_BITS_PER_KEY = 128
 _FILTER_PROBES = 4
 
+_ITEMS_PER_LOT = 256
+
 
 class Partition(NamedTuple):
     """The `items` that have more than half of `window` shingles, and at most that many."""
@@ -147,6 +150,21 @@ def _suspects(
     return materialize(map_texts(texts, sign, schema).distinct())
 
 
+def _overlaps(candidates: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each candidate pair, how many of the item's `size` shingles are `found` in the document.
+
+    A document may hold a whole benchmark. So it is not read once per item but once per lot of
+    consecutive items, which leaves only the shingles that this lot asks for.
+    """
+    lot = F.expr(f"item div {_ITEMS_PER_LOT}")
+    described = F.collect_list(F.struct("item_id", "size", "wanted")).alias("items")
+    lots = lookup(candidates, items, ["item"], "inner").groupBy(*ROW_KEY, lot).agg(described)
+    present = computed_once(F.array_intersect("shingles", F.flatten("items.wanted")))
+    narrowed = lookup(lots, suspects, ROW_KEY, "inner").withColumn("present", present)
+    pairs = narrowed.select("doc_id", *ROW_KEY, "present", F.inline("items"))
+    return pairs.withColumn("found", F.size(F.array_intersect("present", "wanted")).cast("long"))
+
+
 def _matches(
     docs: DataFrame, benchmark: DataFrame, percent: int, width: int, miss_rate: float
 ) -> DataFrame:
@@ -162,9 +180,7 @@ def _matches(
 
     probes = suspects.select(*ROW_KEY, F.explode("keys").alias("key"))
     candidates = probes.join(keys, "key").select(*ROW_KEY, "item").distinct()
-    pairs = lookup(lookup(candidates, items, ["item"], "inner"), suspects, ROW_KEY, "inner")
-    found = F.size(F.array_intersect("shingles", "wanted")).cast("long")
-    counted = pairs.withColumn("found", found)
+    counted = _overlaps(candidates, items, suspects)
     verified = counted.where(100 * F.col("found") >= percent * F.col("size").cast("long"))
     return verified.withColumn("containment", F.col("found") / F.col("size"))
 

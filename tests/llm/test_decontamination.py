@@ -52,6 +52,14 @@ def test_items_of_all_sizes_are_found_whole_cut_short_and_torn_apart(spark, perc
     assert_same(rows_of(found), expected)
 
 
+def test_a_document_that_holds_most_of_a_large_benchmark(spark):
+    items = [(n, " ".join(prose("opening", 12) + prose(n, 20))) for n in range(1500)]
+    rows = [(1, " ".join(text for n, text in items if n % 5)), (2, items[0][1])]
+    expected = list(by_all_pairs(rows, items, 80))
+    assert len(expected) == 1201
+    assert_same(rows_of(find_leaks(documents(spark, rows), benchmark(spark, items))), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     item = "Quelle est la capitale de l'État du Texas, et pourquoi donc ce choix?"
     clean = "a b c d e f"
