@@ -30,13 +30,22 @@ from cartpulse.sources.scratch import materialize, materialize_measuring
 TILE_SIZE = 2048
 FAN_OUT = 256
 
-_POINT = "point long, vec_id long, copies long, embedding array<double>"
 _POINT_COLUMNS = ["point", "vec_id", "copies", "embedding"]
 _PAIR = ["one", "other"]
 
 
+def _vector_type(rows: DataFrame) -> str:
+    """Single precision where the source has no more, since that halves every shuffle."""
+    return "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+
+
+def _point_schema(points: DataFrame) -> str:
+    return f"point long, vec_id long, copies long, embedding {_vector_type(points)}"
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return components.astype(np.float64).reshape(len(rows), -1)
 
 
 def _nearest_pivots(shard: pa.Table) -> list:
@@ -76,9 +85,8 @@ def _descend(
     pivots = materialize(drawn.agg(pivot.alias("drawn")).select("cell", "shards", "drawn.*"))
     everywhere = pivots.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     shards = sharded.unionByName(everywhere, allowMissingColumns=True)
-    placed = materialize(
-        map_groups(shards, ["cell", "shard"], _nearest_pivots, f"{_POINT}, cell long, gap double")
-    )
+    schema = f"{_point_schema(points)}, cell long, gap double"
+    placed = materialize(map_groups(shards, ["cell", "shard"], _nearest_pivots, schema))
 
     covers = placed.groupBy("cell").agg(F.max("gap").alias("cover"))
     cells = covers.join(pivots.selectExpr("cell AS parent", "pivot AS cell", "embedding"), "cell")
@@ -109,7 +117,7 @@ def _tile_links(
     points: DataFrame, pairs: DataFrame, min_cosine: float, tile_size: int
 ) -> DataFrame:
     """Per traversal and linked `point`: its number of `links`, its id and one that it reaches."""
-    schema = f"{_POINT}, cell long, shard long, place int, level int"
+    schema = f"{_point_schema(points)}, cell long, shard long, place int, level int"
     trees = map_groups(_in_shards(points, tile_size), ["cell", "shard"], _plant, schema)
     partners = lookup(pairs, _shard_counts(points, tile_size).toDF("other", "shards"), ["other"])
     tile_pairs = F.transform(
@@ -147,7 +155,8 @@ def embedding_duplicates(
 
     Returns each row's `vec_id`, `n_links` to other rows, `component_id`, the least id that it
     reaches through links, and `kept` if that is its own. Cosines are in double precision, and one
-    exactly at the threshold links. `tile_size` and `fan_out` only bound a task's memory.
+    exactly at the threshold links. Equal vectors are compared once and find their result by a
+    128-bit fingerprint. `tile_size` and `fan_out` only bound a task's memory.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -155,9 +164,9 @@ def embedding_duplicates(
     """
     if tile_size < 1 or fan_out < 2:
         raise ValueError("tiles need room for one vector, and cells for two pivots")
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>")
-    )
+    embedding = F.col("embedding").cast(_vector_type(vectors.select("embedding")))
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding)
+    digest = F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("digest")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = finite & F.exists("embedding", lambda value: value != 0)
     is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
@@ -170,8 +179,9 @@ def embedding_duplicates(
         points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
         links = materialize(_links(points, min_cosine, tile_size, fan_out))
         counts = links.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
-        counted = points.join(counts, "point").withColumnRenamed("vec_id", "first_copy")
-        linked = lookup(rows.where(usable), counted, ["label", "embedding"])
+        firsts = points.select("point", "label", digest, F.col("vec_id").alias("first_copy"))
+        members = rows.where(usable).select("vec_id", "label", digest)
+        linked = lookup(members, firsts.join(counts, "point"), ["label", "digest"])
         linked = materialize(linked.select("vec_id", "n_links", "first_copy"))
         edges = links.select("src", "dst").union(linked.drop("n_links")).where("src != dst")
         everyone = linked.drop("first_copy").union(rows.where(~usable).select("vec_id", F.lit(0)))

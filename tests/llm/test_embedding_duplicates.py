@@ -26,9 +26,9 @@ def cosines(vectors):
     return vectors @ vectors.T / np.outer(lengths, lengths)
 
 
-def duplicates(spark, rows, **settings):
-    vectors = frame(spark, rows, "vec_id long, embedding array<double>, label int").repartition(3)
-    return rows_of(embedding_duplicates(with_clashing_columns(vectors), **settings))
+def duplicates(spark, rows, component="double", **settings):
+    vectors = frame(spark, rows, f"vec_id long, embedding array<{component}>, label int")
+    return rows_of(embedding_duplicates(with_clashing_columns(vectors.repartition(3)), **settings))
 
 
 def test_levels_are_nested_and_cover_within_halving_radii():
@@ -83,6 +83,14 @@ def test_odd_rows_and_a_cosine_exactly_at_the_threshold(spark):
     assert_same(duplicates(spark, rows), expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # The third cosine misses 0.98 by less than single precision can tell.
+    just_over_three = float(np.nextafter(np.float32(3), np.float32(4)))
+    vectors = [[1.0, 0.0, 0.0, 0.0], [49.0, 9.0, 3.0, 3.0], [49.0, -9.0, -3.0, -just_over_three]]
+    rows = [(n, vector, 1) for n, vector in enumerate(vectors)]
+    assert duplicates(spark, rows, "float") == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_no_rows(spark):
     assert duplicates(spark, []) == []
 
