@@ -9,6 +9,7 @@ from cartpulse.functions.json_objects import object_cells
 from cartpulse.schemas import LINE_TOPIC, ORDER_TOPIC, POSITION, USER_TOPIC
 
 SHOP_DATABASE = "shop"
+ALL_TABLES = ".*"
 
 ROW_OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 
@@ -50,9 +51,15 @@ def _change_topic() -> Column:
     )
 
 
-def route_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
-    """One message per consumed change, holding the row's new values as a JSON object of strings."""
-    rows = changed_rows(entries, database).withColumn("topic", _change_topic())
+def route_changes(
+    entries: DataFrame, database: str = SHOP_DATABASE, tables: str = ALL_TABLES
+) -> DataFrame:
+    """One message per consumed change, holding the row's new values as a JSON object of strings.
+
+    `tables` is a regular expression that must match the whole of "database.table".
+    """
+    subscribed = entries.where(F.concat_ws(".", "db_name", "table_name").rlike(rf"^(?:{tables})\z"))
+    rows = changed_rows(subscribed, database).withColumn("topic", _change_topic())
     has_values = F.exists("after_cols", lambda cell: cell["col_name"].isNotNull())
     return rows.where(F.col("topic").isNotNull() & has_values).select(
         *POSITION,

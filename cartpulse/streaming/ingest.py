@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.plans.ingest.archive import archive_lines
-from cartpulse.plans.ingest.changes import SHOP_DATABASE, describe_changes, route_changes
+from cartpulse.plans.ingest.changes import (
+    ALL_TABLES,
+    SHOP_DATABASE,
+    describe_changes,
+    route_changes,
+)
 from cartpulse.plans.ingest.logs import LOG_TOPICS, describe_logs, route_requests
 from cartpulse.schemas import POSITION, POSITION_COLUMNS
 from cartpulse.sources.files import make_folder
@@ -58,11 +63,15 @@ def log_collector_stream(
 
 
 def start_router(
-    deployment: Deployment, database: str = SHOP_DATABASE, topics: str | None = None
+    deployment: Deployment,
+    database: str = SHOP_DATABASE,
+    topics: str | None = None,
+    tables: str = ALL_TABLES,
 ) -> StreamingQuery:
     """Publish a database's new orders, new lines and changed accounts from its change log.
 
-    Each position is published once, however much later it is delivered again.
+    Each position is published once, however much later it is delivered again. `tables` narrows the
+    subscription by a regular expression over "database.table".
     """
     topics = topics or deployment.warehouse.path(CHANGE_TOPIC_FOLDER)
     job = Job(deployment, "change_router")
@@ -76,7 +85,7 @@ def start_router(
     if not topics.startswith(KAFKA_PREFIX):
         # Readers may subscribe before the first batch.
         make_folder(deployment.spark, topics)
-    return job.start_batches(route_changes(job.landed("change_entries"), database), publish)
+    return job.start_batches(route_changes(job.landed("change_entries"), database, tables), publish)
 
 
 def change_router_stream(

@@ -4,6 +4,7 @@ import json
 
 from cartpulse.plans.ingest.archive import replay_archive
 from cartpulse.plans.ingest.audits import log_field_drift
+from cartpulse.plans.ingest.changes import route_changes
 from cartpulse.plans.ingest.messages import topic_quarantine
 from cartpulse.plans.ingest.rejects import rejects_of
 from cartpulse.plans.ingest.snapshots import SNAPSHOTS, merge_changes
@@ -111,3 +112,14 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, shop, output):
         merge_changes(warehouse, entries.where(load))
     assert rows_of(warehouse.open(SNAPSHOTS).read(), "col_values") == [(("kept", "2"),)]
     assert warehouse.open(rejects_of("snapshots")).read().count() == 1
+
+
+def test_a_subscription_must_match_the_whole_qualified_table_name(spark, shop):
+    def topics(pattern):
+        entries = Records(spark, shop.path).table("change_entries")
+        return [topic for (topic,) in rows_of(route_changes(entries, tables=pattern), "topic")]
+
+    tables = "order_info", "order_detail", "user_info"
+    shop.land("change_entries", [change(0, table, "INSERT", id="1") for table in tables])
+    assert topics(r"shop\.order_.*") == ["order", "order_detail"]
+    assert topics(r"shop\.order|order_info|shop\.user_info") == ["user"]
