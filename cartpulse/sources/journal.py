@@ -6,9 +6,10 @@ touches. A replayed batch is appended twice, so readers count each position once
 redeliveries anyway. Nothing here looks at the clock.
 """
 
+import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from heapq import nlargest
 from itertools import pairwise
@@ -29,6 +30,10 @@ SLOT_MS = 5 * MINUTE_MS
 # Bounds the files that a batch writes beyond one per day, and the terms of a filter on time.
 _MOST_STRETCHES = 16
 
+# Two minutes of five-second batches become one append, unless they are large enough as they are.
+MERGED_APPENDS = 24
+_SMALL_APPEND_BYTES = 32 * 2**20
+
 # The slots of some rows, each with the least and the greatest key in it.
 Footprint = dict[int, tuple]
 
@@ -55,7 +60,16 @@ def overlaps(first_ms: str, last_ms: str, ranges: Sequence[tuple[int, int]]) ->
     return F.expr(" OR ".join(terms) or "false")
 
 
-@dataclass(frozen=True)
+@dataclass
+class _RecentAppends:
+    """What this run has appended since it last merged. It lies in folders with this new name."""
+
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+    slots: set[int] = field(default_factory=set)
+    count: int = 0
+
+
+@dataclass
 class Journal:
     """Rows with an event time `ts`, filed by day and by the `stretches` of the batch they came in.
 
@@ -67,24 +81,48 @@ class Journal:
     path: str
     schema: str
     key: str = "ts"
+    _recent: _RecentAppends = field(default_factory=_RecentAppends, init=False)
 
     def _footprint(self, rows: DataFrame) -> Footprint:
         by_slot = rows.groupBy(time_slot("ts")).agg(F.struct(F.min(self.key), F.max(self.key)))
         return dict(by_slot.collect())
 
-    def _write(self, rows: DataFrame, slots: Collection[int]) -> None:
+    def _write(self, rows: DataFrame, slots: Collection[int], **subfolder: Column) -> None:
+        cases = (f"WHEN ts < {end} THEN '{start}_{end}'" for start, end in stretches(slots))
+        span = F.expr(f"CASE {' '.join(cases)} END")
+        folders = {"day": bucket("ts", DAY_MS), **subfolder, "span": span}
+        filed = files.conform(rows, self.schema).withColumns(folders)
+        files.append_rows(filed, self.path, list(folders), [self.key])
+
+    def _add(self, rows: DataFrame, slots: Collection[int]) -> None:
         if slots:
-            cases = (f"WHEN ts < {end} THEN '{start}_{end}'" for start, end in stretches(slots))
-            folders = {"day": bucket("ts", DAY_MS), "span": F.expr(f"CASE {' '.join(cases)} END")}
-            filed = files.conform(rows, self.schema).withColumns(folders)
-            files.append_rows(filed, self.path, list(folders), [self.key])
+            self._write(rows, slots, recent=F.lit(self._recent.name))
+            self._recent.slots.update(slots)
+            self._recent.count += 1
 
     def append(self, rows: DataFrame) -> Footprint:
         """Add rows, which are read twice, and return where they fall."""
         footprint = self._footprint(rows)
-        self._write(rows, footprint)
+        self._add(rows, footprint)
         return footprint
 
+    def merge_recent(self) -> None:
+        """Rewrite this run's last small appends as one, once there are enough of them.
+
+        Call it between batches, when nothing reads them. They are removed only after their copy is
+        complete, so a stop in between leaves rows twice, like a replay. Other runs' files stay.
+        """
+        if self._recent.count < MERGED_APPENDS:
+            return
+        recent, self._recent = self._recent, _RecentAppends()
+        folders = files.glob(self.spark, f"{self.path}/day=*/recent={recent.name}")
+        rows = files.read_folders(self.spark, folders, self.schema, recursiveFileLookup=True)
+        if files.stored_bytes(rows) < recent.count * _SMALL_APPEND_BYTES:
+            self._write(rows, recent.slots)
+            for folder in folders:
+                file_system, location = files.locate(self.spark, folder)
+                file_system.delete(location, True)
+
     def read(self, slots: Collection[int], reach_ms: int = 0) -> DataFrame:
         """The rows in the `stretches` of some slots."""
         wanted = stretches(slots, reach_ms)
@@ -98,7 +136,8 @@ class Journal:
 
         stored_days = (day for (day,) in listed("day=*").values())
         days = [str(day) for day in stored_days if is_wanted(day * DAY_MS, (day + 1) * DAY_MS)]
-        spans = listed(f"day={{{','.join(days)}}}/span=*")
+        of_days = f"day={{{','.join(days)}}}"
+        spans = listed(f"{of_days}/span=*") | listed(f"{of_days}/recent=*/span=*")
         folders = [folder for folder, span in spans.items() if is_wanted(*span)]
         stored = files.read_folders(self.spark, folders, self.schema)
         return stored.where(overlaps("ts", "ts", wanted))
@@ -124,7 +163,7 @@ class Journal:
         earlier = self.read(footprint, reach_ms)
         if self.key != "ts":
             earlier = earlier.where(self._has_key_of(footprint, reach_ms))
-        with meanwhile(partial(self._write, batch, footprint)):
+        with meanwhile(partial(self._add, batch, footprint)):
             yield earlier.union(files.conform(batch, self.schema))
 
     @contextmanager

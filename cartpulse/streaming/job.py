@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,7 @@ class Job:
 
     deployment: Deployment
     name: str
+    _journals: list[Journal] = field(default_factory=list, init=False, compare=False)
 
     @property
     def state(self) -> str:
@@ -83,8 +84,10 @@ class Job:
         return subscribe(deployment.spark, deployment.source, topics, deployment.files_per_batch)
 
     def journal(self, name: str, schema: str, key: str = "ts") -> Journal:
-        """One of the job's journals."""
-        return Journal(self.deployment.spark, f"{self.state}/journals/{name}", schema, key)
+        """One of the job's journals. The job merges its small files between batches."""
+        journal = Journal(self.deployment.spark, f"{self.state}/journals/{name}", schema, key)
+        self._journals.append(journal)
+        return journal
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job's query on the deployment's schedule, resuming where it last stopped."""
@@ -109,5 +112,7 @@ class Job:
             adaptive = using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
             with adaptive, temporary_tables():
                 handle(batch, batch_id)
+                for journal in self._journals:
+                    journal.merge_recent()
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(handle_tidily))

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,27 @@ def test_a_journal_reads_back_only_the_times_asked_for(spark, output, origin):
     assert rows_of(everything) == rows_of(scattered) and len(everything.inputFiles()) < 20
 
 
+def test_a_journal_merges_its_own_small_appends_and_no_others(spark, output, monkeypatch):
+    def paths():
+        return {file.removeprefix("file://") for file in journal.read([0], DAY_MS).inputFiles()}
+
+    monkeypatch.setattr("cartpulse.sources.journal.MERGED_APPENDS", 3)
+    earlier_run, journal = (Journal(spark, output, "id INT, ts BIGINT", "id") for _ in range(2))
+    earlier_run.append(frame(spark, rows := [(0, 0)], journal.schema))
+    inherited, file_counts = paths(), []
+    for number in range(1, 5):
+        batch = [(number, number), (-number, number), (number, -DAY_MS)]
+        journal.append(frame(spark, batch, journal.schema))
+        journal.merge_recent()
+        rows += batch
+        file_counts.append(len(paths()))
+    assert file_counts == [3, 5, 3, 5] and inherited < paths()
+    assert rows_of(journal.read([0], DAY_MS)) == sorted(rows)
+    for path in paths():
+        ids = pq.ParquetFile(path).read()["id"].to_pylist()
+        assert ids == sorted(ids)
+
+
 def test_a_copy_is_recognized_after_any_number_of_batches(spark, output):
     def fresh(batch_id, *rows):
         batch = frame(spark, rows, "seq BIGINT, ts BIGINT")
