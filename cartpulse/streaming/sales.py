@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.functions.numbers import MONEY, bucket
 from cartpulse.operators.intervals import coverage, with_covered
-from cartpulse.operators.joins import matching
+from cartpulse.operators.joins import lookup, matching
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.plans.sales.detail import (
     PAIRING_TOLERANCE_MS,
@@ -51,6 +51,9 @@ UNPAIRED = Table(
     version=("deleted", "seq"),
 )
 
+# The records of which some version has paired, so that a later one is not listed as waiting.
+_PAIRED = Table("paired_records", "id STRING, side STRING", keys=("id", "side"), version=())
+
 
 def start_users(deployment: Deployment) -> StreamingQuery:
     """Keep the newest version of every account in the user table."""
@@ -160,18 +163,29 @@ def paired_rows(rows: DataFrame) -> DataFrame:
 def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
     """Keep a table of the orders and lines whose partner has not come within the sale job's hour.
 
-    A record is listed from its arrival, and is taken off when any of its versions pairs.
+    A record is listed from its arrival, and is taken off when any of its versions pairs. One that
+    pairs in its own batch never reaches the table, so readers pay only for those that had to wait.
     """
     job = Job(deployment, "join_timeouts")
     unpaired = deployment.warehouse.open(UNPAIRED)
+    ever_paired = Warehouse(deployment.spark, job.state).open(_PAIRED)
     journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT", key="order_id")
 
+    def settle(arrivals: DataFrame, paired: DataFrame) -> None:
+        waiting = materialize(lookup(arrivals, paired, UNPAIRED.keys, "left_anti"))
+        paired_before = ever_paired.holding(waiting.select("id")).distinct()
+        listed = lookup(waiting, paired_before, UNPAIRED.keys, "left_anti")
+        taken_off = unpaired.read(scope=partial(matching, keys=paired))
+        changes = listed.withColumn("deleted", F.lit(False)).unionByName(
+            taken_off.withColumn("deleted", F.lit(True))
+        )
+        with meanwhile(partial(ever_paired.upsert, paired)):
+            unpaired.upsert(unpaired.winners(changes))
+
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch), journal.recording(batch, PAIRING_TOLERANCE_MS) as history:
-            paired = paired_rows(_with_partners(batch, history))
-            listed = batch.withColumn("deleted", F.lit(False))
-            taken_off = paired.withColumn("deleted", F.lit(True))
-            unpaired.upsert(unpaired.winners(taken_off.unionByName(listed)))
+            paired = paired_rows(_with_partners(batch, history)).select(*UNPAIRED.keys)
+            settle(batch, materialize(paired.distinct()))
 
     orders = job.feed("order_info", _order_times)
     lines = job.feed("order_detail", _line_times)

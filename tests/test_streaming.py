@@ -5,6 +5,7 @@ import json
 import time
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -280,6 +281,25 @@ def test_a_record_stays_off_the_unpaired_list_once_any_version_paired(spark, sho
     assert unpaired() == [("line", "stray")]
 
 
+def test_records_that_pair_on_arrival_never_reach_the_unpaired_table(spark, shop, output):
+    shop.land("order_info", [order(0, "o")])
+    shop.land("order_detail", [record(1, id="l", order_id="o"), record(2, id="stray")])
+    sales.join_timeout_stream(spark, shop.path, output, batches=1)
+    stored = Warehouse(spark, output).open(sales.UNPAIRED).versions()
+    assert rows_of(stored, "id", "deleted") == [("stray", False)]
+
+
+def test_a_job_finds_its_earlier_rows_after_merging_its_journal(spark, shop, output, monkeypatch):
+    monkeypatch.setattr("cartpulse.sources.journal.MERGED_APPENDS", 2)
+    for seconds, mid in enumerate("abc"):
+        shop.land("event_log", [claim(seconds, "u", mid)])
+    deployment = replace(Deployment.draining(spark, shop.path, output), files_per_batch=1)
+    alerts.start_account_hopping(deployment).awaitTermination()
+    raised = deployment.warehouse.open(alerts.HOPPING_ALERTS).read()
+    assert rows_of(raised, "mids", "claims") == [(("a", "b", "c"), 3)]
+    assert len(list(Path(deployment.checkpoint).glob("*/journals/**/*.parquet"))) == 2
+
+
 def test_handlers_of_stateful_queries_can_split_hot_keys(spark, shop, output):
     def handle(batch, _):
         seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
