@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_LISTED_KEYS = 1024
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left"
@@ -32,3 +34,19 @@ def matching(rows: DataFrame, keys: DataFrame, **derived: Column) -> DataFrame:
     """
     keyed = rows.withColumns(derived) if derived else rows
     return lookup(keyed, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
+def seek(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """`matching` for a one-column table of texts, with a filter that reaches the Parquet scan.
+
+    Up to `MOST_LISTED_KEYS` are listed in the filter, so that files sorted by that column are read
+    only in the pages that may hold one. More keys than that are joined, within their range.
+    """
+    [column] = keys.columns
+    listed = keys.dropna().distinct().select(F.hex(column)).take(MOST_LISTED_KEYS + 1)
+    if len(listed) > MOST_LISTED_KEYS:
+        least, greatest = keys.agg(F.min(column), F.max(column)).first()
+        return matching(stored.where(F.col(column).between(least, greatest)), keys)
+    # One parsed text is far cheaper than a call to the JVM per key, and hex needs no quoting.
+    literals = ", ".join(f"string(X'{digits}')" for (digits,) in listed)
+    return stored.where(f"`{column}` IN ({literals})" if listed else "false")

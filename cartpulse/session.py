@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Parquet skips pages key by key for lists up to this long, and by their range for longer ones.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # Recording a Python call site for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default cache of 100 can keep for the next.

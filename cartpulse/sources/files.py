@@ -5,12 +5,15 @@ import time
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The least that a scan can skip or read. Parquet's own default is twenty times as much.
+PAGE_ROWS = 1000
+
 SUPERSEDED_SUFFIX = ".superseded"
 
 # The first and the last of some days. An end that is None is open.
@@ -152,6 +155,13 @@ def stream_folder(
     return reader.parquet(path)
 
 
+def _sorted_writer(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> DataFrameWriter:
+    writer = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by])).write
+    return writer.partitionBy(*partition_by).option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
 def append_rows(
     rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]
 ) -> int:
@@ -162,8 +172,7 @@ def append_rows(
     """
     observation = Observation()
     even = rows.hint("rebalance", *partition_by).observe(observation, F.count("*").alias("rows"))
-    ordered = even.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
-    ordered.write.partitionBy(*partition_by).parquet(path, mode="append")
+    _sorted_writer(even, partition_by, sort_by).parquet(path, mode="append")
     return observation.get["rows"]
 
 
@@ -199,8 +208,7 @@ def replace_partitions(
     The day is the last partition column. The old days are `set_aside` once the new are complete.
     """
     spark, path = rows.sparkSession, path.rstrip("/")
-    ordered = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    writer = ordered.write.partitionBy(*partition_by)
+    writer = _sorted_writer(rows.hint("rebalance", *partition_by), partition_by, sort_by)
     if not exists(spark, path):
         writer.save(path, file_format)
         return

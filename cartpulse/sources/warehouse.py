@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.times import within_days
-from cartpulse.operators.joins import matching
+from cartpulse.operators.joins import seek
 from cartpulse.operators.versions import latest
 from cartpulse.sources import files
 from cartpulse.sources.scratch import cached, materialize_measuring, new_folder, temporary_tables
@@ -85,16 +85,13 @@ class KeyedTable:
         """Every stored row of some or all partitions, superseded ones included."""
         return self._stored(self.path, partitions)
 
-    def holding(self, keys: DataFrame) -> DataFrame:
-        """Every stored row with one of the values in a one-column table.
+    def holding(self, keys: DataFrame, partitions: Collection | None = None) -> DataFrame:
+        """Every stored row of some or all partitions with one of the texts in a one-column table.
 
-        Files are sorted by key, so the scan skips what lies outside the range of the values.
+        Files are sorted by key, so a few keys cost a page of each file apiece, however large it is.
         """
-        [column], versions = keys.columns, self.versions()
-        if not files.exists(self.spark, self.path):
-            return versions
-        least, greatest = keys.agg(F.min(column), F.max(column)).first()
-        return matching(versions.where(F.col(column).between(least, greatest)), keys)
+        versions = self.versions(partitions)
+        return seek(versions, keys) if files.exists(self.spark, self.path) else versions
 
     def winners(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among `versions`, deletions included."""
@@ -170,7 +167,7 @@ class KeyedTable:
         """Replace a range of days, by default all, by one row per key. Returns them as stored."""
         path, partition_by = self.path, self.table.partition_by
         rows = files.conform(rows, self.table.schema)
-        files.replace_partitions(rows, path, *partition_by, days=days)
+        files.replace_partitions(rows, path, *partition_by, days=days, sort_by=self.table.keys)
         files.set_aside(self.spark, self._departures, partition_by, days)
         return self.versions().where(within_days(partition_by[0], *days))
 

@@ -68,7 +68,7 @@ def start_daily_actives(deployment: Deployment, zone: str = "UTC") -> StreamingQ
         firsts, days = materialize_measuring(
             first_launches(launches, zone), partition_values("log_date")
         )
-        seen = matching(actives.versions(days), firsts.select(*DAILY_ACTIVES.keys))
+        seen = actives.holding(firsts.select("mid"), days)
         stored = side_by_side(
             partial(actives.upsert, unseen(firsts, seen, DAILY_ACTIVES)),
             partial(first_days.upsert, firsts),

@@ -50,6 +50,39 @@ def test_a_row_can_move_back_and_a_repeated_upsert_writes_nothing(spark, version
     assert rows_of(versioned.read([1, 2])) == [("moved", 5, 1), ("stays", 3, 1)]
 
 
+def found_and_scanned(rows):
+    """How many rows a filtered scan returns, and how many it reads from its files for that."""
+    found, scan = len(rows.collect()), rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return found, scan.head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("write", ["upsert", "rebuild"])
+def test_scattered_keys_cost_a_page_each(spark, output, write):
+    def rows(count):
+        return spark.range(count).selectExpr("md5(string(id)) AS id", "id AS seq", "1 AS day")
+
+    table = Warehouse(spark, output).open(VERSIONED)
+    getattr(table, write)(rows(100_000))
+    found, scanned = found_and_scanned(table.holding(rows(5).select("id")))
+    assert found == 5 and scanned <= 5 * files.PAGE_ROWS
+    longest = int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
+    assert table.holding(rows(longest).select("id")).count() == longest
+
+
+@pytest.mark.parametrize("most_listed", [2, 100], ids=["joined", "listed"])
+def test_any_text_is_looked_up_exactly(spark, output, monkeypatch, most_listed):
+    def held(*ids, days=None):
+        return rows_of(table.holding(frame(spark, zip(ids), "id STRING"), days), "id")
+
+    monkeypatch.setattr("cartpulse.operators.joins.MOST_LISTED_KEYS", most_listed)
+    wanted = ["", "a", "it's", "back\\", "${x}", "手机\U0001f4f1", "\0", "z" * 20_000]
+    stored = [(text, 1, 1) for text in [*wanted, "A", "a ", "z" * 19_999, None]]
+    table = Warehouse(spark, output).open(VERSIONED)
+    table.upsert(frame(spark, stored, VERSIONED.schema))
+    assert held(*wanted, *wanted, "absent", None) == sorted(zip(wanted))
+    assert held() == held(None) == held(*wanted, days=[2]) == []
+
+
 def test_sync_writes_only_differences_and_stays_in_its_scope(spark, output):
     table = Warehouse(spark, output).open(REVISED)
 
