@@ -8,6 +8,7 @@ its own block finds all that parsing whole documents against every block would,
 Hashes only choose blocks. Factors are matched on the words themselves.
 """
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -34,10 +35,13 @@ from cartpulse.sources.scratch import materialize, materialize_measuring
 
 BLOCK_WORDS = 150_000
 
+# Longer words count as several when blocks are sized. Without spaces, a whole line is one word.
+_WORD_BYTES = 16
+
 # The windows of an anchor with more segments than this go to blocks by their own hash instead.
 CROWDED_ANCHOR = 1000
 
-_MOST_REMEMBERED = 100_000
+_MOST_REMEMBERED_BYTES = 2**25
 
 _SPANS = "row_id long, row_hash int, start int, length int"
 
@@ -63,8 +67,10 @@ def _segments(batch: pa.RecordBatch, window: int) -> list:
     windows = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
     anchors = sliding(ranked, window - anchor_words + 1, np.minimum)[windows] & 0xFFFFFFFF
     first, sizes = runs(anchors)
-    spans = _span_columns(batch, words, windows[first], sizes + window - 1)
-    return [*spans, grams[anchors[first]].view(np.int64)]
+    starts, lengths = windows[first], sizes + window - 1
+    mean_bytes = (words.ends[starts + lengths - 1] - words.starts[starts]) // lengths
+    spans = _span_columns(batch, words, starts, lengths)
+    return [*spans, grams[anchors[first]].view(np.int64), mean_bytes // _WORD_BYTES + 1]
 
 
 def _quote_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list]:
@@ -72,7 +78,7 @@ def _quote_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
 
     A task quotes the same words twice at most. Further copies are factors as they stand.
     """
-    quoted = Counter()
+    quoted, remembered_bytes = Counter(), 0
     for batch in batches:
         words = split_words(batch["text"])
         starts, lengths, anchors, crowded = _listed_spans(batch["segments"], words)
@@ -97,8 +103,9 @@ def _quote_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         first, sizes = runs(known - np.arange(len(known)))
         spans = _span_columns(batch, words, known[first], sizes + window - 1)
         yield [*spans, pa.nulls(len(first)), pa.nulls(len(first))]
-        if len(quoted) > _MOST_REMEMBERED:
-            quoted.clear()
+        remembered_bytes += sum(map(sys.getsizeof, quotes))
+        if remembered_bytes > _MOST_REMEMBERED_BYTES:
+            quoted, remembered_bytes = Counter(), 0
 
 
 def _match_lengths(words: Words, window: int) -> np.ndarray:
@@ -189,12 +196,11 @@ def remove_repeated_spans(
     texts = keyed_texts(docs)
 
     def find_factors() -> DataFrame:
-        segments = materialize(
-            map_texts(texts, partial(_segments, window=window), f"{_SPANS}, anchor long")
-        )
+        schema = f"{_SPANS}, anchor long, word_weight long"
+        segments = materialize(map_texts(texts, partial(_segments, window=window), schema))
         recurring = segments.groupBy("anchor").count().where(F.col("count") > 1)
         segment = F.struct("start", "length", "anchor", F.col("count") > crowded_anchor)
-        most_words = F.when(
+        most_words = F.col("word_weight") * F.when(
             F.col("count") > crowded_anchor, (F.col("length") - window + 1) * window
         ).otherwise(F.col("length"))
         wanted, total_words = materialize_measuring(

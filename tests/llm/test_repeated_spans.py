@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from cartpulse.llm.frames import map_groups
 from cartpulse.llm.queries import repeated_passage_report
 from cartpulse.llm.repeated_spans import long_factors, remove_repeated_spans
 from cartpulse.llm.texts import split_words
@@ -73,3 +74,18 @@ def test_no_rows(spark):
 def test_the_sample_matches_its_definition(spark):
     result = repeated_passage_report(spark, sample_dir())
     assert_defined(result, "repeated_passage_report", sample_dir())
+
+
+def test_blocks_stay_small_when_words_are_very_long(spark, monkeypatch):
+    def measuring(quotes, keys, *others):
+        sizes = quotes.selectExpr(*keys, "length(quote) AS size").groupBy(*keys).sum("size")
+        block_bytes.extend(size or 0 for _, size in sizes.collect())
+        return map_groups(quotes, keys, *others)
+
+    # In a script without spaces a whole line is one word. These lines are made up for the test.
+    texts = ["\n".join(f"{n}.{line}{'字' * 300}" for line in range(40)) for n in range(30)]
+    docs, block_bytes = documents(spark, list(enumerate(texts * 2))), []
+    monkeypatch.setattr("cartpulse.llm.repeated_spans.map_groups", measuring)
+    cleaned = remove_repeated_spans(docs, block_words=10_000)
+    assert [row.n_removed for row in cleaned.collect()] == [40] * 60
+    assert max(block_bytes) < 1_000_000 < sum(block_bytes)
