@@ -12,7 +12,7 @@ from cartpulse.llm.jaccard_join import jaccard_components
 from cartpulse.llm.packing import pack_documents
 from cartpulse.llm.quality import QualityModel, fit_quality
 from cartpulse.llm.repeated_spans import remove_repeated_spans
-from cartpulse.llm.secret_scan import RULES, find_secrets, learn_formats
+from cartpulse.llm.secret_scan import INFERRED, RULES, find_secrets, learn_formats
 from cartpulse.llm.token_counts import count_tokens
 from cartpulse.llm.toxicity import fit_toxicity
 
@@ -108,13 +108,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of secrets by rule, a digest of their spans, and all spans as text."""
+    """Each document's number of secrets by rule, a digest of their spans, and all spans as text.
+
+    A rule's span is its whole match, so that of an assignment begins with the keyword.
+    """
 
     def spans_of(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*RULES, INFERRED]), span.kind)
+        fields = {"start": span.match_start, "rank": rank, "kind": span.kind, "end": span.end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        parts = F.transform(matches, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(parts, ",")
 
     docs = read_table(spark, data_dir, "documents")

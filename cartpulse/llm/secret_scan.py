@@ -44,20 +44,21 @@ _SHAPES = str.maketrans(
 )
 _ALPHABET = "0azAZ+/_.=-"
 
-_SPANS = "array<struct<kind string, start long, end long, score double>>"
+_SPANS = "array<struct<kind string, start long, end long, score double, match_start long>>"
 
 
 class Span(NamedTuple):
-    """A part of a text in code points, without its end."""
+    """A part of a text in code points, without its end. Its match may start with a keyword."""
 
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 def _rule_spans(text: str) -> list[Span]:
     return [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(group), match.start())
         for kind, (pattern, group, least) in RULES.items()
         for match in pattern.finditer(text)
         if match.end(group) - match.start(group) >= least
@@ -71,10 +72,13 @@ def _all_spans(texts: pa.Array) -> list[tuple[str, list[Span]]]:
     found = []
     for text, worth_trying in zip(texts.to_pylist(), may_match):
         spans, covered = _rule_spans(text) if worth_trying else [], bytearray(len(text))
-        for _, start, end in spans:
+        for _, start, end, _ in spans:
             covered[start:end] = b"\1" * (end - start)
-        candidates = (match.span() for match in _CANDIDATE.finditer(text))
-        spans += [Span(ORDINARY, *span) for span in candidates if covered.find(0, *span) >= 0]
+        spans += [
+            Span(ORDINARY, *match.span(), match.start())
+            for match in _CANDIDATE.finditer(text)
+            if covered.find(0, *match.span()) >= 0
+        ]
         found.append((text, spans))
     return found
 
@@ -92,15 +96,15 @@ class SecretFormats(NamedTuple):
         likelihoods = (automaton.log_likelihood(shape) for automaton in self.kinds.values())
         return max(likelihoods, default=float("-inf")) - self.ordinary.log_likelihood(shape)
 
-    def secrets(self, text: str, spans: list[Span]) -> list[tuple[str, int, int, float]]:
+    def secrets(self, text: str, spans: list[Span]) -> list[tuple[str, int, int, float, int]]:
         """The spans that count, with their scores, by start and then in the order of the rules."""
         counting = []
-        for kind, start, end in spans:
+        for kind, start, end, match_start in spans:
             score = self.score(token := text[start:end])
             if kind != ORDINARY:
-                counting.append((kind, start, end, score))
+                counting.append((kind, start, end, score, match_start))
             elif score >= self.min_score and not _WORD.fullmatch(token):
-                counting.append((INFERRED, start, end, score))
+                counting.append((INFERRED, start, end, score, match_start))
         return sorted(counting, key=lambda secret: secret[1])
 
 
@@ -135,7 +139,7 @@ def learn_formats(
 
     def examples_in(batch: pa.RecordBatch) -> list:
         found = _all_spans(batch["text"])
-        values = {(kind, text[start:end]) for text, spans in found for kind, start, end in spans}
+        values = {(kind, text[start:end]) for text, spans in found for kind, start, end, _ in spans}
         return list(zip(*values)) or [[], []]
 
     values = map_texts(texts_of(docs), examples_in, "kind string, value string")
@@ -160,6 +164,9 @@ def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     16 or more characters that scores at least the minimum is added as kind "format", unless it
     reads like a word. Spans are ordered by start, ties in the order of the rules.
 
+    `start` and `end` enclose the secret itself. `match_start` is where the rule's whole match
+    begins: at the keyword for an assignment, and at `start` for all other kinds.
+
     Every row is scanned whole and by itself, whether its id is null or repeated. A null or empty
     text has no spans, and no rows give no rows.
     """
@@ -175,7 +182,7 @@ def redaction(text: Column | str, formats: SecretFormats, mask: str = "[REDACTED
 
     def redact(whole: str, spans: list[Span]) -> str | None:
         parts, done = [], 0
-        for _, start, end, _ in formats.secrets(whole, spans):
+        for _, start, end, *_ in formats.secrets(whole, spans):
             if start >= done:
                 parts += [whole[done:start], mask]
             done = max(done, end)

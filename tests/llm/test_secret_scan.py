@@ -24,8 +24,9 @@ def made_up(seed, alphabet, length):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def by_the_rules(text):
-    found = [(match.start(2), 0, match.end(2), 6) for match in re.finditer(ASSIGNMENT, text)]
+def by_the_rules(text, group=2):
+    assignments = (match for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6)
+    found = [(match.start(group), 0, match.end(group), 6) for match in assignments]
     found += [(match.start(), 1, match.end(), 20) for match in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(match.start(), 2, match.end(), 24) for match in re.finditer("[0-9a-f]+", text)]
     kinds = "assign", "access", "hex"
@@ -101,11 +102,21 @@ def test_no_rows(spark):
     assert spans_by_id(docs, learn_formats(docs)) == {}
 
 
+def test_the_report_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = ["😀 Token = 'abcdef' token=short", f"my_very_long_service_secret={'f' * 24}", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(secret_report(spark, str(tmp_path)).collect())
+    assert [row[1:4] for row in report] == [(1, 0, 0), (1, 0, 1), (0, 0, 0)]
+    for row, base in zip(report, ["assign:2:17", "assign:21:52,hex:28:52", ""], strict=True):
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert row.spans.endswith(base)
+
+
 def test_the_sample_keeps_every_rule_match(spark):
     table = pq.read_table(f"{sample_dir()}/documents.parquet").to_pydict()
     report = {row.doc_id: row for row in secret_report(spark, sample_dir()).collect()}
     for doc_id, text in zip(table["doc_id"], table["text"], strict=True):
-        spans, row = by_the_rules(text), report[doc_id]
+        spans, row = by_the_rules(text, group=0), report[doc_id]
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
