@@ -9,6 +9,7 @@ from cartpulse.functions.text import non_empty
 from cartpulse.functions.times import HOUR_MS, MINUTE_MS, utc_date
 from cartpulse.operators.joins import matching
 from cartpulse.operators.ordered import top_k
+from cartpulse.operators.sizing import task_count
 from cartpulse.plans.activity.sketches import HLL_PRECISION
 from cartpulse.schemas import VIEW
 from cartpulse.sources.files import partition_values
@@ -20,6 +21,9 @@ from cartpulse.streaming.job import Job
 HOT_WINDOW_MS = HOUR_MS
 HOT_REFRESH_MS = 5 * MINUTE_MS
 
+# A task holds up to twelve sums for each of its panes.
+PANES_PER_TASK = 50_000
+
 HOT_ITEMS = Table(
     "hot_items",
     f"window_end TIMESTAMP, position INT, itemid STRING, views BIGINT, {REVISION_COLUMNS}, "
@@ -52,7 +56,7 @@ def _window_ends() -> Column:
 def hottest_items(panes: DataFrame, windows: DataFrame, count: int) -> DataFrame:
     """The `count` most viewed products of some windows, from journaled view counts per pane."""
     # With each product's panes in one task, their twelve copies are added up without a shuffle.
-    once = panes.repartition("itemid").distinct()
+    once = panes.repartition(task_count(panes, PANES_PER_TASK), "itemid").distinct()
     spread = matching(once.withColumn("window_end", _window_ends()), windows)
     views = spread.groupBy("window_end", "itemid").agg(F.sum("views").alias("views"))
     return top_k(views, ["window_end"], [F.desc("views"), "itemid"], count)

@@ -106,6 +106,26 @@ def assert_same(actual, expected) -> None:
     assert not missing and not surplus, f"missing {missing[:3]}, surplus {surplus[:3]}"
 
 
+def _stages_of(spark, action) -> list:
+    """Run an action, and return what the scheduler noted about each of its stages."""
+    context, group = spark.sparkContext, f"measured-{next(_positions)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, stages))
+
+
+def most_tasks(result: DataFrame) -> int:
+    """Compute a result, and return the number of tasks of its widest stage."""
+    return max(stage.numTasks() for stage in _stages_of(result.sparkSession, result.collect))
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all text files that Spark wrote below a folder."""
     texts = (path.read_text(encoding="utf-8") for path in Path(folder).rglob("part-*.txt"))

@@ -37,8 +37,10 @@ from tests.support import (
     change,
     claim,
     clock,
+    frame,
     message,
     moment,
+    most_tasks,
     ms,
     order,
     record,
@@ -241,6 +243,17 @@ def test_views_count_once_through_redelivery_and_failure(spark, shop, output, mo
     shop.assert_defined(job(), "hot_items_stream")
 
 
+def test_more_panes_are_ranked_in_more_tasks_with_the_same_lists(spark, monkeypatch):
+    monkeypatch.setattr(products, "PANES_PER_TASK", 10, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    counts = [(ms(at), f"item{n}", n + 1, 0) for n in range(5 * tasks) for at in (0, 300)]
+    panes = frame(spark, counts, "ts BIGINT, itemid STRING, views BIGINT, batch_id BIGINT")
+    windows = frame(spark, [(moment(600),)], "window_end TIMESTAMP")
+    hottest = products.hottest_items(panes, windows, 1)
+    assert most_tasks(hottest) == tasks
+    assert rows_of(hottest, "itemid", "views") == [(f"item{5 * tasks - 1}", 10 * tasks)]
+
+
 def test_deadlines_wait_across_restarts_until_the_log_passes_them(spark, shop, output, monkeypatch):
     def job():
         return payments.unpaid_order_stream(spark, shop.path, output)
