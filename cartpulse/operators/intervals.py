@@ -53,31 +53,43 @@ def steps(pieces: DataFrame, length: Length) -> DataFrame:
     return pieces.select("*", F.inline(F.array(*structs))).where(F.col("at").isNotNull())
 
 
-def _runs(pieces: DataFrame, keys: Sequence[str], length: Length) -> DataFrame:
-    net = steps(pieces, length).groupBy(*keys, "block", "at").agg(F.sum("step").alias("step"))
-    # After the aggregate a block has at most `length` rows, however hot its key.
+def _runs(changes: DataFrame, keys: Sequence[str], length: Length) -> DataFrame:
+    """Add up `steps` along each block. Of several at one point, only the last starts a run."""
     along = Window.partitionBy(*keys, "block").orderBy("at")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = net.select(
+    runs = changes.select(
         *keys,
         "block",
         F.col("at").alias("run_start"),
         F.coalesce(F.lead("at").over(along), (F.col("block") + 1) * length).alias("run_end"),
         F.sum("step").over(so_far).alias("level"),
     )
-    return runs.where(F.col("level") > 0)
+    return runs.where((F.col("level") > 0) & (F.col("run_end") > F.col("run_start")))
 
 
-def sliding_count(rows: DataFrame, keys: Sequence[str], start: Column, length: Length) -> DataFrame:
-    """Runs `[run_start, run_end)` of points that lie in the same number, `level`, of intervals."""
-    return _runs(halves(rows, start, length), keys, length)
+def sliding_count(
+    rows: DataFrame, keys: Sequence[str], start: Column, length: Length, tasks: int | None = None
+) -> DataFrame:
+    """Runs `[run_start, run_end)` of points that lie in the same number, `level`, of intervals.
+
+    The blocks are dealt out to `tasks` tasks, by default to as many as Spark chooses.
+    """
+    # After the aggregate a block has at most three steps per point, however hot its key.
+    counted = rows.groupBy(*keys, start.alias("_start")).agg(F.count("*").alias("_count"))
+    pieces, block = halves(counted, F.col("_start"), length), [*keys, "block"]
+    dealt = pieces.repartition(tasks, *block) if tasks else pieces.repartition(*block)
+    changes = steps(dealt, length).withColumn("step", F.col("step") * F.col("_count"))
+    return _runs(changes, keys, length)
 
 
 def sliding_distinct(
     rows: DataFrame, keys: Sequence[str], value: str, start: Column, length: Length
 ) -> DataFrame:
     """Like `sliding_count`, with `level` the exact number of different values of `value`."""
-    return _runs(coverage(rows, [*keys, value], start, length), keys, length)
+    changes = steps(coverage(rows, [*keys, value], start, length), length)
+    # After the aggregate a block has at most `length` rows, however hot its key.
+    net = changes.groupBy(*keys, "block", "at").agg(F.sum("step").alias("step"))
+    return _runs(net, keys, length)
 
 
 def with_covered(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import SECOND_MS
 from cartpulse.operators.intervals import sliding_count
 from cartpulse.operators.joins import matching
+from cartpulse.operators.sizing import task_count
 from cartpulse.operators.versions import once_per_seq
 from cartpulse.plans.abuse.alerts import (
     STANDARD_RULE,
@@ -21,6 +22,9 @@ from cartpulse.plans.abuse.alerts import (
 )
 from cartpulse.sources.records import Records
 
+# A task sorts up to three changes of the count for each of its actions.
+ACTIONS_PER_TASK = 500_000
+
 
 def window_profiles(actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """Per device: its windows, their most actions and accounts, and how many were suspect.
@@ -28,9 +32,9 @@ def window_profiles(actions: DataFrame, rule: AlertRule = STANDARD_RULE) -> Data
     A suspect window has enough claiming accounts. It is cleared if it also holds an item view.
     """
     length = F.col("run_end") - F.col("run_start")
-    busy_runs = sliding_count(
-        once_per_seq(actions, "mid", "ts"), ["mid"], tick(), rule.window_ticks
-    )
+    tasks = task_count(actions, ACTIONS_PER_TASK)
+    once = once_per_seq(actions.repartition(tasks, "seq"), "mid", "ts")
+    busy_runs = sliding_count(once, ["mid"], tick(), rule.window_ticks, tasks)
     activity = busy_runs.groupBy("mid").agg(
         F.sum(length).alias("windows"), F.max("level").alias("max_actions")
     )

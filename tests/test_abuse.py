@@ -7,7 +7,7 @@ import pytest
 from cartpulse.plans.abuse import alerts, cases, tuning
 from cartpulse.sources.records import Records
 from cartpulse.sources.warehouse import Warehouse
-from tests.support import Shop, claim, ms, order, record, rows_of
+from tests.support import Shop, claim, most_tasks, ms, order, record, rows_of
 
 
 def three_claims(mid, times=(10, 20, 30), accounts="abc"):
@@ -62,6 +62,15 @@ def test_a_backfill_leaves_alerts_outside_its_history(spark, shop, output, tmp_p
     assert rows_of(stored.groupBy("mid").count()) == [("new", 6), ("old", 6)]
 
 
+def test_more_actions_are_profiled_in_more_tasks_with_the_same_result(spark, shop, monkeypatch):
+    monkeypatch.setattr(tuning, "ACTIONS_PER_TASK", 10, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    shop.land("event_log", [claim(n // 2 * 100, "abc"[n % 3]) for n in range(5 * tasks)] * 2)
+    summary = tuning.device_window_summary(spark, shop.path)
+    assert most_tasks(summary) == tasks
+    shop.assert_defined(summary, "device_window_summary")
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [
