@@ -5,19 +5,23 @@ together (Charikar, 2002), and tiles of that order give everyone a first list. T
 of each node are introduced to each other, again and again (Dong, Charikar and Li, 2011). Tiles and
 circles of neighbours have a fixed size and a key from the data, so many equal vectors cost no more
 than any others, and no setting of Spark affects the result.
-"""
 
-from itertools import count
+Circles that overlap are compared in one group, so that a vector travels once for all of them. A
+list travels as one row, and once few lists still change, the others are no longer moved.
+"""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.numbers import bucket
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import lookup, matching
 from cartpulse.operators.ordered import numbered, top_k
+from cartpulse.operators.sizing import task_count
 from cartpulse.sources.scratch import materialize, materialize_measuring, materialize_outcome
 
 # These shape the first lists, and so only how many refinements follow.
@@ -28,7 +32,15 @@ _SIGNATURE_BITS = 30
 # Lists are kept longer than asked for, since the true neighbours are found through the runners-up.
 _SPARE_NEIGHBOURS = 22
 
-_CIRCLES_PER_GROUP = 256
+# These decide how much is moved between tasks, and have no effect on the lists.
+_CIRCLES_PER_GROUP = 8192
+_CIRCLES_AT_ONCE = 1024
+_MERGED_TOGETHER = 256
+_FEW_NEWS_PER_NODE = 0.25
+
+# A node's list is one row, best first. An entry is new if the last refinement added it.
+_LISTS = "code INT, dst ARRAY<INT>, similarity ARRAY<FLOAT>, is_new ARRAY<BOOLEAN>"
+_PAIR = ["src", "dst", "similarity", "is_new"]
 
 
 def unit_length(vector: str) -> Column:
@@ -51,72 +63,185 @@ def _signatures(vector: str) -> Column:
     return sign(vector)
 
 
-def _proposals(members: DataFrame, circles_per_group: int, size: int) -> DataFrame:
-    """Compare the members of each `circle`, leaving out pairs of which neither `is_new` there.
+def _best_pairs(pairs: pa.Table, size: int) -> pa.Table:
+    """The `size` best pairs of each `src`, in order. A pair is new unless a copy of it is not."""
+    copies = pairs.group_by(["src", "dst"], use_threads=False)
+    once = copies.aggregate([("similarity", "max"), ("is_new", "all")])
+    once = once.select(["src", "dst", "similarity_max", "is_new_all"]).rename_columns(_PAIR)
+    order = [("src", "ascending"), ("similarity", "descending"), ("dst", "ascending")]
+    ranked = once.sort_by(order)
+    src = ranked["src"].to_numpy()
+    return ranked.filter(np.arange(len(src)) - np.searchsorted(src, src) < size)
+
+
+def _best_lists(pairs: pa.Table, size: int) -> pa.Table:
+    """The `_best_pairs` as `_LISTS`."""
+    best = _best_pairs(pairs, size)
+    codes, starts = np.unique(best["src"].to_numpy(), return_index=True)
+    offsets = np.append(starts, len(best)).astype(np.int32)
+    arrays = [pa.ListArray.from_arrays(offsets, best[name].combine_chunks()) for name in _PAIR[1:]]
+    return pa.table([codes, *arrays], ["code", *_PAIR[1:]])
+
+
+def _pairs(lists: DataFrame) -> DataFrame:
+    """One row per entry of the lists, with its `position` from 1."""
+    entries = F.posexplode(F.arrays_zip(*_PAIR[1:])).alias("place", "entry")
+    listed = lists.select(F.col("code").alias("src"), entries)
+    return listed.select("src", "entry.*", (F.col("place") + 1).alias("position"))
+
+
+def _members(circles: DataFrame) -> DataFrame:
+    return circles.select("group", F.explode(F.concat("old", "new")).alias("code"))
 
-    Returns for each member up to `size` others whose similarity is above its `bar`.
+
+def _compared(circles: pa.RecordBatch, members: pa.Table, size: int) -> pa.Table:
+    """The best pairs within some circles, whose `members` are sorted by code."""
+    vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+    codes, bars = members["code"].to_numpy(), members["bar"].to_numpy()
+    found = []
+    for old, new in zip(circles["old"], circles["new"]):
+        circle = np.concatenate([old.values.to_numpy(), new.values.to_numpy()])
+        order = np.argsort(circle)
+        rows, is_new = np.searchsorted(codes, circle[order]), order >= len(old)
+        own = vectors[rows].astype(float)
+        similarity = (own @ own.T).astype(np.float32)
+        np.fill_diagonal(similarity, -np.inf)
+        wanted = (similarity > bars[rows, None]) & (is_new[:, None] | is_new)
+        crowded = np.flatnonzero(wanted.sum(axis=1) > size)
+        surplus = np.argsort(-similarity[crowded], kind="stable")[:, size:]
+        wanted[crowded[:, None], surplus] = False
+        one, other = np.nonzero(wanted)
+        found.append((codes[rows[one]], codes[rows[other]], similarity[one, other]))
+    src, dst, similarity = map(np.concatenate, zip(*found))
+    return _best_pairs(pa.table([src, dst, similarity, np.ones(len(src), bool)], _PAIR), size)
+
+
+def _proposals(circles: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """Compare the `old` and `new` members of each circle, leaving out pairs of two old ones.
+
+    A `group` of circles gets the `known` vector of each member once, and returns for it one list of
+    up to `size` others whose similarity is above its `bar`.
     """
 
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("circle", "ascending"), ("code", "ascending")])
-        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-        circles, codes, bars, is_new = (
-            group[name].to_numpy() for name in ("circle", "code", "bar", "is_new")
-        )
-        found = []
-        for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(circles)) + 1):
-            own = vectors[rows].astype(float)
-            similarity = (own @ own.T).astype(np.float32)
-            np.fill_diagonal(similarity, -np.inf)
-            wanted = (similarity > bars[rows, None]) & (is_new[rows, None] | is_new[rows])
-            crowded = np.flatnonzero(wanted.sum(axis=1) > size)
-            surplus = np.argsort(-similarity[crowded], kind="stable")[:, size:]
-            wanted[crowded[:, None], surplus] = False
-            one, other = np.nonzero(wanted)
-            found.append((codes[rows[one]], codes[rows[other]], similarity[one, other]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["src", "dst", "similarity"])
-
-    groups = members.withColumn("group", bucket("circle", circles_per_group)).groupBy("group")
-    return groups.applyInArrow(compare, "src BIGINT, dst BIGINT, similarity FLOAT")
+    def compare(group: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("code")
+        found = [_compared(some, members, size) for some in group.to_batches(_CIRCLES_AT_ONCE)]
+        return _best_lists(pa.concat_tables(found), size)
+
+    dealt = circles.repartition("group")
+    needed = _members(dealt).distinct().toDF("needed_by", "code").join(known, "code")
+    return dealt.groupBy("group").cogroup(needed.groupBy("needed_by")).applyInArrow(compare, _LISTS)
+
+
+def _merged(lists: DataFrame, size: int) -> DataFrame:
+    """One list for each node out of several."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        arrays = [rows[name].combine_chunks() for name in _PAIR[1:]]
+        src = rows["code"].take(arrays[0].value_parent_indices())
+        return _best_lists(pa.table([src, *(array.flatten() for array in arrays)], _PAIR), size)
+
+    groups = lists.withColumn("group", bucket("code", _MERGED_TOGETHER)).groupBy("group")
+    return groups.applyInArrow(merge, _LISTS)
 
 
 def _tiles(coded: DataFrame) -> DataFrame:
+    """The first circles, each a group of its own in which everyone is new."""
     signatures = F.posexplode(_signatures("vector")).alias("ordering", "signature")
-    ordered = numbered(coded.select("code", "vector", signatures), "ordering", "signature", "code")
-    tiled = ordered.withColumn("circle", bucket("position", _TILE_SIZE) + F.col("ordering"))
-    return tiled.withColumns({"bar": F.lit(-2.0), "is_new": F.lit(True)})
+    ordered = numbered(coded.select("code", signatures), "ordering", "signature", "code")
+    tiles = ordered.groupBy((bucket("position", _TILE_SIZE) + F.col("ordering")).alias("group"))
+    nobody = F.array().cast("ARRAY<INT>")
+    return materialize(tiles.agg(nobody.alias("old"), F.collect_list("code").alias("new")))
+
+
+def _groups(coded: DataFrame, nodes: int) -> DataFrame:
+    """A `group` for each node's circle, such that the circles of a group share many members.
+
+    Groups are k-means cells of the vectors. A cell of over twice the mean size is split by hash.
+    """
+    cells = min(task_count(coded, _CIRCLES_PER_GROUP), nodes // _TILE_SIZE)
+    if cells < 2:
+        return coded.select("code", F.lit(0).cast("long").alias("group"))
+    features = array_to_vector(F.transform("vector", lambda value: F.nanvl(value, F.lit(0.0))))
+    points = coded.select("code", features.alias("features"))
+    model = KMeans(k=cells, initMode="random", maxIter=8, seed=0, predictionCol="cell").fit(points)
+    placed = materialize(model.transform(points).select("code", "cell"))
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * nodes / cells)).alias("parts"))
+    group = F.col("cell") + cells * F.pmod(F.xxhash64("code"), "parts")
+    return materialize(lookup(placed, parts, ["cell"]).select("code", group.alias("group")))
 
 
-def _circles(lists: DataFrame, coded: DataFrame, step: int, size: int) -> DataFrame:
+def _circles(own: DataFrame, incoming: DataFrame, size: int) -> DataFrame:
     """Around each node: its list, and the closest of the nodes that list it, if any is new."""
-    is_new = (F.col("step") == step).alias("is_new")
-    listing = top_k(lists, ["dst"], [F.desc("similarity"), "src"], size)
-    around = lists.select(F.col("src").alias("circle"), F.col("dst").alias("code"), is_new)
-    circles = around.union(listing.select("dst", "src", is_new)).groupBy("circle").agg(
-        F.collect_set("code").alias("all"),
-        F.collect_set(F.when(F.col("is_new"), F.col("code"))).alias("new"),
+    closest = top_k(incoming.drop("position"), ["dst"], [F.desc("similarity"), "src"], size)
+    listing = closest.groupBy(F.col("dst").alias("code")).agg(
+        F.collect_list("src").alias("listing"),
+        F.collect_list(F.when(F.col("is_new"), F.col("src"))).alias("newly_listing"),
     )
-    members = circles.where(F.size("new") > 0).withColumn("code", F.explode("all"))
-    bars = lists.where(F.col("position") == size).selectExpr("src AS code", "similarity AS bar")
-    known = coded.select("code", "vector").join(bars, "code", "left").fillna(-2.0, "bar")
-    flagged = members.selectExpr("circle", "code", "array_contains(new, code) AS is_new")
-    return lookup(flagged, known, ["code"])
+    nobody = F.array().cast("ARRAY<INT>")
+    everyone = F.array_union("dst", F.coalesce("listing", nobody))
+    new = F.array_union(_newly_listed(), F.coalesce("newly_listing", nobody))
+    around = own.join(listing, "code", "left").withColumn("new", new).where(F.size("new") > 0)
+    return around.select("code", F.array_except(everyone, "new").alias("old"), "new")
+
+
+def _newly_listed() -> Column:
+    return F.filter("dst", lambda _, place: F.get("is_new", place))
+
+
+def _aged(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("is_new", F.array_repeat(F.lit(False), F.size("dst")))
+
+
+def _refined(
+    lists: DataFrame, coded: DataFrame, groups: DataFrame, size: int, changed: DataFrame | None
+) -> DataFrame:
+    """The lists after the members of each circle have been introduced to each other.
+
+    Given the few lists that `changed` last, only their surroundings are moved between tasks, and
+    only the lists that change now are returned.
+    """
+    own, incoming, vectors = lists, _pairs(lists), coded.select("code", "vector")
+    bars = lists.select("code", F.get("similarity", size - 1).alias("bar")).fillna(-2.0, "bar")
+    if changed is not None:
+        ends = F.explode(F.array_append(_newly_listed(), F.col("code")))
+        centres = changed.select(ends.alias("code"))
+        own, incoming = matching(own, centres), matching(incoming, centres.toDF("dst"))
+    circles = materialize(_circles(own, incoming, size).join(groups, "code").drop("code"))
+    if changed is not None:
+        members = _members(circles).select("code")
+        lists, vectors, bars = (matching(rows, members) for rows in (lists, vectors, bars))
+    proposed = _proposals(circles, vectors.join(bars, "code"), size)
+    merged = _merged(_aged(lists).union(proposed), size)
+    return merged if changed is None else merged.where(F.array_contains("is_new", True))
+
+
+def _overlaid(lists: DataFrame, newer: DataFrame) -> DataFrame:
+    """Lists with some replaced by `newer` ones. Nothing in the others is new any more."""
+    return _aged(lists.join(newer.select("code"), "code", "left_anti")).union(newer)
 
 
 def _settled_lists(coded: DataFrame, size: int) -> DataFrame:
-    candidates = _proposals(_tiles(coded), 1, size).withColumn("step", F.lit(0))
-    for step in count():
-        pairs = candidates.groupBy("src", "dst").agg(
-            F.max("similarity").alias("similarity"), F.min("step").alias("step")
-        )
-        lists, news = materialize_measuring(
-            top_k(pairs, ["src"], [F.desc("similarity"), "dst"], size),
-            F.count_if(F.col("step") == step),
-        )
-        if not news:
-            return lists
-        proposed = _proposals(_circles(lists, coded, step, size), _CIRCLES_PER_GROUP, size)
-        candidates = lists.drop("position").union(proposed.withColumn("step", F.lit(step + 1)))
+    new_entries = F.sum(F.size(_newly_listed()))
+    unbarred = coded.select("code", "vector", F.lit(-2.0).alias("bar"))
+    first = _merged(_proposals(_tiles(coded), unbarred, size), size)
+    lists, news = materialize_measuring(first, new_entries)
+    if not news:
+        return lists
+    nodes = coded.count()
+    groups = _groups(coded, nodes)
+    while news > nodes * _FEW_NEWS_PER_NODE:
+        lists, news = materialize_measuring(_refined(lists, coded, groups, size, None), new_entries)
+
+    # From here on the bulk of the lists stays where it is, and revised ones are kept beside it.
+    bulk, revised = lists, lists.limit(0)
+    changed = materialize(lists.where(F.array_contains("is_new", True)))
+    while news:
+        changed = materialize(_refined(lists, coded, groups, size, changed))
+        if news := changed.count():
+            revised = materialize(_overlaid(revised, changed))
+            lists = _overlaid(bulk, revised)
+    return lists
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
@@ -126,8 +251,9 @@ def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """
 
     def search() -> DataFrame:
-        coded = materialize(numbered(vectors, "node").withColumnRenamed("position", "code"))
-        nearest = _settled_lists(coded, k + _SPARE_NEIGHBOURS).where(F.col("position") <= k)
+        code = F.col("position").cast("int").alias("code")
+        coded = numbered(vectors, "node").select(code, "node", "vector")
+        nearest = _pairs(_settled_lists(coded, k + _SPARE_NEIGHBOURS)).where(F.col("position") <= k)
         for end in ("src", "dst"):
             names = coded.select(F.col("code").alias(end), "node")
             nearest = lookup(nearest, names, [end]).withColumn(end, F.col("node")).drop("node")

@@ -76,7 +76,10 @@ def item_vectors(views: DataFrame) -> DataFrame:
     blocks = views.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=VECTOR_SIZE, maxIter=6, regParam=0.05, implicitPrefs=True, alpha=8.0, seed=1)
     ratings = materialize(coded.select("user", "item", F.log1p("count").alias("rating")))
-    factors = learner.setNumBlocks(blocks).fit(ratings).userFactors
+    # Nearly every vector is sent to every block of contexts in each pass, so these are fewer. Only
+    # the products' own blocks seed the vectors.
+    learner.setNumUserBlocks(blocks).setNumItemBlocks(max(2, blocks // 3))
+    factors = learner.fit(ratings).userFactors
     vectors = factors.select(F.col("id").alias("position"), unit_length("features").alias("vector"))
     return codes.join(vectors, "position").select("itemid", "vector")
 

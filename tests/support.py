@@ -126,6 +126,11 @@ def most_tasks(result: DataFrame) -> int:
     return max(stage.numTasks() for stage in _stages_of(result.sparkSession, result.collect))
 
 
+def shuffled_bytes(spark, action) -> int:
+    """Run an action, and return how much its stages wrote for each other."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all text files that Spark wrote below a folder."""
     texts = (path.read_text(encoding="utf-8") for path in Path(folder).rglob("part-*.txt"))

@@ -13,7 +13,7 @@ from cartpulse.operators.arrays import explode_counts
 from cartpulse.operators.joins import lookup
 from cartpulse.operators.neighbours import nearest_neighbours
 from cartpulse.operators.versions import earliest, latest
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, frame, rows_of, shuffled_bytes
 
 EVENT_SCHEMA = "key STRING, ts BIGINT, seq BIGINT, value INT"
 
@@ -210,3 +210,11 @@ def test_nearest_neighbours_recall_most_of_the_true_ones(spark, size, spread):
     assert len(found) == len(true)
     assert len(found & true) >= 0.95 * len(true)
     assert nearest_neighbours(vectors.limit(1), 5).isEmpty()
+
+
+def test_nearest_neighbours_do_not_send_a_vector_to_each_of_its_circles(spark):
+    points = np.random.default_rng(2).normal(size=(2100, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(node), point) for node, point in enumerate(points.tolist())]
+    vectors = frame(spark, rows, "node STRING, vector ARRAY<FLOAT>")
+    assert 0 < shuffled_bytes(spark, lambda: nearest_neighbours(vectors, 5)) < 10_000 * len(rows)
