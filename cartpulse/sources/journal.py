join_timeout_stream: judge each batch's records in one pass

Symptom: Shuffle grew faster than the input: 13.8 MB, and 171.3 MB for ten times the rows (power 1.09).
Evidence: The partner search matched each batch against itself as well as the journal, and ran twice, so its keys were built four times and the journal was read twice. A further anti join of the whole batch turned from a broadcast into a shuffle as batches grew.
Fix: Search only the journal for partners, once, and take both the paired and the waiting records from the same pairing pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 894 -> 745 s, shuffle 1.89 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.17 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 235 -> 303 MB; at 6 GB of input CPU 2549 -> 1723 s, shuffle 12.12 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 6.90 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1100 -> 718 s, shuffle 1.96 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 134 -> 302 MB.

@@ -153,18 +153,21 @@ class Journal:
         return wanted
 
     @contextmanager
-    def recording(self, batch: DataFrame, reach_ms: int = 0) -> Iterator[DataFrame]:
+    def recording(
+        self, batch: DataFrame, reach_ms: int = 0, earlier_only: bool = False
+    ) -> Iterator[DataFrame]:
         """Append a cached batch while the block works on it and on the rows within its reach.
 
         A journal with a key of its own gives only rows in the range of the batch's keys. Where keys
         rise with time, as positions and most order ids do, Parquet then skips the older files.
+        `earlier_only` leaves out the batch itself, for a block that narrows the other rows by it.
         """
         footprint = self._footprint(batch)
         earlier = self.read(footprint, reach_ms)
         if self.key != "ts":
             earlier = earlier.where(self._has_key_of(footprint, reach_ms))
         with meanwhile(partial(self._add, batch, footprint)):
-            yield earlier.union(files.conform(batch, self.schema))
+            yield earlier if earlier_only else earlier.union(files.conform(batch, self.schema))
 
     @contextmanager
     def first_deliveries(

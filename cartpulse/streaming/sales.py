@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,13 +151,28 @@ def _line_times(order_detail: DataFrame) -> DataFrame:
     return line_versions(order_detail).select("id", "order_id", "ts", "seq")
 
 
-def paired_rows(rows: DataFrame) -> DataFrame:
-    """The orders and lines that have a row of the other side within the tolerance."""
+def paired_rows(rows: DataFrame, keep: Column | bool = False) -> DataFrame:
+    """The orders and lines that have a row of the other side within the tolerance.
+
+    Rows for which `keep` holds stay even without one. The column `paired` tells them apart.
+    """
     keys, length = ["order_id", "side"], 2 * PAIRING_TOLERANCE_MS + 1
     other_side = F.when(F.col("side") == "order", "line").otherwise("order")
     offered = rows.withColumn("side", other_side)
     reach = coverage(offered, keys, F.col("ts") - PAIRING_TOLERANCE_MS, length)
-    return with_covered(rows, F.col("ts"), reach, keys, length).where("covered").drop("covered")
+    flagged = with_covered(rows, F.col("ts"), reach, keys, length)
+    return flagged.where(F.col("covered") | keep).withColumnRenamed("covered", "paired")
+
+
+def _unpaired_versions(arrivals: DataFrame, partners: DataFrame) -> DataFrame:
+    """Rows for the unpaired table: each arrival that waits, and a bare deletion per paired row."""
+    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        partners.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    paired = F.col("paired")
+    details = [F.when(~paired, F.col(name)).alias(name) for name in ("order_id", "ts", "seq")]
+    judged = paired_rows(rows, keep=F.col("is_new"))
+    return judged.select(*UNPAIRED.keys, *details, paired.alias("deleted"))
 
 
 def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
@@ -171,21 +186,23 @@ def start_join_timeouts(deployment: Deployment) -> StreamingQuery:
     ever_paired = Warehouse(deployment.spark, job.state).open(_PAIRED)
     journal = job.journal("pairing_times", f"{_SIDE}, seq BIGINT", key="order_id")
 
-    def settle(arrivals: DataFrame, paired: DataFrame) -> None:
-        waiting = materialize(lookup(arrivals, paired, UNPAIRED.keys, "left_anti"))
+    def settle(records: DataFrame) -> None:
+        paired = records.where("deleted").select(*UNPAIRED.keys)
+        # Stored apart, so that Spark sees when they are few and spares `ever_paired` its shuffle.
+        waiting = materialize(records.where(~F.col("deleted")))
         paired_before = ever_paired.holding(waiting.select("id")).distinct()
         listed = lookup(waiting, paired_before, UNPAIRED.keys, "left_anti")
         taken_off = unpaired.read(scope=partial(matching, keys=paired))
-        changes = listed.withColumn("deleted", F.lit(False)).unionByName(
-            taken_off.withColumn("deleted", F.lit(True))
-        )
         with meanwhile(partial(ever_paired.upsert, paired)):
-            unpaired.upsert(unpaired.winners(changes))
+            unpaired.upsert(listed.unionByName(taken_off.withColumn("deleted", F.lit(True))))
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch), journal.recording(batch, PAIRING_TOLERANCE_MS) as history:
-            paired = paired_rows(_with_partners(batch, history)).select(*UNPAIRED.keys)
-            settle(batch, materialize(paired.distinct()))
+        with (
+            cached(batch),
+            journal.recording(batch, PAIRING_TOLERANCE_MS, earlier_only=True) as earlier,
+        ):
+            partners = materialize(_with_partners(batch, earlier).drop("seq"))
+            settle(materialize(unpaired.winners(_unpaired_versions(batch, partners))))
 
     orders = job.feed("order_info", _order_times)
     lines = job.feed("order_detail", _line_times)

@@ -114,6 +114,10 @@ def _stages_of(spark, action) -> list:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return _stages_in(context, group)
+
+
+def _stages_in(context, group: str) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
@@ -131,6 +135,12 @@ def shuffled_bytes(spark, action) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def scanned_rows(spark, query) -> int:
+    """Let a streaming query drain its input, and return how many rows its batches scanned."""
+    query.awaitTermination()
+    return sum(stage.inputRecords() for stage in _stages_in(spark.sparkContext, str(query.runId)))
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all text files that Spark wrote below a folder."""
     texts = (path.read_text(encoding="utf-8") for path in Path(folder).rglob("part-*.txt"))

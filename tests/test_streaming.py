@@ -45,6 +45,7 @@ from tests.support import (
     order,
     record,
     rows_of,
+    scanned_rows,
 )
 
 DAY_SECONDS = 86_400
@@ -302,6 +303,36 @@ def test_records_that_pair_on_arrival_never_reach_the_unpaired_table(spark, shop
     assert rows_of(stored, "id", "deleted") == [("stray", False)]
 
 
+def test_a_batch_searches_the_journal_for_partners_once(spark, shop, output):
+    versions = [record(second, id="l", order_id="o") for second in range(2000)]
+    shop.land("order_detail", versions)
+    deployment = Deployment.draining(spark, shop.path, output)
+    sales.start_join_timeouts(deployment).awaitTermination()
+    shop.land("order_info", [order(0, "a"), order(0, "z")])
+    scanned = scanned_rows(spark, sales.start_join_timeouts(deployment))
+    assert len(versions) <= scanned < 1.5 * len(versions)
+
+
+def test_unpaired_records_with_missing_keys_copies_and_versions(spark, shop, output):
+    def line(seconds, line_id, order_id):
+        return record(seconds, id=line_id, order_id=order_id)
+
+    keyless = [line(0, None, "o"), line(0, "", "o"), line(0, "null", None), line(0, "empty", "")]
+    moved = [line(0, "moved", "o"), line(1, "moved", None), line(0, "mended", "x")]
+    waiting = [line(9, "resent", "x"), line(5, "resent", None), line(3600.001, "late", "o")]
+    placed = [order(0, "o"), order(0, None), order(0, ""), order(0, "x", create_time=None)]
+    loads = [
+        ([*placed, order(0, "alone")], keyless + moved + waiting),
+        ([order(DAY_SECONDS, "o"), order(-5, "alone")], [line(3600, "mended", "o"), waiting[0]]),
+    ]
+    for new_orders, new_lines in loads:
+        shop.land("order_info", new_orders * 2)
+        shop.land("order_detail", new_lines * 2)
+        unpaired = sales.join_timeout_stream(spark, shop.path, output, batches=1)
+        shop.assert_defined(unpaired, "join_timeout_stream")
+    assert rows_of(unpaired, "id") == [("alone",), ("empty",), ("late",), ("null",), ("resent",)]
+
+
 def test_a_job_finds_its_earlier_rows_after_merging_its_journal(spark, shop, output, monkeypatch):
     monkeypatch.setattr("cartpulse.sources.journal.MERGED_APPENDS", 2)
     for seconds, mid in enumerate("abc"):
