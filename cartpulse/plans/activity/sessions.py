@@ -77,23 +77,37 @@ def visit_accounts(parts: DataFrame, new_cells: DataFrame, known_accounts: DataF
 
     `known_accounts` has the same form for the known visits, and `is_known` marks the rows in it.
     """
-    cell_parts = parts.where(F.col("cell").isNotNull()).select("mid", "cell", "visit_start")
-    known_parts = parts.where(F.col("cell").isNull()).select(
-        "mid", F.col("start_ts").alias("ts"), "visit_start"
+    is_new = F.col("cell").isNotNull().alias("is_new")
+    arriving = new_cells.where(non_empty("uid"))
+    members = arriving.unionByName(known_accounts, allowMissingColumns=True)
+    # A new part goes by its cell and a known one by its start, so one join serves both.
+    accounts = lookup(
+        members.select("mid", is_new, F.coalesce("cell", "ts").alias("part"), "uid"),
+        parts.select("mid", is_new, F.coalesce("cell", "start_ts").alias("part"), "visit_start"),
+        ["mid", "is_new", "part"],
+        "inner",
     )
-    arriving = lookup(new_cells.where(non_empty("uid")), cell_parts, ["mid", "cell"], "inner")
-    staying = lookup(known_accounts, known_parts, ["mid", "ts"], "inner")
-    accounts = arriving.unionByName(staying, allowMissingColumns=True)
-    is_known = F.bool_or(F.col("ts").eqNullSafe(F.col("visit_start"))).alias("is_known")
-    distinct = accounts.groupBy("mid", "uid", "visit_start").agg(is_known)
+    stays = ~F.col("is_new") & (F.col("part") == F.col("visit_start"))
+    distinct = accounts.groupBy("mid", "uid", "visit_start").agg(F.bool_or(stays).alias("is_known"))
     return distinct.withColumnRenamed("visit_start", "ts")
 
 
 def grown_visits(parts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The visits that these parts and accounts add up to."""
-    totals = parts.groupBy("mid", "visit_start").agg(*_combined())
-    by_visit = accounts.groupBy("mid", F.col("ts").alias("visit_start"))
-    counted = totals.join(
-        by_visit.agg(F.count("*").alias("accounts")), ["mid", "visit_start"], "left"
+    """The visits that these parts and accounts add up to, and the known ones that they replace.
+
+    Those are marked as `replaced`, and have their old bounds and no counts.
+    """
+    replaced = F.col("replaced")
+    twice = parts.withColumn("replaced", F.explode(F.array(F.lit(False), F.lit(True))))
+    members = accounts.withColumns(
+        {"visit_start": F.col("ts"), "replaced": F.lit(False), "accounts": F.lit(1)}
+    )
+    rows = twice.where(~replaced | F.col("cell").isNull()).unionByName(
+        members, allowMissingColumns=True
+    )
+    start = F.when(replaced, F.col("start_ts")).otherwise(F.col("visit_start"))
+    visits = rows.groupBy("mid", start, "replaced").agg(
+        *_combined(), F.count("accounts").alias("accounts")
     )
-    return counted.fillna(0, "accounts").select(*SESSION_COLUMNS)
+    counts = {name: F.when(~replaced, F.col(name)) for name in (*COUNTS, "accounts")}
+    return visits.withColumns(counts).select(*SESSION_COLUMNS, "replaced")

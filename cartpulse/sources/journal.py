@@ -100,11 +100,12 @@ class Journal:
             self._recent.slots.update(slots)
             self._recent.count += 1
 
-    def append(self, rows: DataFrame) -> Footprint:
-        """Add rows, which are read twice, and return where they fall."""
-        footprint = self._footprint(rows)
-        self._add(rows, footprint)
-        return footprint
+    def append(self, rows: DataFrame, slots: Collection[int] | None = None) -> Collection[int]:
+        """Add rows, and return their `slots`. Unless these are given, the rows are read twice."""
+        if slots is None:
+            slots = self._footprint(rows)
+        self._add(rows, slots)
+        return slots
 
     def merge_recent(self) -> None:
         """Rewrite this run's last small appends as one, once there are enough of them.

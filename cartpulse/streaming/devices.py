@@ -27,7 +27,7 @@ from cartpulse.session import side_by_side
 from cartpulse.sources.files import partition_values
 from cartpulse.sources.journal import overlaps, stretches, time_slot
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import materialize, materialize_measuring
+from cartpulse.sources.scratch import materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, KeyedTable, Scope, Table
 from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
@@ -136,11 +136,7 @@ def _visits_within(
 
 def _visit_changes(parts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The grown visits, and a deletion for each known one that lives on under another key."""
-    grown = sessions.grown_visits(parts, accounts).withColumn("deleted", F.lit(False))
-    swallowed = parts.where(F.col("cell").isNull()).select(
-        "mid", "start_ts", "end_ts", F.lit(True).alias("deleted")
-    )
-    both = grown.unionByName(swallowed, allowMissingColumns=True)
+    both = sessions.grown_visits(parts, accounts).withColumnRenamed("replaced", "deleted")
     return earliest(both.withColumn("end_date", utc_date("end_ts")), SESSIONS.keys, ["deleted"])
 
 
@@ -174,10 +170,14 @@ def start_sessions(deployment: Deployment) -> StreamingQuery:
             sessions.visit_parts(cells, known),
             F.collect_set(F.when(F.col("cell").isNull(), time_slot("start_ts"))),
         )
-        accounts = materialize(sessions.visit_accounts(parts, cells, members.read(known_starts)))
+        is_new = ~F.col("is_known")
+        accounts, new_starts = materialize_measuring(
+            sessions.visit_accounts(parts, cells, members.read(known_starts)),
+            F.collect_set(F.when(is_new, time_slot("ts"))),
+        )
         changes = _visit_changes(parts, accounts).withColumn("revision", F.lit(batch_id))
         side_by_side(
-            partial(members.append, accounts.where(~F.col("is_known"))),
+            partial(members.append, accounts.where(is_new), new_starts),
             partial(visits.upsert, changes),
         )
 

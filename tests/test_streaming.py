@@ -232,6 +232,31 @@ def test_a_late_row_merges_two_visits_even_through_a_failure(spark, shop, output
     assert rows_of(job(), "launches", "actions", "accounts") == [(0, 1, 1), (1, 3, 3)]
 
 
+def test_growing_visits_reads_parts_and_accounts_once_per_step(spark, shop, output):
+    deployment, count = Deployment.draining(spark, shop.path, output), 500
+    for seconds, uid in enumerate("ab"):
+        shop.land("event_log", [claim(seconds, uid, f"m{number}") for number in range(count)])
+        scanned = scanned_rows(spark, devices.start_sessions(deployment))
+    # Per device: its new row, earlier delivery, stored visit and stored account, three reads of its
+    # cell, and two each of its two parts and two accounts.
+    assert scanned // count <= 4 + 3 + 2 * (2 + 2)
+
+
+def test_visits_with_missing_values_copies_and_moving_bounds(spark, shop, output):
+    blank = [claim(0, "a", None), claim(0, "a", ""), claim(0, None, "n"), claim(1, "", "n")]
+    apart = [claim(-3000, "a"), claim(-10, "a"), record(-9, mid="m"), claim(-1, "a", "overnight")]
+    # At the epoch a visit's start equals the number of a cell.
+    first, second = (claim(0, uid, "epoch", ts=ts) for uid, ts in [("a", 3), ("b", 3 * 1_800_000)])
+    joining = [claim(-1500, "b"), claim(-3001, None), claim(1, "a", "overnight")]
+    for load in [*blank, *apart, first], [*blank, *joining, second], [claim(-2, "b")]:
+        shop.land("event_log", load * 2)
+        shop.land("startup_log", load[-2:])
+        visits = devices.device_session_stream(spark, shop.path, output, batches=1)
+        shop.assert_defined(visits, "device_session_stream")
+    deletions = Warehouse(spark, output).open(devices.SESSIONS).versions().where("deleted")
+    assert rows_of(deletions, "start_ts", "actions") == [(ms(at), None) for at in (-3000, -10, -1)]
+
+
 def test_views_count_once_through_redelivery_and_failure(spark, shop, output, monkeypatch):
     def job():
         return products.hot_items_stream(spark, shop.path, output)
