coupon_alert_stream: stop repeating passes over the parsed batch

Symptom: One batch took 10 scans of its parsed messages, 8 Parquet scans and 31 exchanges.
Evidence: The batch was matched against its own devices twice, which removes nothing and once shuffled all 600,003 actions. Its match with the suspects then ran a second time just to count the actions that passed.
Fix: Match only journal rows by device, once, and take the count while the suspects' actions are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 517 s, shuffle 0.66 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 15.39 -> 10.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1713 -> 1503 s, shuffle 4.03 -> 2.74 GB, spill 0.81 -> 0.16 GB, read 92.36 -> 65.28 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 512 -> 436 MB; with hot keys, at 1 GB of input CPU 489 -> 510 s, shuffle 0.66 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 15.39 -> 10.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 117 -> 185 MB.

@@ -21,11 +21,10 @@ from cartpulse.plans.abuse.alerts import (
 )
 from cartpulse.plans.ingest.messages import accepted_records
 from cartpulse.schemas import ACTION_TOPIC, POSITION_COLUMNS
-from cartpulse.session import meanwhile
-from cartpulse.sources.files import partition_values
+from cartpulse.sources.files import conform, partition_values
 from cartpulse.sources.journal import SLOT_MS
 from cartpulse.sources.records import table_path
-from cartpulse.sources.scratch import cached, materialize, materialize_measuring
+from cartpulse.sources.scratch import cached, materialize_measuring
 from cartpulse.sources.warehouse import REVISION_COLUMNS, Table
 from cartpulse.streaming.consumer import Outcome, start_consumer
 from cartpulse.streaming.deployment import Deployment
@@ -44,6 +43,12 @@ HOPPING_ALERTS = Table(
 )
 
 
+def _with_earlier(actions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's actions, marked by `is_new`, together with earlier ones from the journal."""
+    new = conform(actions, _ACTION).withColumn("is_new", F.lit(True))
+    return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+
 def start_coupon_alerts(
     deployment: Deployment,
     window_minutes: int = STANDARD_RULE.window_minutes,
@@ -65,7 +70,8 @@ def start_coupon_alerts(
     # From the edge of a slot to the far edge of the block beside those that it overlaps.
     reach_ms = 2 * rule.window_ms - math.gcd(rule.window_ms, SLOT_MS)
 
-    def settle(actions: DataFrame, history: DataFrame) -> Outcome:
+    def settle(actions: DataFrame, earlier: DataFrame) -> Outcome:
+        history = _with_earlier(actions, matching(earlier, actions.select("mid")))
         touched = actions.select("mid", F.explode(F.array(block, block + 1)).alias("block"))
         suspect, days = materialize_measuring(
             matching(suspect_blocks(history, rule), touched),
@@ -74,15 +80,18 @@ def start_coupon_alerts(
         if not days:
             return Outcome(passed=0)
         feeding = suspect.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
-        found = coupon_alerts(materialize(matching(history, feeding, block=block)), rule)
+        # All suspects are devices of this batch, so the match by device need not run again.
+        evidence, passed = materialize_measuring(
+            matching(_with_earlier(actions, earlier), feeding, block=block), F.count_if("is_new")
+        )
+        found = coupon_alerts(evidence, rule)
         in_suspect = partial(matching, keys=suspect, block=bucket("minute", rule.window_minutes))
-        with meanwhile(matching(actions, feeding, block=block).count) as [passed]:
-            return Outcome(alerts.sync(in_suspect(found), days, in_suspect), passed.result())
+        return Outcome(alerts.sync(in_suspect(found), days, in_suspect), passed)
 
     def process(checked: DataFrame, _: int) -> Outcome:
         actions = accepted_records(checked, ACTION_TOPIC)
-        with journal.recording(actions, reach_ms) as nearby:
-            return settle(actions, matching(nearby, actions.select("mid")))
+        with journal.recording(actions, reach_ms, earlier_only=True) as earlier:
+            return settle(actions, earlier)
 
     return start_consumer(job, [ACTION_TOPIC], process)
 

@@ -135,10 +135,16 @@ def shuffled_bytes(spark, action) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def scans_of(spark, query) -> list[int]:
+    """Let a streaming query drain its input, and return the records of each stage that scanned."""
+    query.awaitTermination()
+    stages = _stages_in(spark.sparkContext, str(query.runId))
+    return [records for stage in stages if (records := stage.inputRecords())]
+
+
 def scanned_rows(spark, query) -> int:
     """Let a streaming query drain its input, and return how many rows its batches scanned."""
-    query.awaitTermination()
-    return sum(stage.inputRecords() for stage in _stages_in(spark.sparkContext, str(query.runId)))
+    return sum(scans_of(spark, query))
 
 
 def text_lines(folder: str | Path) -> list[str]:

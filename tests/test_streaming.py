@@ -46,6 +46,7 @@ from tests.support import (
     record,
     rows_of,
     scanned_rows,
+    scans_of,
 )
 
 DAY_SECONDS = 86_400
@@ -153,6 +154,29 @@ def test_a_late_claim_raises_an_alert_and_a_late_view_withdraws_it(spark, shop,
     assert alerts_after((100, "clickItem")) == 2
 
 
+def test_an_alert_batch_repeats_no_scan(spark, shop, output):
+    claims = [message("event", 0, mid="m", evid="coupon", uid=uid, ts=ms(0)) for uid in "abc"]
+    shop.land("topic_messages", claims)
+    deployment = Deployment.draining(spark, str(shop.location("topic_messages")), output)
+    needed = {"input": 1, "parsed batch": 6, "suspects": 2, "evidence": 3, "progress": 1}
+    assert 0 < len(scans_of(spark, alerts.start_coupon_alerts(deployment))) <= sum(needed.values())
+
+
+def test_alerts_and_filtered_counts_with_missing_values_and_copies(spark, shop, output):
+    def action(uid, evid="coupon", mid="m", at=0):
+        return message("event", 0, mid=mid, uid=uid, evid=evid, ts=ms(at))
+
+    first = [action("a"), action("b"), action(None), action(""), action("c", mid=None)]
+    second = [action("c"), action("d", None), action("a", mid="other"), action("e", at=9000)]
+    for load in first, [*second, *second, first[0]], [action("f", "addCart"), action("g", mid="")]:
+        shop.land("topic_messages", load)
+        stored = alerts.coupon_alert_stream(spark, shop.path, output)
+        shop.assert_defined(stored, "coupon_alert_stream")
+    progress = Warehouse(spark, output).open(progress_of("coupon_alerts")).read()
+    counts = rows_of(progress, "batch_id", "rows_rejected", "rows_filtered", "rows_stored")
+    assert counts == [(0, 1, 4, 0), (1, 0, 4, 5), (2, 1, 0, 5)]
+
+
 def test_orders_and_lines_wait_for_each_other_and_follow_their_buyer(spark, shop, output):
     def line(seconds, line_id):
         return message("order_detail", seconds, id=line_id, order_id="o", order_price="1.005")
